@@ -1,0 +1,153 @@
+"""Read-only checks of the vendor's deliveries: outages, revisions and contradictions."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelkeeper.functions.dates import at_time
+from panelkeeper.functions.symbols import is_a_share
+from panelkeeper.functions.values import is_true, row_per_label
+from panelkeeper.operators.deliveries import SourceColumns, keep_last
+from panelkeeper.operators.frames import join_cells, on_days, stack
+from panelkeeper.operators.universe import Universe
+from panelkeeper.schemas import KEY
+from panelkeeper.scope import Policy
+
+
+def arrivals(feeds: Iterable[DataFrame]) -> DataFrame:
+    """The deliveries of several feeds, reduced to their source, key and time of arrival."""
+    return stack(rows.select("source", *KEY, "received_at") for rows in feeds)
+
+
+def day_health(
+    arrived: DataFrame, universe: Universe, sources: Sequence[str], policy: Policy
+) -> DataFrame:
+    """Per day and source, how many expected cells arrived, and how many by settlement."""
+    is_on_time = F.col("received_at") <= at_time("date", policy.settlement)
+    # Per cell and source: null if it never came, otherwise whether it came in time.
+    timeliness = (
+        F.bool_or(F.when(F.col("source") == source, is_on_time)).alias(source) for source in sources
+    )
+    cells = universe.restrict(arrived).groupBy(*KEY).agg(*timeliness)
+    counts = {
+        source: {
+            "expected": F.sum("expected"),
+            "delivered": F.count(source),
+            "on_time": F.count_if(source),
+        }
+        for source in sources
+    }
+    return (
+        stack([cells, universe.cells().select("date", F.lit(1).alias("expected"))])
+        .groupBy("date")
+        .agg(row_per_label("source", counts))
+        .withColumn("is_outage", F.col("delivered") == 0)
+    )
+
+
+def roster_differences(roster: DataFrame, universe: Universe) -> DataFrame:
+    """The keys that are either expected or on the roster, on the days that have a roster."""
+    listed = on_days(roster, universe.days).select(*KEY)
+    expected = universe.on(listed.select("date").distinct()).cells()
+    known = universe.assets.select("symbol", F.lit(True).alias("is_known"))
+    kind = (
+        F.when(F.col("is_expected"), "absent_from_roster")
+        .when(~is_a_share(), "not_a_share")
+        .when(F.col("is_known"), "outside_listing")
+        .otherwise("unknown_instrument")
+    )
+    return (
+        join_cells(
+            listed.distinct().withColumn("on_roster", F.lit(True)),
+            expected.select(*KEY, F.lit(True).alias("is_expected")),
+            "full",
+        )
+        .where("on_roster IS NULL OR is_expected IS NULL")
+        .join(F.broadcast(known), "symbol", "left")
+        .select(*KEY, kind.alias("kind"))
+    )
+
+
+def revisions(deliveries: DataFrame, sources: SourceColumns) -> DataFrame:
+    """Each field whose last delivery differs from its first, per source and key.
+
+    These are the values on which loading the first and loading the last delivery disagree.
+    """
+
+    def per_source(template: str) -> str:
+        cases = (
+            f"WHEN '{source}' THEN array({', '.join(map(template.format, columns))})"
+            for source, columns in sources.items()
+        )
+        return f"CASE source {' '.join(cases)} END"
+
+    revised = (
+        deliveries.groupBy(*KEY, "source", "seq")
+        .agg(F.any_value(F.expr(per_source("{}"))).alias("values"))
+        .groupBy(*KEY, "source")
+        .agg(
+            F.min_by("values", "seq").alias("old_value"),
+            F.max_by("values", "seq").alias("new_value"),
+            F.count("*").alias("deliveries"),
+        )
+        .where("old_value != new_value")
+        .withColumn("field", F.expr(per_source("'{}'")))
+    )
+    fields = F.inline(F.arrays_zip("field", "old_value", "new_value"))
+    return revised.select("source", *KEY, fields, "deliveries").where("NOT old_value <=> new_value")
+
+
+def dividend_factor_matches(roster: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Match each step of a symbol's adjustment factor with the dividend days that it spans.
+
+    Factors and dividend days share one timeline per symbol, where a running count of the dividend
+    days replaces a range join. A timeline has at most two rows per date.
+    """
+    factors = keep_last(roster, ["adj_factor"]).where("adj_factor > 0")
+    paydays = dividends.select(*KEY).distinct().withColumn("is_dividend", F.lit(True))
+    timeline = Window.partitionBy("symbol").orderBy("date")
+    steps = (
+        stack([factors, paydays])
+        .withColumn("so_far", F.count("is_dividend").over(timeline))
+        .where("adj_factor IS NOT NULL")
+        .withColumns(
+            {
+                "previous_date": F.lag("date").over(timeline),
+                "previous_factor": F.lag("adj_factor").over(timeline),
+                "dividend_days": F.col("so_far") - F.lag("so_far").over(timeline),
+            }
+        )
+    )
+    adjusted, paid = F.expr("adj_factor != previous_factor"), F.expr("dividend_days > 0")
+    verdict = F.when(~adjusted, "no_adjustment").when(paid, "matched").otherwise("no_dividend")
+    return steps.where(adjusted | paid).select(
+        *KEY,
+        "previous_date",
+        F.expr("adj_factor / previous_factor AS factor_ratio"),
+        "dividend_days",
+        verdict.alias("verdict"),
+    )
+
+
+def suspension_conflicts(roster: DataFrame, status: DataFrame, bars: DataFrame) -> DataFrame:
+    """The keys that one feed calls suspended while another says that they traded."""
+    claims = stack(
+        rows.selectExpr(*KEY, "source", "seq", f"{claim} AS claim")
+        for rows, claim in (
+            (roster, "is_suspended"),
+            (status, "CASE is_suspended WHEN 1 THEN true WHEN 0 THEN false END"),
+            (bars, "volume > 0"),
+        )
+    )
+    latest = "max_by(claim, seq) FILTER (WHERE source = '{}')".format
+    return (
+        claims.groupBy(*KEY)
+        .agg(
+            F.expr(latest("roster")).alias("roster_suspended"),
+            F.expr(latest("status")).alias("status_suspended"),
+            is_true(F.expr(latest("bar"))).alias("traded"),
+        )
+        .where("roster_suspended OR status_suspended")
+        .where("traded OR roster_suspended != status_suspended")
+    )

@@ -1,0 +1,176 @@
+"""Read-only checks of the stored data: against rules, against itself and against the feeds."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelkeeper.functions.values import any_present, row_per_label
+from panelkeeper.operators.coverage import drift_by_year, misaligned_keys
+from panelkeeper.operators.deliveries import last_by_source
+from panelkeeper.operators.frames import join_cells, stack
+from panelkeeper.operators.gaps import completeness
+from panelkeeper.operators.ledger import audit_days, live_entries
+from panelkeeper.operators.universe import Universe
+from panelkeeper.schemas import (
+    FAMILIES,
+    FAMILY_SOURCES,
+    FLAGS,
+    KEY,
+    TRADE_VALUES,
+    dataset_columns,
+)
+from panelkeeper.scope import Scope
+
+# What makes a stored bar implausible. ``least`` and ``greatest`` skip nulls, and a comparison
+# with null breaks no rule, so a padded row passes.
+BAR_RULES = {
+    "non_positive_price": "least(open, high, low, close) <= 0",
+    "high_below_low": "high < low",
+    "outside_range": "greatest(open, close) > high OR least(open, close) < low",
+    "beyond_limit": (
+        "greatest(open, high, low, close) > upper_limit"
+        " OR least(open, high, low, close) < lower_limit"
+    ),
+    "negative_size": "least(volume, amount) < 0",
+    "suspended_with_prices": "is_suspended AND coalesce(open, high, low, close) IS NOT NULL",
+    "incomplete_prices": (
+        "coalesce(open, high, low, close) IS NOT NULL"
+        " AND (open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL)"
+    ),
+}
+
+# The mv_basic fields that follow from other stored fields, where those are positive.
+IMPLIED_VALUES = {
+    "tot_mv": "if(close > 0 AND ttl_shr > 0, close * ttl_shr, NULL)",
+    "a_mv": "if(close > 0 AND circ_shr > 0, close * circ_shr, NULL)",
+    "turnrate": "if(volume > 0 AND circ_shr > 0, try_divide(100 * volume, circ_shr), NULL)",
+}
+
+
+def broken_bar_rules(bars: DataFrame) -> DataFrame:
+    """One row per bar and rule of :data:`BAR_RULES` that it breaks."""
+    rules = {name: {"is_broken": F.expr(test)} for name, test in BAR_RULES.items()}
+    suspicious = bars.where(" OR ".join(f"({test})" for test in BAR_RULES.values()))
+    judged = suspicious.select(*KEY, row_per_label("rule", rules))
+    return judged.where("is_broken").drop("is_broken")
+
+
+def market_value_mismatches(
+    bars: DataFrame, mv_basic: DataFrame, absolute: float = 0.0001, relative: float = 0.01
+) -> DataFrame:
+    """The fields of :data:`IMPLIED_VALUES` that miss their implied value by over the tolerance."""
+    fields = {
+        name: {"stored_value": F.col(name), "implied_value": F.expr(implied)}
+        for name, implied in IMPLIED_VALUES.items()
+    }
+    implied = F.col("implied_value")
+    return (
+        join_cells(bars, mv_basic, "inner")
+        .select(*KEY, row_per_label("field", fields))
+        .where(F.abs(F.col("stored_value") - implied) > absolute + relative * implied)
+    )
+
+
+def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Counts and extremes of every numeric column, per dataset and year."""
+    return stack(_profile(dataset, rows) for dataset, rows in datasets.items())
+
+
+def layout_differences(stock: DataFrame, bars: DataFrame) -> DataFrame:
+    """The rows of the older stock store that the bar family lacks, pads or contradicts."""
+    family = bars.select(*KEY, F.struct(*TRADE_VALUES).alias("bar"))
+    differing = (F.expr(f"if({name} <=> bar.{name}, NULL, '{name}')") for name in TRADE_VALUES)
+    kind = (
+        F.when(F.isnull("bar"), "absent")
+        .when(any_present(f"bar.{name}" for name in TRADE_VALUES), "different")
+        .otherwise("padded")
+    )
+    return (
+        join_cells(stock, family, "left")
+        .where(~F.struct(*TRADE_VALUES).eqNullSafe(F.col("bar")))
+        .select(
+            *KEY,
+            kind.alias("kind"),
+            F.when(F.isnotnull("bar"), F.concat_ws(",", *differing)).alias("fields"),
+            F.col("close").alias("stock_close"),
+            F.col("bar.close").alias("bar_close"),
+        )
+    )
+
+
+def agreement_with_feed(stored: DataFrame, deliveries: DataFrame, family: str) -> DataFrame:
+    """Per year and column, how the stored values compare with the vendor's latest deliveries.
+
+    Rows are first counted by their combination of verdicts, of which few occur, so that only those
+    counts have to be unpivoted and not the family itself.
+    """
+    sources = FAMILY_SOURCES[family]
+    fields = {column: source for source, columns in sources.items() for column in columns}
+    verdicts = ("undelivered", "same", "only_stored", "only_delivered", "different")
+    verdict_numbers = (
+        F.expr(
+            f"CASE WHEN has_{source} IS NOT TRUE THEN 0 WHEN stored.{name} <=> {name} THEN 1"
+            f" WHEN {name} IS NULL THEN 2 WHEN stored.{name} IS NULL THEN 3 ELSE 4 END"
+        ).alias(name)
+        for name, source in fields.items()
+    )
+    totals = (
+        F.expr(f"sum(if(verdict = {number}, count, 0)) AS {verdict}")
+        for number, verdict in enumerate(verdicts)
+    )
+    own = stored.select(*KEY, F.struct(*fields).alias("stored"))
+    by_field = row_per_label("field", {name: {"verdict": F.col(name)} for name in fields})
+    return (
+        join_cells(own, last_by_source(deliveries, sources), "left")
+        .groupBy(F.year("date").alias("year"), *verdict_numbers)
+        .count()
+        .select("year", "count", by_field)
+        .groupBy(F.lit(family).alias("family"), "year", "field")
+        .agg(*totals)
+    )
+
+
+def acceptance_checks(
+    bars: DataFrame,
+    stored: DataFrame,
+    covered: DataFrame,
+    no_data: DataFrame,
+    universe: Universe,
+    scope: Scope,
+) -> DataFrame:
+    """The violations of each rule that the families must meet before they are handed over."""
+    is_family = F.col("dataset").isin(*FAMILIES)
+    blocked = live_entries(no_data, scope)
+    priced_suspensions = bars.where(F.col("is_suspended") & any_present(TRADE_VALUES))
+    results = [
+        misaligned_keys(stored).selectExpr("count(*) AS misaligned_keys"),
+        priced_suspensions.selectExpr("count(*) AS suspended_with_prices"),
+        drift_by_year(stored.where(is_family), covered.where(is_family)).selectExpr(
+            "sum(added) AS drift_added",
+            "sum(removed) FILTER (WHERE stored > 0) AS drift_removed",
+            "count_if(stored = 0) AS stale_years",
+        ),
+        completeness(universe, covered, blocked, FAMILIES, by=()).selectExpr(
+            "sum(missing) AS missing_cells"
+        ),
+        audit_days(no_data, universe, scope.policy).selectExpr("count_if(flagged) AS flagged_days"),
+    ]
+    checks = stack(row.unpivot([], row.columns, "check_name", "violations") for row in results)
+    return checks.fillna(0).withColumn("passed", F.col("violations") == 0)
+
+
+def _profile(dataset: str, rows: DataFrame) -> DataFrame:
+    fields = {
+        name: {
+            "row_count": F.expr("count(*)"),
+            "null_count": F.expr(f"count(*) - count({name})"),
+            "non_positive": F.expr(f"count_if({name} <= 0)"),
+            "min_value": F.min(name),
+            "max_value": F.max(name),
+        }
+        for name in dataset_columns(dataset)
+        if name not in FLAGS
+    }
+    years = rows.groupBy(F.lit(dataset).alias("dataset"), F.year("date").alias("year"))
+    return years.agg(row_per_label("field", fields))
