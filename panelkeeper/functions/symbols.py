@@ -19,6 +19,11 @@ def is_a_share(symbol: str = "symbol") -> Column:
     return F.col(symbol).rlike(A_SHARE_PATTERN)
 
 
+def share_code(symbol: str = "symbol") -> Column:
+    """An A-share's six digits as a number. The two exchanges use different ranges."""
+    return F.substring(symbol, -6, 6).try_cast("int")
+
+
 def is_well_formed(symbol: str = "symbol") -> Column:
     """Whether the whole symbol is a four-letter exchange, a dot and a six-digit code."""
     return F.col(symbol).rlike(_WELL_FORMED_PATTERN)

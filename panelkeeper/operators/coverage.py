@@ -1,6 +1,7 @@
 """Describe the coverage index and compare it with the data that it indexes.
 
-``stored`` and ``covered`` both have one row per ``(dataset, date, symbol)``.
+``stored`` has one row per ``(dataset, date, symbol)``. ``covered`` has the same columns, and as
+the side under suspicion it may repeat a key.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,8 @@ def symbols_by_date(covered: DataFrame) -> DataFrame:
     This is a report for people: a row grows with the day's number of securities. No job reads it.
     """
     return covered.groupBy("dataset", "date").agg(
-        F.count("*").alias("symbol_count"), comma_list("symbol").alias("symbols")
+        F.size(F.collect_set("symbol")).cast("long").alias("symbol_count"),
+        comma_list("symbol").alias("symbols"),
     )
 
 
@@ -51,25 +53,24 @@ def drifted_keys(stored: DataFrame, covered: DataFrame) -> DataFrame:
     """
     # One row per dataset and year.
     stored_years = F.broadcast(_years(stored).withColumn("year_has_data", F.lit(True)))
-    kind = F.expr("CASE WHEN is_stored THEN 'added' WHEN year_has_data THEN 'removed' ELSE 'stale' END")
+    kind = "CASE WHEN is_added THEN 'added' WHEN year_has_data THEN 'removed' ELSE 'stale' END"
     return (
-        _compare(stored, covered)
-        .where("is_stored IS NULL OR is_covered IS NULL")
+        _one_sided(stored, covered)
+        .withColumn("year", F.year("date"))
         .join(stored_years, ["dataset", "year"], "left")
-        .select("dataset", *KEY, kind.alias("kind"))
+        .selectExpr("dataset", *KEY, f"{kind} AS kind")
     )
 
 
 def drift_by_year(stored: DataFrame, covered: DataFrame) -> DataFrame:
-    """Like :func:`size_by_year`, with the keys that a rebuild has ``added`` and ``removed``."""
+    """Per dataset and year, the ``stored`` keys and those that a rebuild ``added`` or ``removed``."""
     return (
-        _compare(stored, covered)
-        .groupBy("dataset", "year")
+        stack([_flag(stored, "is_stored"), _one_sided(stored, covered)])
+        .groupBy("dataset", F.year("date").alias("year"))
         .agg(
             F.count("is_stored").alias("stored"),
-            F.count("is_covered").alias("covered"),
-            F.count_if(F.isnull("is_covered")).alias("added"),
-            F.count_if(F.isnull("is_stored")).alias("removed"),
+            F.count_if("is_added").alias("added"),
+            F.count_if(~F.col("is_added")).alias("removed"),
         )
     )
 
@@ -102,6 +103,12 @@ def _years(keys: DataFrame) -> DataFrame:
     return keys.select("dataset", F.year("date").alias("year")).distinct()
 
 
-def _compare(stored: DataFrame, covered: DataFrame) -> DataFrame:
+def _one_sided(stored: DataFrame, covered: DataFrame) -> DataFrame:
+    """The keys of only one side. Repeats are removed last, when few rows are left."""
     sides = _flag(stored, "is_stored"), _flag(covered, "is_covered")
-    return join_cells(*sides, "full", key=(*KEY, "dataset")).withColumn("year", F.year("date"))
+    return (
+        join_cells(*sides, "full", key=(*KEY, "dataset"))
+        .where("is_stored IS NULL OR is_covered IS NULL")
+        .select("dataset", *KEY, F.isnull("is_covered").alias("is_added"))
+        .distinct()
+    )

@@ -61,11 +61,17 @@ def join_cells(left: DataFrame, right: DataFrame, how: str, key: Sequence[str] =
 
 
 def mark_cells(rows: DataFrame, cells: DataFrame, flag: str, key: Sequence[str] = KEY) -> DataFrame:
-    """Add the column ``flag``: whether a row's key is among the unique keys ``cells``."""
-    marks = cells.select(*key, F.lit(True).alias(flag))
+    """Add the column ``flag``: whether a row's key is among those of ``cells``."""
+    marks = cells.select(*key).distinct().withColumn(flag, F.lit(True))
     return join_cells(rows, marks, "left", key).withColumn(flag, is_true(flag))
 
 
+def membership(key_sets: Mapping[str, DataFrame], key: Sequence[str] = KEY) -> DataFrame:
+    """One row per key of any of the sets, with a flag per set. This takes a single shuffle."""
+    tagged = stack(keys.select(*key, F.lit(True).alias(name)) for name, keys in key_sets.items())
+    return tagged.groupBy(*key).agg(*(is_true(F.bool_or(name)).alias(name) for name in key_sets))
+
+
 def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table with one row per date. The calendar bounds its size, so it is broadcast."""
     return rows.join(F.broadcast(days), "date", how)

@@ -1,18 +1,23 @@
 """Gap detection. A day is complete when each expected cell is covered or booked as absent.
 
-``coverage`` has one row per ``(dataset, date, symbol)``. ``blocked`` has one row per key with a
-live absence entry, which explains that key in every dataset.
+``coverage`` has the columns ``dataset``, ``date`` and ``symbol``. ``blocked`` holds the keys with a
+live absence entry, which explains that key in every dataset. Either may repeat a key.
+
+Gap scans do not join cell by cell. Each task packs its cells into bit masks over blocks of 64
+neighbouring share codes, and the set algebra runs on those. A day has at most 628 blocks, so the
+shuffle is tiny and cannot be skewed, whatever the size of the inputs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkeeper.functions.symbols import is_a_share, share_code
 from panelkeeper.functions.values import comma_list, row_per_label
 from panelkeeper.operators.days import earliest_days, running_total
-from panelkeeper.operators.frames import join_cells, on_days, stack
-from panelkeeper.operators.universe import Universe
+from panelkeeper.operators.frames import on_days, stack
+from panelkeeper.operators.universe import Universe, is_boundary
 from panelkeeper.schemas import FAMILIES, KEY
 
 CELL_COUNTS = ("expected", "covered", "explained", "missing")
@@ -27,31 +32,18 @@ def completeness(
 ) -> DataFrame:
     """Count the expected, covered, explained and missing cells per dataset and ``by``.
 
-    ``by`` may name ``date`` and ``board``. Keys are unique, so gaps follow from counts and the
-    grid is never joined to coverage. The only join finds cells that are both covered and booked;
-    the ledger is the much smaller side, and Spark picks the strategy by its size.
+    ``by`` may name ``date`` and ``board``. A cell that is both covered and booked is covered.
     """
-    booked = blocked.select(*KEY, F.lit(True).alias("is_booked"))
-    covered = universe.restrict(coverage.where(F.col("dataset").isin(*datasets)))
-    tallies = stack(
-        [
-            universe.cells().select(*by, F.lit(True).alias("in_universe")),
-            universe.restrict(booked).select(*by, F.lit(True).alias("in_ledger")),
-            covered.join(booked, list(KEY), "left").select(*by, "dataset", "is_booked"),
-        ]
-    )
-    expected = F.count("in_universe")
-    counts = {}
-    for dataset in datasets:
-        is_own = F.col("dataset") == dataset
-        explained = F.count("in_ledger") - F.count_if(is_own & F.col("is_booked"))
-        counts[dataset] = {
-            "expected": expected,
-            "covered": F.count_if(is_own),
-            "explained": explained,
-            "missing": expected - F.count_if(is_own) - explained,
-        }
-    return tallies.groupBy(*by).agg(row_per_label("dataset", counts))
+    counts = {
+        name: {state: F.expr(f"sum(bit_count({mask}))") for state, mask in _states(name).items()}
+        for name in datasets
+    }
+    blocks = _blocks(universe, coverage, blocked, datasets)
+    if "board" in by:
+        # The boards' code ranges lie far apart, so a block belongs to one of them.
+        boards = universe.assets.withColumns(_position()).select("block", "board").distinct()
+        blocks = blocks.join(F.broadcast(boards), "block")
+    return blocks.groupBy(*by).agg(row_per_label("dataset", counts))
 
 
 def incomplete_pairs(
@@ -71,20 +63,28 @@ def incomplete_days(
 ) -> DataFrame:
     """The work list of a sync: the earliest days with gaps, with ``<dataset>_missing`` counts."""
     counts = (
-        F.expr(f"sum(if(dataset = '{dataset}', missing, 0)) AS {dataset}_missing")
+        F.expr(f"sum(bit_count({_states(dataset)['missing']})) AS {dataset}_missing")
         for dataset in datasets
     )
-    days = incomplete_pairs(universe, coverage, blocked, datasets).groupBy("date").agg(*counts)
-    return earliest_days(days, max_days)
+    days = _blocks(universe, coverage, blocked, datasets).groupBy("date").agg(*counts)
+    has_gaps = " OR ".join(f"{dataset}_missing > 0" for dataset in datasets)
+    return earliest_days(days.where(has_gaps), max_days)
 
 
 def missing_cells(
     universe: Universe, coverage: DataFrame, blocked: DataFrame, dataset: str
 ) -> DataFrame:
     """The expected cells that ``dataset`` does not cover and the ledger does not explain."""
-    covered = coverage.where(F.col("dataset") == dataset)
-    settled = on_days(covered.select(*KEY).union(blocked.select(*KEY)), universe.days)
-    return join_cells(universe.cells(), settled, "left_anti")
+    gaps = (
+        _blocks(universe, coverage, blocked, [dataset])
+        .selectExpr("date", "block", f"{_states(dataset)['missing']} AS missing")
+        .where("missing != 0")
+    )
+    return (
+        gaps.join(F.broadcast(universe.assets.withColumns(_position())), "block")
+        .where("(missing & bit) != 0")
+        .select(*KEY, "board", is_boundary().alias("is_boundary"))
+    )
 
 
 def daily_requests(missing: DataFrame) -> DataFrame:
@@ -152,3 +152,43 @@ def completeness_rollup(universe: Universe, coverage: DataFrame, blocked: DataFr
         .fillna("all", levels)
         .withColumn("complete_share", F.expr("(covered + explained) / expected"))
     )
+
+
+def _position() -> dict[str, Column]:
+    """Where an A-share sits in the masks: its ``block`` and its ``bit`` within that block."""
+    code = share_code()
+    return {
+        "block": F.shiftright(code, 6),
+        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), code % 64),
+    }
+
+
+def _blocks(
+    universe: Universe, coverage: DataFrame, blocked: DataFrame, datasets: Sequence[str]
+) -> DataFrame:
+    """Per day and block with expected cells: masks ``listed``, ``booked`` and ``in_<dataset>``."""
+    members = {"listed": "board IS NOT NULL", "booked": "is_booked"}
+    members |= {f"in_{dataset}": f"dataset = '{dataset}'" for dataset in datasets}
+    settled = stack(
+        [
+            coverage.where(F.col("dataset").isin(*datasets)),
+            blocked.select(*KEY, F.lit(True).alias("is_booked")),
+        ]
+    )
+    return (
+        stack([universe.cells(), on_days(settled, universe.days).where(is_a_share())])
+        .withColumns(_position())
+        .groupBy("date", "block")
+        .agg(*(F.expr(f"bit_or(if({test}, bit, 0)) AS {mask}") for mask, test in members.items()))
+        .where("listed != 0")
+    )
+
+
+def _states(dataset: str) -> dict[str, str]:
+    """The mask of each of :data:`CELL_COUNTS`, in terms of the columns of :func:`_blocks`."""
+    return {
+        "expected": "listed",
+        "covered": f"listed & in_{dataset}",
+        "explained": f"listed & ~in_{dataset} & booked",
+        "missing": f"listed & ~in_{dataset} & ~booked",
+    }

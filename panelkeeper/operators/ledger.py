@@ -95,7 +95,7 @@ def contradicted_entries(
 ) -> DataFrame:
     """The entries that the listing dates, a delivered bar or the latest status contradict."""
     entries = entries.select(*KEY, "reason")
-    priced = bars.where("close IS NOT NULL").select(*KEY).distinct()
+    priced = bars.where("close IS NOT NULL")
     checked = mark_cells(entries, universe.restrict(entries), "is_expected")
     checked = join_cells(mark_cells(checked, priced, "is_priced"), last_status(status), "left")
     status_differs = F.expr(

@@ -15,6 +15,11 @@ def is_listed(day: Column) -> Column:
     return day.between(F.col("listed_date"), F.col("delisted_date"))
 
 
+def is_boundary() -> Column:
+    """Whether ``date`` is an asset's first or last day, on which it often does not trade."""
+    return F.expr("date IN (listed_date, delisted_date)")
+
+
 def listed_on(assets: DataFrame, day: date) -> DataFrame:
     """The assets that existed on ``day``, including those delisted since."""
     return assets.where(is_listed(F.lit(day)))
@@ -47,14 +52,12 @@ class Universe:
         first = F.greatest("listed_date", F.lit(self.start))
         last = F.least("delisted_date", F.lit(self.end))
         years = F.when(first <= last, F.sequence(F.year(first), F.year(last)))
-        day = F.col("date")
-        is_boundary = (day == F.col("listed_date")) | (day == F.col("delisted_date"))
         return (
             self.assets.repartition(tasks, "symbol")
             .withColumn("year", F.explode(years))
             .join(F.broadcast(self.days.withColumn("year", F.year("date"))), "year")
-            .where(is_listed(day))
-            .select(*KEY, "board", is_boundary.alias("is_boundary"))
+            .where(is_listed(F.col("date")))
+            .select(*KEY, "board", is_boundary().alias("is_boundary"))
         )
 
     def day_counts(self) -> DataFrame:

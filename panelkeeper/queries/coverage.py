@@ -30,7 +30,7 @@ def stale_coverage_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that look complete to a gap scan although all their data is gone."""
     snapshot = Inputs(spark, data_dir).snapshot
     years = coverage.size_by_year(snapshot.stored_keys(), snapshot.coverage)
-    return years.where("stored = 0").selectExpr("dataset", "year", "covered AS covered_cells")
+    return years.where("stored = 0").select("dataset", "year")
 
 
 def key_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,12 +117,13 @@ tallied_attempts AS (
 ),
 
 -- Gaps and drift.
+covered_keys AS (SELECT DISTINCT * FROM coverage),
 cell_states AS (
     SELECT e.*,
            CASE WHEN c.symbol IS NOT NULL THEN 'covered'
                 WHEN l.symbol IS NOT NULL THEN 'explained' ELSE 'missing' END AS state
     FROM (SELECT *, unnest(['bar', 'mv_basic', 'valuation', 'stock']) AS dataset FROM expected) e
-    LEFT JOIN coverage c USING (dataset, date, symbol)
+    LEFT JOIN covered_keys c USING (dataset, date, symbol)
     LEFT JOIN live l USING (date, symbol)
 ),
 missing_stock AS (
@@ -140,7 +141,7 @@ drift AS (
            if(EXISTS (FROM panel_store s
                       WHERE s.dataset = c.dataset AND year(s.date) = year(c.date)),
               'removed', 'stale')
-    FROM coverage c ANTI JOIN panel_store USING (dataset, date, symbol)
+    FROM covered_keys c ANTI JOIN panel_store USING (dataset, date, symbol)
 ),
 
 -- What a panel sync fetches and books.

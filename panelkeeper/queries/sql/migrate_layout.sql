@@ -3,4 +3,4 @@ SELECT *, true AS covered FROM cache_bars
 UNION ALL
 SELECT date, symbol, open, high, low, close, volume, amount, pre_close, c.symbol IS NOT NULL
 FROM store ANTI JOIN cache_bars USING (date, symbol)
-LEFT JOIN coverage c USING (dataset, date, symbol) WHERE dataset = 'stock'
+LEFT JOIN covered_keys c USING (dataset, date, symbol) WHERE dataset = 'stock'

@@ -1,2 +1,2 @@
 -- The coverage of the six known datasets.
-FROM coverage WHERE dataset IN ('bar', 'mv_basic', 'valuation', 'stock', 'index', 'etf')
+FROM covered_keys WHERE dataset IN ('bar', 'mv_basic', 'valuation', 'stock', 'index', 'etf')

@@ -1,3 +1,2 @@
 -- Years with coverage but no stored row.
-SELECT dataset, year(date)::INT AS year, count(*) AS covered_cells
-FROM drift WHERE kind = 'stale' GROUP BY ALL
+SELECT DISTINCT dataset, year(date)::INT AS year FROM drift WHERE kind = 'stale'

@@ -7,7 +7,7 @@ batch AS (
 kept AS (
     SELECT held.*, c.symbol IS NOT NULL AS covered
     FROM held ANTI JOIN batch USING (dataset, date, symbol)
-    LEFT JOIN coverage c USING (dataset, date, symbol)
+    LEFT JOIN covered_keys c USING (dataset, date, symbol)
 )
 SELECT dataset AS asset, date, symbol, open, high, low, close, volume, amount, pre_close, covered
 FROM (FROM batch UNION ALL BY NAME FROM kept)

@@ -44,7 +44,7 @@ def scan_asset_bars(
 
 def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every covered key of every family and asset class."""
-    return Inputs(spark, data_dir).working_copy().covered_keys(DATASETS)
+    return Inputs(spark, data_dir).working_copy().covered_keys(DATASETS).distinct()
 
 
 def upsert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def upsert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark, (partial(warehouse.coverage(name).upsert, warehouse.read(name)) for name in FAMILIES)
     )
-    return warehouse.covered_keys(FAMILIES)
+    return warehouse.covered_keys(FAMILIES).distinct()
 
 
 def padded_rows_refill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from panelkeeper.operators import absences, align, gaps
 from panelkeeper.operators.days import running_total
-from panelkeeper.operators.frames import constant_frame, mark_cells
+from panelkeeper.operators.frames import constant_frame, mark_cells, membership
 from panelkeeper.plans import bar_sync, panel_sync
 from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.plans.recovery import recover
 from panelkeeper.queries.inputs import Inputs, stacked_families
-from panelkeeper.schemas import FAMILIES, STOCK, SUSPECTS
+from panelkeeper.schemas import FAMILIES, KEY, STOCK, SUSPECTS
 from panelkeeper.sources.scratch import new_folder, staged
 
 
@@ -65,11 +65,16 @@ def sync_panels_resume(spark: SparkSession, data_dir: str, first_run_days: int =
     for control in (Control(max_days=first_run_days), interrupted, Control()):
         panel_sync.sync_panels(warehouse, data.feeds, data.scope, control)
 
-    key = ("date", "symbol", "dataset")
-    covered = warehouse.covered_keys(FAMILIES)
-    covered = mark_cells(covered, warehouse.stored_keys(FAMILIES), "stored", key)
-    covered = mark_cells(covered, data.snapshot.coverage, "was_covered", key)
-    return covered.selectExpr("dataset", "date", "symbol", "stored", "NOT was_covered AS is_new")
+    key_sets = {
+        "covered": warehouse.covered_keys(FAMILIES),
+        "stored": warehouse.stored_keys(FAMILIES),
+        "was_covered": data.snapshot.coverage,
+    }
+    return (
+        membership(key_sets, ("dataset", *KEY))
+        .where("covered")
+        .selectExpr("dataset", *KEY, "stored", "NOT was_covered AS is_new")
+    )
 
 
 def backfill_until_complete(spark: SparkSession, data_dir: str, max_days: int = 120) -> DataFrame:
