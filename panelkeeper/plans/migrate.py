@@ -1,15 +1,18 @@
 """Take over data from older layouts. The input is only read and stays where it is."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkeeper.operators import legacy
 from panelkeeper.operators.ledger import tally_attempts
-from panelkeeper.schemas import NO_DATA, STOCK, SUSPECTS, dataset_schema
+from panelkeeper.schemas import DATASETS, NO_DATA, STOCK, SUSPECTS, dataset_schema
+from panelkeeper.session import concurrently
 from panelkeeper.sources.foreign import read_foreign_file, read_yearly_files
 from panelkeeper.sources.scratch import staged
+from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.warehouse import Warehouse
 
 
@@ -33,6 +36,17 @@ def migrate_legacy_bars(
     return MigrationReport(size.legacy_files, size.legacy_rows, dry_run)
 
 
+def import_snapshot(warehouse: Warehouse, snapshot: Snapshot) -> None:
+    """Merge a snapshot's datasets, coverage and ledgers as they are, drift included."""
+    loads = [
+        *((warehouse.store(dataset), snapshot.rows(dataset)) for dataset in DATASETS),
+        *((warehouse.coverage(name), snapshot.covered(name).distinct()) for name in DATASETS),
+        (warehouse.no_data, snapshot.no_data),
+        (warehouse.suspects, tally_attempts(snapshot.saved_suspects())),
+    ]
+    concurrently(warehouse.spark, (partial(table.upsert, rows) for table, rows in loads))
+
+
 def import_yearly_files(warehouse: Warehouse, dataset: str, folder: str) -> None:
     """Store and cover a handed-over dataset: one ``<year>.parquet`` per year, with unique keys."""
     warehouse.put(dataset, read_yearly_files(warehouse.spark, folder, dataset_schema(dataset)))

@@ -19,7 +19,8 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three families, streamed into an empty warehouse with all corrections applied."""
     data = Inputs(spark, data_dir)
     warehouse = data.empty_warehouse()
-    stream = PanelStream(warehouse, data.feeds, data.scope, new_folder(spark, "stream"))
+    folder = new_folder(spark, "stream")
+    stream = PanelStream(warehouse, data.feeds, folder, data.scope.start, data.scope.last_day)
     stream.start().awaitTermination()
     return stacked_families(warehouse)
 
@@ -35,7 +36,7 @@ def stream_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether and when the bar feed completed it."""
     data = Inputs(spark, data_dir)
     folder = new_folder(spark, "stream")
-    stream = CompletenessStream(data.feeds, data.universe, data.blocked, folder)
+    stream = CompletenessStream(data.feeds, data.working_copy(), data.scope, folder)
     stream.start().awaitTermination()
     return stream.status()
 

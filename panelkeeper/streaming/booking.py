@@ -69,11 +69,11 @@ class BookingStream:
 
         Call this while the stream is stopped to move on although a feed has gone quiet.
         """
-        due = Scope(as_of, self.first_evening, policy=self.policy)
-        closed = set(child_names(self.feeds.spark, f"{self.folder}/closed"))
-        for day in DayTable.of(self.feeds.universe(due).days).rows:
-            if day.date.isoformat() not in closed:
-                self._close(day.date)
+        closed = child_names(self.feeds.spark, f"{self.folder}/closed")
+        first = date.fromisoformat(closed[-1]) + timedelta(days=1) if closed else self.first_evening
+        due = self.feeds.universe(Scope(as_of, first, policy=self.policy)).days
+        for day in DayTable.of(due).rows:
+            self._close(day.date)
 
     def _close(self, evening: date) -> None:
         """Decide once, then apply: a repeated batch must not count a failure a second time."""

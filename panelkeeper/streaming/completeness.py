@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from panelkeeper.operators.frames import join_days, stack
+from panelkeeper.operators.ledger import live_entries
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import DayTable
 from panelkeeper.schemas import BAR_FEED, KEY, schema_of
+from panelkeeper.scope import Scope
 from panelkeeper.sources.feeds import Feeds
+from panelkeeper.sources.warehouse import Warehouse
 from panelkeeper.sources.year_table import YearTable
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.batch_log import BatchLog
@@ -55,20 +58,20 @@ def day_status(universe: Universe, arrived: DataFrame, blocked: DataFrame) -> Da
 
 @dataclass(frozen=True)
 class CompletenessStream:
-    """Keeps a status table with one row for every day of ``universe`` that has expected cells.
+    """Keeps a status table with one row for every day of ``scope`` that has expected cells.
 
-    ``blocked`` holds the keys with a live absence entry. Each batch recomputes only the days that
-    it touches, from a log of first arrivals, so neither borders nor order of batches matter.
+    The warehouse is only read, for its live absences. Each batch recomputes just the days that it
+    touches, from a log of first arrivals, so neither borders nor order of batches matter.
     """
 
     feeds: Feeds
-    universe: Universe
-    blocked: DataFrame
+    warehouse: Warehouse
+    scope: Scope
     folder: str
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Add the days that the status table lacks, then start or resume the stream."""
-        new_days = join_days(self.universe.days, self.status(), "left_anti")
+        new_days = join_days(self.feeds.calendar(), self.status(), "left_anti")
         self._refresh(new_days, self._arrivals.read())
         bars = runner.streamed(self.feeds, pace, BAR_FEED).bars()
         return runner.start(bars.select(*_ARRIVALS.names), self.apply, self.folder, pace)
@@ -85,7 +88,9 @@ class CompletenessStream:
         self._refresh(arrived.select("date").distinct(), arrived.union(earlier))
 
     def _refresh(self, days: DataFrame, arrived: DataFrame) -> None:
-        status = DayTable.of(day_status(self.universe.on(days), arrived, self.blocked))
+        universe = self.feeds.universe(self.scope).on(days)
+        blocked = live_entries(self.warehouse.no_data.read(), self.scope)
+        status = DayTable.of(day_status(universe, arrived, blocked))
         self._status.upsert(status.frame, status.years("expected"))
 
     @property

@@ -1,6 +1,7 @@
 """Keep the three families and their coverage current as bar and metric files land."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from panelkeeper.schemas import (
     METRIC_FEED,
     ROSTER_VALUES,
 )
-from panelkeeper.scope import Scope
+from panelkeeper.scope import HISTORY_START
 from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.scratch import staged
@@ -31,7 +32,7 @@ from panelkeeper.streaming.runner import Pace
 
 @dataclass(frozen=True)
 class PanelStream:
-    """Applies new, late and corrected deliveries on the trading days of ``scope``.
+    """Applies new, late and corrected deliveries on the trading days of a date range.
 
     The stream's state holds each key's latest delivery per source, so neither the borders nor the
     order of batches matter. A family's first delivery for a day creates rows for that day's whole
@@ -40,14 +41,15 @@ class PanelStream:
 
     warehouse: Warehouse
     feeds: Feeds
-    scope: Scope
     folder: str
+    first_day: date = HISTORY_START
+    last_day: date | None = None
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
-        live = runner.streamed(self.feeds, pace, BAR_FEED, METRIC_FEED)
-        days = self.feeds.universe(self.scope).days
-        deliveries = on_days(stack([live.bars(), live.metrics()]), days)
+        feeds = self.feeds.between(self.first_day, self.last_day)
+        live = runner.streamed(feeds, pace, BAR_FEED, METRIC_FEED)
+        deliveries = on_days(stack([live.bars(), live.metrics()]), feeds.calendar())
         latest = last_by_source(deliveries, FAMILY_SOURCES["bar"] | ENDPOINTS)
         return runner.start(latest, self.apply, self.folder, pace)
 
