@@ -80,6 +80,7 @@ def _deliver_feeds(market: Market, random: Random) -> None:
             for _ in range(random.choice([0, 1, 1, 1, 2, 4])):
                 at = datetime.combine(day, time()) + random.choice(delays)
                 row = market.deliver(source, day, symbol, at, **_values(random, feed.schema))
+                row["seq"] += random.randrange(1000) * 10**15
                 styles = [row[feed.stamp], str(day), f"{day}T23:59:59-11:00", f"{day}?"]
                 row[feed.stamp] = random.choice(BROKEN_STAMPS if random.random() < 0.04 else styles)
                 if random.random() < 0.1:
