@@ -56,11 +56,18 @@ def merge_mv_basic(metrics: DataFrame, symbols: Symbols = None) -> DataFrame:
     )
 
 
-def sync_cells(aligned: DataFrame, expected: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Every key that a panel sync stores or books: the roster's, and expected cells it omits."""
-    on_roster = mark_cells(aligned, blocked, "is_blocked").withColumn("on_roster", F.lit(True))
-    unexplained = join_cells(expected.select(*KEY), blocked.select(*KEY), "left_anti")
-    return join_cells(on_roster, unexplained, "full").fillna(False, ["on_roster", "is_blocked"])
+def sync_cells(
+    plan: DataFrame, aligned: DataFrame, expected: DataFrame, blocked: DataFrame
+) -> DataFrame:
+    """Every key that a panel sync stores or books, with its day's row of the plan.
+
+    Those are the roster's keys, and the expected cells that the roster omits without explanation.
+    """
+    booked = blocked.select(*KEY, F.lit(True).alias("is_blocked"))
+    on_roster = join_cells(aligned, booked, "left").withColumn("on_roster", F.lit(True))
+    unexplained = join_cells(expected.select(*KEY), booked, "left").where("is_blocked IS NULL")
+    cells = join_cells(on_roster, unexplained.select(*KEY), "full")
+    return join_days(cells, plan).fillna(False, ["on_roster", "is_blocked"])
 
 
 def without_values(cells: DataFrame) -> DataFrame:
@@ -80,8 +87,7 @@ def day_log(plan: DataFrame, cells: DataFrame) -> DataFrame:
         F.sum(_absences(F.lit(False)))
     )
     totals = (
-        join_days(cells, plan)
-        .groupBy("date")
+        cells.groupBy("date")
         .agg(
             F.count_if("on_roster").alias("roster_keys"),
             day_has_mktvalue.alias("day_has_mktvalue"),
@@ -107,10 +113,16 @@ def day_log(plan: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def family_keys(cells: DataFrame, family: str) -> DataFrame:
+    """The cells that ``family`` receives: every roster key of the days that need it."""
+    return cells.where(F.col("on_roster") & _needs(family))
+
+
 def family_rows(cells: DataFrame, log: DataFrame, family: str) -> DataFrame:
-    """The rows to store in ``family``: every roster key of the days that need it."""
-    rows = join_days(cells.where("on_roster"), log.where(_needs(family)))
+    """The rows to store in ``family``."""
+    rows = family_keys(cells, family)
     if family == "mv_basic":
+        rows = join_days(rows, log.select("date", "day_has_mktvalue"))
         counts = _returned(family, F.col("day_has_mktvalue"))
         rows = rows.withColumns({name: F.when(counts, F.col(name)) for name in SHARE_VALUES})
     return rows.select(*KEY, *FAMILY_COLUMNS[family])
@@ -118,7 +130,7 @@ def family_rows(cells: DataFrame, log: DataFrame, family: str) -> DataFrame:
 
 def boundary_keys(cells: DataFrame, log: DataFrame) -> DataFrame:
     """The keys to book as absent: not on the roster, or not returned by a needed family."""
-    synced = join_days(cells, log.where("NOT skipped"))
+    synced = join_days(cells, log.where("NOT skipped").select("date", "day_has_mktvalue"))
     return synced.where(_absences(F.col("day_has_mktvalue")) > 0).select(*KEY)
 
 

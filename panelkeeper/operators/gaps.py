@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.symbols import is_a_share, share_code
 from panelkeeper.functions.values import comma_list, row_per_label
 from panelkeeper.operators.days import earliest_days, running_total
-from panelkeeper.operators.frames import on_days, stack
+from panelkeeper.operators.frames import stack
 from panelkeeper.operators.universe import Universe, is_boundary
 from panelkeeper.schemas import FAMILIES, KEY
 
@@ -175,8 +175,9 @@ def _blocks(
             blocked.select(*KEY, F.lit(True).alias("is_booked")),
         ]
     )
+    may_be_expected = F.col("date").between(universe.start, universe.end) & is_a_share()
     return (
-        stack([universe.cells(), on_days(settled, universe.days).where(is_a_share())])
+        stack([universe.cells(), settled.where(may_be_expected)])
         .withColumns(_position())
         .groupBy("date", "block")
         .agg(*(F.expr(f"bit_or(if({test}, bit, 0)) AS {mask}") for mask, test in members.items()))

@@ -11,7 +11,7 @@ from panelkeeper.operators.frames import on_days
 from panelkeeper.operators.gaps import missing_cells
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
-from panelkeeper.plans.ledger_upkeep import expire_absences, settle_suspects
+from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import BAR_OUTCOMES, STOCK
 from panelkeeper.scope import Scope
 from panelkeeper.session import concurrently
@@ -101,11 +101,15 @@ def apply_outcomes(warehouse: Warehouse, outcomes: DataFrame, scope: Scope) -> D
     store_bars = partial(warehouse.put, STOCK, filled, log.years("filled"))
 
     def update_ledgers() -> None:
-        warehouse.book(outcomes.where("outcome = 'booked'"), scope.as_of, log.years("booked"))
-        tallies = outcomes.where("attempts IS NOT NULL").withColumns(
+        # A key is booked before it leaves the suspects, so a crash cannot lose its attempts.
+        confirmed = outcomes.where("outcome IN ('booked', 'promoted')")
+        warehouse.book(confirmed, scope.as_of, log.years("booked", "promoted"))
+        failures = outcomes.where("attempts IS NOT NULL").withColumns(
             {"status": F.lit("retry"), "last_seen": wall_clock(scope.as_of)}
         )
-        settle_suspects(warehouse, tallies, scope, log.years("failed"))
+        warehouse.suspects.apply_changes(
+            failures, F.expr("outcome = 'promoted'"), log.years("suspect"), log.years("promoted")
+        )
 
     concurrently(warehouse.spark, [store_bars, update_ledgers])
     return log

@@ -1,20 +1,17 @@
 """Keep the absence ledgers honest: expire, promote and audit their entries."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import ledger
-from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import DayTable
-from panelkeeper.schemas import KEY, SUSPECTS
 from panelkeeper.scope import Policy, Scope
 from panelkeeper.sources.warehouse import Warehouse
-from panelkeeper.sources.year_table import years_of
 
 
 @dataclass(frozen=True)
@@ -31,26 +28,17 @@ def expire_absences(warehouse: Warehouse, scope: Scope) -> int:
     return warehouse.no_data.delete_where(ledger.is_expired(scope))
 
 
-def settle_suspects(
-    warehouse: Warehouse, tallies: DataFrame, scope: Scope, years: Collection[int] | None = None
-) -> None:
+def settle_suspects(warehouse: Warehouse, tallies: DataFrame, scope: Scope) -> None:
     """Save new attempt totals, and move the keys that are out of attempts to ``no_data``.
 
     ``tallies`` has one suspect row per key and must not be read lazily from the ledgers. A key is
     booked before it leaves the suspects, so an interruption cannot lose its attempts.
     """
-    years = years_of(tallies) if years is None else years
-    if not years:
-        return
     is_spent = ledger.is_spent(scope.policy)
-    warehouse.book(tallies.where(is_spent), scope.as_of)
-
-    untouched = join_cells(warehouse.suspects.read_years(years), tallies.select(*KEY), "left_anti")
-    remaining = untouched.unionByName(tallies.where(~is_spent).select(*SUSPECTS.names))
-    occupied = years_of(remaining)
-    if occupied:
-        warehouse.suspects.overwrite(remaining)
-    warehouse.suspects.clear(set(years) - occupied)
+    years = (F.collect_set(F.when(test, F.year("date"))) for test in (~is_spent, is_spent))
+    retried, promoted = map(set, tallies.agg(*years).first())
+    warehouse.book(tallies.where(is_spent), scope.as_of, promoted)
+    warehouse.suspects.apply_changes(tallies, is_spent, retried, promoted)
 
 
 def audit_ledger(

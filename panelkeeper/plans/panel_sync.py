@@ -78,7 +78,7 @@ def fetch_cells(feeds: Feeds, universe: Universe, blocked: DataFrame, days: DayT
     feeds = feeds.between(*days.span)
     deliveries = feeds.roster(), feeds.bars(), feeds.metrics()
     aligned = align.align_families(*(on_days(rows, days.frame) for rows in deliveries))
-    return align.sync_cells(aligned, universe.on(days.frame).cells(), blocked)
+    return align.sync_cells(days.frame, aligned, universe.on(days.frame).cells(), blocked)
 
 
 def book_boundaries(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
@@ -88,19 +88,17 @@ def book_boundaries(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope
 
 
 def _store_rows(warehouse: Warehouse, cells: DataFrame, log: DayTable) -> None:
-    writes = (
-        partial(warehouse.store(family).upsert, *_refill(cells, log, family)) for family in FAMILIES
-    )
-    concurrently(warehouse.spark, writes)
+    def store(family: str) -> None:
+        rows = align.family_rows(cells, log.frame, family)
+        warehouse.store(family).upsert(rows, log.years(f"{family}_rows"))
 
+    concurrently(warehouse.spark, (partial(store, family) for family in FAMILIES))
 
-def _record(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
-    covers = (
-        partial(warehouse.coverage(family).upsert, *_refill(cells, log, family))
-        for family in FAMILIES
-    )
-    concurrently(warehouse.spark, [partial(book_boundaries, warehouse, cells, log, scope), *covers])
 
+def _record(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
+    def cover(family: str) -> None:
+        keys = align.family_keys(cells, family)
+        warehouse.coverage(family).upsert(keys, log.years(f"{family}_rows"))
 
-def _refill(cells: DataFrame, log: DayTable, family: str) -> tuple[DataFrame, set[int]]:
-    return align.family_rows(cells, log.frame, family), log.years(f"{family}_rows")
+    book = partial(book_boundaries, warehouse, cells, log, scope)
+    concurrently(warehouse.spark, [book, *(partial(cover, family) for family in FAMILIES)])

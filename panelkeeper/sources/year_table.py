@@ -59,15 +59,23 @@ class YearTable:
         ``years`` saves a pass over ``rows`` when the caller knows all their years already.
         """
         years = years_of(rows) if years is None else years
-        if not years:
+        if years:
+            self._write(self._merged(rows, years, F.lit(False)))
+
+    def apply_changes(
+        self, rows: DataFrame, is_removal: Column, upserted: set[int], removed: set[int]
+    ) -> None:
+        """In one rewrite, remove the keys of the rows that are ``is_removal`` and upsert the rest.
+
+        ``upserted`` and ``removed`` are the years of the two kinds of row.
+        """
+        if not upserted and not removed:
             return
-        stored = self.read_years(years).withColumn("is_new", F.lit(False))
-        fresh = rows.select(*self.schema.names, F.lit(True).alias("is_new"))
-        # Laid out for writing, the two versions of a key are neighbours: no join is needed.
-        versions = Window.partitionBy("year", *self.key).orderBy("is_new")
-        is_latest = F.lead("is_new").over(versions).isNull()
-        merged = self._lay_out(stored.union(fresh)).withColumn("is_latest", is_latest)
-        self._write(merged.where("is_latest"))
+        merged = self._merged(rows, upserted | removed, is_removal)
+        occupied = upserted if removed <= upserted else years_of(merged)
+        if occupied:
+            self._write(merged)
+        self.clear(removed - occupied)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make rows with unique keys the whole content of the years in which they are dated."""
@@ -102,6 +110,17 @@ class YearTable:
         rows = self.spark.read.schema(on_disk).parquet(self.path).where(partitions).drop("year")
         return rows if self.seed is None else rows.unionByName(self.seed.where(~in_years(written)))
 
+    def _merged(self, rows: DataFrame, years: Collection[int], is_removal: Column) -> DataFrame:
+        """Laid out for writing, a key's old and new row are neighbours, so no join is needed."""
+        stored = self.read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
+        both = stored.union(rows.select(*self.schema.names, F.lit(True), is_removal))
+        versions = Window.partitionBy("year", *self.key).orderBy("is_new")
+        return (
+            self._lay_out(both)
+            .withColumn("successor", F.lead("is_new").over(versions))
+            .where("successor IS NULL AND NOT is_removal")
+        )
+
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Ranges of the full key keep tasks even when one year or one day dominates."""
         return rows.repartitionByRange(*self.key).withColumn("year", F.year("date"))
