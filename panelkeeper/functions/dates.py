@@ -7,7 +7,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STARTS_WITH_ISO_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# YYYY-MM-DD. The calendar has no year 0000, although Spark would accept one.
+_STARTS_WITH_ISO_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def stamp_date(stamp: str) -> Column:

@@ -48,7 +48,7 @@ class Universe:
         Listings are cut into years so that the interval join is an equi-join. They are spread
         over a fixed number of tasks first, because the output is far larger than the input.
         """
-        tasks = int(self.assets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = self.assets.sparkSession.sparkContext.defaultParallelism
         first = F.greatest("listed_date", F.lit(self.start))
         last = F.least("delisted_date", F.lit(self.end))
         years = F.when(first <= last, F.sequence(F.year(first), F.year(last)))

@@ -87,9 +87,9 @@ class DayTable:
         """The first and the last date."""
         return (self.rows[0].date, self.rows[-1].date) if self.rows else (None, None)
 
-    def years(self, *counts: str) -> set[int]:
-        """The years of the days on which any of ``counts`` is above zero."""
-        return {row.date.year for row in self.rows if any(row[count] for count in counts)}
+    def dates(self, *counts: str) -> set[date]:
+        """The days on which any of ``counts`` is above zero."""
+        return {row.date for row in self.rows if any(row[count] for count in counts)}
 
     def batches(self, size: int) -> Iterator["DayTable"]:
         """Consecutive parts of ``size`` days; 0 or less gives all days in one part."""

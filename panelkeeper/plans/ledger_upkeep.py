@@ -35,8 +35,8 @@ def settle_suspects(warehouse: Warehouse, tallies: DataFrame, scope: Scope) -> N
     booked before it leaves the suspects, so an interruption cannot lose its attempts.
     """
     is_spent = ledger.is_spent(scope.policy)
-    years = (F.collect_set(F.when(test, F.year("date"))) for test in (~is_spent, is_spent))
-    retried, promoted = map(set, tallies.agg(*years).first())
+    dates = (F.collect_set(F.when(test, F.col("date"))) for test in (~is_spent, is_spent))
+    retried, promoted = map(set, tallies.agg(*dates).first())
     warehouse.book(tallies.where(is_spent), scope.as_of, promoted)
     warehouse.suspects.apply_changes(tallies, is_spent, retried, promoted)
 

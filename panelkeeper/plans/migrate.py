@@ -48,7 +48,7 @@ def import_snapshot(warehouse: Warehouse, snapshot: Snapshot) -> None:
 
 
 def import_yearly_files(warehouse: Warehouse, dataset: str, folder: str) -> None:
-    """Store and cover a handed-over dataset: one ``<year>.parquet`` per year, with unique keys."""
+    """Store and cover a handed-over dataset that has unique keys and separate data per year."""
     warehouse.put(dataset, read_yearly_files(warehouse.spark, folder, dataset_schema(dataset)))
 
 

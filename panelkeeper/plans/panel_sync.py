@@ -84,13 +84,13 @@ def fetch_cells(feeds: Feeds, universe: Universe, blocked: DataFrame, days: DayT
 def book_boundaries(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
     """Book the absences among fetched cells. The panel sync does not ask why they are absent."""
     absences = align.boundary_keys(cells, log.frame).withColumn("reason", F.lit("boundary"))
-    warehouse.book(absences, scope.as_of, log.years("boundary_count"))
+    warehouse.book(absences, scope.as_of, log.dates("boundary_count"))
 
 
 def _store_rows(warehouse: Warehouse, cells: DataFrame, log: DayTable) -> None:
     def store(family: str) -> None:
         rows = align.family_rows(cells, log.frame, family)
-        warehouse.store(family).upsert(rows, log.years(f"{family}_rows"))
+        warehouse.store(family).upsert(rows, log.dates(f"{family}_rows"))
 
     concurrently(warehouse.spark, (partial(store, family) for family in FAMILIES))
 
@@ -98,7 +98,7 @@ def _store_rows(warehouse: Warehouse, cells: DataFrame, log: DayTable) -> None:
 def _record(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
     def cover(family: str) -> None:
         keys = align.family_keys(cells, family)
-        warehouse.coverage(family).upsert(keys, log.years(f"{family}_rows"))
+        warehouse.coverage(family).upsert(keys, log.dates(f"{family}_rows"))
 
     book = partial(book_boundaries, warehouse, cells, log, scope)
     concurrently(warehouse.spark, [book, *(partial(cover, family) for family in FAMILIES)])

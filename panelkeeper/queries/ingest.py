@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkeeper.operators import align
 from panelkeeper.operators.deliveries import keep_first, keep_last
@@ -46,7 +47,8 @@ def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar delivered for a known A-share since the start of the history, typed."""
     feeds = Inputs(spark, data_dir).feeds_in_scope
-    return feeds.bars(feeds.assets()).select("seq", *KEY, *BAR_VALUES)
+    # The asset master has at most 40,000 rows, however long the security list is.
+    return feeds.bars(F.broadcast(feeds.assets())).select("seq", *KEY, *BAR_VALUES)
 
 
 def ingest_daily_base(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Definitions shared by all statements. Now is 2026-01-30 18:00:00.
 WITH stamps AS (
     SELECT stamp,
-           CASE WHEN regexp_matches(stamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           CASE WHEN regexp_matches(stamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND stamp NOT LIKE '0000%'
                 THEN try_cast(substr(stamp, 1, 10) AS DATE) END AS date
     FROM (
         SELECT bob AS stamp FROM bar_feed

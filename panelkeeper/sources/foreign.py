@@ -20,7 +20,7 @@ from panelkeeper.schemas import LEGACY_BARS
 from panelkeeper.session import concurrently
 from panelkeeper.sources.files import child_names, exists
 
-_YEARLY_FILE = re.compile(r"[0-9]{4}\.parquet")
+_YEARLY_FILE = re.compile(r"[0-9]{4}\.parquet|year=[0-9]+")
 
 # Microseconds since the epoch, by the type that Spark gives to a foreign timestamp: nanoseconds
 # arrive as integers, and instants are taken at their UTC wall-clock time.
@@ -45,7 +45,7 @@ def read_foreign_file(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def read_yearly_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read every ``<year>.parquet`` of ``folder`` into ``schema``."""
+    """Read every ``<year>.parquet`` or ``year=<year>`` in ``folder`` into ``schema``."""
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
     reads = (

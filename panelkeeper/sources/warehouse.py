@@ -22,7 +22,7 @@ from panelkeeper.operators.frames import Symbols, for_symbols, stack
 from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import CELLS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.snapshot import Snapshot
-from panelkeeper.sources.year_table import YearTable, years_of
+from panelkeeper.sources.year_table import YearTable, dates_of
 
 _DATASET_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
@@ -83,22 +83,22 @@ class Warehouse:
             _tagged(self.coverage(dataset).read(start, end), dataset) for dataset in datasets
         )
 
-    def put(self, dataset: str, rows: DataFrame, years: Collection[int] | None = None) -> None:
+    def put(self, dataset: str, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Store rows with unique keys, then cover them.
 
         In this order an interruption leaves a gap that is fetched again, never a covered key
         without data. ``rows`` are read more than once, so stage them if they are costly or
         derive from this dataset.
         """
-        years = years_of(rows) if years is None else years
-        self.store(dataset).upsert(rows, years)
-        self.coverage(dataset).upsert(rows, years)
+        dates = dates_of(rows) if dates is None else dates
+        self.store(dataset).upsert(rows, dates)
+        self.coverage(dataset).upsert(rows, dates)
 
     def book(
-        self, absences: DataFrame, as_of: datetime, years: Collection[int] | None = None
+        self, absences: DataFrame, as_of: datetime, dates: Collection[date] | None = None
     ) -> None:
         """Confirm unique keys as absent for their ``reason``, replacing any earlier entry."""
-        self.no_data.upsert(absences.withColumn("last_seen", wall_clock(as_of)), years)
+        self.no_data.upsert(absences.withColumn("last_seen", wall_clock(as_of)), dates)
 
     def _path(self, area: str, name: str) -> str:
         if not _DATASET_NAME.fullmatch(name):

@@ -2,11 +2,11 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelkeeper.functions.dates import in_years
 from panelkeeper.functions.values import is_true
@@ -15,16 +15,16 @@ from panelkeeper.schemas import KEY
 from panelkeeper.sources.files import partition_numbers
 
 
-def years_of(rows: DataFrame) -> set[int]:
-    """The calendar years in which ``rows`` are dated."""
-    return set(rows.agg(F.collect_set(F.year("date"))).first()[0])
+def dates_of(rows: DataFrame) -> set[date]:
+    """The distinct dates of ``rows``: a few thousand, however many rows there are."""
+    return set(rows.agg(F.collect_set("date")).first()[0])
 
 
 @dataclass(frozen=True)
 class YearTable:
-    """Reads prune years, and writes replace only the years that they touch.
+    """Reads open only the years that they need, and writes change only the years that they touch.
 
-    Writes use Spark's dynamic partition overwrite. Old files stay in place until the job commits,
+    Rewrites use Spark's dynamic partition overwrite. Old files stay in place until the job commits,
     so a write may read its own table and any task can be retried. There must be one writer at a
     time, and a DataFrame read before a write must not be used after it.
 
@@ -40,42 +40,44 @@ class YearTable:
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. An absent table has none."""
-        partitions = dates = F.lit(True)
+        first_year, last_year = start.year if start else MINYEAR, end.year if end else MAXYEAR
+        rows = self._scan(range(first_year, last_year + 1))
         if start:
-            partitions &= F.col("year") >= start.year
-            dates &= F.col("date") >= start
+            rows = rows.where(F.col("date") >= start)
         if end:
-            partitions &= F.col("year") <= end.year
-            dates &= F.col("date") <= end
-        return self._scan(partitions).where(dates)
+            rows = rows.where(F.col("date") <= end)
+        return rows
 
-    def read_years(self, years: Collection[int]) -> DataFrame:
-        """The rows of some years."""
-        return self._scan(F.col("year").isin(*years)).where(in_years(years))
-
-    def upsert(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
+    def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.
 
-        ``years`` saves a pass over ``rows`` when the caller knows all their years already.
+        Rows that only extend a year, as a daily increment does, are appended without rewriting it.
+        ``dates`` saves a pass over ``rows`` when the caller knows all their dates already.
         """
-        years = years_of(rows) if years is None else years
-        if years:
-            self._write(self._merged(rows, years, F.lit(False)))
+        dates = dates_of(rows) if dates is None else dates
+        if not dates:
+            return
+        if self._is_extended_by(dates):
+            self._write(self._lay_out(rows.select(*self.schema.names)), mode="append")
+        else:
+            self._write(self._merged(rows, _years(dates), is_removal=F.lit(False)))
 
     def apply_changes(
-        self, rows: DataFrame, is_removal: Column, upserted: set[int], removed: set[int]
+        self, rows: DataFrame, is_removal: Column, upserted: set[date], removed: set[date]
     ) -> None:
         """In one rewrite, remove the keys of the rows that are ``is_removal`` and upsert the rest.
 
-        ``upserted`` and ``removed`` are the years of the two kinds of row.
+        ``upserted`` and ``removed`` are the dates of the two kinds of row.
         """
-        if not upserted and not removed:
+        touched, occupied = _years(upserted | removed), _years(upserted)
+        if not touched:
             return
-        merged = self._merged(rows, upserted | removed, is_removal)
-        occupied = upserted if removed <= upserted else years_of(merged)
+        merged = self._merged(rows, touched, is_removal)
+        if occupied != touched:
+            occupied = _years(dates_of(merged))
         if occupied:
             self._write(merged)
-        self.clear(removed - occupied)
+        self.clear(touched - occupied)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make rows with unique keys the whole content of the years in which they are dated."""
@@ -83,9 +85,8 @@ class YearTable:
 
     def clear(self, years: Collection[int]) -> None:
         """Leave some years without rows, which a dynamic overwrite cannot do."""
-        nothing = constant_frame(self.spark, [], self.schema)
         for year in years:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/year={year:d}")
+            self._nothing().write.mode("overwrite").parquet(self._folder(year))
 
     def delete_where(self, condition: Column) -> int:
         """Remove the rows that meet ``condition`` and return their number."""
@@ -97,22 +98,45 @@ class YearTable:
             .where("removed > 0")
             .collect()
         )
-        if shrinking := [row.year for row in years if row.kept]:
-            self.overwrite(self.read_years(shrinking).where(~doomed))
+        if shrinking := {row.year for row in years if row.kept}:
+            self.overwrite(self._read_years(shrinking).where(~doomed))
         self.clear([row.year for row in years if not row.kept])
         return sum(row.removed for row in years)
 
-    def _scan(self, partitions: Column) -> DataFrame:
-        written = partition_numbers(self.spark, self.path, "year")
+    def _folder(self, year: int) -> str:
+        return f"{self.path}/year={year:d}"
+
+    def _written_years(self) -> list[int]:
+        return partition_numbers(self.spark, self.path, "year")
+
+    def _nothing(self) -> DataFrame:
+        return constant_frame(self.spark, [], self.schema)
+
+    def _scan(self, years: Collection[int]) -> DataFrame:
+        """At least the rows of ``years``. A partition filter would list all other years first."""
+        written = [year for year in self._written_years() if year in years]
         if not written:
-            return constant_frame(self.spark, [], self.schema) if self.seed is None else self.seed
-        on_disk = StructType([*self.schema, StructField("year", IntegerType())])
-        rows = self.spark.read.schema(on_disk).parquet(self.path).where(partitions).drop("year")
-        return rows if self.seed is None else rows.unionByName(self.seed.where(~in_years(written)))
+            return self._nothing() if self.seed is None else self.seed
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, written))
+        if self.seed is None or len(written) == len(years):
+            return rows
+        return rows.unionByName(self.seed.where(~in_years(written)))
+
+    def _read_years(self, years: set[int]) -> DataFrame:
+        return self._scan(years).where(in_years(years))
+
+    def _is_extended_by(self, dates: Collection[date]) -> bool:
+        """Whether ``dates`` lie in one written year and after all of its rows."""
+        first = min(dates)
+        return (
+            first.year == max(dates).year
+            and first.year in self._written_years()
+            and self.read(first, date(first.year, 12, 31)).isEmpty()
+        )
 
-    def _merged(self, rows: DataFrame, years: Collection[int], is_removal: Column) -> DataFrame:
+    def _merged(self, rows: DataFrame, years: set[int], is_removal: Column) -> DataFrame:
         """Laid out for writing, a key's old and new row are neighbours, so no join is needed."""
-        stored = self.read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
+        stored = self._read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
         both = stored.union(rows.select(*self.schema.names, F.lit(True), is_removal))
         versions = Window.partitionBy("year", *self.key).orderBy("is_new")
         return (
@@ -125,12 +149,16 @@ class YearTable:
         """Ranges of the full key keep tasks even when one year or one day dominates."""
         return rows.repartitionByRange(*self.key).withColumn("year", F.year("date"))
 
-    def _write(self, laid_out: DataFrame) -> None:
+    def _write(self, laid_out: DataFrame, mode: str = "overwrite") -> None:
         (
             laid_out.select(*self.schema.names, "year")
             .sortWithinPartitions("year", *self.key)
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
             .parquet(self.path)
         )
+
+
+def _years(dates: Collection[date]) -> set[int]:
+    return {day.year for day in dates}

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from panelkeeper.functions.dates import in_days
 from panelkeeper.operators.frames import constant_frame
 from panelkeeper.sources.files import partition_numbers, read_or_empty
+from panelkeeper.sources.year_table import dates_of
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,7 @@ class BatchLog:
         """The earlier rows on the dates that ``rows`` touch; the scan skips the other dates."""
         if not self.has_before(batch_id):
             return constant_frame(self.spark, [], self.schema)
-        touched = rows.agg(F.collect_set("date")).first()[0]
-        return self.before(batch_id).where(in_days(touched))
+        return self.before(batch_id).where(in_days(dates_of(rows)))
 
     def _with_batch(self) -> DataFrame:
         on_disk = StructType([*self.schema, StructField("batch", LongType())])

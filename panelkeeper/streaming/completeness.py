@@ -91,7 +91,7 @@ class CompletenessStream:
         universe = self.feeds.universe(self.scope).on(days)
         blocked = live_entries(self.warehouse.no_data.read(), self.scope)
         status = DayTable.of(day_status(universe, arrived, blocked))
-        self._status.upsert(status.frame, status.years("expected"))
+        self._status.upsert(status.frame, status.dates("expected"))
 
     @property
     def _status(self) -> YearTable:

@@ -75,11 +75,9 @@ class PanelStream:
             for column in columns
         }
         keys = on_days(cells, delivered_days)
-        years = days.years(family)
-        self.warehouse.store(family).upsert(
-            join_cells(keys, stored, "left").withColumns(values), years
-        )
-        self.warehouse.coverage(family).upsert(keys, years)
+        rows = join_cells(keys, stored, "left").withColumns(values)
+        self.warehouse.store(family).upsert(rows, days.dates(family))
+        self.warehouse.coverage(family).upsert(keys, days.dates(family))
 
 
 def _delivered_families(cells: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def test_a_stamp_is_dated_by_its_first_ten_characters(spark):
         "2024-2-29 00:00:00": None,
         " 2024-02-29": None,
         "2024-02": None,
+        "0000-01-01": None,
         "20240229": None,
         "２０２４-02-29": None,
         "": None,

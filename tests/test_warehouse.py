@@ -55,6 +55,18 @@ def test_an_upsert_replaces_rows_whole_and_leaves_other_years_alone(spark, wareh
     assert [(row["symbol"], row["close"]) for row in on_disk] == [(A, 3.0), (B, None), (C, 1.0)]
 
 
+def test_a_new_last_day_is_appended_and_can_be_repeated(spark, warehouse):
+    merge.upsert_family(warehouse, "bar", closes(spark, (FRIDAY, A, 1.0), (TUESDAY, A, 1.0)))
+    old_files = set(warehouse.read("bar").inputFiles())
+    merge.upsert_family(warehouse, "bar", closes(spark, (WEDNESDAY, A, 2.0)))
+    assert old_files < set(warehouse.read("bar").inputFiles())
+
+    merge.upsert_family(warehouse, "bar", closes(spark, (WEDNESDAY, A, 3.0)))
+    this_year = warehouse.read("bar", start=TUESDAY)
+    assert rows_of(this_year, "date close") == [(TUESDAY, 1.0), (WEDNESDAY, 3.0)]
+    assert all("year=2024" in file for file in this_year.inputFiles())
+
+
 def test_an_empty_batch_writes_nothing_but_its_family_is_still_checked(spark, warehouse):
     merge.upsert_family(warehouse, "bar", closes(spark))
     assert files_under(warehouse.root) == {}
