@@ -7,6 +7,7 @@ carried over from earlier output.
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +26,22 @@ def number_changes(rows: DataFrame, by: Sequence[str] = KEY) -> DataFrame:
     return changes.withColumn("version_no", F.sum("weight").over(in_order))
 
 
-def number_changes_in_slices(rows: DataFrame, edges: Sequence[int]) -> DataFrame:
-    """The result of :func:`number_changes`, with every key cut at the ``seq`` values ``edges``.
+def number_changes_in_slices(rows: DataFrame, slices: int) -> DataFrame:
+    """The result of :func:`number_changes`, with the rows cut into ``slices`` ranges of ``seq``.
 
-    Slices are numbered on their own. One summary row per slice then tells whether its first row
-    only repeats the end of the slice before, and how many versions came earlier.
+    Slices are numbered on their own. One summary row per key and slice then tells whether its first
+    row only repeats the end of the slice before, and how many versions came earlier.
     """
     group = (*KEY, "slice")
-    bounds = F.lit(",".join(map(str, edges)))
-    passed = F.filter(F.split(bounds, ",").cast("array<bigint>"), lambda edge: edge < F.col("seq"))
-    sliced = rows.withColumn("slice", F.size(passed)).repartition(*group)
-    local = number_changes(sliced, group)
+    slicer = QuantileDiscretizer(
+        numBuckets=slices, relativeError=0.1 / slices, inputCol="seq", outputCol="slice"
+    )
+    local = number_changes(slicer.fit(rows).transform(rows).repartition(*group), group)
 
     in_order = Window.partitionBy(*KEY).orderBy("slice")
     repeats = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
     counted = F.sum(F.col("versions") - F.col("repeats").cast("int")).over(in_order)
-    slices = (
+    summaries = (
         local.groupBy(*group)
         .agg(
             F.min("seq").alias("opening_seq"),
@@ -52,7 +53,7 @@ def number_changes_in_slices(rows: DataFrame, edges: Sequence[int]) -> DataFrame
         .select(*group, "opening_seq", "repeats", (counted - F.col("versions")).alias("offset"))
     )
     return (
-        join_cells(local, slices, "inner", group)
+        join_cells(local, summaries, "inner", group)
         .where("NOT (repeats AND seq = opening_seq)")
         .withColumn("version_no", F.col("version_no") + F.col("offset"))
         .select(*rows.columns, "version_no")

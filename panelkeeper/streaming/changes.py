@@ -30,7 +30,7 @@ class ChangeStream:
 
     feeds: Feeds
     folder: str
-    rows_per_task: int = 1_000_000
+    rows_per_task: int = 250_000
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
@@ -43,9 +43,15 @@ class ChangeStream:
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
         """Log the changes of one batch."""
-        edges = self._slice_edges(bars)
-        rows = self._continued(bars.distinct() if edges else bars, batch_id)
-        changes = number_changes_in_slices(rows, edges) if edges else number_changes(rows)
+        total, busiest = bars.selectExpr(
+            "count(*)", "coalesce(get(approx_top_k(xxhash64(date, symbol), 1), 0).count, 0)"
+        ).first()
+        if busiest <= self.rows_per_task:
+            changes = number_changes(self._continued(bars, batch_id))
+        else:
+            # Several slices per task even out the chance of two landing in the same one.
+            slices = 4 * (total // self.rows_per_task + 1)
+            changes = number_changes_in_slices(self._continued(bars.distinct(), batch_id), slices)
         fresh = changes.where("NOT is_logged")
         self._log.write(batch_id, fresh.selectExpr(*KEY, "int(version_no)", "seq", "values.*"))
 
@@ -62,16 +68,6 @@ class ChangeStream:
             newest.selectExpr(*shared, "version_no", "true")
         )
 
-    def _slice_edges(self, bars: DataFrame) -> list[int]:
-        """Quantiles of ``seq`` that cut the batch into tasks; none if no key is too large."""
-        sizes = bars.groupBy(*KEY).count()
-        busiest, total = sizes.selectExpr("coalesce(max(count), 0)", "sum(count)").first()
-        if busiest <= self.rows_per_task:
-            return []
-        slices = total // self.rows_per_task + 1
-        shares = [cut / slices for cut in range(1, slices)]
-        return bars.agg(F.percentile_approx("seq", shares, 10 * slices)).first()[0]
-
     @property
     def _log(self) -> BatchLog:
         return BatchLog(self.feeds.spark, f"{self.folder}/changes", _CHANGES)
