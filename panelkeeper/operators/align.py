@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.deliveries import SourceColumns, first_by_source, keep_last
-from panelkeeper.operators.frames import (
-    Symbols,
-    for_symbols,
-    join_cells,
-    join_days,
-    mark_cells,
-    stack,
-)
+from panelkeeper.operators.frames import Symbols, for_symbols, join_cells, join_days, stack
 from panelkeeper.schemas import (
     ENDPOINTS,
     FAMILIES,

@@ -63,7 +63,7 @@ def drifted_keys(stored: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def drift_by_year(stored: DataFrame, covered: DataFrame) -> DataFrame:
-    """Per dataset and year, the ``stored`` keys and those that a rebuild ``added`` or ``removed``."""
+    """Per dataset and year, the keys that are ``stored``, to be ``added`` or ``removed``."""
     return (
         stack([_flag(stored, "is_stored"), _one_sided(stored, covered)])
         .groupBy("dataset", F.year("date").alias("year"))

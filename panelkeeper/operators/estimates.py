@@ -34,7 +34,7 @@ def distinct_cells(rows: DataFrame, by: str) -> DataFrame:
 
 
 def valuation_quantiles(valuation: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """The usual range of each ratio per year and board. Ranks are off by ``1 / accuracy`` at most."""
+    """The usual range of each ratio per year and board, to a rank error of ``1 / accuracy``."""
     fields = {
         ratio: {
             "value_count": F.count(ratio),

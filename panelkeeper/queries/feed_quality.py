@@ -52,7 +52,7 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how long each source takes to deliver a cell, to judge the settlement time."""
+    """About how long each source takes to deliver a cell, to assess the settlement time."""
     feeds = Inputs(spark, data_dir).feeds
     return estimates.delivery_lag(feed_checks.arrivals([feeds.bars(), feeds.metrics()]))
 

@@ -76,7 +76,8 @@ dividends AS (
 ),
 store AS (
     SELECT dataset, date, symbol, is_suspended, is_st,
-           nullif(COLUMNS(* EXCLUDE (dataset, date, symbol, is_suspended, is_st))::TEXT, 'nan')::DOUBLE
+           nullif(COLUMNS(* EXCLUDE (dataset, date, symbol, is_suspended, is_st))::TEXT,
+                  'nan')::DOUBLE
     FROM panel_store
 ),
 
@@ -160,7 +161,8 @@ aligned AS (
            r.upper_limit, r.lower_limit, r.adj_factor, r.turn_rate, r.is_suspended, r.is_st,
            m.tot_mv, m.a_mv, s.turnrate, s.ttl_shr, s.circ_shr,
            v.pe_ttm, v.pe_ttm_cut, v.pb_mrq, v.ps_ttm, v.pcf_ttm_oper, v.dy_ttm,
-           b.symbol IS NOT NULL AS has_bar, coalesce(m.symbol, s.symbol) IS NOT NULL AS has_mv_basic,
+           b.symbol IS NOT NULL AS has_bar,
+           coalesce(m.symbol, s.symbol) IS NOT NULL AS has_mv_basic,
            v.symbol IS NOT NULL AS has_valuation
     FROM last_roster r
     LEFT JOIN first_bars b USING (date, symbol)
@@ -180,7 +182,7 @@ boundaries AS (
 ),
 
 -- The old per-symbol cache.
-cache_rows AS (SELECT * FROM legacy_bars WHERE file_name LIKE '%.parquet' AND file_name NOT LIKE '%/%'),
+cache_rows AS (FROM legacy_bars WHERE file_name LIKE '%.parquet' AND file_name NOT LIKE '%/%'),
 cache_bars AS (
     SELECT date::DATE AS date, symbol,
            nullif(COLUMNS('^(open|high|low|close|volume|amount|pre_close)$')::TEXT, 'nan')::DOUBLE

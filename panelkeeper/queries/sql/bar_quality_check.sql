@@ -7,7 +7,8 @@ FROM (
         if(list_max([open, high, low, close]) > upper_limit
            OR list_min([open, high, low, close]) < lower_limit, 'beyond_limit', NULL),
         if(volume < 0 OR amount < 0, 'negative_size', NULL),
-        if(is_suspended AND list_count([open, high, low, close]) > 0, 'suspended_with_prices', NULL),
+        if(is_suspended AND list_count([open, high, low, close]) > 0,
+           'suspended_with_prices', NULL),
         if(list_count([open, high, low, close]) BETWEEN 1 AND 3, 'incomplete_prices', NULL)
     ]) AS rule
     FROM store WHERE dataset = 'bar'

@@ -1,7 +1,8 @@
 -- Fields whose first and last delivery differ.
 WITH sent AS (
     FROM (SELECT 'bar' AS source, * FROM bars
-          UNION ALL BY NAME SELECT * RENAME (endpoint AS source) FROM metrics WHERE endpoint <> 'bar')
+          UNION ALL BY NAME
+          SELECT * RENAME (endpoint AS source) FROM metrics WHERE endpoint <> 'bar')
     UNPIVOT INCLUDE NULLS (
         value FOR field IN (COLUMNS(* EXCLUDE (source, seq, date, symbol, received_at))))
 )

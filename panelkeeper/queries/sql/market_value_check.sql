@@ -1,7 +1,8 @@
 -- Stored values that miss their implied value by more than the tolerance.
 WITH paired AS (
     SELECT date, symbol, b.close, b.volume, m.tot_mv, m.a_mv, m.turnrate, m.ttl_shr, m.circ_shr
-    FROM store b JOIN store m USING (date, symbol) WHERE b.dataset = 'bar' AND m.dataset = 'mv_basic'
+    FROM store b JOIN store m USING (date, symbol)
+    WHERE b.dataset = 'bar' AND m.dataset = 'mv_basic'
 )
 FROM (
     SELECT date, symbol, 'tot_mv' AS field, tot_mv AS stored_value, close * ttl_shr AS implied_value

@@ -20,5 +20,6 @@ UNION ALL BY NAME
 SELECT 'mv_basic' AS dataset, date, symbol, tot_mv, a_mv, turnrate, ttl_shr, circ_shr
 FROM latest WHERE mv_keys > 0
 UNION ALL BY NAME
-SELECT 'valuation' AS dataset, date, symbol, pe_ttm, pe_ttm_cut, pb_mrq, ps_ttm, pcf_ttm_oper, dy_ttm
+SELECT 'valuation' AS dataset, date, symbol,
+       pe_ttm, pe_ttm_cut, pb_mrq, ps_ttm, pcf_ttm_oper, dy_ttm
 FROM latest WHERE valuation_keys > 0

@@ -50,8 +50,8 @@ def store_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored column agrees with the vendor's newest deliveries, by year."""
     data = Inputs(spark, data_dir)
     return stack(
-        store_checks.agreement_with_feed(data.snapshot.rows(name), data.feeds.for_family(name), name)
-        for name in FAMILIES
+        store_checks.agreement_with_feed(rows, data.feeds.for_family(family), family)
+        for family, rows in data.snapshot.rows_by_dataset(FAMILIES).items()
     )
 
 

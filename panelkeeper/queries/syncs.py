@@ -5,8 +5,8 @@ from datetime import date, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import absences, align, gaps
 from panelkeeper.operators.days import running_total
 from panelkeeper.operators.frames import constant_frame, mark_cells, membership
@@ -17,6 +17,7 @@ from panelkeeper.plans.recovery import recover
 from panelkeeper.queries.inputs import Inputs, stacked_families
 from panelkeeper.schemas import FAMILIES, KEY, STOCK, SUSPECTS
 from panelkeeper.sources.scratch import new_folder, staged
+from panelkeeper.sources.year_table import dates_of
 
 
 def sync_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +45,12 @@ def sync_panels_daily(
     data = Inputs(spark, data_dir)
     warehouse = data.working_copy()
     recent = replace(data.scope, start=first_day)
-    for (day,) in DayTable.of(data.feeds.universe(recent).days).rows:
+    days = sorted(dates_of(data.feeds.universe(recent).days))
+    for day in days:
         evening = datetime.combine(day, recent.policy.settlement)
         scope = replace(recent, as_of=evening, start=day, end=day)
         panel_sync.sync_panels(warehouse, data.feeds.received_by(evening), scope)
-    return stacked_families(warehouse).where(F.col("date").between(first_day, recent.last_day))
+    return stacked_families(warehouse).where(in_days(days))
 
 
 def sync_panels_resume(spark: SparkSession, data_dir: str, first_run_days: int = 10) -> DataFrame:

@@ -70,7 +70,7 @@ class Feeds:
         return self._arrived(self._table(feed.name, feed.schema))
 
     def roster(self) -> DataFrame:
-        """The vendor's list of each day's shares, suspended ones included, with limits and flags."""
+        """Each day's shares as the vendor lists them, suspended ones included."""
         return self._usable(schemas.ROSTER_FEED).withColumn("source", F.lit("roster"))
 
     def bars(self, symbols: Symbols = None) -> DataFrame:

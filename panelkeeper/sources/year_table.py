@@ -147,7 +147,8 @@ class YearTable:
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Ranges of the full key keep tasks even when one year or one day dominates."""
-        return rows.repartitionByRange(*self.key).withColumn("year", F.year("date"))
+        year = F.expr("coalesce(year(date), raise_error('a row without a date cannot be stored'))")
+        return rows.repartitionByRange(*self.key).withColumn("year", year)
 
     def _write(self, laid_out: DataFrame, mode: str = "overwrite") -> None:
         (

@@ -19,7 +19,9 @@ from panelkeeper.streaming.runner import Pace
 
 _WINDOW = ("endpoint", "window_start")
 _COUNTS = ("deliveries", "unusable", "late")
-_SEEN = schema_of("seq", *_WINDOW, "is_late", window_start=TimestampNTZType(), is_late=BooleanType())
+_SEEN = schema_of(
+    "seq", *_WINDOW, "is_late", window_start=TimestampNTZType(), is_late=BooleanType()
+)
 _INCREMENTS = schema_of(
     *_WINDOW, *_COUNTS, window_start=TimestampNTZType(), **dict.fromkeys(_COUNTS, LongType())
 )

@@ -10,13 +10,14 @@ from pyspark.sql.types import DateType, IntegerType
 
 from panelkeeper.operators.frames import stack
 from panelkeeper.plans.bar_sync import apply_outcomes, decide_outcomes
-from panelkeeper.plans.control import DayTable, plan_days
+from panelkeeper.plans.control import plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import BAR_FEED, BAR_OUTCOMES, STATUS_FEED, STOCK, schema_of
 from panelkeeper.scope import HISTORY_START, Policy, Scope
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.files import child_names, exists, make_folder, read_or_empty
 from panelkeeper.sources.warehouse import Warehouse
+from panelkeeper.sources.year_table import dates_of
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.batch_log import BatchLog
 from panelkeeper.streaming.runner import Pace
@@ -72,8 +73,8 @@ class BookingStream:
         closed = child_names(self.feeds.spark, f"{self.folder}/closed")
         first = date.fromisoformat(closed[-1]) + timedelta(days=1) if closed else self.first_evening
         due = self.feeds.universe(Scope(as_of, first, policy=self.policy)).days
-        for day in DayTable.of(due).rows:
-            self._close(day.date)
+        for evening in sorted(dates_of(due)):
+            self._close(evening)
 
     def _close(self, evening: date) -> None:
         """Decide once, then apply: a repeated batch must not count a failure a second time."""

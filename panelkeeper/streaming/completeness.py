@@ -62,6 +62,7 @@ class CompletenessStream:
 
     The warehouse is only read, for its live absences. Each batch recomputes just the days that it
     touches, from a log of first arrivals, so neither borders nor order of batches matter.
+    Bars of later days are logged too, and show up when the stream resumes with a later scope.
     """
 
     feeds: Feeds

@@ -1,4 +1,4 @@
-"""Count a stream of failed fetches per cell, and confirm the cell as absent when it has too many."""
+"""Count a stream of failed fetches per cell, and confirm a cell with too many as absent."""
 
 from dataclasses import dataclass
 

@@ -5,6 +5,8 @@ from itertools import product
 from math import nan
 from random import Random
 
+from pyspark.sql.types import StructType
+
 from panelkeeper import schemas
 from tests.market import FEED_OF, Market
 
@@ -50,10 +52,11 @@ def odd_market(seed: int) -> Market:
     return market
 
 
-def _values(random: Random, schema: schemas.StructType) -> dict[str, object]:
+def _values(random: Random, schema: StructType) -> dict[str, object]:
     """Few distinct values, so that equal ones, blank rows and limit hits all occur."""
     numbers = random.choice([[None, nan], [1.0, 2.0, 4.5], [None, nan, 0.0, -1.0, 1.0, 2.0], [2.0]])
-    choices = {"double": numbers, "boolean": [True, False, False, None], "int": [0, 0, 1, 1, 2, None]}
+    flags, statuses = [True, False, False, None], [0, 0, 1, 1, 2, None]
+    choices = {"double": numbers, "boolean": flags, "int": statuses}
     kinds = ((field.name, field.dataType.simpleString()) for field in schema)
     return {name: random.choice(choices[kind]) for name, kind in kinds if kind in choices}
 
@@ -115,7 +118,8 @@ def _fill_ledgers(market: Market, random: Random) -> None:
     for key in random.sample(keys, 90):
         market.add("no_data", **key, reason=random.choice(REASONS), last_seen=last_seen())
     for day, number in product((date(2026, 1, 15), date(2026, 1, 17)), range(55)):
-        market.add("no_data", date=day, symbol=f"X.{number}", reason="unknown", last_seen=last_seen())
+        key = {"date": day, "symbol": f"X.{number}"}
+        market.add("no_data", **key, reason="unknown", last_seen=last_seen())
 
     failing = random.sample(keys, 200)
     for seq in range(700):

@@ -60,9 +60,8 @@ def test_the_board_follows_the_code_whatever_the_exchange(spark):
 def test_clock_arithmetic_ignores_the_daylight_saving_of_the_session(spark):
     skipped_in_new_york = datetime(2025, 3, 9, 2, 30, 0, 999_999)
     day_before = datetime(2025, 3, 8, 23, 59, 59, 1)
-    rows = frame(
-        spark, "date received_at", *((date(2025, 3, 9), t) for t in (skipped_in_new_york, day_before))
-    ).select(
+    arrivals = ((date(2025, 3, 9), moment) for moment in (skipped_in_new_york, day_before))
+    rows = frame(spark, "date received_at", *arrivals).select(
         dates.clock_hour("received_at"),
         dates.seconds_since_midnight("date", "received_at"),
         dates.at_time("date", time(18)),

@@ -17,7 +17,8 @@ from tests.sql_check import select
 
 def mahalanobis(bars: list[tuple]) -> np.ndarray:
     opens, highs, lows, closes, volumes, amounts, previous = np.array(bars).T
-    points = np.log([opens / previous, closes / previous, highs / lows, amounts / (volumes * closes)])
+    ratios = [opens / previous, closes / previous, highs / lows, amounts / (volumes * closes)]
+    points = np.log(ratios)
     centred = points - points.mean(axis=1, keepdims=True)
     return (centred * np.linalg.solve(np.cov(points, bias=True), centred)).sum(axis=0)
 
