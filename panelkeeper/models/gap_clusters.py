@@ -7,22 +7,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkeeper.operators.masks import CellSets
 from panelkeeper.operators.universe import Universe
-from panelkeeper.schemas import KEY
 from panelkeeper.sources.scratch import checkpoint
 
 
 def gap_profiles(arrived: DataFrame, universe: Universe, sources: Sequence[str]) -> DataFrame:
     """Per A-share, ``<source>_gap``: the share of its expected cells that the source lacks."""
-    delivered = (
-        universe.restrict(arrived)
-        .groupBy(*KEY)
-        .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in sources))
+    delivered = CellSets.of(universe, arrived, {f"from_{s}": f"source = '{s}'" for s in sources})
+    lacking = {source: f"listed & ~from_{source}" for source in sources}
+    # One row per A-share.
+    absences = (
+        delivered.cells(" | ".join(lacking.values()), **lacking)
         .groupBy("symbol")
         .agg(*(F.count_if(source).alias(source) for source in sources))
     )
-    gaps = (f"(expected - coalesce({source}, 0)) / expected AS {source}_gap" for source in sources)
-    counts = universe.symbol_counts().join(F.broadcast(delivered), "symbol", "left")
+    gaps = (f"coalesce({source}, 0) / expected AS {source}_gap" for source in sources)
+    counts = universe.symbol_counts().join(F.broadcast(absences), "symbol", "left")
     return counts.selectExpr("symbol", *gaps)
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.deliveries import last_by_source
 from panelkeeper.operators.frames import join_cells
-from panelkeeper.schemas import BAR_VALUES, KEY, UNEXPLAINED_REASONS
+from panelkeeper.operators.gaps import missing_from
+from panelkeeper.operators.masks import CellSets
+from panelkeeper.operators.universe import Universe
+from panelkeeper.schemas import BAR_VALUES, KEY, STOCK, UNEXPLAINED_REASONS
 from panelkeeper.scope import Scope
 
 OUTCOMES = ("filled", "pending", "booked", "suspect", "promoted")
@@ -17,21 +20,18 @@ def last_status(status: DataFrame) -> DataFrame:
     return last_by_source(status, {"status": ("is_suspended",)})
 
 
-def unreturned(requested: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The requested cells for which nothing was delivered."""
-    return join_cells(requested, deliveries.select(*KEY).distinct(), "left_anti")
-
-
-def explain(cells: DataFrame, status: DataFrame) -> DataFrame:
-    """Give each unreturned expected cell its absence ``reason``."""
-    judged = join_cells(cells, last_status(status), "left").withColumn("is_absent", F.lit(True))
-    return _with_reason(judged).select(*cells.columns, "reason")
+def explain_undelivered(universe: Universe, bars: DataFrame, status: DataFrame) -> DataFrame:
+    """Every expected cell for which no bar was ever delivered, with its absence ``reason``."""
+    delivered, undelivered = CellSets.of(universe, bars, {"has_bar": "true"}), "listed & ~has_bar"
+    answers = last_status(delivered.keep(status, undelivered))
+    cells = join_cells(delivered.cells(undelivered), answers, "left")
+    return _with_reason(cells.withColumn("is_absent", F.lit(True))).select(*KEY, "reason")
 
 
 def bar_outcomes(
-    missing: DataFrame, bars: DataFrame, status: DataFrame, suspects: DataFrame, scope: Scope
+    settled: CellSets, bars: DataFrame, status: DataFrame, suspects: DataFrame, scope: Scope
 ) -> DataFrame:
-    """Decide the ``outcome`` of each missing cell.
+    """Decide the ``outcome`` of each stock cell that is not among the ``settled`` ones.
 
     * ``filled``: the vendor has a bar; the row carries its latest values.
     * ``pending``: today's bar may still come, so it is neither booked nor counted as a failure.
@@ -39,8 +39,10 @@ def bar_outcomes(
     * ``suspect``: the absence is unexplained and will be retried; ``attempts`` includes this one.
     * ``promoted``: unexplained and out of attempts, so it is booked after all.
     """
-    cells = join_cells(missing, last_by_source(bars, {"bar": BAR_VALUES}), "left")
-    cells = join_cells(cells, last_status(status), "left")
+    missing = missing_from(STOCK)
+    returned = last_by_source(settled.keep(bars, missing), {"bar": BAR_VALUES})
+    cells = join_cells(settled.cells(missing), returned, "left")
+    cells = join_cells(cells, last_status(settled.keep(status, missing)), "left")
     cells = join_cells(cells, suspects.select(*KEY, "attempts"), "left")
     is_filled = is_true("has_bar")
     cells = _with_reason(cells.withColumn("is_absent", ~is_filled & (F.col("date") < scope.today)))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.deliveries import SourceColumns, first_by_source, keep_last
-from panelkeeper.operators.frames import Symbols, for_symbols, join_cells, join_days, stack
+from panelkeeper.operators.frames import (
+    Symbols,
+    all_if_empty,
+    for_symbols,
+    join_cells,
+    join_days,
+    stack,
+)
 from panelkeeper.schemas import (
     ENDPOINTS,
     FAMILIES,
@@ -39,12 +46,13 @@ def align_families(roster: DataFrame, bars: DataFrame, metrics: DataFrame) -> Da
 
 def merge_mv_basic(metrics: DataFrame, symbols: Symbols = None) -> DataFrame:
     """Combine the market-value and share-count endpoints; no symbols means all of them."""
-    halves = first_by_source(metrics, FAMILY_SOURCES["mv_basic"])
-    halves = for_symbols(halves, symbols, empty_means_all=True)
-    days = halves.groupBy("date").agg(F.bool_or("has_mktvalue").alias("day_has_mktvalue"))
+    symbols = all_if_empty(symbols)
+    halves = for_symbols(first_by_source(metrics, FAMILY_SOURCES["mv_basic"]), symbols)
+    market_values = for_symbols(metrics.where("source = 'mktvalue'"), symbols)
+    days = market_values.selectExpr("date", "true AS day_has_mktvalue").distinct()
     return (
-        join_days(halves, days)
-        .where(_returned("mv_basic", F.col("day_has_mktvalue")))
+        join_days(halves, days, "left")
+        .where(_returned("mv_basic", is_true("day_has_mktvalue")))
         .select(*KEY, *FAMILY_COLUMNS["mv_basic"])
     )
 

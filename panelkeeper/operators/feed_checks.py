@@ -10,6 +10,7 @@ from panelkeeper.functions.symbols import is_a_share
 from panelkeeper.functions.values import is_true, row_per_label
 from panelkeeper.operators.deliveries import SourceColumns, keep_last
 from panelkeeper.operators.frames import join_cells, on_days, stack
+from panelkeeper.operators.masks import CellSets
 from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import KEY
 from panelkeeper.scope import Policy
@@ -25,25 +26,18 @@ def day_health(
 ) -> DataFrame:
     """Per day and source, how many expected cells arrived, and how many by settlement."""
     is_on_time = F.col("received_at") <= at_time("date", policy.settlement)
-    # Per cell and source: null if it never came, otherwise whether it came in time.
-    timeliness = (
-        F.bool_or(F.when(F.col("source") == source, is_on_time)).alias(source) for source in sources
-    )
-    cells = universe.restrict(arrived).groupBy(*KEY).agg(*timeliness)
-    counts = {
-        source: {
-            "expected": F.sum("expected"),
-            "delivered": F.count(source),
-            "on_time": F.count_if(source),
+    sets, counts = {}, {}
+    for source in sources:
+        sets[f"from_{source}"] = f"source = '{source}'"
+        sets[f"timely_{source}"] = f"source = '{source}' AND is_on_time"
+        counts[source] = {
+            "expected": CellSets.size("listed"),
+            "delivered": CellSets.size(f"from_{source}"),
+            "on_time": CellSets.size(f"timely_{source}"),
         }
-        for source in sources
-    }
-    return (
-        stack([cells, universe.cells().select("date", F.lit(1).alias("expected"))])
-        .groupBy("date")
-        .agg(row_per_label("source", counts))
-        .withColumn("is_outage", F.col("delivered") == 0)
-    )
+    masks = CellSets.of(universe, arrived.withColumn("is_on_time", is_on_time), sets).masks
+    days = masks.groupBy("date").agg(row_per_label("source", counts))
+    return days.withColumn("is_outage", F.col("delivered") == 0)
 
 
 def roster_differences(roster: DataFrame, universe: Universe) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins, unions and casts that all other operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -66,6 +66,18 @@ def mark_cells(rows: DataFrame, cells: DataFrame, flag: str, key: Sequence[str]
     return join_cells(rows, marks, "left", key).withColumn(flag, is_true(flag))
 
 
+def narrowing(keys: DataFrame, limit: int = 2_000_000) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a later join with ``keys`` most of the rows that cannot match.
+
+    It broadcasts the keys' hashes if a count shows at most ``limit`` of them, and otherwise lets
+    every row pass. Either way it drops no row that has one of the keys.
+    """
+    if keys.count() > limit:
+        return lambda rows: rows
+    hashes = F.broadcast(keys.select(F.xxhash64(*KEY).alias("key_hash")))
+    return lambda rows: rows.join(hashes, F.xxhash64(*KEY) == F.col("key_hash"), "left_semi")
+
+
 def membership(key_sets: Mapping[str, DataFrame], key: Sequence[str] = KEY) -> DataFrame:
     """One row per key of any of the sets, with a flag per set. This takes a single shuffle."""
     tagged = stack(keys.select(*key, F.lit(True).alias(name)) for name, keys in key_sets.items())
@@ -82,10 +94,16 @@ def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     return join_days(rows, days.select("date"), "left_semi")
 
 
-def for_symbols(rows: DataFrame, symbols: Symbols, *, empty_means_all: bool) -> DataFrame:
+def all_if_empty(symbols: Symbols) -> Symbols:
+    """Read an empty list or table of symbols as a request for every symbol."""
+    is_empty = symbols.isEmpty() if isinstance(symbols, DataFrame) else not symbols
+    return None if is_empty else symbols
+
+
+def for_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """Keep the rows of some symbols, given as a list or as a table with a ``symbol`` column.
 
-    ``None`` always means every symbol. A table may be of any size: Spark broadcasts a small one,
+    ``None`` means every symbol. A table may be of any size: Spark broadcasts a small one,
     and otherwise splits the partitions of hot symbols in an adaptive skew join.
     """
     if symbols is None:
@@ -93,7 +111,5 @@ def for_symbols(rows: DataFrame, symbols: Symbols, *, empty_means_all: bool) ->
     if not isinstance(symbols, DataFrame):
         listed = ({"symbol": symbol} for symbol in symbols)
         symbols = constant_frame(rows.sparkSession, listed, schema_of("symbol"))
-    if empty_means_all and symbols.isEmpty():
-        return rows
     wanted = symbols.select(F.col("symbol").alias("wanted_symbol"))
     return rows.join(wanted, F.col("symbol") == F.col("wanted_symbol"), "left_semi")

@@ -2,27 +2,38 @@
 
 ``coverage`` has the columns ``dataset``, ``date`` and ``symbol``. ``blocked`` holds the keys with a
 live absence entry, which explains that key in every dataset. Either may repeat a key.
-
-Gap scans do not join cell by cell. Each task packs its cells into bit masks over blocks of 64
-neighbouring share codes, and the set algebra runs on those. A day has at most 628 blocks, so the
-shuffle is tiny and cannot be skewed, whatever the size of the inputs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkeeper.functions.symbols import is_a_share, share_code
 from panelkeeper.functions.values import comma_list, row_per_label
 from panelkeeper.operators.days import earliest_days, running_total
 from panelkeeper.operators.frames import stack
-from panelkeeper.operators.universe import Universe, is_boundary
+from panelkeeper.operators.masks import CellSets
+from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import FAMILIES, KEY
 
 CELL_COUNTS = ("expected", "covered", "explained", "missing")
 
 
+def settled_cells(
+    universe: Universe, coverage: DataFrame, blocked: DataFrame, datasets: Sequence[str]
+) -> CellSets:
+    """The expected cells that are ``booked``, and those that are covered ``in_<dataset>``."""
+    own = coverage.where(F.col("dataset").isin(*datasets))
+    covered = {f"in_{dataset}": f"dataset = '{dataset}'" for dataset in datasets}
+    rows = stack([own, blocked.select(*KEY, F.lit(True).alias("is_booked"))])
+    return CellSets.of(universe, rows, {"booked": "is_booked", **covered})
+
+
+def missing_from(dataset: str) -> str:
+    """The formula over :func:`settled_cells` for the cells that ``dataset`` lacks."""
+    return _states(dataset)["missing"]
+
+
 def completeness(
     universe: Universe,
     coverage: DataFrame,
@@ -35,15 +46,12 @@ def completeness(
     ``by`` may name ``date`` and ``board``. A cell that is both covered and booked is covered.
     """
     counts = {
-        name: {state: F.expr(f"sum(bit_count({mask}))") for state, mask in _states(name).items()}
-        for name in datasets
+        dataset: {state: CellSets.size(formula) for state, formula in _states(dataset).items()}
+        for dataset in datasets
     }
-    blocks = _blocks(universe, coverage, blocked, datasets)
-    if "board" in by:
-        # The boards' code ranges lie far apart, so a block belongs to one of them.
-        boards = universe.assets.withColumns(_position()).select("block", "board").distinct()
-        blocks = blocks.join(F.broadcast(boards), "block")
-    return blocks.groupBy(*by).agg(row_per_label("dataset", counts))
+    settled = settled_cells(universe, coverage, blocked, datasets)
+    masks = settled.masks_by_board() if "board" in by else settled.masks
+    return masks.groupBy(*by).agg(row_per_label("dataset", counts))
 
 
 def incomplete_pairs(
@@ -62,11 +70,8 @@ def incomplete_days(
     max_days: int = 0,
 ) -> DataFrame:
     """The work list of a sync: the earliest days with gaps, with ``<dataset>_missing`` counts."""
-    counts = (
-        F.expr(f"sum(bit_count({_states(dataset)['missing']})) AS {dataset}_missing")
-        for dataset in datasets
-    )
-    days = _blocks(universe, coverage, blocked, datasets).groupBy("date").agg(*counts)
+    counts = (CellSets.size(missing_from(name)).alias(f"{name}_missing") for name in datasets)
+    days = settled_cells(universe, coverage, blocked, datasets).masks.groupBy("date").agg(*counts)
     has_gaps = " OR ".join(f"{dataset}_missing > 0" for dataset in datasets)
     return earliest_days(days.where(has_gaps), max_days)
 
@@ -75,16 +80,7 @@ def missing_cells(
     universe: Universe, coverage: DataFrame, blocked: DataFrame, dataset: str
 ) -> DataFrame:
     """The expected cells that ``dataset`` does not cover and the ledger does not explain."""
-    gaps = (
-        _blocks(universe, coverage, blocked, [dataset])
-        .selectExpr("date", "block", f"{_states(dataset)['missing']} AS missing")
-        .where("missing != 0")
-    )
-    return (
-        gaps.join(F.broadcast(universe.assets.withColumns(_position())), "block")
-        .where("(missing & bit) != 0")
-        .select(*KEY, "board", is_boundary().alias("is_boundary"))
-    )
+    return settled_cells(universe, coverage, blocked, [dataset]).cells(missing_from(dataset))
 
 
 def daily_requests(missing: DataFrame) -> DataFrame:
@@ -154,42 +150,11 @@ def completeness_rollup(universe: Universe, coverage: DataFrame, blocked: DataFr
     )
 
 
-def _position() -> dict[str, Column]:
-    """Where an A-share sits in the masks: its ``block`` and its ``bit`` within that block."""
-    code = share_code()
-    return {
-        "block": F.shiftright(code, 6),
-        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), code % 64),
-    }
-
-
-def _blocks(
-    universe: Universe, coverage: DataFrame, blocked: DataFrame, datasets: Sequence[str]
-) -> DataFrame:
-    """Per day and block with expected cells: masks ``listed``, ``booked`` and ``in_<dataset>``."""
-    members = {"listed": "board IS NOT NULL", "booked": "is_booked"}
-    members |= {f"in_{dataset}": f"dataset = '{dataset}'" for dataset in datasets}
-    settled = stack(
-        [
-            coverage.where(F.col("dataset").isin(*datasets)),
-            blocked.select(*KEY, F.lit(True).alias("is_booked")),
-        ]
-    )
-    may_be_expected = F.col("date").between(universe.start, universe.end) & is_a_share()
-    return (
-        stack([universe.cells(), settled.where(may_be_expected)])
-        .withColumns(_position())
-        .groupBy("date", "block")
-        .agg(*(F.expr(f"bit_or(if({test}, bit, 0)) AS {mask}") for mask, test in members.items()))
-        .where("listed != 0")
-    )
-
-
 def _states(dataset: str) -> dict[str, str]:
-    """The mask of each of :data:`CELL_COUNTS`, in terms of the columns of :func:`_blocks`."""
+    """The formula over :func:`settled_cells` for each of :data:`CELL_COUNTS`."""
     return {
         "expected": "listed",
-        "covered": f"listed & in_{dataset}",
-        "explained": f"listed & ~in_{dataset} & booked",
+        "covered": f"in_{dataset}",
+        "explained": f"booked & ~in_{dataset}",
         "missing": f"listed & ~in_{dataset} & ~booked",
     }

@@ -11,6 +11,7 @@ from panelkeeper.operators.frames import (
     join_cells,
     join_days,
     mark_cells,
+    narrowing,
     on_days,
     stack,
 )
@@ -95,9 +96,10 @@ def contradicted_entries(
 ) -> DataFrame:
     """The entries that the listing dates, a delivered bar or the latest status contradict."""
     entries = entries.select(*KEY, "reason")
-    priced = bars.where("close IS NOT NULL")
+    narrow = narrowing(entries)
+    priced, answers = narrow(bars.where("close IS NOT NULL")), last_status(narrow(status))
     checked = mark_cells(entries, universe.restrict(entries), "is_expected")
-    checked = join_cells(mark_cells(checked, priced, "is_priced"), last_status(status), "left")
+    checked = join_cells(mark_cells(checked, priced, "is_priced"), answers, "left")
     status_differs = F.expr(
         "reason = 'suspended' AND is_suspended = 0 OR reason = 'anomaly' AND is_suspended = 1"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.values import any_present
 from panelkeeper.operators.deliveries import last_by_source
-from panelkeeper.operators.frames import join_cells
+from panelkeeper.operators.frames import join_cells, narrowing
 from panelkeeper.schemas import FAMILY_COLUMNS, FAMILY_SOURCES, KEY
 
 
@@ -24,5 +24,5 @@ def refilled_rows(stored: DataFrame, deliveries: DataFrame, family: str) -> Data
     has_value = reduce(
         or_, ((F.col("source") == source) & any_present(own) for source, own in sources.items())
     )
-    values = last_by_source(deliveries.where(has_value), sources)
+    values = last_by_source(deliveries.where(has_value).transform(narrowing(padded)), sources)
     return join_cells(padded, values, "inner").select(*KEY, *FAMILY_COLUMNS[family])

@@ -43,7 +43,11 @@ class Universe:
         return replace(self, days=on_days(self.days, days))
 
     def cells(self) -> DataFrame:
-        """Every expected cell, with ``board`` and whether the listing starts or ends on it.
+        """Every expected cell, with ``board`` and whether the listing starts or ends on it."""
+        return self.listing_days().select(*KEY, "board", is_boundary().alias("is_boundary"))
+
+    def listing_days(self) -> DataFrame:
+        """Each row of ``assets``, once for every ``date`` on which it is listed.
 
         Listings are cut into years so that the interval join is an equi-join. They are spread
         over a fixed number of tasks first, because the output is far larger than the input.
@@ -57,7 +61,7 @@ class Universe:
             .withColumn("year", F.explode(years))
             .join(F.broadcast(self.days.withColumn("year", F.year("date"))), "year")
             .where(is_listed(F.col("date")))
-            .select(*KEY, "board", is_boundary().alias("is_boundary"))
+            .drop("year")
         )
 
     def day_counts(self) -> DataFrame:

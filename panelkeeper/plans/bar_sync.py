@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators import absences
-from panelkeeper.operators.frames import on_days
-from panelkeeper.operators.gaps import missing_cells
+from panelkeeper.operators.gaps import settled_cells
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
@@ -81,13 +80,9 @@ def decide_outcomes(
     coverage = warehouse.covered_keys([STOCK], *days.span)
     blocked = warehouse.no_data.read(*days.span)
     feeds = feeds.between(*days.span)
-    return absences.bar_outcomes(
-        missing_cells(universe.on(days.frame), coverage, blocked, STOCK),
-        on_days(feeds.bars(), days.frame),
-        on_days(feeds.status(), days.frame),
-        warehouse.suspects.read(*days.span),
-        scope,
-    )
+    settled = settled_cells(universe.on(days.frame), coverage, blocked, [STOCK])
+    suspects = warehouse.suspects.read(*days.span)
+    return absences.bar_outcomes(settled, feeds.bars(), feeds.status(), suspects, scope)
 
 
 def apply_outcomes(warehouse: Warehouse, outcomes: DataFrame, scope: Scope) -> DayTable:

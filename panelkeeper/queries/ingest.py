@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.operators import align
 from panelkeeper.operators.deliveries import keep_first, keep_last
-from panelkeeper.operators.frames import for_symbols, on_days
+from panelkeeper.operators.frames import all_if_empty, for_symbols, on_days
 from panelkeeper.operators.universe import listed_on
 from panelkeeper.plans.export import quarantine_rejects
 from panelkeeper.queries.inputs import Inputs
@@ -61,7 +61,7 @@ def ingest_daily_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation delivered for a known security since the start of the history, typed."""
     feeds = Inputs(spark, data_dir).feeds_in_scope
-    rows = for_symbols(feeds.metrics("valuation"), feeds.instruments(), empty_means_all=True)
+    rows = for_symbols(feeds.metrics("valuation"), all_if_empty(feeds.instruments()))
     return rows.select("seq", *KEY, *RATIOS)
 
 

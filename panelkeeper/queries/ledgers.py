@@ -36,18 +36,17 @@ def book_suspensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreturned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock gaps that a sync cannot fill, because the vendor has delivered no bar for them."""
     data = Inputs(spark, data_dir)
-    requested = gaps.missing_cells(*data.bookkeeping, STOCK).select(*KEY)
-    return absences.unreturned(requested, data.feeds_in_scope.bars())
+    excused = data.blocked.select(*KEY).union(data.feeds_in_scope.bars().select(*KEY))
+    return gaps.missing_cells(data.universe, data.snapshot.coverage, excused, STOCK).select(*KEY)
 
 
 def classify_unreturned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reason for every bar that never came, beside the reason that the ledger holds."""
     data = Inputs(spark, data_dir)
     feeds = data.feeds_in_scope
-    never_delivered = absences.unreturned(data.past_universe.cells(), feeds.bars())
+    explained = absences.explain_undelivered(data.past_universe, feeds.bars(), feeds.status())
     booked = data.snapshot.no_data.selectExpr(*KEY, "reason AS booked_reason")
-    explained = absences.explain(join_cells(never_delivered, booked, "left"), feeds.status())
-    return explained.select(*KEY, "reason", "booked_reason")
+    return join_cells(explained, booked, "left")
 
 
 def ledger_expire(spark: SparkSession, data_dir: str) -> DataFrame:

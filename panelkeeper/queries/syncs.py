@@ -5,6 +5,7 @@ from datetime import date, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import absences, align, gaps
@@ -161,11 +162,11 @@ def sync_bars_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_bars_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a bar sync would do on each day, with running totals, without doing it."""
     data = Inputs(spark, data_dir)
-    missing = gaps.missing_cells(*data.bookkeeping, STOCK)
+    settled = gaps.settled_cells(*data.bookkeeping, [STOCK])
     feeds = data.feeds_in_scope
     # Earlier attempts decide only whether a failure is promoted, which this report does not show.
     no_suspects = constant_frame(spark, [], SUSPECTS)
-    outcomes = absences.bar_outcomes(missing, feeds.bars(), feeds.status(), no_suspects, data.scope)
+    outcomes = absences.bar_outcomes(settled, feeds.bars(), feeds.status(), no_suspects, data.scope)
     return absences.outcomes_by_day(outcomes).select(
         "date",
         "missing",

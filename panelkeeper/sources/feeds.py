@@ -76,7 +76,7 @@ class Feeds:
     def bars(self, symbols: Symbols = None) -> DataFrame:
         """Daily bars, which exist for traded days only. An empty symbol list asks for nothing."""
         rows = self._usable(schemas.BAR_FEED).withColumn("source", F.lit("bar"))
-        return for_symbols(rows, symbols, empty_means_all=False)
+        return for_symbols(rows, symbols)
 
     def status(self) -> DataFrame:
         """The answers of the suspension lookup: ``is_suspended`` is 1 or 0 if it is valid."""
@@ -101,7 +101,7 @@ class Feeds:
             raw = self.spark.read.option("mergeSchema", True).parquet(self.path(feed.name))
         rows = usable_rows(self._arrived(raw), feed.stamp, self.start, self.end)
         rows = rows.selectExpr("seq", *KEY, "* EXCEPT (seq, date, symbol)")
-        return for_symbols(rows, symbols, empty_means_all=False)
+        return for_symbols(rows, symbols)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lands."""

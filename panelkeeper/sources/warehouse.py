@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import wall_clock
-from panelkeeper.operators.frames import Symbols, for_symbols, stack
+from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
 from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import CELLS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.snapshot import Snapshot
@@ -69,7 +69,7 @@ class Warehouse:
         symbols: Symbols = None,
     ) -> DataFrame:
         """A dataset's rows in an inclusive date range. An empty symbol list means all symbols."""
-        return for_symbols(self.store(dataset).read(start, end), symbols, empty_means_all=True)
+        return for_symbols(self.store(dataset).read(start, end), all_if_empty(symbols))
 
     def stored_keys(self, datasets: Sequence[str]) -> DataFrame:
         """``dataset``, ``date`` and ``symbol`` of the stored rows."""

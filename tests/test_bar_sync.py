@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from panelkeeper import Control, Scope, settle_bars, sync_bars
-from panelkeeper.operators.absences import explain
+from panelkeeper.operators.absences import explain_undelivered
 from panelkeeper.plans.bar_sync import read_journal
 from tests.market import FRIDAY, NOW, SCOPE, TUESDAY, WEDNESDAY, A, B, C, Market, rows_of
 
@@ -29,7 +29,7 @@ def test_absence_reasons(spark, absent, answers, reasons):
     for symbol, flag in answers:
         market.deliver("status", FRIDAY, symbol, is_suspended=flag)
     feeds = market.feeds(spark)
-    explained = explain(feeds.universe(SCOPE).cells(), feeds.status())
+    explained = explain_undelivered(feeds.universe(SCOPE), feeds.bars(), feeds.status())
     assert dict(rows_of(explained, "symbol reason")) == dict(zip([*absent, NEW], reasons))
 
 
