@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import fields, is_dataclass
 from datetime import date, datetime
 from functools import cached_property
+from inspect import signature
 from typing import Any
 from zoneinfo import ZoneInfo
 
@@ -20,6 +21,7 @@ from panelkeeper.plans import bar_sync, export, ledger_upkeep, merge, migrate, p
 from panelkeeper.plans.control import Control, SyncReport
 from panelkeeper.plans.rebuild import rebuild_and_audit
 from panelkeeper.plans.recovery import recover
+from panelkeeper.queries.catalog import all_queries
 from panelkeeper.schemas import DATASETS, FAMILIES, STOCK
 from panelkeeper.scope import HISTORY_START, Scope
 from panelkeeper.session import build_session
@@ -64,10 +66,11 @@ class Commands:
             return bar_sync.settle_bars(*run) if self.options.repeat else [bar_sync.sync_bars(*run)]
 
     def rebuild(self) -> object:
-        """Rebuild the families' coverage from their data, and audit the ledger."""
+        """Rebuild coverage from the stored data, and audit the ledger."""
         return rebuild_and_audit(
             self._warehouse,
             None if self.options.no_audit else self._feeds.universe(self._scope),
+            datasets=self.options.datasets,
             dry_run=self.options.dry_run,
             compare=self.options.compare,
         )
@@ -152,6 +155,13 @@ class Commands:
         migrate.import_snapshot(self._warehouse, Snapshot(self.spark, self.options.source))
         return {"imported": self.options.source}
 
+    def query(self) -> object:
+        """Run a ready-made query and write its result."""
+        query = all_queries()[self.options.name]
+        scoped = {"scope": self._scope} if "scope" in signature(query).parameters else {}
+        query(self.spark, self.options.data, **scoped).write.parquet(self.options.output)
+        return {"written": self.options.output}
+
     def stream(self) -> object:
         """Follow the feeds as their files land."""
         feeds, warehouse, scope = self._feeds, self._warehouse, self._scope
@@ -220,6 +230,9 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files per feed in a micro-batch"},
     "--first-evening": {**_DAY, "help": "the first day that booking closes (default: today)"},
+    "--datasets": {"nargs": "+", "default": FAMILIES, "help": "default: the three families"},
+    "--data": {"required": True, "help": "the folder with the feeds and the warehouse"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "table": {"help": "a family, an asset class, no_data or suspect"},
     "kind": {
         "choices": ("panels", "booking", "completeness", "pairs", "changes", "arrivals", "retries")
@@ -231,7 +244,7 @@ _STREAM = ("kind", *_IN_SCOPE, "--state", "--interval", "--files-per-batch", "--
 _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.sync_panels: _SYNC,
     Commands.sync_bars: (*_SYNC, "--journal"),
-    Commands.rebuild: (*_IN_SCOPE, "--dry-run", "--compare", "--no-audit"),
+    Commands.rebuild: (*_IN_SCOPE, "--dry-run", "--compare", "--no-audit", "--datasets"),
     Commands.recover: _IN_SCOPE,
     Commands.audit: (*_IN_SCOPE, "--dry-run"),
     Commands.expire: ("--warehouse", "--as-of"),
@@ -243,6 +256,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.migrate: ("--warehouse", "--source", "--dry-run"),
     Commands.import_table: ("table", "--warehouse", "--source"),
     Commands.import_snapshot: ("--warehouse", "--source"),
+    Commands.query: ("name", "--data", "--output", "--start", "--end", "--as-of"),
     Commands.stream: _STREAM,
 }
 

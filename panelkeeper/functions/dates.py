@@ -44,6 +44,16 @@ def seconds_since_midnight(day: str, moment: str) -> Column:
     return ((days * 24 + F.hour(moment)) * 60 + F.minute(moment)) * 60 + F.second(moment)
 
 
+def in_range(start: date | None, end: date | None) -> Column:
+    """Whether ``date`` lies from ``start`` to ``end``; either may be open.
+
+    This is SQL text because PySpark's own literals fail before the year 1000, and a dirty stamp
+    can name such a day.
+    """
+    bounds = (f"date {test} DATE'{day}'" for test, day in ((">=", start), ("<=", end)) if day)
+    return F.expr(" AND ".join(bounds) or "true")
+
+
 def in_years(years: Iterable[int]) -> Column:
     """Whether ``date`` lies in one of ``years``, as ranges that Parquet statistics can prune."""
     ranges = []

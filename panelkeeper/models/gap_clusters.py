@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.operators.masks import CellSets
 from panelkeeper.operators.universe import Universe
-from panelkeeper.sources.scratch import checkpoint
+from panelkeeper.session import checkpoint
 
 
 def gap_profiles(arrived: DataFrame, universe: Universe, sources: Sequence[str]) -> DataFrame:

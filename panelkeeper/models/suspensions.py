@@ -10,7 +10,7 @@ from panelkeeper.operators.deliveries import first_by_source
 from panelkeeper.operators.frames import join_cells, join_days
 from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import KEY
-from panelkeeper.sources.scratch import checkpoint
+from panelkeeper.session import checkpoint
 
 # A suspension lasts for days, hits one share, and leaves the price where it was. A lost bar is
 # alone or part of an outage, and the next bar's previous close gives away that there was trading.

@@ -7,7 +7,7 @@ from panelkeeper.functions.symbols import is_a_share
 from panelkeeper.functions.values import row_per_label
 from panelkeeper.operators.days import number_days
 from panelkeeper.operators.frames import join_days
-from panelkeeper.sources.scratch import checkpoint
+from panelkeeper.session import checkpoint
 
 
 def code_change_chains(bars: DataFrame, calendar: DataFrame) -> DataFrame:

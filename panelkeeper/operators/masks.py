@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkeeper.functions.dates import in_range
 from panelkeeper.functions.symbols import is_a_share, share_code
 from panelkeeper.operators.frames import stack
 from panelkeeper.operators.universe import Universe, is_boundary
@@ -32,7 +33,7 @@ class CellSets:
     def of(cls, universe: Universe, rows: DataFrame, sets: Mapping[str, str]) -> "CellSets":
         """A set holds the expected cells with at least one row that meets its SQL condition."""
         listed = replace(universe, assets=_placed(universe.assets)).listing_days()
-        may_be_listed = F.col("date").between(universe.start, universe.end) & is_a_share()
+        may_be_listed = in_range(universe.start, universe.end) & is_a_share()
         members = _placed(rows.where(may_be_listed))
         masks = (
             F.expr(f"bit_or(listed) & coalesce(bit_or(if({test}, bit, NULL)), 0) AS {name}")

@@ -10,9 +10,9 @@ from panelkeeper.operators.deliveries import keep_last
 from panelkeeper.operators.frames import conform, stack
 from panelkeeper.operators.refill import refilled_rows
 from panelkeeper.schemas import ASSET_CLASSES, BAR_VALUES, FAMILIES, KEY, dataset_columns, schema_of
-from panelkeeper.session import concurrently
+from panelkeeper.session import checkpoint, concurrently
 from panelkeeper.sources.feeds import Feeds
-from panelkeeper.sources.scratch import checkpoint, staged
+from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
 
 

@@ -1,25 +1,20 @@
 """The recovery routine: repair the bookkeeping, then refill the gaps that it had been hiding."""
 
-from collections import Counter
-from datetime import date
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelkeeper.operators.frames import constant_frame
+from panelkeeper.operators.frames import constant_frame, stack
 from panelkeeper.operators.gaps import incomplete_pairs
 from panelkeeper.operators.ledger import live_entries
+from panelkeeper.plans.control import SyncReport
 from panelkeeper.plans.panel_sync import sync_panels
 from panelkeeper.plans.rebuild import rebuild_and_audit
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
+from panelkeeper.session import checkpoint
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.warehouse import Warehouse
 
-_REPORT = (
-    "date date, family string, missing_cells bigint, written_rows bigint, new_rows bigint,"
-    " was_hidden boolean"
-)
-
 
 def recover(warehouse: Warehouse, feeds: Feeds, scope: Scope) -> DataFrame:
     """Rebuild coverage, purge suspicious ledger days and sync the families.
@@ -29,35 +24,41 @@ def recover(warehouse: Warehouse, feeds: Feeds, scope: Scope) -> DataFrame:
     """
     universe = feeds.universe(scope)
     blocked = live_entries(warehouse.no_data.read(), scope)
-    known_gaps = _day_counts(
-        incomplete_pairs(universe, warehouse.covered_keys(FAMILIES), blocked, FAMILIES)
-    )
-    rows_before = _stored_rows(warehouse)
+    known_gaps = incomplete_pairs(universe, warehouse.covered_keys(FAMILIES), blocked, FAMILIES)
+    before = checkpoint(stack([known_gaps, _stored_rows(warehouse, "rows_before")]))
 
     rebuild_and_audit(warehouse, universe, scope.policy)
     report = sync_panels(warehouse, feeds, scope)
 
-    new_rows = _stored_rows(warehouse) - rows_before
+    return (
+        stack([before, _refills(warehouse, report), _stored_rows(warehouse, "rows_after")])
+        .fillna(0)
+        .groupBy("date", F.col("dataset").alias("family"))
+        .agg(
+            F.sum("missing_cells").alias("missing_cells"),
+            F.sum("written_rows").alias("written_rows"),
+            (F.sum("rows_after") - F.sum("rows_before")).alias("new_rows"),
+            (F.sum("missing") == 0).alias("was_hidden"),
+        )
+        .where("missing_cells > 0")
+    )
+
+
+def _stored_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.stored_keys(FAMILIES).groupBy("date", "dataset").agg(F.count("*").alias(name))
+
+
+def _refills(warehouse: Warehouse, report: SyncReport) -> DataFrame:
+    """The sync's day log with one row per family."""
     refills = (
         {
             "date": day.date,
-            "family": family,
+            "dataset": family,
             "missing_cells": day[f"{family}_missing"],
             "written_rows": day[f"{family}_rows"],
-            "new_rows": new_rows[day.date, family],
-            "was_hidden": (day.date, family) not in known_gaps,
         }
         for day in report.days
         for family in FAMILIES
-        if day[f"{family}_missing"]
     )
-    return constant_frame(warehouse.spark, refills, _REPORT)
-
-
-def _stored_rows(warehouse: Warehouse) -> Counter[tuple[date, str]]:
-    return _day_counts(warehouse.stored_keys(FAMILIES).groupBy("date", "dataset").count())
-
-
-def _day_counts(counts: DataFrame) -> Counter[tuple[date, str]]:
-    """Freeze one number per day and family before the tables behind it change."""
-    return Counter({(day, family): count for day, family, count in counts.collect()})
+    schema = "date date, dataset string, missing_cells bigint, written_rows bigint"
+    return constant_frame(warehouse.spark, refills, schema)

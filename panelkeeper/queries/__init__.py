@@ -1,5 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the vendor's tables and a snapshot of the warehouse. Queries never change it:
-one that runs a job does so on a working copy in the session's shared checkpoint folder.
+``data_dir`` holds the vendor's tables and a warehouse, either in the subfolder ``warehouse`` or
+as flat snapshot tables. Queries never change it: one that runs a job does so on a working copy in
+the session's shared checkpoint folder. A query that depends on the time takes a ``scope``.
 """

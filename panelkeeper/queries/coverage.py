@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkeeper.operators import coverage
 from panelkeeper.operators.frames import constant_frame
 from panelkeeper.plans import rebuild
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import DATASETS
+from panelkeeper.scope import Scope
 
 
 def coverage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +46,13 @@ def coverage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.covered_keys(DATASETS)
 
 
-def rebuild_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_and_audit(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Rebuild the families' coverage, audit the ledger, and report both in one row."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     report = rebuild.rebuild_and_audit(
-        data.working_copy(), data.universe, data.scope.policy, compare=True
+        data.working_copy(), data.universe, scope.policy, compare=True
     )
     row = {
         **vars(report),

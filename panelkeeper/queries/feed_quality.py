@@ -7,22 +7,25 @@ from panelkeeper.models import gap_clusters, suspensions
 from panelkeeper.operators import estimates, feed_checks
 from panelkeeper.operators.frames import stack
 from panelkeeper.operators.ingest import usable_rows
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import BAR_VALUES, ENDPOINTS, METRIC_FEED
+from panelkeeper.scope import Scope
 
 
-def feed_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_day_health(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Outages and late deliveries: per day and source, the cells that arrived, and in time."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
     arrived = feed_checks.arrivals([feeds.roster(), feeds.bars(), feeds.status(), feeds.metrics()])
     sources = ("roster", "bar", "status", *ENDPOINTS)
-    return feed_checks.day_health(arrived, data.universe, sources, data.scope.policy)
+    return feed_checks.day_health(arrived, data.universe, sources, scope.policy)
 
 
-def roster_universe_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_universe_diff(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Where the daily roster differs from the universe that the listing dates imply."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     return feed_checks.roster_differences(data.feeds_in_scope.roster(), data.universe)
 
 
@@ -62,21 +65,25 @@ def approx_resent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.flooding_symbols(Inputs(spark, data_dir).feeds.raw(METRIC_FEED))
 
 
-def suspension_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspension_classifier(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Learn to tell suspensions from lost bars, and score the cases held out from learning.
 
     Every third day of the month is held out, so that no day has cases on both sides.
     """
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
     absences = suspensions.absence_features(feeds.bars(), data.past_universe)
     cases = suspensions.labelled(absences, feeds.status())
     return suspensions.held_out_scores(cases, is_held_out=F.dayofmonth("date") % 3 == 0)
 
 
-def gap_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_profile_clusters(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The A-shares grouped by how often the roster, bar and valuation feeds lack them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
     arrived = feed_checks.arrivals([feeds.roster(), feeds.bars(), feeds.metrics("valuation")])
     profiles = gap_clusters.gap_profiles(arrived, data.universe, ("roster", "bar", "valuation"))

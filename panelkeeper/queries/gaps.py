@@ -1,6 +1,5 @@
 """What is missing from the warehouse. These scans read the bookkeeping and write nothing."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,60 +8,67 @@ from pyspark.sql import functions as F
 from panelkeeper.operators import gaps
 from panelkeeper.operators.days import consecutive_runs
 from panelkeeper.operators.history import freshness
-from panelkeeper.queries.inputs import SNAPSHOT_SCOPE, Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES, KEY, STOCK
+from panelkeeper.scope import Scope
 
 
-def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_completeness(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per day and dataset, how many expected cells are covered, explained or missing."""
-    counts = gaps.completeness(*Inputs(spark, data_dir).bookkeeping, (*FAMILIES, STOCK))
+    counts = gaps.completeness(*Inputs(spark, data_dir, scope).bookkeeping, (*FAMILIES, STOCK))
     return counts.withColumn("is_complete", F.col("missing") == 0)
 
 
-def completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_rollup(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Completeness by family, year and board, with subtotals."""
-    return gaps.completeness_rollup(*Inputs(spark, data_dir).bookkeeping)
+    return gaps.completeness_rollup(*Inputs(spark, data_dir, scope).bookkeeping)
 
 
-def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_cells(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every stock bar that should exist but is neither covered nor explained."""
-    return gaps.missing_cells(*Inputs(spark, data_dir).bookkeeping, STOCK).select(*KEY)
+    return gaps.missing_cells(*Inputs(spark, data_dir, scope).bookkeeping, STOCK).select(*KEY)
 
 
 def missing_families(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 30, 17, 0)
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(as_of=datetime(2026, 1, 30, 17, 0))
 ) -> DataFrame:
     """The incomplete families of each settled day. Before settlement, today is left alone."""
-    data = Inputs(spark, data_dir, replace(SNAPSHOT_SCOPE, as_of=as_of))
+    data = Inputs(spark, data_dir, scope)
     pairs = gaps.incomplete_pairs(*data.bookkeeping, FAMILIES)
     return pairs.withColumnsRenamed({"dataset": "family", "missing": "missing_cells"})
 
 
-def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Stock coverage, and what it still lacks, in one row."""
-    return gaps.gap_summary(*Inputs(spark, data_dir).bookkeeping, STOCK)
+    return gaps.gap_summary(*Inputs(spark, data_dir, scope).bookkeeping, STOCK)
 
 
-def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The dashboard's figures: what the families cover and what still has to be synced."""
-    return gaps.family_overview(*Inputs(spark, data_dir).bookkeeping)
+    return gaps.family_overview(*Inputs(spark, data_dir, scope).bookkeeping)
 
 
-def backfill_budget(spark: SparkSession, data_dir: str, max_days: int = 100) -> DataFrame:
+def backfill_budget(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, max_days: int = 100
+) -> DataFrame:
     """The work of a limited run: one request for each of the earliest days with stock gaps."""
-    universe, coverage, blocked = Inputs(spark, data_dir).bookkeeping
+    universe, coverage, blocked = Inputs(spark, data_dir, scope).bookkeeping
     days = gaps.incomplete_days(universe, coverage, blocked, [STOCK], max_days)
     return gaps.daily_requests(gaps.missing_cells(universe.on(days), coverage, blocked, STOCK))
 
 
-def gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_ranges(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Missing stock bars as date ranges per symbol, so that few calls can request them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     missing = gaps.missing_cells(*data.bookkeeping, STOCK)
     return consecutive_runs(missing, data.universe.days, by=["symbol"])
 
 
-def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_freshness(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How much real price history each A-share has, and how far it lags behind."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     return freshness(data.snapshot.rows("bar"), data.universe)

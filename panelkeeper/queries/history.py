@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkeeper.operators import code_changes, history
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES
+from panelkeeper.scope import Scope
 
 
 def prev_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,9 @@ def status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_spells(feeds.roster(), feeds.calendar())
 
 
-def valuation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def valuation_as_of(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every expected cell with its latest stored valuation, bridging gaps without looking ahead."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     return history.valuations_as_of(data.universe.cells(), data.snapshot.rows("valuation"))
 
 

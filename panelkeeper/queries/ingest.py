@@ -10,7 +10,7 @@ from panelkeeper.operators.deliveries import keep_first, keep_last
 from panelkeeper.operators.frames import all_if_empty, for_symbols, on_days
 from panelkeeper.operators.universe import listed_on
 from panelkeeper.plans.export import quarantine_rejects
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import (
     BAR_VALUES,
     FAMILY_COLUMNS,
@@ -19,6 +19,7 @@ from panelkeeper.schemas import (
     RATIOS,
     ROSTER_VALUES,
 )
+from panelkeeper.scope import Scope
 from panelkeeper.sources.scratch import new_folder
 
 
@@ -39,28 +40,30 @@ def universe_on_date(
     return listed_on(Inputs(spark, data_dir).feeds.assets(), day)
 
 
-def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_grid(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every cell that should exist: each trading day with each A-share listed on it."""
-    return Inputs(spark, data_dir).universe.cells()
+    return Inputs(spark, data_dir, scope).universe.cells()
 
 
-def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bars(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every bar delivered for a known A-share since the start of the history, typed."""
-    feeds = Inputs(spark, data_dir).feeds_in_scope
+    feeds = Inputs(spark, data_dir, scope).feeds_in_scope
     # The asset master has at most 40,000 rows, however long the security list is.
     return feeds.bars(F.broadcast(feeds.assets())).select("seq", *KEY, *BAR_VALUES)
 
 
-def ingest_daily_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_daily_base(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The final roster of each trading day, suspended shares included, with limits and flags."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     roster = on_days(data.feeds_in_scope.roster(), data.universe.days)
     return keep_last(roster, ("pre_close", *ROSTER_VALUES))
 
 
-def ingest_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_valuation(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every valuation delivered for a known security since the start of the history, typed."""
-    feeds = Inputs(spark, data_dir).feeds_in_scope
+    feeds = Inputs(spark, data_dir, scope).feeds_in_scope
     rows = for_symbols(feeds.metrics("valuation"), all_if_empty(feeds.instruments()))
     return rows.select("seq", *KEY, *RATIOS)
 
@@ -71,9 +74,9 @@ def ingest_mv_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.merge_mv_basic(feeds.for_family("mv_basic"), feeds.instruments())
 
 
-def ingest_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_dividends(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The dividend events of all known securities, with every column that the vendor sends."""
-    feeds = Inputs(spark, data_dir).feeds_in_scope
+    feeds = Inputs(spark, data_dir, scope).feeds_in_scope
     return feeds.events("dividend", feeds.instruments())
 
 

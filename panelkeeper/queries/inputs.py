@@ -6,21 +6,21 @@ from datetime import datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelkeeper.operators.frames import mark_cells, stack
+from panelkeeper.operators.frames import mark_cells
 from panelkeeper.operators.ledger import live_entries
 from panelkeeper.operators.universe import Universe
-from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
 from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
+from panelkeeper.sources.files import exists
 from panelkeeper.sources.scratch import new_folder
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.warehouse import Warehouse
 
-# The queries look at the whole history as of the moment at which the snapshot was taken.
-SNAPSHOT_SCOPE = Scope(as_of=datetime(2026, 1, 30, 18, 0))
+# Unless given another scope, queries look at the whole history as of this fixed moment, so that
+# their results can be reproduced.
+DEFAULT_SCOPE = Scope(as_of=datetime(2026, 1, 30, 18, 0))
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
-    scope: Scope = SNAPSHOT_SCOPE
+    scope: Scope = DEFAULT_SCOPE
 
     @cached_property
     def feeds(self) -> Feeds:
@@ -43,7 +43,10 @@ class Inputs:
 
     @cached_property
     def snapshot(self) -> Snapshot:
-        """The warehouse as earlier runs left it."""
+        """The warehouse as earlier runs left it: the folder ``warehouse``, or else flat tables."""
+        root = f"{self.data_dir}/warehouse"
+        if exists(self.spark, root):
+            return Warehouse(self.spark, root).as_snapshot()
         return Snapshot(self.spark, self.data_dir)
 
     @cached_property
@@ -82,13 +85,6 @@ class Inputs:
         return warehouse
 
 
-def stacked_families(warehouse: Warehouse) -> DataFrame:
-    """The three families as one table, with ``dataset`` and nulls in the others' columns."""
-    return stack(
-        warehouse.read(family).select(F.lit(family).alias("dataset"), "*") for family in FAMILIES
-    )
-
-
 def rows_with_coverage(warehouse: Warehouse, dataset: str) -> DataFrame:
     """A dataset's rows, and whether each is ``covered``."""
     return mark_cells(warehouse.read(dataset), warehouse.coverage(dataset).read(), "covered")

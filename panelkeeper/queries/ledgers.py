@@ -6,9 +6,11 @@ from panelkeeper.operators import absences, gaps, ledger
 from panelkeeper.operators.deliveries import keep_last
 from panelkeeper.operators.frames import join_cells
 from panelkeeper.plans import ledger_upkeep
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import KEY, STOCK
-from panelkeeper.sources.scratch import checkpoint, staged
+from panelkeeper.scope import Scope
+from panelkeeper.session import checkpoint
+from panelkeeper.sources.scratch import staged
 
 
 def scan_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,44 +19,48 @@ def scan_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.both_ledgers(snapshot.no_data, snapshot.saved_suspects())
 
 
-def ledger_blocked_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_blocked_keys(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The keys that no sync will request, because a live entry explains them."""
-    return Inputs(spark, data_dir).blocked.select(*KEY)
+    return Inputs(spark, data_dir, scope).blocked.select(*KEY)
 
 
-def book_suspensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_suspensions(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ledger after booking every expected cell that the final roster shows as suspended."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
     roster = keep_last(data.universe.restrict(data.feeds.roster()), ["is_suspended"])
     suspended = roster.where("is_suspended").selectExpr(*KEY, "'suspended' AS reason")
     with staged(spark, suspended) as entries:
-        warehouse.book(entries, data.scope.as_of)
+        warehouse.book(entries, scope.as_of)
     return warehouse.no_data.read()
 
 
-def unreturned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreturned_keys(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The stock gaps that a sync cannot fill, because the vendor has delivered no bar for them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     excused = data.blocked.select(*KEY).union(data.feeds_in_scope.bars().select(*KEY))
     return gaps.missing_cells(data.universe, data.snapshot.coverage, excused, STOCK).select(*KEY)
 
 
-def classify_unreturned(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_unreturned(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The reason for every bar that never came, beside the reason that the ledger holds."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
     explained = absences.explain_undelivered(data.past_universe, feeds.bars(), feeds.status())
     booked = data.snapshot.no_data.selectExpr(*KEY, "reason AS booked_reason")
     return join_cells(explained, booked, "left")
 
 
-def ledger_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_expire(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ledger without the entries that were due for review, and when the rest will be."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    ledger_upkeep.expire_absences(warehouse, data.scope)
-    return warehouse.no_data.read().withColumn("review_at", ledger.review_at(data.scope.policy))
+    ledger_upkeep.expire_absences(warehouse, scope)
+    return warehouse.no_data.read().withColumn("review_at", ledger.review_at(scope.policy))
 
 
 def suspect_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,35 +68,35 @@ def suspect_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.tally_attempts(Inputs(spark, data_dir).snapshot.retry_log)
 
 
-def suspect_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_promote(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Fold the retry log into the ledgers, and show in which of them each of its keys ends up."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
     tallies = checkpoint(ledger.tally_attempts(data.snapshot.retry_log))
-    ledger_upkeep.settle_suspects(warehouse, tallies, data.scope)
-    spent = tallies.where(ledger.is_spent(data.scope.policy)).select(*KEY, "attempts")
+    ledger_upkeep.settle_suspects(warehouse, tallies, scope)
+    spent = tallies.where(ledger.is_spent(scope.policy)).select(*KEY, "attempts")
     promoted = join_cells(warehouse.no_data.read(), spent, "inner")
     entries = ledger.both_ledgers(promoted, warehouse.suspects.read())
     return entries.select(*KEY, "ledger", "attempts", "reason", "last_seen")
 
 
-def audit_flag_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_flag_days(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The days with unexplained absences, and whether they have suspiciously many."""
-    data = Inputs(spark, data_dir)
-    return ledger.audit_days(data.snapshot.no_data, data.universe, data.scope.policy)
+    data = Inputs(spark, data_dir, scope)
+    return ledger.audit_days(data.snapshot.no_data, data.universe, scope.policy)
 
 
-def audit_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_purge(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ledger after suspicious days have lost their unexplained absences."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    ledger_upkeep.audit_ledger(warehouse, data.universe, data.scope.policy)
+    ledger_upkeep.audit_ledger(warehouse, data.universe, scope.policy)
     return warehouse.no_data.read()
 
 
-def ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_conflicts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The live absences that the universe, the bar feed or the status feed contradicts."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     return ledger.contradicted_entries(
         data.blocked, data.universe, data.feeds.bars(), data.feeds.status()
     )

@@ -6,13 +6,16 @@ from panelkeeper.models.bar_outliers import outlier_scores
 from panelkeeper.operators import store_checks
 from panelkeeper.operators.estimates import valuation_quantiles
 from panelkeeper.operators.frames import stack
-from panelkeeper.queries.inputs import Inputs
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import DATASETS, FAMILIES, STOCK
+from panelkeeper.scope import Scope
 
 
-def delivery_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_acceptance(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The seven checks that a warehouse must pass before it is handed over."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     snapshot = data.snapshot
     return store_checks.acceptance_checks(
         snapshot.rows("bar"),
@@ -20,7 +23,7 @@ def delivery_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.coverage,
         snapshot.no_data,
         data.universe,
-        data.scope,
+        scope,
     )
 
 

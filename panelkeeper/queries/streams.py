@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkeeper.queries.inputs import Inputs, stacked_families
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
+from panelkeeper.schemas import FAMILIES
+from panelkeeper.scope import Scope
 from panelkeeper.sources.scratch import new_folder
 from panelkeeper.streaming.arrivals import ArrivalStream
 from panelkeeper.streaming.booking import BookingStream
@@ -15,14 +17,14 @@ from panelkeeper.streaming.panels import PanelStream
 from panelkeeper.streaming.retries import RetryStream
 
 
-def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The three families, streamed into an empty warehouse with all corrections applied."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.empty_warehouse()
     folder = new_folder(spark, "stream")
-    stream = PanelStream(warehouse, data.feeds, folder, data.scope.start, data.scope.last_day)
+    stream = PanelStream(warehouse, data.feeds, folder, scope.start, scope.last_day)
     stream.start().awaitTermination()
-    return stacked_families(warehouse)
+    return warehouse.stacked(FAMILIES)
 
 
 def stream_retry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +34,13 @@ def stream_retry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.confirmed()
 
 
-def stream_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_completeness(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """For each day, whether and when the bar feed completed it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     folder = new_folder(spark, "stream")
-    stream = CompletenessStream(data.feeds, data.working_copy(), data.scope, folder)
+    stream = CompletenessStream(data.feeds, data.working_copy(), scope, folder)
     stream.start().awaitTermination()
     return stream.status()
 
@@ -63,12 +67,17 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_absence_booking(
-    spark: SparkSession, data_dir: str, first_evening: date = date(2026, 1, 27)
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    first_evening: date = date(2026, 1, 27),
 ) -> DataFrame:
     """What became of every missing stock bar on each evening since the snapshot's last sync."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     folder = new_folder(spark, "stream")
-    stream = BookingStream(data.working_copy(), data.feeds, first_evening, folder)
+    stream = BookingStream(
+        data.working_copy(), data.feeds, first_evening, folder, scope.start, scope.policy
+    )
     stream.start().awaitTermination()
-    stream.close_through(data.scope.as_of)
+    stream.close_through(scope.as_of)
     return stream.journal()

@@ -15,48 +15,56 @@ from panelkeeper.plans import bar_sync, panel_sync
 from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.plans.recovery import recover
-from panelkeeper.queries.inputs import Inputs, stacked_families
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES, KEY, STOCK, SUSPECTS
+from panelkeeper.scope import Scope
 from panelkeeper.sources.scratch import new_folder, staged
 from panelkeeper.sources.year_table import dates_of
 
 
-def sync_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_panels(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The three families after one unlimited panel sync."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    panel_sync.sync_panels(warehouse, data.feeds, data.scope)
-    return stacked_families(warehouse)
+    panel_sync.sync_panels(warehouse, data.feeds, scope)
+    return warehouse.stacked(FAMILIES)
 
 
-def load_panels_from_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_panels_from_empty(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The families side by side after a first full load, and whether each key was ``booked``."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.empty_warehouse()
-    panel_sync.sync_panels(warehouse, data.feeds, data.scope)
+    panel_sync.sync_panels(warehouse, data.feeds, scope)
     wide = align.side_by_side({family: warehouse.read(family) for family in FAMILIES})
     wide = wide.drop(*(f"in_{family}" for family in FAMILIES))
     return mark_cells(wide, warehouse.no_data.read(), "booked")
 
 
 def sync_panels_daily(
-    spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 27)
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    first_day: date = date(2026, 1, 27),
 ) -> DataFrame:
     """The rows of the latest days, each synced on its own evening from what had arrived by then."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    recent = replace(data.scope, start=first_day)
+    recent = replace(scope, start=first_day)
     days = sorted(dates_of(data.feeds.universe(recent).days))
     for day in days:
         evening = datetime.combine(day, recent.policy.settlement)
         scope = replace(recent, as_of=evening, start=day, end=day)
         panel_sync.sync_panels(warehouse, data.feeds.received_by(evening), scope)
-    return stacked_families(warehouse).where(in_days(days))
+    return warehouse.stacked(FAMILIES).where(in_days(days))
 
 
-def sync_panels_resume(spark: SparkSession, data_dir: str, first_run_days: int = 10) -> DataFrame:
+def sync_panels_resume(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, first_run_days: int = 10
+) -> DataFrame:
     """The coverage after a limited run, a run stopped between its writes, and a finishing run."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
     stop = Event()
 
@@ -66,7 +74,7 @@ def sync_panels_resume(spark: SparkSession, data_dir: str, first_run_days: int =
 
     interrupted = Control(stop=stop, on_progress=stop_once_stored)
     for control in (Control(max_days=first_run_days), interrupted, Control()):
-        panel_sync.sync_panels(warehouse, data.feeds, data.scope, control)
+        panel_sync.sync_panels(warehouse, data.feeds, scope, control)
 
     key_sets = {
         "covered": warehouse.covered_keys(FAMILIES),
@@ -80,11 +88,13 @@ def sync_panels_resume(spark: SparkSession, data_dir: str, first_run_days: int =
     )
 
 
-def backfill_until_complete(spark: SparkSession, data_dir: str, max_days: int = 120) -> DataFrame:
+def backfill_until_complete(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, max_days: int = 120
+) -> DataFrame:
     """One row per limited panel sync, repeated until nothing more can be filled."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     reports = panel_sync.backfill_panels(
-        data.working_copy(), data.feeds, data.scope, Control(max_days=max_days)
+        data.working_copy(), data.feeds, scope, Control(max_days=max_days)
     )
     runs = (
         {"run_no": run_no, "skipped_days": report.total("skipped"), **vars(report)}
@@ -97,15 +107,19 @@ def backfill_until_complete(spark: SparkSession, data_dir: str, max_days: int =
     return constant_frame(spark, runs, schema)
 
 
-def rebuild_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_then_sync(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Repair the bookkeeping and sync: one row per day and family that needed a refill."""
-    data = Inputs(spark, data_dir)
-    return recover(data.working_copy(), data.feeds, data.scope)
+    data = Inputs(spark, data_dir, scope)
+    return recover(data.working_copy(), data.feeds, scope)
 
 
-def sync_panels_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_panels_day_report(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """What a panel sync would do on each day, without doing it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     plan = DayTable.of(gaps.incomplete_days(*data.bookkeeping, FAMILIES))
     cells = panel_sync.fetch_cells(data.feeds, data.universe, data.blocked, plan)
     return align.day_log(plan.frame, cells).select(
@@ -118,39 +132,41 @@ def sync_panels_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def boundary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_keys(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The keys that a panel sync would book as absent, without booking them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     plan = DayTable.of(gaps.incomplete_days(*data.bookkeeping, FAMILIES))
     cells = panel_sync.fetch_cells(data.feeds, data.universe, data.blocked, plan)
     return align.boundary_keys(cells, align.day_log(plan.frame, cells))
 
 
-def book_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_boundaries(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The absence ledger as one panel sync leaves it. The families themselves are not written."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    expire_absences(warehouse, data.scope)
+    expire_absences(warehouse, scope)
     plan = plan_days(warehouse, data.universe, FAMILIES)
     fetched = panel_sync.fetch_cells(data.feeds, data.universe, warehouse.no_data.read(), plan)
     with staged(spark, align.without_values(fetched)) as cells:
         log = DayTable.of(align.day_log(plan.frame, cells))
-        panel_sync.book_boundaries(warehouse, cells, log, data.scope)
+        panel_sync.book_boundaries(warehouse, cells, log, scope)
     return warehouse.no_data.read()
 
 
-def sync_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_bars(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Run one bar sync and return the outcome of every cell that it requested."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     journal = new_folder(spark, "journal")
-    bar_sync.sync_bars(data.working_copy(), data.feeds, data.scope, journal=journal)
+    bar_sync.sync_bars(data.working_copy(), data.feeds, scope, journal=journal)
     return bar_sync.read_journal(spark, journal)
 
 
-def sync_bars_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_bars_until_settled(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """One row per bar sync, repeated until every past gap is filled or confirmed as absent."""
-    data = Inputs(spark, data_dir)
-    reports = bar_sync.settle_bars(data.working_copy(), data.feeds, data.scope)
+    data = Inputs(spark, data_dir, scope)
+    reports = bar_sync.settle_bars(data.working_copy(), data.feeds, scope)
     counts = ("missing", "filled", "pending", "booked", "failed", "promoted")
     runs = (
         {"run_no": run_no, **{count: report.total(count) for count in counts}}
@@ -159,14 +175,16 @@ def sync_bars_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant_frame(spark, runs, "run_no int, " + ", ".join(f"{c} bigint" for c in counts))
 
 
-def sync_bars_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_bars_day_report(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """What a bar sync would do on each day, with running totals, without doing it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope)
     settled = gaps.settled_cells(*data.bookkeeping, [STOCK])
     feeds = data.feeds_in_scope
     # Earlier attempts decide only whether a failure is promoted, which this report does not show.
     no_suspects = constant_frame(spark, [], SUSPECTS)
-    outcomes = absences.bar_outcomes(settled, feeds.bars(), feeds.status(), no_suspects, data.scope)
+    outcomes = absences.bar_outcomes(settled, feeds.bars(), feeds.status(), no_suspects, scope)
     return absences.outcomes_by_day(outcomes).select(
         "date",
         "missing",

@@ -1,11 +1,14 @@
-"""The Spark session that the command line uses, and a way to overlap independent Spark jobs."""
+"""Spark sessions: their settings, their shared checkpoint folder and concurrent jobs."""
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -15,6 +18,7 @@ _SETTINGS = {
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_STEPS = 8
 
 
@@ -28,6 +32,29 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
+    temporary = tempfile.mkdtemp(prefix="panelkeeper-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkeeper import schemas
-from panelkeeper.functions.dates import wall_clock
+from panelkeeper.functions.dates import in_range, wall_clock
 from panelkeeper.operators.frames import Symbols, conform, for_symbols
 from panelkeeper.operators.ingest import asset_master, typed_instruments, usable_rows
 from panelkeeper.operators.universe import Universe
@@ -62,7 +62,7 @@ class Feeds:
 
     def universe(self, scope: Scope) -> Universe:
         """The cells that should exist on the settled trading days of ``scope``."""
-        days = self.calendar().where(F.col("date").between(scope.start, scope.last_day))
+        days = self.calendar().where(in_range(scope.start, scope.last_day))
         return Universe(self.assets(), days, scope.start, scope.last_day)
 
     def raw(self, feed: Feed) -> DataFrame:

@@ -1,53 +1,20 @@
 """Working files in the folder that all executors share, so that losing one loses nothing."""
 
-import atexit
-import shutil
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkeeper.session import shared_folder
 from panelkeeper.sources.files import locate
 
-_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    temporary = tempfile.mkdtemp(prefix="panelkeeper-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
-
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
-def save(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet table and return that table, as read by ``spark``."""
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Freeze ``rows`` in a new scratch table for the length of a ``with`` block.
@@ -57,7 +24,8 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """
     path = new_folder(spark, "stage")
     try:
-        yield save(spark, rows, path)
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
     finally:
         system, location = locate(spark, path)
         system.delete(location, True)

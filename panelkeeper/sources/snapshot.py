@@ -1,7 +1,7 @@
-"""A read-only snapshot: a whole warehouse exported as one flat Parquet table per kind of data."""
+"""A read-only snapshot: a whole warehouse as one flat table per kind of data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,18 @@ from panelkeeper.sources.files import read_or_empty
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables ``<name>.parquet`` in ``folder``. One that is absent reads as empty."""
+    """The tables ``<name>.parquet`` in ``folder``, unless ``frames`` has one of that name.
+
+    A table that is absent reads as empty.
+    """
 
     spark: SparkSession
     folder: str
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @cached_property
     def store(self) -> DataFrame:
-        """The rows of all datasets, one per ``(dataset, date, symbol)``, as they were exported."""
+        """The rows of all datasets, one per ``(dataset, date, symbol)``, NaN included."""
         return self._table("panel_store", schemas.FLAT_STORE)
 
     @cached_property
@@ -68,4 +72,6 @@ class Snapshot:
         return self.retry_log.where("run_no = 0")
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return read_or_empty(self.spark, f"{self.folder}/{name}.parquet", schema)

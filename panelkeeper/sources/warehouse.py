@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
 from panelkeeper.operators.ledger import tally_attempts
-from panelkeeper.schemas import CELLS, KEY, NO_DATA, SUSPECTS, dataset_schema
+from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.year_table import YearTable, dates_of
 
@@ -71,6 +71,20 @@ class Warehouse:
         """A dataset's rows in an inclusive date range. An empty symbol list means all symbols."""
         return for_symbols(self.store(dataset).read(start, end), all_if_empty(symbols))
 
+    def stacked(self, datasets: Sequence[str]) -> DataFrame:
+        """Several datasets as one table, with ``dataset`` and nulls in the others' columns."""
+        return stack(self.read(name).select(F.lit(name).alias("dataset"), "*") for name in datasets)
+
+    def as_snapshot(self) -> Snapshot:
+        """The current content in flat form. Nothing is copied, so it lasts until the next write."""
+        frames = {
+            "panel_store": self.stacked(DATASETS),
+            "coverage": self.covered_keys(DATASETS),
+            "no_data": self.no_data.read(),
+            "retry_log": self.suspects.read().selectExpr("0L AS seq", "0 AS run_no", "*"),
+        }
+        return Snapshot(self.spark, self.root, frames)
+
     def stored_keys(self, datasets: Sequence[str]) -> DataFrame:
         """``dataset``, ``date`` and ``symbol`` of the stored rows."""
         return stack(_tagged(self.store(dataset).read(), dataset) for dataset in datasets)

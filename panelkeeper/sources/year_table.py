@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkeeper.functions.dates import in_years
+from panelkeeper.functions.dates import in_range, in_years
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.frames import constant_frame
 from panelkeeper.schemas import KEY
@@ -41,12 +41,7 @@ class YearTable:
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. An absent table has none."""
         first_year, last_year = start.year if start else MINYEAR, end.year if end else MAXYEAR
-        rows = self._scan(range(first_year, last_year + 1))
-        if start:
-            rows = rows.where(F.col("date") >= start)
-        if end:
-            rows = rows.where(F.col("date") <= end)
-        return rows
+        return self._scan(range(first_year, last_year + 1)).where(in_range(start, end))
 
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.

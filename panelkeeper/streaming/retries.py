@@ -38,7 +38,7 @@ class RetryStream:
 
     def confirmed(self) -> DataFrame:
         """The absences confirmed so far, each with the run that confirmed it."""
-        return self._counters.read().where(is_spent(self.policy))
+        return self._confirmed.read()
 
     def apply(self, failures: DataFrame, batch_id: int) -> None:
         """Advance the counters by one batch.
@@ -64,7 +64,12 @@ class RetryStream:
             .select(*KEY, "counters", F.posexplode("runs").alias("position", "run"))
             .selectExpr(*KEY, "run.run_no", "counters[position + 1] AS attempts", "run.reason")
         )
-        self._counters.write(batch_id, counted)
+        saved = self._counters.write(batch_id, counted)
+        self._confirmed.write(batch_id, saved.where(is_spent(self.policy)))
+
+    @property
+    def _confirmed(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/confirmed", _COUNTERS)
 
     @property
     def _counters(self) -> BatchLog:

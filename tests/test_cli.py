@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelkeeper.cli import main
@@ -9,14 +10,14 @@ from tests.market import FRIDAY, NOW, A
 
 
 @pytest.fixture
-def run(spark, warehouse, market, tmp_path, capsys):
+def run(spark, market, tmp_path, capsys):
     """Run a command on the warehouse, and return its exit code and its report."""
     market.withhold("bar", FRIDAY, A)
     market.add("panel_store", dataset="etf", date=FRIDAY, symbol="SHSE.510300")
     market.add("coverage", dataset="bar", date=FRIDAY.replace(year=2020), symbol=A)
     data = market.write(tmp_path / "data")
     shorthands = {
-        "W": f"--warehouse {warehouse.root}",
+        "W": f"--warehouse {data}/warehouse",
         "F": f"--feeds {data}",
         "T": f"--as-of {NOW.isoformat()}",
         "data": data,
@@ -30,7 +31,7 @@ def run(spark, warehouse, market, tmp_path, capsys):
     return run_command
 
 
-def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run):
+def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run, tmp_path):
     run("import-snapshot {W} --source {data}")
     code, violations = run("accept {W} {F} {T}")
     assert (code, violations["missing_cells"], violations["stale_years"]) == (1, 27, 1)
@@ -46,6 +47,9 @@ def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run):
     assert run("accept {W} {F} {T}")[0] == 0
     assert run("export {W} {F} --output {tmp}/wide")[1] == {"rows": 9}
 
+    run("query symbol_freshness --data {data} {T} --output {tmp}/fresh")
+    assert sorted(pq.read_table(tmp_path / "fresh")["priced_days"].to_pylist()) == [2, 3, 3]
+
 
 def test_bar_sync_and_ledger_upkeep(run):
     _, (report,) = run("sync-bars {W} {F} {T} --end 2023-12-31")

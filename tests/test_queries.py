@@ -2,24 +2,15 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
-from inspect import getmembers, isfunction
-from pkgutil import iter_modules
 
 import pytest
 
-from panelkeeper import queries
 from panelkeeper.queries import sql
+from panelkeeper.queries.catalog import all_queries
 from tests.market import files_under
 from tests.sql_check import assert_matches_statement
 
-MODULES = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__
-}
+QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")

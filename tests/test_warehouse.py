@@ -15,8 +15,9 @@ from panelkeeper import Snapshot, Warehouse
 from panelkeeper.plans import merge
 from panelkeeper.plans.export import export_wide_panel
 from panelkeeper.schemas import FAMILIES, dataset_schema
+from panelkeeper.session import shared_folder
 from panelkeeper.sources.files import exists
-from panelkeeper.sources.scratch import shared_folder, staged
+from panelkeeper.sources.scratch import staged
 from tests.market import FRIDAY, TUESDAY, WEDNESDAY, A, B, C, Market, files_under, frame, rows_of
 
 
