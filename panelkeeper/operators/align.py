@@ -82,34 +82,25 @@ def day_log(plan: DataFrame, cells: DataFrame) -> DataFrame:
     A day without a roster is ``skipped``: there are no keys to align to, so nothing is stored or
     booked and the day stays a gap. ``boundary_count`` counts a key once per family that lacks it.
     """
-    # Which endpoint leads is known only once the day is aggregated, so both cases are summed.
+    roster_keys = F.count_if("on_roster")
     day_has_mktvalue = is_true(F.bool_or("has_mktvalue"))
-    absences = F.when(day_has_mktvalue, F.sum(_absences(F.lit(True)))).otherwise(
-        F.sum(_absences(F.lit(False)))
+    # Which endpoint leads is known only once the day is aggregated, so both cases are summed.
+    absences = (
+        F.when(roster_keys == 0, 0)
+        .when(day_has_mktvalue, F.sum(_absences(F.lit(True))))
+        .otherwise(F.sum(_absences(F.lit(False))))
     )
-    totals = (
-        cells.groupBy("date")
+    needed = {family: _needs(family).cast("int") for family in FAMILIES}
+    return (
+        stack([cells, plan])
+        .groupBy(*plan.columns)
         .agg(
-            F.count_if("on_roster").alias("roster_keys"),
-            day_has_mktvalue.alias("day_has_mktvalue"),
+            sum(needed.values()).alias("families"),
+            (roster_keys == 0).alias("skipped"),
+            *((roster_keys * flag).alias(f"{family}_rows") for family, flag in needed.items()),
+            (roster_keys * sum(needed.values())).alias("written_rows"),
             absences.alias("boundary_count"),
-        )
-        .where("roster_keys > 0")
-    )
-    written = {
-        f"{family}_rows": F.when(_needs(family), F.col("roster_keys")).otherwise(0)
-        for family in FAMILIES
-    }
-    return (
-        join_days(plan, totals, "left")
-        .fillna(0, ["roster_keys", "boundary_count"])
-        .withColumns(
-            {
-                "families": sum(_needs(family).cast("int") for family in FAMILIES),
-                "skipped": F.col("roster_keys") == 0,
-                **written,
-                "written_rows": sum(written.values()),
-            }
+            day_has_mktvalue.alias("day_has_mktvalue"),
         )
     )
 
@@ -170,4 +161,5 @@ def _absences(day_has_mktvalue: Column) -> Column:
     unreturned = sum(
         (_needs(family) & ~_returned(family, day_has_mktvalue)).cast("int") for family in FAMILIES
     )
-    return F.when(F.col("is_blocked"), 0).when(F.col("on_roster"), unreturned).otherwise(1)
+    on_roster = F.col("on_roster")
+    return F.when(F.col("is_blocked"), 0).when(on_roster, unreturned).when(~on_roster, 1)

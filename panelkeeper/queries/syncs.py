@@ -51,12 +51,11 @@ def sync_panels_daily(
     """The rows of the latest days, each synced on its own evening from what had arrived by then."""
     data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
-    recent = replace(scope, start=first_day)
-    days = sorted(dates_of(data.feeds.universe(recent).days))
+    days = sorted(dates_of(data.feeds.universe(replace(scope, start=first_day)).days))
     for day in days:
-        evening = datetime.combine(day, recent.policy.settlement)
-        scope = replace(recent, as_of=evening, start=day, end=day)
-        panel_sync.sync_panels(warehouse, data.feeds.received_by(evening), scope)
+        evening = datetime.combine(day, scope.policy.settlement)
+        that_day = replace(scope, as_of=evening, start=day, end=day)
+        panel_sync.sync_panels(warehouse, data.feeds.received_by(evening), that_day)
     return warehouse.stacked(FAMILIES).where(in_days(days))
 
 

@@ -15,7 +15,9 @@ T = TypeVar("T")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression dominates planning time.
+    # A sync generates more classes than the default cache holds, and repeated runs reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"

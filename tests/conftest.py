@@ -15,11 +15,13 @@ from tests.odd_market import odd_market
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving time, far from the exchanges, exposes any use of instants.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time, far from the exchanges, exposes any use of instants.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
