@@ -91,9 +91,12 @@ class Commands:
         return ledger_upkeep.audit_ledger(self._warehouse, universe, policy, dry_run)
 
     def expire(self) -> object:
-        """Remove the absences that are due for review."""
+        """Remove the absences that are due for review and the suspects that are resolved."""
         scope = Scope(self.options.as_of or _exchange_time())
-        return {"removed_rows": ledger_upkeep.expire_absences(self._warehouse, scope)}
+        return {
+            "resolved_suspects": ledger_upkeep.drop_resolved_suspects(self._warehouse, scope),
+            "expired_absences": ledger_upkeep.expire_absences(self._warehouse, scope),
+        }
 
     def refill(self) -> object:
         """Fill padded rows whose data has arrived since."""
@@ -164,14 +167,12 @@ class Commands:
 
     def stream(self) -> object:
         """Follow the feeds as their files land."""
-        feeds, warehouse, scope = self._feeds, self._warehouse, self._scope
-        folder = self.options.state
+        feeds, scope, folder = self._feeds, self._scope, self.options.state
+        evening = self.options.first_evening or scope.today
         streams = {
-            "panels": lambda: PanelStream(warehouse, feeds, folder, scope.start, scope.end),
-            "booking": lambda: BookingStream(
-                warehouse, feeds, self.options.first_evening or scope.today, folder, scope.start
-            ),
-            "completeness": lambda: CompletenessStream(feeds, warehouse, scope, folder),
+            "panels": lambda: PanelStream(self._warehouse, feeds, folder, scope.start, scope.end),
+            "booking": lambda: BookingStream(self._warehouse, feeds, evening, folder, scope.start),
+            "completeness": lambda: CompletenessStream(feeds, self._warehouse, scope, folder),
             "pairs": lambda: PairStream(feeds, folder),
             "changes": lambda: ChangeStream(feeds, folder),
             "arrivals": lambda: ArrivalStream(feeds, folder),
@@ -182,13 +183,18 @@ class Commands:
         query.awaitTermination()
         return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}
 
+    def _needed(self, option: str) -> str:
+        if value := getattr(self.options, option):
+            return value
+        raise SystemExit(f"panelkeeper: error: this needs --{option}")
+
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
+        return Warehouse(self.spark, self._needed("warehouse"))
 
     @cached_property
     def _feeds(self) -> Feeds:
-        return Feeds(self.spark, self.options.feeds)
+        return Feeds(self.spark, self._needed("feeds"))
 
     @cached_property
     def _scope(self) -> Scope:
@@ -259,6 +265,8 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.query: ("name", "--data", "--output", "--start", "--end", "--as-of"),
     Commands.stream: _STREAM,
 }
+# A rebuild reads the feeds only for its audit, and most streams have no use for a warehouse.
+_NOT_ALWAYS_NEEDED = {(Commands.rebuild, "--feeds"), (Commands.stream, "--warehouse")}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -270,7 +278,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(command=command)
         for option in names:
-            subcommand.add_argument(option, **_OPTIONS[option])
+            argument = subcommand.add_argument(option, **_OPTIONS[option])
+            argument.required &= (command, option) not in _NOT_ALWAYS_NEEDED
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")

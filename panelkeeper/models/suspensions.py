@@ -53,9 +53,9 @@ def absence_features(bars: DataFrame, universe: Universe) -> DataFrame:
 
 
 def labelled(absences: DataFrame, status: DataFrame) -> DataFrame:
-    """The absences with a valid latest status, as ``label``: 1 if suspended, 0 if trading."""
+    """Add ``label`` from the latest status: 1 if suspended, 0 if trading, otherwise null."""
     labels = last_status(status).selectExpr(*KEY, "is_suspended AS label").where("label IN (0, 1)")
-    return join_cells(absences, labels, "inner")
+    return join_cells(absences, labels, "left")
 
 
 def score_absences(training: DataFrame, absences: DataFrame) -> DataFrame:
@@ -74,7 +74,14 @@ def score_absences(training: DataFrame, absences: DataFrame) -> DataFrame:
 
 
 def held_out_scores(cases: DataFrame, is_held_out: Column) -> DataFrame:
-    """Score the held-out cases with a model that has seen only the others."""
-    cases = checkpoint(cases)
+    """Score the held-out labelled cases with a model that has seen only the others."""
+    cases = checkpoint(cases.where("label IS NOT NULL"))
     scored = score_absences(cases.where(~is_held_out), cases.where(is_held_out))
     return scored.select(*KEY, "label", "score")
+
+
+def unlabelled_scores(cases: DataFrame) -> DataFrame:
+    """Score the absences that have no label with a model that has seen all that have one."""
+    cases = checkpoint(cases)
+    scored = score_absences(cases.where("label IS NOT NULL"), cases.where("label IS NULL"))
+    return scored.select(*KEY, "score")

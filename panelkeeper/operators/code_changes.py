@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.symbols import is_a_share
 from panelkeeper.functions.values import row_per_label
 from panelkeeper.operators.days import number_days
-from panelkeeper.operators.frames import join_days
+from panelkeeper.operators.deliveries import keep_last
+from panelkeeper.operators.frames import join_days, on_days
+from panelkeeper.schemas import BAR_VALUES
 from panelkeeper.session import checkpoint
 
 
@@ -24,6 +26,15 @@ def code_change_chains(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def continuous_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The final bars of renamed companies under today's ``symbol``, with the code ``traded_as``."""
+    chains = code_change_chains(bars, calendar).select("symbol", "current_symbol")
+    renamed = on_days(bars, calendar).join(F.broadcast(chains), "symbol")
+    return keep_last(renamed, ("current_symbol", *BAR_VALUES)).selectExpr(
+        "date", "current_symbol AS symbol", "symbol AS traded_as", *BAR_VALUES
+    )
+
+
 def _trading_spans(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per A-share, its first and last bar, each as it was first delivered."""
     return (

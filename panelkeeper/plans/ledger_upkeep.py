@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import ledger
+from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import DayTable
+from panelkeeper.schemas import KEY, STOCK
 from panelkeeper.scope import Policy, Scope
+from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
+from panelkeeper.sources.year_table import dates_of
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,20 @@ def settle_suspects(warehouse: Warehouse, tallies: DataFrame, scope: Scope) -> N
     warehouse.suspects.apply_changes(tallies, is_spent, retried, promoted)
 
 
+def drop_resolved_suspects(warehouse: Warehouse, scope: Scope) -> int:
+    """Remove the suspects whose bar has since been covered or booked, and return their number.
+
+    A sync never clears a suspect on success. Without this the ledger only grows, and a cell that
+    becomes a gap again starts with the attempts of long ago.
+    """
+    booked = ledger.live_entries(warehouse.no_data.read(), scope).select(*KEY)
+    settled = warehouse.coverage(STOCK).read().union(booked)
+    resolved = join_cells(warehouse.suspects.read(), settled, "left_semi")
+    with staged(warehouse.spark, resolved) as rows:
+        warehouse.suspects.apply_changes(rows, F.lit(True), upserted=set(), removed=dates_of(rows))
+        return rows.count()
+
+
 def audit_ledger(
     warehouse: Warehouse, universe: Universe, policy: Policy, dry_run: bool = False
 ) -> AuditReport:

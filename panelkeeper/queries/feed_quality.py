@@ -72,13 +72,17 @@ def suspension_classifier(
 
     Every third day of the month is held out, so that no day has cases on both sides.
     """
-    data = Inputs(spark, data_dir, scope)
-    feeds = data.feeds_in_scope
-    absences = suspensions.absence_features(feeds.bars(), data.past_universe)
-    cases = suspensions.labelled(absences, feeds.status())
+    cases = _absence_cases(Inputs(spark, data_dir, scope))
     return suspensions.held_out_scores(cases, is_held_out=F.dayofmonth("date") % 3 == 0)
 
 
+def unknown_absence_scores(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The chance of a suspension for each missing bar that the status lookup did not explain."""
+    return suspensions.unlabelled_scores(_absence_cases(Inputs(spark, data_dir, scope)))
+
+
 def gap_profile_clusters(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -88,3 +92,8 @@ def gap_profile_clusters(
     arrived = feed_checks.arrivals([feeds.roster(), feeds.bars(), feeds.metrics("valuation")])
     profiles = gap_clusters.gap_profiles(arrived, data.universe, ("roster", "bar", "valuation"))
     return gap_clusters.cluster_profiles(profiles)
+
+
+def _absence_cases(data: Inputs) -> DataFrame:
+    absences = suspensions.absence_features(data.feeds_in_scope.bars(), data.past_universe)
+    return suspensions.labelled(absences, data.feeds_in_scope.status())

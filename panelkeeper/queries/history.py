@@ -56,3 +56,9 @@ def code_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier codes of renamed companies, so that their price histories can be joined."""
     feeds = Inputs(spark, data_dir).feeds
     return code_changes.code_change_chains(feeds.bars(), feeds.calendar())
+
+
+def renamed_company_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price history of each renamed company, joined under its current symbol."""
+    feeds = Inputs(spark, data_dir).feeds
+    return code_changes.continuous_bars(feeds.bars(), feeds.calendar())

@@ -80,6 +80,13 @@ def suspect_promote(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
     return entries.select(*KEY, "ledger", "attempts", "reason", "last_seen")
 
 
+def suspect_cleanup(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The saved suspects without those whose bar has been covered or booked in the meantime."""
+    warehouse = Inputs(spark, data_dir, scope).working_copy()
+    ledger_upkeep.drop_resolved_suspects(warehouse, scope)
+    return warehouse.suspects.read()
+
+
 def audit_flag_days(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The days with unexplained absences, and whether they have suspiciously many."""
     data = Inputs(spark, data_dir, scope)

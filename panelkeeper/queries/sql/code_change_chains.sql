@@ -1,21 +1,2 @@
--- Unambiguous handovers between symbols, walked back from the end of each chain.
-WITH RECURSIVE spans AS (
-    SELECT symbol, min(date) AS first_day, max(date) AS last_day,
-           first(pre_close ORDER BY date) AS opening, last(close ORDER BY date) AS closing
-    FROM first_bars SEMI JOIN trading_days USING (date) JOIN symbols USING (symbol)
-    WHERE is_a_share GROUP BY symbol
-),
-following AS (SELECT date, lead(date) OVER (ORDER BY date) AS next_day FROM trading_days),
-links AS (
-    SELECT a.symbol AS earlier, b.symbol AS later
-    FROM spans a JOIN following ON date = a.last_day
-    JOIN spans b ON b.first_day = next_day AND b.opening = a.closing
-    QUALIFY count(*) OVER (PARTITION BY a.symbol) = 1 AND count(*) OVER (PARTITION BY b.symbol) = 1
-),
-chains AS (
-    SELECT later AS symbol, later AS current_symbol, 0 AS hops
-    FROM links WHERE later NOT IN (SELECT earlier FROM links)
-    UNION ALL
-    SELECT earlier, current_symbol, hops + 1 FROM chains JOIN links ON later = symbol
-)
+-- Each linked symbol with the end of its chain and its own first and last bar.
 SELECT symbol, current_symbol, hops, first_day, last_day FROM chains JOIN spans USING (symbol)

@@ -55,9 +55,15 @@ def test_bar_sync_and_ledger_upkeep(run):
     _, (report,) = run("sync-bars {W} {F} {T} --end 2023-12-31")
     assert (report["checked_days"], report["filled_rows"], report["failed"]) == (1, 2, 1)
     assert run("audit {W} {F} {T}")[1]["flagged_days"] == []
-    assert run("expire {W}")[1] == {"removed_rows": 0}
+    assert run("expire {W}")[1] == {"resolved_suspects": 0, "expired_absences": 0}
+
+
+def test_an_option_that_only_some_uses_need_is_asked_for(run):
+    assert run("rebuild {W} --no-audit")[1]["is_empty"]
+    with pytest.raises(SystemExit, match="--feeds"):
+        run("rebuild {W}")
 
 
 def test_a_stream_processes_what_has_landed_and_stops(run, tmp_path):
-    assert run("stream changes {W} {F} --state {tmp}/state") == (0, {"last_batch": 0})
+    assert run("stream changes {F} --state {tmp}/state") == (0, {"last_batch": 0})
     assert (tmp_path / "state" / "changes" / "batch=0").is_dir()

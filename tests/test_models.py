@@ -1,5 +1,6 @@
 """The fitted models, against brute force and on held-out cases."""
 
+from datetime import date
 from math import inf
 
 import numpy as np
@@ -11,7 +12,7 @@ from panelkeeper.models.bar_outliers import outlier_scores
 from panelkeeper.models.gap_clusters import cluster_profiles
 from panelkeeper.queries import feed_quality, store_quality
 from panelkeeper.schemas import BAR_VALUES
-from tests.market import FRIDAY, frame, rows_of
+from tests.market import FRIDAY, Market, frame, rows_of
 from tests.sql_check import select
 
 
@@ -103,6 +104,22 @@ def test_suspensions_are_recognised_on_held_out_days(spark, sample_dir):
     assert area_under_curve >= 0.8
 
 
+def test_absences_without_a_status_are_scored_by_how_they_look(spark, tmp_path):
+    days = [date(2025, 3, day) for day in range(1, 21)]
+    shares = [f"SHSE.6000{code:02}" for code in range(12)]
+    market = Market.healthy(shares, days)
+    for first, symbol in enumerate(shares, start=1):
+        is_suspended = first % 2
+        for day in days[first : first + (4 if is_suspended else 1)]:
+            market.withhold("bar", day, symbol)
+            market.deliver("status", day, symbol, is_suspended=is_suspended if first > 2 else None)
+
+    scores = feed_quality.unknown_absence_scores(spark, market.write(tmp_path))
+
+    verdicts = [(symbol, score > 0.5) for symbol, score in rows_of(scores, "symbol score")]
+    assert verdicts == [(shares[0], True)] * 4 + [(shares[1], False)]
+
+
 @pytest.mark.parametrize("training_label", ["int(id % 4 < 2)", "1"], ids=["both", "only one"])
 def test_held_out_labels_do_not_affect_scores(spark, training_label):
     def scores(held_out_label: int) -> list[float]:
