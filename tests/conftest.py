@@ -17,6 +17,8 @@ from tests.odd_market import odd_market
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving time, far from the exchanges, exposes any use of instants.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
