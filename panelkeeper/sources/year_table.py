@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,6 +152,8 @@ class YearTable:
             .sortWithinPartitions("year", *self.key)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            # With the default id, an append would also commit the tasks left by a run that died.
+            .option("mapreduce.job.application.attempt.id", randbits(31))
             .partitionBy("year")
             .parquet(self.path)
         )

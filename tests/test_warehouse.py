@@ -18,7 +18,19 @@ from panelkeeper.schemas import FAMILIES, dataset_schema
 from panelkeeper.session import shared_folder
 from panelkeeper.sources.files import exists
 from panelkeeper.sources.scratch import staged
-from tests.market import FRIDAY, TUESDAY, WEDNESDAY, A, B, C, Market, files_under, frame, rows_of
+from tests.market import (
+    FRIDAY,
+    TUESDAY,
+    WEDNESDAY,
+    A,
+    B,
+    C,
+    Market,
+    files_under,
+    frame,
+    rows_of,
+    write_rows,
+)
 
 
 def closes(spark, *rows):
@@ -68,6 +80,18 @@ def test_a_new_last_day_is_appended_and_can_be_repeated(spark, warehouse):
     assert all("year=2024" in file for file in this_year.inputFiles())
 
 
+def test_an_append_ignores_the_tasks_that_a_dead_run_had_finished(spark, warehouse):
+    index = warehouse.coverage("bar")
+    index.upsert(frame(spark, "date symbol", (TUESDAY, A)))
+    # Made up: what Hadoop's committer leaves behind if the application dies before the job commits.
+    leftover = Path(index.path, "_temporary/0/task_1_0001_m_000000/year=2024/part-0.parquet")
+    write_rows(leftover, [{"date": WEDNESDAY, "symbol": A}], index.schema)
+
+    index.upsert(frame(spark, "date symbol", (WEDNESDAY, A)))
+
+    assert rows_of(index.read()) == [(TUESDAY, A), (WEDNESDAY, A)]
+
+
 def test_an_empty_batch_writes_nothing_but_its_family_is_still_checked(spark, warehouse):
     merge.upsert_family(warehouse, "bar", closes(spark))
     assert files_under(warehouse.root) == {}
