@@ -15,7 +15,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Row, SparkSession
 
-from panelkeeper.operators import coverage, gaps, store_checks
+from panelkeeper.operators import coverage, gaps, store_quality
 from panelkeeper.operators.ledger import live_entries
 from panelkeeper.plans import bar_sync, export, ledger_upkeep, merge, migrate, panel_sync
 from panelkeeper.plans.control import Control, SyncReport
@@ -116,7 +116,7 @@ class Commands:
 
     def accept(self) -> object:
         """Run the handover checks; the exit code is 1 if any fails."""
-        checks = store_checks.acceptance_checks(
+        checks = store_quality.acceptance_report(
             self._warehouse.read("bar"),
             self._warehouse.stored_keys(FAMILIES),
             self._warehouse.covered_keys(FAMILIES),

@@ -131,7 +131,7 @@ def agreement_with_feed(stored: DataFrame, deliveries: DataFrame, family: str) -
     )
 
 
-def acceptance_checks(
+def acceptance_report(
     bars: DataFrame,
     stored: DataFrame,
     covered: DataFrame,

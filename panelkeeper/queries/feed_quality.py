@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.models import gap_clusters, suspensions
-from panelkeeper.operators import estimates, feed_checks
+from panelkeeper.operators import estimates, feed_quality
 from panelkeeper.operators.frames import stack
 from panelkeeper.operators.ingest import usable_rows
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
@@ -16,9 +16,9 @@ def feed_day_health(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
     """Outages and late deliveries: per day and source, the cells that arrived, and in time."""
     data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
-    arrived = feed_checks.arrivals([feeds.roster(), feeds.bars(), feeds.status(), feeds.metrics()])
+    arrived = feed_quality.arrivals([feeds.roster(), feeds.bars(), feeds.status(), feeds.metrics()])
     sources = ("roster", "bar", "status", *ENDPOINTS)
-    return feed_checks.day_health(arrived, data.universe, sources, scope.policy)
+    return feed_quality.day_health(arrived, data.universe, sources, scope.policy)
 
 
 def roster_universe_diff(
@@ -26,26 +26,26 @@ def roster_universe_diff(
 ) -> DataFrame:
     """Where the daily roster differs from the universe that the listing dates imply."""
     data = Inputs(spark, data_dir, scope)
-    return feed_checks.roster_differences(data.feeds_in_scope.roster(), data.universe)
+    return feed_quality.roster_differences(data.feeds_in_scope.roster(), data.universe)
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the vendor changed after first delivering them."""
     feeds = Inputs(spark, data_dir).feeds
     deliveries = stack([feeds.bars(), feeds.metrics()])
-    return feed_checks.revisions(deliveries, {"bar": BAR_VALUES, **ENDPOINTS})
+    return feed_quality.revisions(deliveries, {"bar": BAR_VALUES, **ENDPOINTS})
 
 
 def dividend_factor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends matched with changes of the adjustment factor, to find either one missing."""
     feeds = Inputs(spark, data_dir).feeds
-    return feed_checks.dividend_factor_matches(feeds.roster(), feeds.events("dividend"))
+    return feed_quality.dividend_factor_matches(feeds.roster(), feeds.events("dividend"))
 
 
 def suspension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells on which roster, status lookup and bars disagree about a suspension."""
     feeds = Inputs(spark, data_dir).feeds
-    return feed_checks.suspension_conflicts(feeds.roster(), feeds.status(), feeds.bars())
+    return feed_quality.suspension_conflicts(feeds.roster(), feeds.status(), feeds.bars())
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how long each source takes to deliver a cell, to assess the settlement time."""
     feeds = Inputs(spark, data_dir).feeds
-    return estimates.delivery_lag(feed_checks.arrivals([feeds.bars(), feeds.metrics()]))
+    return estimates.delivery_lag(feed_quality.arrivals([feeds.bars(), feeds.metrics()]))
 
 
 def approx_resent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def gap_profile_clusters(
     """The A-shares grouped by how often the roster, bar and valuation feeds lack them."""
     data = Inputs(spark, data_dir, scope)
     feeds = data.feeds_in_scope
-    arrived = feed_checks.arrivals([feeds.roster(), feeds.bars(), feeds.metrics("valuation")])
+    arrived = feed_quality.arrivals([feeds.roster(), feeds.bars(), feeds.metrics("valuation")])
     profiles = gap_clusters.gap_profiles(arrived, data.universe, ("roster", "bar", "valuation"))
     return gap_clusters.cluster_profiles(profiles)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkeeper.models.bar_outliers import outlier_scores
-from panelkeeper.operators import store_checks
+from panelkeeper.operators import store_quality
 from panelkeeper.operators.estimates import valuation_quantiles
 from panelkeeper.operators.frames import stack
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
@@ -17,7 +17,7 @@ def delivery_acceptance(
     """The seven checks that a warehouse must pass before it is handed over."""
     data = Inputs(spark, data_dir, scope)
     snapshot = data.snapshot
-    return store_checks.acceptance_checks(
+    return store_quality.acceptance_report(
         snapshot.rows("bar"),
         snapshot.stored_keys(),
         snapshot.coverage,
@@ -29,31 +29,31 @@ def delivery_acceptance(
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, non-positive values and extremes of every stored numeric column, by year."""
-    return store_checks.column_profile(Inputs(spark, data_dir).snapshot.rows_by_dataset(DATASETS))
+    return store_quality.column_profile(Inputs(spark, data_dir).snapshot.rows_by_dataset(DATASETS))
 
 
 def bar_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that break basic rules of prices, limits and suspension."""
-    return store_checks.broken_bar_rules(Inputs(spark, data_dir).snapshot.rows("bar"))
+    return store_quality.broken_bar_rules(Inputs(spark, data_dir).snapshot.rows("bar"))
 
 
 def market_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market values and turnover rates that do not fit price, volume and share counts."""
     snapshot = Inputs(spark, data_dir).snapshot
-    return store_checks.market_value_mismatches(snapshot.rows("bar"), snapshot.rows("mv_basic"))
+    return store_quality.market_value_mismatches(snapshot.rows("bar"), snapshot.rows("mv_basic"))
 
 
 def layout_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that would be lost or changed if the older stock store were retired."""
     snapshot = Inputs(spark, data_dir).snapshot
-    return store_checks.layout_differences(snapshot.rows(STOCK), snapshot.rows("bar"))
+    return store_quality.layout_differences(snapshot.rows(STOCK), snapshot.rows("bar"))
 
 
 def store_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored column agrees with the vendor's newest deliveries, by year."""
     data = Inputs(spark, data_dir)
     return stack(
-        store_checks.agreement_with_feed(rows, data.feeds.for_family(family), family)
+        store_quality.agreement_with_feed(rows, data.feeds.for_family(family), family)
         for family, rows in data.snapshot.rows_by_dataset(FAMILIES).items()
     )
 
