@@ -7,11 +7,22 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkeeper.llm import language, mixing, packing, search, templates, tokens
+from panelkeeper.llm import (
+    duplicates,
+    language,
+    mixing,
+    packing,
+    quality,
+    search,
+    templates,
+    tokens,
+    toxicity,
+)
 from panelkeeper.llm.tables import on_all_cores, read_table, stored
 
 END_OF_DOCUMENT_ID = 1
 CONTEXT_LIMIT = 512
+TOXIC_SCORE = 0.3
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -36,16 +47,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that ``labels`` marks as being of good quality."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
 def is_held_out() -> Column:
     """True for the quarter of the ids that no model learns from, so that it can be evaluated."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """Where each piece of the packed sequences comes from and lies, with a checksum of its ids."""
+    """Where each piece of the packed sequences comes from and lies, its checksum and its ids."""
     pieces = packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
@@ -57,7 +73,7 @@ def training_mix_plan(docs: DataFrame, size: Column | None = None) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens."""
     docs = read_documents(spark, data_dir)
-    return piece_manifest(packing.pack_documents(docs, END_OF_DOCUMENT_ID))
+    return piece_manifest(packing.pack_documents(docs, END_OF_DOCUMENT_ID)).drop("token_ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +99,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "template_blocks")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of every document, and whether it is low enough for its language."""
+    return quality.score_quality(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     counts = tokens.count_tokens(read_documents(spark, data_dir))
@@ -96,3 +117,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.with_copies(sizes, training_mix_plan(sizes, F.col("size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    scores = toxicity.score_toxicity(read_documents(spark, data_dir), model)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(), "score", predicted)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, for shingles of five words and a similarity of 0.8."""
+    return duplicates.duplicate_classes(read_documents(spark, data_dir))
