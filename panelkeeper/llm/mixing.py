@@ -58,8 +58,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     that the plan lacks gets no copies.
     """
     added = ("source_size", "target", "copies")
-    kept = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name.lower() not in added))
-    rows = docs.select(kept.alias("row"), "doc_id", _source().alias("source"))
+    rows = docs.drop(*added).select(F.struct("*").alias("row"), "doc_id", _source().alias("source"))
     copies = F.coalesce(_copies(F.col("seed")), F.lit(0))
     return _by_source(rows, plan).withColumn("copies", copies).select("row.*", *added)
 
