@@ -15,8 +15,6 @@ from panelkeeper.llm.tables import as_long
 _IMPACTS = 32
 # A proof is tried whenever the postings down to one of these impacts have been read.
 _PROOF_IMPACTS = (8, 4, 3, 2, 1)
-# The postings are left once all but this share of the rows are proven to be out.
-_RESCORE_SHARE = 1 / 32
 # Widens the bounds beyond any rounding error of the floating-point accumulators.
 _ROUNDING = 1e-9
 _QUERIES_AT_ONCE = 128
@@ -47,12 +45,16 @@ class ImpactIndex:
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each query's id with the ids and exact scores of its best ``k`` rows."""
+        """Each query's id with the ids and exact scores of its best ``k`` rows.
+
+        A query leaves the postings once so many rows are proven to be out that rescoring all the
+        others takes fewer multiplications than reading on to the next point of proof.
+        """
         scores = np.zeros((len(self._ids), len(queries)))
         if skip_own:
             scores[self._ids[:, None] == query_ids] = -np.inf
-        few = max(k, len(self._ids) * _RESCORE_SHARE)
-        for tier, (segments, remainders) in enumerate(self._tiers, 1):
+        sizes = [sum(len(rows) for *_, rows in segments) for segments, _ in self._tiers]
+        for (segments, remainders), next_size in zip(self._tiers, [*sizes[1:], math.inf]):
             weights = np.ascontiguousarray(queries.T) * self._step
             is_asked = weights.any(axis=1)
             for dimension, impact, rows in segments:
@@ -60,7 +62,7 @@ class ImpactIndex:
                     scores[rows] += weights[dimension] * impact
                     self.postings_read += len(rows) * len(queries)
             possible = self._possible(np.ascontiguousarray(scores.T), queries, remainders, k)
-            is_done = (possible.sum(axis=1) <= few) | (tier == len(self._tiers))
+            is_done = possible.sum(axis=1) * queries.shape[1] <= next_size
             for at in np.flatnonzero(is_done):
                 rows = np.flatnonzero(possible[at])
                 exact = self._vectors[rows] @ queries[at]
