@@ -21,6 +21,8 @@ _MIN_TOXIC_EXAMPLES = 2
 # A term has to be at least halfway from the base rate to certainty, and to carry this share of
 # the evidence in the examples that have it. The second rules out the words of much-copied texts.
 _MIN_LIFT, _MIN_CREDIT = 0.5, 0.02
+# Most words are no terms, so among those with little support many were in toxic texts by chance.
+_WORDS_PER_TERM = 100
 # How far a spelling with 0, 1 and 2 edits is trusted until examples say otherwise.
 _SPELLING_TRUST = np.array([1.0, 0.95, 0.8])
 _PASSAGE_WORDS = 50
@@ -163,7 +165,8 @@ def _weights(
     """From 0 to 1 for each term and number of edits, by how seldom a match is harmless."""
     precision = (toxic + _SPELLING_TRUST) / (toxic + clean + 1)
     spelling = np.clip((precision - base_rate) / (1 - base_rate), 0, 1) ** 2
-    certainty = np.where(support >= _MIN_TOXIC_EXAMPLES, 1 - 1 / (support + 1), 0)
+    odds_of_chance = _WORDS_PER_TERM * base_rate**support
+    certainty = np.where(support >= _MIN_TOXIC_EXAMPLES, 1 / (1 + odds_of_chance), 0)
     return spelling * certainty[:, None]
 
 
