@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelkeeper.llm.arrays import slices
 from panelkeeper.llm.tables import as_long, or_empty, stored
-from panelkeeper.llm.tokens import Encoder, share_vocabulary
+from panelkeeper.llm.tokens import Encoder, load_tokenizer
 
 ID_BYTES = 4
 
@@ -132,12 +132,12 @@ def pack_documents(
     """
     if min(length, open_windows) < 1 or max_padding < 0:
         raise ValueError("length and open_windows must be positive, and max_padding not negative")
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _COUNTER_BITS
         packer = Packer(length, open_windows, max_padding)
-        encoded = _encode(batches, Encoder(vocabulary.value, _BATCH_BYTES), end_id)
+        encoded = _encode(batches, Encoder(tokenizer.value, _BATCH_BYTES), end_id)
         yield from _sequences(packer.pack(encoded), first_id)
         yield from _sequences(packer.windows, first_id | _LEFTOVER)
 

@@ -3,12 +3,10 @@
 import os
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -24,10 +22,16 @@ _STRING_BYTES = 2048
 _CALL_BYTES = 128 * 1024
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a ``tokenizers`` file to the executors; by default the one in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """A ``tokenizers`` file, by default the one in ``$TOKENIZER_DIR``, set to cut and pad nothing.
+
+    Broadcast it, so that a worker loads it once: each instance leaves a cache behind.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
 
 
 class Encoder:
@@ -38,11 +42,10 @@ class Encoder:
     each distinct piece of a batch is encoded once. Other tokenizers get their texts uncut.
     """
 
-    def __init__(self, vocabulary: str, batch_bytes: int):
-        self._batch_bytes = batch_bytes
-        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+    def __init__(self, tokenizer: Tokenizer, batch_bytes: int):
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._batch_bytes = tokenizer, batch_bytes
         special = tokenizer.get_added_tokens_decoder()
         splitter, known = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._can_cut = (
@@ -139,11 +142,11 @@ def count_tokens(
     and a very long one is spread over several batches. A null id is passed on, repeated rows
     are each counted, and other columns are ignored.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     @F.arrow_udf("long")
     def token_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary.value, batch_bytes)
+        encoder = Encoder(tokenizer.value, batch_bytes)
         for column in columns:
             yield pa.array(encoder.lengths(column))
 

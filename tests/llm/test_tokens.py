@@ -8,17 +8,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelkeeper.llm.tokens import DEFAULT_VOCABULARY, Encoder, count_tokens
+from panelkeeper.llm.tokens import Encoder, count_tokens, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.market import rows_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'<é1.日", " ", "'s", "ab", "<|endoftext|>"]
+SPACES = "   \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*SPACES, *"'<é1.日", "'s", "ab", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=[7, 4096])
 def encoder(request, tokenizer_dir) -> Encoder:
-    return Encoder((tokenizer_dir / DEFAULT_VOCABULARY).read_text(), batch_bytes=request.param)
+    return Encoder(load_tokenizer(), batch_bytes=request.param)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
