@@ -2,13 +2,18 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime, time
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DD. The calendar has no year 0000, although Spark would accept one.
 _STARTS_WITH_ISO_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Gaps of up to so many days, such as weekends, are not worth a range of their own.
+_BRIDGED_DAYS = 4
+
+# A first and a last day, either of which may be open.
+DateRange = tuple[date | None, date | None]
 
 
 def stamp_date(stamp: str) -> Column:
@@ -67,3 +72,12 @@ def in_days(days: Iterable[date]) -> Column:
     """Whether ``date`` is one of ``days``, in one call to the JVM instead of one per day."""
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
     return F.expr(f"date IN ({literals})" if literals else "false")
+
+
+def covering_ranges(days: Iterable[date], most: int = 32) -> list[DateRange]:
+    """At most ``most`` ranges that hold all of ``days`` and leave out the widest gaps."""
+    days = sorted(days)
+    gaps = [gap for gap in pairwise(days) if (gap[1] - gap[0]).days > _BRIDGED_DAYS]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
+    edges = sorted([*days[:1], *(day for gap in widest for day in gap), *days[-1:]])
+    return list(zip(edges[::2], edges[1::2], strict=True))

@@ -4,10 +4,12 @@
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkeeper.functions.dates import wall_clock
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.deliveries import SourceColumns, first_by_source, keep_last
 from panelkeeper.operators.frames import (
@@ -27,6 +29,7 @@ from panelkeeper.schemas import (
     ROSTER_VALUES,
     SHARE_VALUES,
 )
+from panelkeeper.session import checkpoint
 
 
 def align(base: DataFrame, deliveries: DataFrame, sources: SourceColumns) -> DataFrame:
@@ -45,11 +48,14 @@ def align_families(roster: DataFrame, bars: DataFrame, metrics: DataFrame) -> Da
 
 
 def merge_mv_basic(metrics: DataFrame, symbols: Symbols = None) -> DataFrame:
-    """Combine the market-value and share-count endpoints; no symbols means all of them."""
-    symbols = all_if_empty(symbols)
-    halves = for_symbols(first_by_source(metrics, FAMILY_SOURCES["mv_basic"]), symbols)
-    market_values = for_symbols(metrics.where("source = 'mktvalue'"), symbols)
-    days = market_values.selectExpr("date", "true AS day_has_mktvalue").distinct()
+    """Combine the market-value and share-count endpoints; no symbols means all of them.
+
+    The feed is scanned once, and repeats go before the symbols are joined, which leaves no symbol
+    with more rows than it has days.
+    """
+    firsts = first_by_source(metrics, FAMILY_SOURCES["mv_basic"])
+    halves = checkpoint(for_symbols(firsts, all_if_empty(symbols)))
+    days = halves.where("has_mktvalue").selectExpr("date", "true AS day_has_mktvalue").distinct()
     return (
         join_days(halves, days, "left")
         .where(_returned("mv_basic", is_true("day_has_mktvalue")))
@@ -105,14 +111,9 @@ def day_log(plan: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def family_keys(cells: DataFrame, family: str) -> DataFrame:
-    """The cells that ``family`` receives: every roster key of the days that need it."""
-    return cells.where(F.col("on_roster") & _needs(family))
-
-
 def family_rows(cells: DataFrame, log: DataFrame, family: str) -> DataFrame:
-    """The rows to store in ``family``."""
-    rows = family_keys(cells, family)
+    """The rows to store in ``family``: every roster key of the days that need it."""
+    rows = cells.where(_receives(family))
     if family == "mv_basic":
         rows = join_days(rows, log.select("date", "day_has_mktvalue"))
         counts = _returned(family, F.col("day_has_mktvalue"))
@@ -120,10 +121,19 @@ def family_rows(cells: DataFrame, log: DataFrame, family: str) -> DataFrame:
     return rows.select(*KEY, *FAMILY_COLUMNS[family])
 
 
-def boundary_keys(cells: DataFrame, log: DataFrame) -> DataFrame:
-    """The keys to book as absent: not on the roster, or not returned by a needed family."""
+def entries(cells: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
+    """What to record for each key: a flag per family that covers it, and any absence ``reason``.
+
+    A key is absent if it is not on the roster or a needed family did not return it. The panel sync
+    does not ask why, so the reason is always ``boundary``.
+    """
     synced = join_days(cells, log.where("NOT skipped").select("date", "day_has_mktvalue"))
-    return synced.where(_absences(F.col("day_has_mktvalue")) > 0).select(*KEY)
+    return synced.select(
+        *KEY,
+        *(_receives(family).alias(family) for family in FAMILIES),
+        F.when(_absences(F.col("day_has_mktvalue")) > 0, "boundary").alias("reason"),
+        wall_clock(as_of).alias("last_seen"),
+    )
 
 
 def side_by_side(families: Mapping[str, DataFrame]) -> DataFrame:
@@ -146,6 +156,10 @@ def _needs(family: str) -> Column:
     return F.col(f"{family}_missing") > 0
 
 
+def _receives(family: str) -> Column:
+    return F.col("on_roster") & _needs(family)
+
+
 def _returned(family: str, day_has_mktvalue: Column) -> Column:
     """Whether the vendor answered for a key.
 

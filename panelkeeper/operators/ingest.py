@@ -1,17 +1,20 @@
 """Turn raw vendor tables into typed rows, and say what is wrong with the rest."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkeeper.functions.dates import stamp_date
+from panelkeeper.functions.dates import DateRange, stamp_date
 from panelkeeper.functions.symbols import board, is_a_share, is_well_formed
 from panelkeeper.operators.frames import join_days, nan_to_null
 from panelkeeper.schemas import Feed
 
 # The delisting date that the vendor gives to securities that are still listed.
 STILL_LISTED = date(2038, 1, 1)
+ALL_DATES = ((None, None),)
 
 
 def with_date(raw: DataFrame, stamp: str) -> DataFrame:
@@ -23,18 +26,18 @@ def with_date(raw: DataFrame, stamp: str) -> DataFrame:
     return raw.withColumn("date", F.explode(F.array(stamp_date(stamp))))
 
 
-def usable_rows(
-    raw: DataFrame, stamp: str, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """The rows that have a symbol and a date in the range, with ``date`` in place of the stamp.
+def usable_rows(raw: DataFrame, stamp: str, ranges: Sequence[DateRange] = ALL_DATES) -> DataFrame:
+    """The rows that have a symbol and a date in ``ranges``, with ``date`` in place of the stamp.
 
-    ISO days sort like text, so the range is tested on the raw stamp and reaches the file scan.
+    ISO days sort like text, so the ranges are tested on the raw stamp and reach the file scan.
     """
-    wanted = F.col("symbol").isNotNull()
-    if start:
-        wanted &= F.col(stamp) >= start.isoformat()
-    if end:
-        wanted &= F.col(stamp) < (end + timedelta(days=1)).isoformat()
+
+    def within(start: date | None, end: date | None) -> str:
+        lower = f"{stamp} >= '{start}'" if start else "true"
+        upper = f"{stamp} < '{end + timedelta(days=1)}'" if end and end < date.max else "true"
+        return f"{lower} AND {upper}"
+
+    wanted = F.isnotnull("symbol") & F.expr(" OR ".join(starmap(within, ranges)) or "false")
     dated = with_date(raw.where(wanted), stamp)
     return nan_to_null(dated.where("date IS NOT NULL").drop(stamp))
 

@@ -56,15 +56,19 @@ def sync_bars(
 
 
 def settle_bars(
-    warehouse: Warehouse, feeds: Feeds, scope: Scope, control: Control | None = None
+    warehouse: Warehouse,
+    feeds: Feeds,
+    scope: Scope,
+    control: Control | None = None,
+    journal: str | None = None,
 ) -> list[SyncReport]:
     """Repeat the sync until a run fills, books and fails nothing.
 
     Every failure uses up an attempt, so each past gap ends up filled or booked.
     """
-    reports = [sync_bars(warehouse, feeds, scope, control)]
+    reports = [sync_bars(warehouse, feeds, scope, control, journal)]
     while reports[-1].total("missing") > reports[-1].total("pending") and not reports[-1].stopped:
-        reports.append(sync_bars(warehouse, feeds, scope, control))
+        reports.append(sync_bars(warehouse, feeds, scope, control, journal))
     return reports
 
 
@@ -77,11 +81,11 @@ def decide_outcomes(
     warehouse: Warehouse, feeds: Feeds, universe: Universe, days: DayTable, scope: Scope
 ) -> DataFrame:
     """The outcome of each missing stock cell of the planned ``days``. This writes nothing."""
-    coverage = warehouse.covered_keys([STOCK], *days.span)
-    blocked = warehouse.no_data.read(*days.span)
-    feeds = feeds.between(*days.span)
+    dates = days.all_dates
+    coverage = warehouse.coverage(STOCK).read_on(dates).withColumn("dataset", F.lit(STOCK))
+    blocked, suspects = warehouse.no_data.read_on(dates), warehouse.suspects.read_on(dates)
+    feeds = feeds.around(dates)
     settled = settled_cells(universe.on(days.frame), coverage, blocked, [STOCK])
-    suspects = warehouse.suspects.read(*days.span)
     return absences.bar_outcomes(settled, feeds.bars(), feeds.status(), suspects, scope)
 
 

@@ -87,6 +87,11 @@ class DayTable:
         """The first and the last date."""
         return (self.rows[0].date, self.rows[-1].date) if self.rows else (None, None)
 
+    @property
+    def all_dates(self) -> set[date]:
+        """The date of every row."""
+        return {row.date for row in self.rows}
+
     def dates(self, *counts: str) -> set[date]:
         """The days on which any of ``counts`` is above zero."""
         return {row.date for row in self.rows if any(row[count] for count in counts)}

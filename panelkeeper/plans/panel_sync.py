@@ -7,11 +7,12 @@ rather than once per day.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import align
 from panelkeeper.operators.frames import on_days
 from panelkeeper.operators.universe import Universe
+from panelkeeper.plans.bookkeeping import finish_pending, pending_batch
 from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import FAMILIES
@@ -20,6 +21,7 @@ from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
+from panelkeeper.sources.year_table import dates_of
 
 
 def sync_panels(
@@ -28,11 +30,13 @@ def sync_panels(
     """Find the incomplete (day, family) pairs, refill them, and record coverage and absences.
 
     Rows are stored before anything says that their day is done. A run that is stopped or dies in
-    between leaves the day incomplete, and the next run stores the same rows again.
+    between leaves the day incomplete, and the next run stores the same rows again. If it dies
+    while recording coverage and absences, the next run finishes that first.
 
     The report's ``no_data`` and ``failed`` are the same number: every absence is booked at once.
     """
     control = control or Control()
+    finish_pending(warehouse)
     expire_absences(warehouse, scope)
     universe = feeds.universe(scope)
     plan = plan_days(warehouse, universe, FAMILIES, control.max_days)
@@ -42,14 +46,18 @@ def sync_panels(
     for days in plan.batches(control.batch_days):
         if control.stop.is_set():
             break
-        fetched = fetch_cells(feeds, universe, warehouse.no_data.read(*days.span), days)
-        with staged(warehouse.spark, fetched) as cells:
+        fetched = fetch_cells(feeds, universe, warehouse.no_data.read_on(days.all_dates), days)
+        with staged(warehouse.spark, fetched) as cells, pending_batch(warehouse) as batch:
             log = DayTable.of(align.day_log(days.frame, cells))
-            _store_rows(warehouse, cells, log)
+            if has_rows := bool(log.dates("written_rows")):
+                save = partial(batch.save, align.entries(cells, log.frame, scope.as_of))
+                stores = (partial(_store, warehouse, cells, log, family) for family in FAMILIES)
+                concurrently(warehouse.spark, [save, *stores])
             control.on_progress("stored", report)
             if control.stop.is_set():
                 break
-            _record(warehouse, cells, log, scope)
+            if has_rows:
+                batch.apply(log)
         report.days += log.rows
         report.filled_rows = report.total("written_rows")
         report.no_data = report.failed = report.total("boundary_count")
@@ -74,31 +82,18 @@ def backfill_panels(
 
 
 def fetch_cells(feeds: Feeds, universe: Universe, blocked: DataFrame, days: DayTable) -> DataFrame:
-    """What the vendor has for the planned ``days``, one row per roster key or omitted cell."""
-    feeds = feeds.between(*days.span)
-    deliveries = feeds.roster(), feeds.bars(), feeds.metrics()
-    aligned = align.align_families(*(on_days(rows, days.frame) for rows in deliveries))
-    return align.sync_cells(days.frame, aligned, universe.on(days.frame).cells(), blocked)
-
-
-def book_boundaries(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
-    """Book the absences among fetched cells. The panel sync does not ask why they are absent."""
-    absences = align.boundary_keys(cells, log.frame).withColumn("reason", F.lit("boundary"))
-    warehouse.book(absences, scope.as_of, log.dates("boundary_count"))
-
-
-def _store_rows(warehouse: Warehouse, cells: DataFrame, log: DayTable) -> None:
-    def store(family: str) -> None:
-        rows = align.family_rows(cells, log.frame, family)
-        warehouse.store(family).upsert(rows, log.dates(f"{family}_rows"))
-
-    concurrently(warehouse.spark, (partial(store, family) for family in FAMILIES))
+    """What the vendor has for the planned ``days``, one row per roster key or omitted cell.
 
+    A day without a roster stays planned for ever. So the roster is looked at first, and the large
+    feeds are scanned only for the days that have one.
+    """
+    dates = days.all_dates & dates_of(feeds.around(days.all_dates).roster())
+    feeds, rostered = feeds.around(dates), days.frame.where(in_days(dates))
+    deliveries = feeds.roster(), feeds.bars(), feeds.metrics()
+    aligned = align.align_families(*(on_days(rows, rostered) for rows in deliveries))
+    return align.sync_cells(rostered, aligned, universe.on(rostered).cells(), blocked)
 
-def _record(warehouse: Warehouse, cells: DataFrame, log: DayTable, scope: Scope) -> None:
-    def cover(family: str) -> None:
-        keys = align.family_keys(cells, family)
-        warehouse.coverage(family).upsert(keys, log.dates(f"{family}_rows"))
 
-    book = partial(book_boundaries, warehouse, cells, log, scope)
-    concurrently(warehouse.spark, [book, *(partial(cover, family) for family in FAMILIES)])
+def _store(warehouse: Warehouse, cells: DataFrame, log: DayTable, family: str) -> None:
+    rows = align.family_rows(cells, log.frame, family)
+    warehouse.store(family).upsert(rows, log.dates(f"{family}_rows"))

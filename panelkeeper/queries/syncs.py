@@ -12,13 +12,14 @@ from panelkeeper.operators import absences, align, gaps
 from panelkeeper.operators.days import running_total
 from panelkeeper.operators.frames import constant_frame, mark_cells, membership
 from panelkeeper.plans import bar_sync, panel_sync
-from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
+from panelkeeper.plans.control import Control, DayTable, SyncReport
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.plans.recovery import recover
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES, KEY, STOCK, SUSPECTS
 from panelkeeper.scope import Scope
-from panelkeeper.sources.scratch import new_folder, staged
+from panelkeeper.session import checkpoint
+from panelkeeper.sources.scratch import new_folder
 from panelkeeper.sources.year_table import dates_of
 
 
@@ -133,10 +134,7 @@ def sync_panels_day_report(
 
 def boundary_keys(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The keys that a panel sync would book as absent, without booking them."""
-    data = Inputs(spark, data_dir, scope)
-    plan = DayTable.of(gaps.incomplete_days(*data.bookkeeping, FAMILIES))
-    cells = panel_sync.fetch_cells(data.feeds, data.universe, data.blocked, plan)
-    return align.boundary_keys(cells, align.day_log(plan.frame, cells))
+    return _new_absences(Inputs(spark, data_dir, scope)).select(*KEY)
 
 
 def book_boundaries(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -144,11 +142,7 @@ def book_boundaries(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
     data = Inputs(spark, data_dir, scope)
     warehouse = data.working_copy()
     expire_absences(warehouse, scope)
-    plan = plan_days(warehouse, data.universe, FAMILIES)
-    fetched = panel_sync.fetch_cells(data.feeds, data.universe, warehouse.no_data.read(), plan)
-    with staged(spark, align.without_values(fetched)) as cells:
-        log = DayTable.of(align.day_log(plan.frame, cells))
-        panel_sync.book_boundaries(warehouse, cells, log, scope)
+    warehouse.no_data.upsert(_new_absences(data))
     return warehouse.no_data.read()
 
 
@@ -194,3 +188,12 @@ def sync_bars_day_report(
         running_total("filled").alias("filled_total"),
         running_total("failed").alias("retry_total"),
     )
+
+
+def _new_absences(data: Inputs) -> DataFrame:
+    """The ledger entries that a panel sync would add. The feeds are fetched once."""
+    plan = DayTable.of(gaps.incomplete_days(*data.bookkeeping, FAMILIES))
+    fetched = panel_sync.fetch_cells(data.feeds, data.universe, data.blocked, plan)
+    cells = checkpoint(align.without_values(fetched))
+    log = DayTable.of(align.day_log(plan.frame, cells))
+    return align.entries(cells, log.frame, data.scope.as_of).where("reason IS NOT NULL")

@@ -1,6 +1,6 @@
 """The vendor's tables: the security list, the trading calendar and the five feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkeeper import schemas
-from panelkeeper.functions.dates import in_range, wall_clock
+from panelkeeper.functions.dates import DateRange, covering_ranges, in_range, wall_clock
 from panelkeeper.operators.frames import Symbols, conform, for_symbols
-from panelkeeper.operators.ingest import asset_master, typed_instruments, usable_rows
+from panelkeeper.operators.ingest import ALL_DATES, asset_master, typed_instruments, usable_rows
 from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import ENDPOINTS, KEY, Feed
 from panelkeeper.scope import Scope
@@ -32,13 +32,16 @@ class Feeds:
     spark: SparkSession
     folder: str | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
-    start: date | None = None
-    end: date | None = None
+    ranges: Sequence[DateRange] = ALL_DATES
     deadline: datetime | None = None
 
     def between(self, start: date | None, end: date | None) -> "Feeds":
         """The same feeds, limited to deliveries dated from ``start`` to ``end``."""
-        return replace(self, start=start, end=end)
+        return replace(self, ranges=[(start, end)])
+
+    def around(self, days: Iterable[date]) -> "Feeds":
+        """The same feeds, with scans pruned to ``days`` and the short gaps between them."""
+        return replace(self, ranges=covering_ranges(days))
 
     def received_by(self, deadline: datetime) -> "Feeds":
         """The same feeds as they were at ``deadline``, for replaying a past run."""
@@ -56,13 +59,15 @@ class Feeds:
         """The asset master: the A-shares with their listing dates and board."""
         return asset_master(self.instruments())
 
-    def calendar(self) -> DataFrame:
-        """All trading days, one row each. Both exchanges share one calendar."""
-        return self._table("trading_days", schemas.TRADING_DAYS)
+    def calendar(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The trading days of a range, one row each. Both exchanges share one calendar."""
+        days = self._table("trading_days", schemas.TRADING_DAYS).dropna()
+        # In a single partition, a few thousand days lose their repeats without a shuffle.
+        return days.where(in_range(start, end)).coalesce(1).distinct()
 
     def universe(self, scope: Scope) -> Universe:
         """The cells that should exist on the settled trading days of ``scope``."""
-        days = self.calendar().where(in_range(scope.start, scope.last_day))
+        days = self.calendar(scope.start, scope.last_day)
         return Universe(self.assets(), days, scope.start, scope.last_day)
 
     def raw(self, feed: Feed) -> DataFrame:
@@ -99,7 +104,7 @@ class Feeds:
         raw = self.frames.get(feed.name)
         if raw is None:
             raw = self.spark.read.option("mergeSchema", True).parquet(self.path(feed.name))
-        rows = usable_rows(self._arrived(raw), feed.stamp, self.start, self.end)
+        rows = usable_rows(self._arrived(raw), feed.stamp, self.ranges)
         rows = rows.selectExpr("seq", *KEY, "* EXCEPT (seq, date, symbol)")
         return for_symbols(rows, symbols)
 
@@ -120,4 +125,4 @@ class Feeds:
         return raw.where(F.col("received_at") <= wall_clock(self.deadline))
 
     def _usable(self, feed: Feed) -> DataFrame:
-        return usable_rows(self.raw(feed), feed.stamp, self.start, self.end)
+        return usable_rows(self.raw(feed), feed.stamp, self.ranges)

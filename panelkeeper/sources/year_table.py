@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkeeper.functions.dates import in_range, in_years
+from panelkeeper.functions.dates import in_days, in_range, in_years
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.frames import constant_frame
 from panelkeeper.schemas import KEY
@@ -44,6 +44,14 @@ class YearTable:
         first_year, last_year = start.year if start else MINYEAR, end.year if end else MAXYEAR
         return self._scan(range(first_year, last_year + 1)).where(in_range(start, end))
 
+    def read_on(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates. The years between them are not opened."""
+        return self._scan(_years(dates)).where(in_days(dates))
+
+    def read_years(self, years: set[int]) -> DataFrame:
+        """The rows of some years."""
+        return self._scan(years).where(in_years(years))
+
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.
 
@@ -95,7 +103,7 @@ class YearTable:
             .collect()
         )
         if shrinking := {row.year for row in years if row.kept}:
-            self.overwrite(self._read_years(shrinking).where(~doomed))
+            self.overwrite(self.read_years(shrinking).where(~doomed))
         self.clear([row.year for row in years if not row.kept])
         return sum(row.removed for row in years)
 
@@ -118,9 +126,6 @@ class YearTable:
             return rows
         return rows.unionByName(self.seed.where(~in_years(written)))
 
-    def _read_years(self, years: set[int]) -> DataFrame:
-        return self._scan(years).where(in_years(years))
-
     def _is_extended_by(self, dates: Collection[date]) -> bool:
         """Whether ``dates`` lie in one written year and after all of its rows."""
         first = min(dates)
@@ -132,7 +137,7 @@ class YearTable:
 
     def _merged(self, rows: DataFrame, years: set[int], is_removal: Column) -> DataFrame:
         """Laid out for writing, a key's old and new row are neighbours, so no join is needed."""
-        stored = self._read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
+        stored = self.read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
         both = stored.union(rows.select(*self.schema.names, F.lit(True), is_removal))
         versions = Window.partitionBy("year", *self.key).orderBy("is_new")
         return (

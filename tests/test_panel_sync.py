@@ -6,8 +6,25 @@ from threading import Event
 import pytest
 
 from panelkeeper import Control, Scope, Warehouse, backfill_panels, sync_panels
+from panelkeeper.plans.bookkeeping import finish_pending
 from panelkeeper.schemas import FAMILIES
-from tests.market import DAYS, FRIDAY, NOW, SCOPE, TUESDAY, WEDNESDAY, A, B, C, files_under, rows_of
+from panelkeeper.sources.year_table import YearTable
+from tests.market import (
+    DAYS,
+    FRIDAY,
+    NOW,
+    SCOPE,
+    TUESDAY,
+    WEDNESDAY,
+    A,
+    B,
+    C,
+    Market,
+    files_under,
+    rows_of,
+)
+
+WRITES = ["ledger/no_data", *(f"{area}/{f}" for area in ("store", "coverage") for f in FAMILIES)]
 
 
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
@@ -121,3 +138,33 @@ def test_stopped_and_crashed_runs_add_up_to_one_whole_run(spark, warehouse, mark
     whole = Warehouse(spark, str(tmp_path / "whole"))
     sync_panels(whole, feeds, SCOPE)
     assert contents(warehouse) == contents(whole)
+
+
+@pytest.fixture(scope="module")
+def outage(spark, tmp_path_factory):
+    """Feeds without any valuation on one day, and the tables that a clean run makes of them."""
+    market = Market.healthy(days=[TUESDAY, WEDNESDAY])
+    market.withhold("valuation", TUESDAY)
+    market.withhold("roster", WEDNESDAY, B)
+    clean = Warehouse(spark, str(tmp_path_factory.mktemp("clean")))
+    sync_panels(clean, market.feeds(spark), SCOPE)
+    return market.feeds(spark), contents(clean)
+
+
+@pytest.mark.parametrize("failing", WRITES)
+def test_a_rerun_makes_up_for_any_failed_write(warehouse, outage, failing):
+    def upsert_or_fail(table, *arguments):
+        if table.path.endswith(failing):
+            raise ConnectionError("failure made up for the test")
+        upsert(table, *arguments)
+
+    (feeds, expected), upsert = outage, YearTable.upsert
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(YearTable, "upsert", upsert_or_fail)
+        sync_panels(warehouse, feeds, SCOPE)
+    sync_panels(warehouse, feeds, SCOPE)
+    assert contents(warehouse) == expected
+
+    files = files_under(warehouse.root)
+    finish_pending(warehouse)
+    assert files_under(warehouse.root) == files
