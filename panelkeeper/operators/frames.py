@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -113,3 +113,34 @@ def for_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
         symbols = constant_frame(rows.sparkSession, listed, schema_of("symbol"))
     wanted = symbols.select(F.col("symbol").alias("wanted_symbol"))
     return rows.join(wanted, F.col("symbol") == F.col("wanted_symbol"), "left_semi")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, uses: DataFrame, spread_by: str, how: str, rows_per_salt: int
+) -> DataFrame:
+    """Join ``table`` on a key, splitting the keys that many of ``rows`` share.
+
+    ``uses`` has the key and about how many rows have it. The 10,000 most used are broadcast and
+    salted in proportion, by a hash of the column ``spread_by``. No other key can then have more
+    than a ten-thousandth of the rows.
+    """
+    key, count = uses.columns
+    most_used = uses.where(F.col(count) > rows_per_salt).orderBy(F.desc(count), key).limit(10_000)
+    hot = F.broadcast(most_used.select(key, F.ceil(F.col(count) / rows_per_salt).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("salt", salt).drop("salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_cells(dealt, copies, how, key=(key, "salt")).drop("salt")
+
+
+def deliveries_for(
+    deliveries: DataFrame, symbols: DataFrame, rows_per_salt: int = 250_000
+) -> DataFrame:
+    """:func:`for_symbols` for raw deliveries, where one symbol may be re-sent without end."""
+    wanted, uses = symbols.select("symbol"), deliveries.groupBy("symbol").count()
+    known = salted_join(deliveries, wanted, uses, "seq", "left_semi", rows_per_salt)
+    return known.select(*deliveries.columns)

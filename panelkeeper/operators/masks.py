@@ -1,8 +1,8 @@
 """Set algebra on expected cells, without joining them one by one.
 
 Each task packs its cells into bit masks over blocks of 64 neighbouring share codes. A day has at
-most 628 blocks, so the shuffle is tiny and cannot be skewed, repeated keys vanish, and the result
-is small enough to broadcast, whatever the size of the inputs.
+most 628 blocks, so the shuffle is tiny and cannot be skewed, repeated keys vanish, and the size of
+the result depends only on the number of days.
 """
 
 from collections.abc import Mapping
@@ -17,6 +17,9 @@ from panelkeeper.operators.frames import stack
 from panelkeeper.operators.universe import Universe, is_boundary
 from panelkeeper.schemas import KEY
 
+_BLOCKS_PER_DAY = 628
+_BROADCAST_MASKS = 4_000_000
+
 
 @dataclass(frozen=True)
 class CellSets:
@@ -67,11 +70,13 @@ class CellSets:
         )
 
     def keep(self, rows: DataFrame, formula: str) -> DataFrame:
-        """The rows whose key is in ``formula``, found without shuffling them."""
+        """The rows whose key is in ``formula``, unshuffled if the masks are surely small."""
         wanted = self.masks.selectExpr("date", "block", f"{formula} AS wanted").where("wanted != 0")
+        most_masks = ((self.universe.end - self.universe.start).days + 1) * _BLOCKS_PER_DAY
+        strategy = "broadcast" if most_masks <= _BROADCAST_MASKS else "merge"
         return (
             _placed(rows.where(is_a_share()))
-            .join(F.broadcast(wanted), ["date", "block"])
+            .join(wanted.hint(strategy), ["date", "block"])
             .where("(wanted & bit) != 0")
             .select(*rows.columns)
         )

@@ -1,18 +1,17 @@
 """Read-only checks of the stored data: against rules, against itself and against the feeds."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkeeper.functions.values import any_present, row_per_label
 from panelkeeper.operators.coverage import drift_by_year, misaligned_keys
 from panelkeeper.operators.deliveries import last_by_source
-from panelkeeper.operators.frames import join_cells, stack
+from panelkeeper.operators.frames import join_cells, nan_to_null, stack
 from panelkeeper.operators.gaps import completeness
 from panelkeeper.operators.ledger import audit_days, live_entries
 from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import (
+    DATASETS,
     FAMILIES,
     FAMILY_SOURCES,
     FLAGS,
@@ -72,9 +71,23 @@ def market_value_mismatches(
     )
 
 
-def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts and extremes of every numeric column, per dataset and year."""
-    return stack(_profile(dataset, rows) for dataset, rows in datasets.items())
+def column_profile(store: DataFrame) -> DataFrame:
+    """Counts and extremes of each dataset's numeric columns by year, in one pass over them all."""
+    own = [(dataset, name) for dataset in DATASETS for name in dataset_columns(dataset)]
+    fields = {
+        name: {
+            "row_count": F.expr("count(*)"),
+            "null_count": F.expr(f"count(*) - count({name})"),
+            "non_positive": F.expr(f"count_if({name} <= 0)"),
+            "min_value": F.min(name),
+            "max_value": F.max(name),
+        }
+        for _, name in own
+        if name not in FLAGS
+    }
+    years = nan_to_null(store).groupBy("dataset", F.year("date").alias("year"))
+    is_own = F.concat_ws("/", "dataset", "field").isin(*map("/".join, own))
+    return years.agg(row_per_label("field", fields)).where(is_own)
 
 
 def layout_differences(stock: DataFrame, bars: DataFrame) -> DataFrame:
@@ -158,19 +171,3 @@ def acceptance_report(
     ]
     checks = stack(row.unpivot([], row.columns, "check_name", "violations") for row in results)
     return checks.fillna(0).withColumn("passed", F.col("violations") == 0)
-
-
-def _profile(dataset: str, rows: DataFrame) -> DataFrame:
-    fields = {
-        name: {
-            "row_count": F.expr("count(*)"),
-            "null_count": F.expr(f"count(*) - count({name})"),
-            "non_positive": F.expr(f"count_if({name} <= 0)"),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-        for name in dataset_columns(dataset)
-        if name not in FLAGS
-    }
-    years = rows.groupBy(F.lit(dataset).alias("dataset"), F.year("date").alias("year"))
-    return years.agg(row_per_label("field", fields))

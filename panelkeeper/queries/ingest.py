@@ -1,13 +1,13 @@
 """From raw vendor tables to typed, aligned rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.operators import align
 from panelkeeper.operators.deliveries import keep_first, keep_last
-from panelkeeper.operators.frames import all_if_empty, for_symbols, on_days
+from panelkeeper.operators.frames import deliveries_for, on_days
 from panelkeeper.operators.universe import listed_on
 from panelkeeper.plans.export import quarantine_rejects
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
@@ -19,7 +19,7 @@ from panelkeeper.schemas import (
     RATIOS,
     ROSTER_VALUES,
 )
-from panelkeeper.scope import Scope
+from panelkeeper.scope import HISTORY_START, Scope
 from panelkeeper.sources.scratch import new_folder
 
 
@@ -33,6 +33,18 @@ def asset_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).feeds.assets()
 
 
+def ingest_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = HISTORY_START,
+    end: date | None = date(2026, 12, 31),
+    as_of: datetime = DEFAULT_SCOPE.as_of,
+) -> DataFrame:
+    """The trading days of a range, and whether each one's data is final at ``as_of``."""
+    days = Inputs(spark, data_dir).feeds.calendar(start, end)
+    return days.withColumn("settled", F.col("date") <= Scope(as_of).last_day)
+
+
 def universe_on_date(
     spark: SparkSession, data_dir: str, day: date = date(2025, 12, 31)
 ) -> DataFrame:
@@ -64,8 +76,8 @@ def ingest_daily_base(
 def ingest_valuation(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every valuation delivered for a known security since the start of the history, typed."""
     feeds = Inputs(spark, data_dir, scope).feeds_in_scope
-    rows = for_symbols(feeds.metrics("valuation"), all_if_empty(feeds.instruments()))
-    return rows.select("seq", *KEY, *RATIOS)
+    rows, known = feeds.metrics("valuation").select("seq", *KEY, *RATIOS), feeds.instruments()
+    return rows if known.isEmpty() else deliveries_for(rows, known)
 
 
 def ingest_mv_basic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from panelkeeper.operators import store_quality
 from panelkeeper.operators.estimates import valuation_quantiles
 from panelkeeper.operators.frames import stack
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
-from panelkeeper.schemas import DATASETS, FAMILIES, STOCK
+from panelkeeper.schemas import FAMILIES, STOCK
 from panelkeeper.scope import Scope
 
 
@@ -29,7 +29,7 @@ def delivery_acceptance(
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, non-positive values and extremes of every stored numeric column, by year."""
-    return store_quality.column_profile(Inputs(spark, data_dir).snapshot.rows_by_dataset(DATASETS))
+    return store_quality.column_profile(Inputs(spark, data_dir).snapshot.store)
 
 
 def bar_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:

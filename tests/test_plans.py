@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -7,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkeeper import Feeds
+from panelkeeper.functions.dates import covering_ranges
+from panelkeeper.operators import align
 from panelkeeper.operators.deliveries import keep_last
-from panelkeeper.operators.frames import narrowing
+from panelkeeper.operators.frames import deliveries_for, narrowing
 from panelkeeper.operators.ledger import recheck_sample
 from panelkeeper.operators.masks import CellSets
+from panelkeeper.plans.bar_sync import decide_outcomes
+from panelkeeper.plans.control import plan_days
+from panelkeeper.plans.panel_sync import fetch_cells
 from panelkeeper.queries import feed_quality, gaps, history, ingest, ledgers, store_quality, syncs
+from panelkeeper.schemas import FAMILIES
 from panelkeeper.sources.snapshot import Snapshot
 from tests.market import DAYS, FRIDAY, SCOPE, TUESDAY, A, B, Market, frame, rows_of
 
@@ -86,3 +93,62 @@ def test_cell_masks_agree_with_plain_sets_and_stay_small(spark):
     assert sets.masks.count() == 2 * 628
     assert rows_of(sets.cells("x & ~y"), "date symbol") == sorted(wanted)
     assert rows_of(sets.keep(table, "x & ~y")) == sorted(row for row in rows if row[:2] in wanted)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Spark neither broadcasts small tables of its own accord nor merges small tasks."""
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.{name}")
+
+
+def test_ranges_bridge_weekends_and_leave_out_the_widest_gaps():
+    old, summer = date(2018, 2, 14), date(2023, 7, 3)
+    days = [TUESDAY, old, FRIDAY, summer]
+    assert covering_ranges(days) == [(old, old), (summer, summer), (FRIDAY, TUESDAY)]
+    assert covering_ranges(days, most=2) == [(old, old), (summer, TUESDAY)]
+    assert covering_ranges([]) == []
+
+
+def test_a_sync_scans_only_its_planned_days(spark, warehouse, tmp_path, plan_of):
+    market = Market.healthy(days=[TUESDAY])
+    market.add("trading_days", date=date(2018, 2, 14))
+    feeds = Feeds(spark, market.write(tmp_path))
+    universe, blocked = feeds.universe(SCOPE), warehouse.no_data.read()
+    both = plan_days(warehouse, universe, FAMILIES)
+
+    evening = plan_of(fetch_cells(feeds, universe, blocked, both))
+    assert "GreaterThanOrEqual(bob,2024-01-02)" in evening and "2018-02" not in evening
+    idle = plan_of(fetch_cells(feeds, universe, blocked, next(both.batches(1))))
+    assert "bob" not in idle and "endpoint" not in idle
+    bars = plan_of(decide_outcomes(warehouse, feeds, universe, both, SCOPE))
+    assert "LessThan(bob,2018-02-15)),And(GreaterThanOrEqual(bob,2024-01-02)" in bars
+
+
+def test_a_much_resent_symbol_is_split_over_the_tasks(spark, as_on_a_cluster):
+    rows = [(seq, A if seq % 4 else "BC"[seq % 8 // 4]) for seq in range(400)]
+    wanted = frame(spark, "symbol", (A,), (A,), ("B",))
+    kept = deliveries_for(frame(spark, "seq symbol", *rows), wanted, rows_per_salt=5)
+    found = rows_of(kept.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [row for row in rows if row[1] != "C"]
+    assert len({task for _, symbol, task in found if symbol == A}) == 8
+
+
+def test_market_values_are_reduced_before_the_symbol_join(
+    spark, odd_dir, plan_of, as_on_a_cluster, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(align, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    ingest.ingest_mv_basic(spark, odd_dir)
+    (plan,) = plans
+    assert plan.count("metric_feed.parquet") == 1
+    assert plan.index("partial_min_by") < plan.index("hashpartitioning(symbol")
+
+
+def test_large_tables_are_read_once(spark, odd_dir, plan_of):
+    assert plan_of(store_quality.column_profile(spark, odd_dir)).count("panel_store.parquet") == 1
+    assert "_feed.parquet" not in plan_of(syncs.boundary_keys(spark, odd_dir))
