@@ -9,16 +9,29 @@ from panelkeeper.schemas import BAR_VALUES, KEY, schema_of
 
 
 def cache_size(legacy_bars: DataFrame) -> DataFrame:
-    """One row: ``legacy_files`` and ``legacy_rows``, repeats included."""
+    """One row: ``legacy_files``, rowless ones included, and ``legacy_rows`` with repeats."""
     return _current(legacy_bars).agg(
-        F.count_distinct("file_name").alias("legacy_files"), F.count("*").alias("legacy_rows")
+        F.count_distinct("file_name").alias("legacy_files"), F.count("row_no").alias("legacy_rows")
     )
 
 
 def winning_bars(legacy_bars: DataFrame) -> DataFrame:
-    """One bar per key: the last row of the last file, by name, that has it."""
+    """One bar per key with its ``file_name``: the last row of the last file, by name, with it."""
     rows = conform(_current(legacy_bars), schema_of("file_name", "row_no", *KEY, *BAR_VALUES))
-    return keep_last(rows, BAR_VALUES, order=F.struct("file_name", "row_no"))
+    order = F.struct("file_name", "row_no")
+    return keep_last(rows.where("row_no IS NOT NULL"), ("file_name", *BAR_VALUES), order)
+
+
+def file_receipts(legacy_bars: DataFrame, winners: DataFrame) -> DataFrame:
+    """For every file, its rows and what :func:`winning_bars` has kept of them."""
+    parts = stack([_current(legacy_bars).select("file_name", "row_no"), winners])
+    return parts.groupBy("file_name").agg(
+        F.count("row_no").alias("row_count"),
+        F.count("date").alias("kept_rows"),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.max("volume").alias("max_volume"),
+    )
 
 
 def migration_preview(legacy_bars: DataFrame, stock: DataFrame) -> DataFrame:

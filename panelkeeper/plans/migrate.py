@@ -26,13 +26,21 @@ class MigrationReport:
 
 
 def migrate_legacy_bars(
-    warehouse: Warehouse, legacy_bars: DataFrame, dry_run: bool = False
+    warehouse: Warehouse, legacy_bars: DataFrame, dry_run: bool = False, receipts: str | None = None
 ) -> MigrationReport:
-    """Compact the rows of the one-file-per-symbol cache into the stock store and its coverage."""
+    """Compact the rows of the one-file-per-symbol cache into the stock store and its coverage.
+
+    If ``receipts`` names a new folder, it then gets one row per file, by which the cache's owner
+    can see that nothing is lost before deleting it.
+    """
+    if dry_run and receipts:
+        raise ValueError("a dry run migrates nothing, so it has no receipts")
     size = legacy.cache_size(legacy_bars).first()
-    if size.legacy_rows and not dry_run:
-        with staged(warehouse.spark, legacy.winning_bars(legacy_bars)) as rows:
-            warehouse.put(STOCK, rows)
+    if not dry_run:
+        with staged(warehouse.spark, legacy.winning_bars(legacy_bars)) as winners:
+            warehouse.put(STOCK, winners)
+            if receipts:
+                legacy.file_receipts(legacy_bars, winners).write.parquet(receipts)
     return MigrationReport(size.legacy_files, size.legacy_rows, dry_run)
 
 

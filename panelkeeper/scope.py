@@ -1,11 +1,18 @@
-"""The rules and the time frame of a run. Jobs never read the clock, so any run can be repeated."""
+"""The rules and the time frame of a run. A job is told the time, so any run can be repeated."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
+EXCHANGE_ZONE = "Asia/Shanghai"
 HISTORY_START = date(2016, 1, 1)
 
 
+def exchange_time() -> datetime:
+    """What the clocks at the exchanges show now."""
+    return datetime.now(ZoneInfo(EXCHANGE_ZONE)).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Policy:
     """When a day is final, and how absences are retried, re-examined and audited.

@@ -2,29 +2,32 @@
 
 Spark cannot read such files in one scan: it refuses a column that is an integer here and a double
 there, and it has no type for the nanosecond timestamps that pandas writes.
+
+A timestamp with a zone is read as exchange time. As a date it must be midnight there or in UTC,
+which both name the same day; any other could mean either of two days, and is refused.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from panelkeeper.operators.frames import conform, constant_frame, stack
 from panelkeeper.schemas import LEGACY_BARS
+from panelkeeper.scope import EXCHANGE_ZONE
 from panelkeeper.session import concurrently
-from panelkeeper.sources.files import child_names, exists
+from panelkeeper.sources.files import child_names, exists, locate
 
 _YEARLY_FILE = re.compile(r"[0-9]{4}\.parquet|year=[0-9]+")
-
-# Microseconds since the epoch, by the type that Spark gives to a foreign timestamp: nanoseconds
-# arrive as integers, and instants are taken at their UTC wall-clock time.
-_EPOCH_MICROS = {"bigint": "{} div 1000", "timestamp": "unix_micros({})"}
+_NOT_MIDNIGHT = "a date must be a midnight"
 
 
 def read_foreign_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,16 +35,16 @@ def read_foreign_file(spark: SparkSession, path: str, schema: StructType) -> Dat
     probe = spark.newSession()
     probe.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     rows = spark.read.schema(probe.read.parquet(path).schema).parquet(path)
-    temporal = {f.name for f in schema if isinstance(f.dataType, DateType | TimestampNTZType)}
-    wall_clocks = {
-        name: F.expr(
-            "TIMESTAMP_NTZ'1970-01-01'"
-            f" + ({_EPOCH_MICROS[kind].format(name)}) * INTERVAL '0.000001' SECOND"
-        )
-        for name, kind in rows.dtypes
-        if name in temporal and kind in _EPOCH_MICROS
-    }
-    return conform(rows.withColumns(wall_clocks), schema)
+    kinds, converted = dict(rows.dtypes), {}
+    for field in schema:
+        is_temporal = isinstance(field.dataType, DateType | TimestampNTZType)
+        if is_temporal and kinds.get(field.name) in ("bigint", "timestamp", "timestamp_ntz"):
+            written, local = _clock_readings(rows, field.name, kinds[field.name])
+            if isinstance(field.dataType, DateType):
+                is_midnight = local.cast("date").cast("timestamp_ntz").isin(written, local)
+                local = F.when(~is_midnight, F.raise_error(_NOT_MIDNIGHT)).otherwise(local)
+            converted[field.name] = local
+    return conform(rows.withColumns(converted), schema)
 
 
 def read_yearly_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -60,20 +63,60 @@ def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the top-level files of a one-file-per-symbol cache, with ``file_name`` and ``row_no``.
 
     There are too many files to give each a scan of its own, but each is small: it holds one
-    symbol's daily bars. So Spark spreads them over tasks, which decode them with Arrow.
+    symbol's daily bars. So Spark spreads them over tasks, which decode them with Arrow. A file
+    without rows is represented by one row that has nothing but its name.
     """
     target = to_arrow_schema(LEGACY_BARS)
 
+    def without_zone(dates: pa.ChunkedArray) -> pa.ChunkedArray:
+        if not getattr(dates.type, "tz", None):
+            return dates
+        written = dates.cast(pa.timestamp(dates.type.unit))
+        local = pc.local_timestamp(dates.cast(pa.timestamp(dates.type.unit, EXCHANGE_ZONE)))
+        days = pc.floor_temporal(local, unit="day")
+        if pc.any(pc.and_(pc.not_equal(days, written), pc.not_equal(days, local))).as_py():
+            raise ValueError(_NOT_MIDNIGHT)
+        return days
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"], strict=True):
                 bars = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read()
-                found = dict(zip(bars.column_names, bars.columns, strict=True))
-                found["file_name"] = pa.repeat(name, len(bars))
-                found["row_no"] = pa.array(range(len(bars)))
-                absent = pa.nulls(len(bars))
+                found, absent = {}, pa.nulls(max(len(bars), 1))
+                if len(bars):
+                    found = dict(zip(bars.column_names, bars.columns, strict=True))
+                    found["row_no"] = pa.array(range(len(bars)))
+                    found["date"] = without_zone(found.get("date", absent))
+                found["file_name"] = pa.repeat(name, len(absent))
                 columns = [found.get(f.name, absent).cast(f.type, safe=False) for f in target]
                 yield from pa.table(columns, schema=target).to_batches()
 
+    return _top_level_files(spark, folder).mapInArrow(decode, LEGACY_BARS)
+
+
+def _top_level_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of each Parquet file directly in ``folder``."""
+    system, pattern = locate(spark, f"{folder}/[._]*.parquet")
+    if hidden := system.globStatus(pattern):
+        raise ValueError(f"Spark would skip {hidden[0].getPath()}; rename it to migrate it")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    return files.select("_metadata.file_name", "content").mapInArrow(decode, LEGACY_BARS)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
+def _clock_readings(rows: DataFrame, name: str, kind: str) -> tuple[Column, Column]:
+    """A timestamp as it is written, which is in UTC if it has a zone, and as exchange time."""
+    if kind == "timestamp_ntz":
+        return F.col(name), F.col(name)
+    micros = f"{name} div 1000" if kind == "bigint" else f"unix_micros({name})"
+    written = F.expr(f"TIMESTAMP_NTZ'1970-01-01' + ({micros}) * INTERVAL '0.000001' SECOND")
+    if kind == "bigint" and f" {name} (TIMESTAMP(NANOS,true))" not in _file_schema(rows):
+        return written, written
+    return written, F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), written)
+
+
+def _file_schema(rows: DataFrame) -> str:
+    """The first file's own schema. Spark reads nanoseconds as integers, with or without a zone."""
+    spark = rows.sparkSession
+    system, location = locate(spark, unquote(rows.inputFiles()[0]))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(system.getConf(), location).getFileMetaData().getSchema().toString()

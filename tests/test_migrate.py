@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from panelkeeper.plans import migrate
 from panelkeeper.sources.foreign import read_symbol_files
@@ -75,3 +76,49 @@ def test_ledgers_are_taken_over_with_their_times(warehouse, tmp_path):
     migrate.import_suspects(warehouse, str(suspects))
     assert rows_of(warehouse.no_data.read()) == [(FRIDAY, A, "suspended", booked_at)]
     assert rows_of(warehouse.suspects.read()) == [(FRIDAY, B, 2, "retry", "unknown", None)]
+
+
+def test_every_file_gets_a_receipt_even_without_rows(spark, warehouse, cache, tmp_path):
+    write_with_pandas(cache / "a copy.parquet", [FRIDAY], symbol=A, volume=7)
+    write_with_pandas(cache / "empty.parquet", [])
+    bars, receipts = read_symbol_files(spark, str(cache)), str(tmp_path / "receipts")
+    report = migrate.migrate_legacy_bars(warehouse, bars, receipts=receipts)
+    assert (report.legacy_files, report.legacy_rows) == (4, 5)
+    assert rows_of(spark.read.parquet(receipts)) == [
+        ("a copy.parquet", 1, 0, None, None, None),
+        ("a.parquet", 3, 1, FRIDAY, FRIDAY, 2.0),
+        ("b.parquet", 1, 1, TUESDAY, TUESDAY, 4.5),
+        ("empty.parquet", 0, 0, None, None, None),
+    ]
+
+
+def test_a_file_that_spark_would_skip_is_refused(spark, cache):
+    write_with_pandas(cache / "_a.parquet", [FRIDAY], symbol=A)
+    with pytest.raises(ValueError, match="_a.parquet"):
+        read_symbol_files(spark, str(cache))
+
+
+def test_naive_utc_and_exchange_midnights_name_the_same_day(spark, warehouse, tmp_path):
+    styles = [(zone, unit) for zone in (None, "UTC", "Asia/Shanghai") for unit in ("ns", "us")]
+    days = [date(year, 1, 2) for year in range(2018, 2024)]
+    for day, (zone, unit) in zip(days, styles, strict=True):
+        write_with_pandas(tmp_path / "old files" / f"{day.year}.parquet", [day], zone, unit, symbol=A)
+    migrate.import_yearly_files(warehouse, "bar", f"{tmp_path}/old files")
+    migrate.migrate_legacy_bars(warehouse, read_symbol_files(spark, f"{tmp_path}/old files"))
+    for dataset in "bar", "stock":
+        assert rows_of(warehouse.read(dataset), "date") == [(day,) for day in days]
+
+
+def test_an_instant_that_is_no_midnight_is_refused(spark, warehouse, tmp_path):
+    write_with_pandas(tmp_path / "2024.parquet", [TUESDAY], "Asia/Tokyo", symbol=A)
+    with pytest.raises(PySparkException, match="midnight"):
+        migrate.import_yearly_files(warehouse, "bar", str(tmp_path))
+    with pytest.raises(PySparkException, match="midnight"):
+        read_symbol_files(spark, str(tmp_path)).collect()
+
+
+def test_a_zoned_booking_time_becomes_exchange_time(warehouse, tmp_path):
+    seen, path = pd.DatetimeIndex(["2024-03-10 20:00"], tz="UTC"), tmp_path / "no_data.parquet"
+    write_with_pandas(path, [FRIDAY], symbol=A, reason="suspended", last_seen=seen)
+    migrate.import_no_data(warehouse, str(path))
+    assert rows_of(warehouse.no_data.read(), "last_seen") == [(datetime(2024, 3, 11, 4),)]
