@@ -1,7 +1,7 @@
 """Repair the bookkeeping: coverage is only an index, so it can always be rebuilt from the data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from threading import Event
 
@@ -27,7 +27,8 @@ class RebuildReport:
         drift_removed: covered keys that are not stored, in years that have data; 0 unless compared.
         stale_years: each ``dataset/year`` that had coverage but no data at all.
         audit: the result of the ledger audit; empty if it was not asked for.
-        stopped: whether a stop request kept the repair from being written.
+        stopped: whether a stop request ended the run early.
+        finished: ``dataset``, ``year`` and the counts of each year that was rebuilt, in order.
     """
 
     years: tuple[int, ...]
@@ -38,6 +39,7 @@ class RebuildReport:
     stale_years: tuple[str, ...]
     audit: AuditReport
     stopped: bool
+    finished: tuple[Row, ...] = field(repr=False)
 
 
 def rebuild_and_audit(
@@ -48,42 +50,56 @@ def rebuild_and_audit(
     datasets: Sequence[str] = FAMILIES,
     dry_run: bool = False,
     compare: bool = False,
+    batch_years: int = 0,
     stop: Event | None = None,
+    on_progress: Callable[[int, int], None] = lambda finished, total: None,
 ) -> RebuildReport:
     """Replace the coverage of ``datasets`` by their stored keys, and audit the absence ledger.
 
     The audit looks at the days of ``universe`` and is left out if that is ``None``. ``compare``
     also counts the drift, which costs a join of all keys. A dry run only reports.
+
+    The years of one dataset after another are saved ``batch_years`` at a time, or all at once if
+    that is 0. ``on_progress`` is told their number before the first batch and after each, and
+    ``stop`` ends the run there. A stopped run still removes stale years, but purges nothing.
     """
+    spark, stop = warehouse.spark, stop or Event()
     stored, covered = warehouse.stored_keys(datasets), warehouse.covered_keys(datasets)
     count_years = coverage.drift_by_year if compare else coverage.size_by_year
     years = count_years(stored, covered).collect()
+    years.sort(key=lambda year: (datasets.index(year.dataset), year.year))
+    with_data = [year for year in years if year.stored]
+    stale = [year for year in years if not year.stored]
 
-    stopped = stop is not None and stop.is_set()
-    only_report = dry_run or stopped
+    finished, size = [], batch_years if batch_years > 0 else len(with_data)
+    on_progress(0, len(with_data))
+    while len(finished) < len(with_data) and not (dry_run or stop.is_set()):
+        batch = with_data[len(finished) :][:size]
+        concurrently(spark, (partial(_rebuild, warehouse, name, batch) for name in datasets))
+        finished += batch
+        on_progress(len(finished), len(with_data))
+    stopped = stop.is_set() and len(finished) < len(with_data)
 
     def audit() -> AuditReport:
+        only_report = dry_run or stopped
         return audit_ledger(warehouse, universe, policy, only_report) if universe else AuditReport()
 
-    repairs = [partial(_replace_coverage, warehouse, dataset, years) for dataset in datasets]
-    audit_report, *_ = concurrently(warehouse.spark, [audit] if only_report else [audit, *repairs])
+    clears = [partial(warehouse.coverage(year.dataset).clear, [year.year]) for year in stale]
+    audit_report, *_ = concurrently(spark, [audit] if dry_run else [audit, *clears])
 
-    with_data = [year for year in years if year.stored]
     return RebuildReport(
         years=tuple(sorted({year.year for year in with_data})),
         covered_rows=sum(year.stored for year in with_data),
         is_empty=not with_data,
         drift_added=sum(year.added for year in with_data) if compare else 0,
         drift_removed=sum(year.removed for year in with_data) if compare else 0,
-        stale_years=tuple(sorted(f"{y.dataset}/{y.year}" for y in years if not y.stored)),
+        stale_years=tuple(sorted(f"{year.dataset}/{year.year}" for year in stale)),
         audit=audit_report,
         stopped=stopped,
+        finished=tuple(finished),
     )
 
 
-def _replace_coverage(warehouse: Warehouse, dataset: str, years: Sequence[Row]) -> None:
-    own = [year for year in years if year.dataset == dataset]
-    index = warehouse.coverage(dataset)
-    if any(year.stored for year in own):
-        index.overwrite(warehouse.store(dataset).read())
-    index.clear([year.year for year in own if not year.stored])
+def _rebuild(warehouse: Warehouse, dataset: str, years: Sequence[Row]) -> None:
+    if own := {year.year for year in years if year.dataset == dataset}:
+        warehouse.coverage(dataset).overwrite(warehouse.store(dataset).read_years(own))

@@ -1,5 +1,9 @@
 """Describing, checking and rebuilding the coverage index."""
 
+from functools import partial
+from itertools import accumulate
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkeeper.operators import coverage
@@ -66,3 +70,33 @@ def rebuild_and_audit(
         " drift_removed bigint, stale_years string, flagged_days string, removed_rows bigint"
     )
     return constant_frame(spark, [row], schema)
+
+
+def rebuild_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year that was finished by a rebuild stopped halfway, and by the one run after it."""
+    warehouse, stop = Inputs(spark, data_dir).working_copy(), Event()
+
+    def stop_halfway(finished: int, total: int) -> None:
+        if finished >= total // 2:
+            stop.set()
+
+    run = partial(rebuild.rebuild_and_audit, warehouse, universe=None, compare=True)
+    reports = run(batch_years=1, stop=stop, on_progress=stop_halfway), run()
+    log = (
+        {
+            "run_no": run_no,
+            "family": year.dataset,
+            "year": year.year,
+            "covered_rows": year.stored,
+            "total_rows": total_rows,
+            "drift_added": year.added,
+            "drift_removed": year.removed,
+        }
+        for run_no, report in enumerate(reports, start=1)
+        for year, total_rows in zip(report.finished, accumulate(y.stored for y in report.finished))
+    )
+    schema = (
+        "run_no int, family string, year int, covered_rows bigint, total_rows bigint,"
+        " drift_added bigint, drift_removed bigint"
+    )
+    return constant_frame(spark, log, schema)

@@ -32,16 +32,31 @@ def test_a_rebuild_reports_drift_and_leaves_none(spark, drifted, market):
     assert (again.drift_added, again.drift_removed, again.stale_years) == (0, 0, ())
 
 
-def test_a_dry_run_and_a_stopped_run_change_no_file(drifted):
+def test_a_dry_run_changes_no_file(drifted):
     files = files_under(drifted.root)
-    stop = Event()
-    stop.set()
     preview = rebuild_and_audit(drifted, None, dry_run=True)
     assert (preview.stale_years, preview.drift_added) == (("valuation/2023",), 0)
-    assert rebuild_and_audit(drifted, None, stop=stop).stopped
     assert files_under(drifted.root) == files
 
 
+@pytest.mark.parametrize("done", [0, 1])
+def test_a_stop_keeps_the_finished_years_and_still_removes_stale_ones(spark, drifted, done):
+    older = frame(spark, "date symbol", (FRIDAY, C))
+    drifted.store("bar").upsert(conform(older, dataset_schema("bar")))
+    stop, store = Event(), files_under(f"{drifted.root}/store")
+
+    report = rebuild_and_audit(
+        drifted, None, batch_years=1, stop=stop, on_progress=lambda n, _: n == done and stop.set()
+    )
+
+    assert report.stopped and [year.year for year in report.finished] == [2023][:done]
+    unfinished = [("bar", TUESDAY, B), ("bar", TUESDAY, C)]
+    assert rows_of(drifted.covered_keys(FAMILIES)) == [("bar", FRIDAY, C)][:done] + unfinished
+    assert not rebuild_and_audit(drifted, None, batch_years=1).stopped
+    assert rows_of(drifted.covered_keys(FAMILIES)) == rows_of(drifted.stored_keys(FAMILIES))
+    assert files_under(f"{drifted.root}/store") == store
+
+
 def test_an_empty_warehouse_rebuilds_to_nothing(warehouse):
     report = rebuild_and_audit(warehouse, None, compare=True)
     assert (report.is_empty, report.covered_rows, report.stale_years) == (True, 0, ())
