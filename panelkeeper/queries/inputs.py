@@ -43,11 +43,9 @@ class Inputs:
 
     @cached_property
     def snapshot(self) -> Snapshot:
-        """The warehouse as earlier runs left it: the folder ``warehouse``, or else flat tables."""
-        root = f"{self.data_dir}/warehouse"
-        if exists(self.spark, root):
-            return Warehouse(self.spark, root).as_snapshot()
-        return Snapshot(self.spark, self.data_dir)
+        """The flat tables, in which each year that the folder ``warehouse`` holds is replaced."""
+        flat, root = Snapshot(self.spark, self.data_dir), f"{self.data_dir}/warehouse"
+        return Warehouse(self.spark, root, flat).as_snapshot() if exists(self.spark, root) else flat
 
     @cached_property
     def universe(self) -> Universe:
@@ -84,6 +82,13 @@ class Inputs:
         concurrently(self.spark, writes)
         return warehouse
 
+    def indexed(self, datasets: Sequence[str]) -> Warehouse:
+        """A working copy in which the coverage of ``datasets`` is written out, each key once."""
+        warehouse = self.working_copy()
+        writes = (partial(warehouse.coverage(d).upsert, self.snapshot.covered(d)) for d in datasets)
+        concurrently(self.spark, writes)
+        return warehouse
+
 
 def rows_with_coverage(warehouse: Warehouse, dataset: str) -> DataFrame:
     """A dataset's rows, and whether each is ``covered``."""

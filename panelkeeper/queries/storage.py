@@ -10,19 +10,21 @@ from panelkeeper.operators.frames import stack
 from panelkeeper.operators.legacy import migration_preview
 from panelkeeper.plans import merge
 from panelkeeper.plans.export import export_wide_panel
+from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.migrate import migrate_legacy_bars
 from panelkeeper.queries.inputs import Inputs, rows_with_coverage
 from panelkeeper.schemas import ASSET_CLASSES, DATASETS, FAMILIES, ROSTER_VALUES, STOCK
 from panelkeeper.session import concurrently
 from panelkeeper.sources.scratch import new_folder
+from panelkeeper.sources.warehouse import Warehouse
 
 
 def scan_panel(
     spark: SparkSession,
     data_dir: str,
     family: str = "valuation",
-    start: date = date(2018, 1, 10),
-    end: date = date(2026, 1, 15),
+    start: date | None = date(2018, 1, 10),
+    end: date | None = date(2026, 1, 15),
     exchange: str = "SZSE",
 ) -> DataFrame:
     """One family over a date range, for the securities of one exchange."""
@@ -34,8 +36,8 @@ def scan_panel(
 def scan_asset_bars(
     spark: SparkSession,
     data_dir: str,
-    start: date = date(2017, 12, 15),
-    end: date = date(2026, 1, 15),
+    start: date | None = date(2017, 12, 15),
+    end: date | None = date(2026, 1, 15),
 ) -> DataFrame:
     """The stock, index and fund bars of a date range."""
     warehouse = Inputs(spark, data_dir).laid_out(ASSET_CLASSES)
@@ -44,7 +46,8 @@ def scan_asset_bars(
 
 def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every covered key of every family and asset class."""
-    return Inputs(spark, data_dir).working_copy().covered_keys(DATASETS).distinct()
+    written = Warehouse(spark, Inputs(spark, data_dir).indexed(DATASETS).root)
+    return written.covered_keys(DATASETS)
 
 
 def upsert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +68,11 @@ def upsert_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families' coverage after recording all their stored keys. Nothing is removed."""
-    warehouse = Inputs(spark, data_dir).working_copy()
+    warehouse = Inputs(spark, data_dir).indexed(FAMILIES)
     concurrently(
         spark, (partial(warehouse.coverage(name).upsert, warehouse.read(name)) for name in FAMILIES)
     )
-    return warehouse.covered_keys(FAMILIES).distinct()
+    return warehouse.covered_keys(FAMILIES)
 
 
 def padded_rows_refill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +102,10 @@ def wide_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_wide_panel(families, data.feeds.instruments(), new_folder(spark, "export"))
 
 
+def warehouse_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse in the delivery layout, and return the manifest of what was written."""
+    return hand_over(Inputs(spark, data_dir).snapshot, new_folder(spark, "handover"))
+
+
 def _of_asset(rows: DataFrame, asset: str) -> DataFrame:
     return rows.select(F.lit(asset).alias("asset"), "*")

@@ -6,11 +6,12 @@
     coverage/<dataset>/year=2025/    their keys, which gap scans read instead of the rows
     ledger/no_data/year=2025/        confirmed absences
     ledger/suspect/year=2025/        absences that are still being retried
+    pending/<batch>/                 coverage and absences that a panel sync is recording
 """
 
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -21,6 +22,7 @@ from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
 from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
+from panelkeeper.sources.files import exists
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.year_table import YearTable, dates_of
 
@@ -76,14 +78,22 @@ class Warehouse:
         return stack(self.read(name).select(F.lit(name).alias("dataset"), "*") for name in datasets)
 
     def as_snapshot(self) -> Snapshot:
-        """The current content in flat form. Nothing is copied, so it lasts until the next write."""
-        frames = {
-            "panel_store": self.stacked(DATASETS),
-            "coverage": self.covered_keys(DATASETS),
-            "no_data": self.no_data.read(),
-            "retry_log": self.suspects.read().selectExpr("0L AS seq", "0 AS run_no", "*"),
-        }
-        return Snapshot(self.spark, self.root, frames)
+        """The current content in flat form. Nothing is copied, so it lasts until the next write.
+
+        Whatever the warehouse has not written, or has no table for, is that of ``copy_of``.
+        """
+        base, frames = self.copy_of or Snapshot(self.spark, self.root), {}
+        is_other = ~F.col("dataset").isin(*DATASETS)
+        if exists(self.spark, f"{self.root}/store"):
+            frames["panel_store"] = stack([base.store.where(is_other), self.stacked(DATASETS)])
+        if exists(self.spark, f"{self.root}/coverage"):
+            frames["coverage"] = stack([base.coverage.where(is_other), self.covered_keys(DATASETS)])
+        if exists(self.spark, self.no_data.path):
+            frames["no_data"] = self.no_data.read()
+        if exists(self.spark, self.suspects.path):
+            saved = self.suspects.read().selectExpr(f"{-(2**63)}L AS seq", "0 AS run_no", "*")
+            frames["retry_log"] = stack([saved, base.retry_log.where("run_no != 0")])
+        return replace(base, frames={**base.frames, **frames})
 
     def stored_keys(self, datasets: Sequence[str]) -> DataFrame:
         """``dataset``, ``date`` and ``symbol`` of the stored rows."""
