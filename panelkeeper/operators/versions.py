@@ -5,9 +5,6 @@ the row stands for if it is a change: 1 for a new delivery, or the version numbe
 carried over from earlier output.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,28 +12,22 @@ from panelkeeper.operators.frames import join_cells
 from panelkeeper.schemas import KEY
 
 
-def number_changes(rows: DataFrame, by: Sequence[str] = KEY) -> DataFrame:
-    """Keep a group's first row and each row that differs from the one before, with ``version_no``.
-
-    Each group is sorted by one task. Use :func:`number_changes_in_slices` if one may be too large.
-    """
-    in_order = Window.partitionBy(*by).orderBy("seq")
-    is_change = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
-    changes = rows.withColumn("is_change", is_change).where("is_change").drop("is_change")
-    return changes.withColumn("version_no", F.sum("weight").over(in_order))
-
-
-def number_changes_in_slices(rows: DataFrame, slices: int) -> DataFrame:
-    """The result of :func:`number_changes`, with the rows cut into ``slices`` ranges of ``seq``.
+def number_changes(rows: DataFrame, slice_width: int) -> DataFrame:
+    """Keep a key's first row and each row that differs from the one before, with ``version_no``.
 
-    Slices are numbered on their own. One summary row per key and slice then tells whether its first
+    So that no task has to sort all rows of a hot key, each range of ``slice_width`` values of
+    ``seq`` is numbered on its own. One summary row per key and slice then tells whether its first
     row only repeats the end of the slice before, and how many versions came earlier.
     """
     group = (*KEY, "slice")
-    slicer = QuantileDiscretizer(
-        numBuckets=slices, relativeError=0.1 / slices, inputCol="seq", outputCol="slice"
+    by_seq = Window.partitionBy(*group).orderBy("seq")
+    local = (
+        rows.withColumn("slice", F.expr(f"seq div {slice_width:d}"))
+        .repartition(*group)
+        .withColumn("is_change", ~F.col("values").eqNullSafe(F.lag("values").over(by_seq)))
+        .where("is_change")
+        .withColumn("version_no", F.sum("weight").over(by_seq))
     )
-    local = number_changes(slicer.fit(rows).transform(rows).repartition(*group), group)
 
     in_order = Window.partitionBy(*KEY).orderBy("slice")
     repeats = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))

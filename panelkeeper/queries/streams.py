@@ -74,9 +74,9 @@ def stream_absence_booking(
 ) -> DataFrame:
     """What became of every missing stock bar on each evening since the snapshot's last sync."""
     data = Inputs(spark, data_dir, scope)
-    folder = new_folder(spark, "stream")
+    warehouse, folder = data.working_copy(), new_folder(spark, "stream")
     stream = BookingStream(
-        data.working_copy(), data.feeds, first_evening, folder, scope.start, scope.policy
+        warehouse, data.feeds, first_evening, folder, scope.start, scope.policy, lambda: scope.as_of
     )
     stream.start().awaitTermination()
     stream.close_through(scope.as_of)

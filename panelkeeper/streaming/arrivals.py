@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from panelkeeper.functions.dates import at_time, clock_hour
-from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.ingest import with_date
 from panelkeeper.schemas import METRIC_FEED, schema_of
 from panelkeeper.scope import Policy
@@ -19,9 +18,6 @@ from panelkeeper.streaming.runner import Pace
 
 _WINDOW = ("endpoint", "window_start")
 _COUNTS = ("deliveries", "unusable", "late")
-_SEEN = schema_of(
-    "seq", *_WINDOW, "is_late", window_start=TimestampNTZType(), is_late=BooleanType()
-)
 _INCREMENTS = schema_of(
     *_WINDOW, *_COUNTS, window_start=TimestampNTZType(), **dict.fromkeys(_COUNTS, LongType())
 )
@@ -31,8 +27,9 @@ _INCREMENTS = schema_of(
 class ArrivalStream:
     """Counts each delivery once, in the clock hour in which it was received.
 
-    Copies are removed per batch and against a log of seen deliveries. Unlike streaming
-    ``dropDuplicates``, that collapses a flood of copies before the shuffle.
+    The state holds the times of the first and the last batch that had a delivery, which is new if
+    they are the same. Unlike streaming ``dropDuplicates``, this aggregate collapses a flood of
+    copies before the shuffle.
     """
 
     feeds: Feeds
@@ -50,36 +47,28 @@ class ArrivalStream:
             clock_hour("received_at").alias("window_start"),
             F.when(F.isnotnull("symbol"), is_late).alias("is_late"),
         )
-        return runner.start(deliveries, self.apply, self.folder, pace)
+        fresh = (
+            deliveries.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*deliveries.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
+        return runner.start(fresh, self.apply, self.folder, pace)
 
     def windows(self) -> DataFrame:
         """The counts so far per endpoint and hour, the current hour included."""
         totals = (F.sum(count).alias(count) for count in _COUNTS)
         return self._increments.read().groupBy(*_WINDOW).agg(*totals)
 
-    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+    def apply(self, fresh: DataFrame, batch_id: int) -> None:
         """Count the deliveries of one batch that no earlier batch had."""
-        fresh = deliveries.distinct()
-        if self._seen.has_before(batch_id):
-            # seq rises with arrival, so this bound usually skips every file of the log.
-            lowest = deliveries.agg(F.min("seq")).first()[0]
-            seen = self._seen.before(batch_id).where(F.col("seq") >= lowest)
-            fresh = join_cells(fresh, seen.select("seq"), "left_anti", key=["seq"])
-        counts = (
-            self._seen.write(batch_id, fresh)
-            .groupBy(*_WINDOW)
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(F.isnull("is_late")).alias("unusable"),
-                F.count_if("is_late").alias("late"),
-            )
+        counts = fresh.groupBy(*_WINDOW).agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(F.isnull("is_late")).alias("unusable"),
+            F.count_if("is_late").alias("late"),
         )
         self._increments.write(batch_id, counts)
 
-    @property
-    def _seen(self) -> BatchLog:
-        return BatchLog(self.feeds.spark, f"{self.folder}/seen", _SEEN)
-
     @property
     def _increments(self) -> BatchLog:
         return BatchLog(self.feeds.spark, f"{self.folder}/counts", _INCREMENTS)

@@ -3,22 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelkeeper.functions.dates import in_days
-from panelkeeper.operators.frames import constant_frame
-from panelkeeper.sources.files import partition_numbers, read_or_empty
-from panelkeeper.sources.year_table import dates_of
+from panelkeeper.sources.files import read_or_empty
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A log that is written exactly once and can serve as the stream's memory.
-
-    A repeated batch replaces its own partition and sees only the batches before it, so it gives
-    the same rows however often it runs.
-    """
+    """A log that is written exactly once, because a repeated batch replaces its own partition."""
 
     spark: SparkSession
     path: str
@@ -26,28 +18,17 @@ class BatchLog:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Save the rows of one batch and return them as saved."""
-        partition = f"{self.path}/batch={batch_id:d}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(partition)
-        return self.spark.read.schema(self.schema).parquet(partition)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._partition(batch_id))
+        return self.of(batch_id)
+
+    def of(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return read_or_empty(self.spark, self._partition(batch_id), self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._with_batch().drop("batch")
-
-    def has_before(self, batch_id: int) -> bool:
-        """Whether an earlier batch was saved."""
-        return any(saved < batch_id for saved in partition_numbers(self.spark, self.path, "batch"))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of the earlier batches."""
-        return self._with_batch().where(F.col("batch") < batch_id).drop("batch")
-
-    def before_on_days_of(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """The earlier rows on the dates that ``rows`` touch; the scan skips the other dates."""
-        if not self.has_before(batch_id):
-            return constant_frame(self.spark, [], self.schema)
-        return self.before(batch_id).where(in_days(dates_of(rows)))
-
-    def _with_batch(self) -> DataFrame:
         on_disk = StructType([*self.schema, StructField("batch", LongType())])
-        return read_or_empty(self.spark, self.path, on_disk)
+        return read_or_empty(self.spark, self.path, on_disk).drop("batch")
+
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:d}"

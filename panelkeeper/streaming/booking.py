@@ -1,19 +1,21 @@
 """Run the cell-level sync continuously: one pass each time the feeds move past a day's cutoff."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType
 
+from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import stack
 from panelkeeper.plans.bar_sync import apply_outcomes, decide_outcomes
 from panelkeeper.plans.control import plan_days
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import BAR_FEED, BAR_OUTCOMES, STATUS_FEED, STOCK, schema_of
-from panelkeeper.scope import HISTORY_START, Policy, Scope
+from panelkeeper.scope import HISTORY_START, Policy, Scope, exchange_time
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.files import child_names, exists, make_folder, read_or_empty
 from panelkeeper.sources.warehouse import Warehouse
@@ -23,9 +25,7 @@ from panelkeeper.streaming.batch_log import BatchLog
 from panelkeeper.streaming.runner import Pace
 
 _WATCHED = (BAR_FEED, STATUS_FEED)
-_INBOX = schema_of(
-    "feed", *BAR_FEED.schema.names, STATUS_FEED.stamp, "is_suspended", is_suspended=IntegerType()
-)
+_CLOCKS = schema_of("feed", "received_at")
 _JOURNAL = schema_of(*BAR_OUTCOMES.names, "evening", evening=DateType())
 
 
@@ -36,7 +36,8 @@ class BookingStream:
     Closing an evening is a bar sync at that time, from ``history_start``, over the rows received by
     then: expired absences are reopened, late bars are stored, and the other gaps of earlier days
     are explained, retried or booked. Each feed's files must land in order of arrival. The stream's
-    clock is that of the slower feed, so the result does not depend on batch borders.
+    time is that of the slower feed's latest usable row, so the result does not depend on batch
+    borders. It never runs ahead of ``clock``, whatever a row claims.
     """
 
     warehouse: Warehouse
@@ -45,11 +46,12 @@ class BookingStream:
     folder: str
     history_start: date = HISTORY_START
     policy: Policy = Policy()
+    clock: Callable[[], datetime] = exchange_time
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
         live = runner.streamed(self.feeds, pace, *_WATCHED)
-        rows = stack(live.raw(feed).withColumn("feed", F.lit(feed.name)) for feed in _WATCHED)
+        rows = stack([live.bars(), live.status()]).selectExpr("source AS feed", "received_at")
         return runner.start(rows, self.apply, self.folder, pace)
 
     def journal(self) -> DataFrame:
@@ -59,9 +61,11 @@ class BookingStream:
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch and close the evenings that both feeds have moved past."""
-        self._inbox.write(batch_id, rows)
-        clocks = self._inbox.read().groupBy("feed").agg(F.max("received_at").alias("clock"))
-        heard_from, slowest = clocks.selectExpr("count(*)", "min(clock)").first()
+        log = BatchLog(self.feeds.spark, f"{self.folder}/clocks", _CLOCKS)
+        latest = F.least(F.max("received_at"), wall_clock(self.clock() + timedelta.resolution))
+        clocks = rows.union(log.of(batch_id - 1)).groupBy("feed").agg(latest.alias("received_at"))
+        saved = log.write(batch_id, clocks)
+        heard_from, slowest = saved.selectExpr("count(*)", "min(received_at)").first()
         if heard_from == len(_WATCHED):
             self.close_through(slowest - timedelta.resolution)
 
@@ -90,14 +94,8 @@ class BookingStream:
         make_folder(spark, f"{self.folder}/closed/{evening}")
 
     def _decide(self, scope: Scope) -> DataFrame:
-        inbox = self._inbox.read()
-        received = {feed.name: inbox.where(F.col("feed") == feed.name) for feed in _WATCHED}
-        feeds = self.feeds.with_frames(**received).received_by(scope.as_of)
+        feeds = self.feeds.received_by(scope.as_of)
         expire_absences(self.warehouse, scope)
         universe = feeds.universe(scope)
         days = plan_days(self.warehouse, universe, [STOCK])
         return decide_outcomes(self.warehouse, feeds, universe, days, scope)
-
-    @property
-    def _inbox(self) -> BatchLog:
-        return BatchLog(self.feeds.spark, f"{self.folder}/inbox", _INBOX)

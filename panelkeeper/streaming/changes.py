@@ -1,6 +1,7 @@
 """Turn the repetitive bar feed into a log of new and corrected bars."""
 
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +9,12 @@ from pyspark.sql.types import IntegerType
 
 from panelkeeper.operators.deliveries import keep_last
 from panelkeeper.operators.frames import join_cells
-from panelkeeper.operators.versions import number_changes, number_changes_in_slices
+from panelkeeper.operators.versions import number_changes
 from panelkeeper.schemas import BAR_FEED, BAR_VALUES, KEY, schema_of
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.batch_log import BatchLog
+from panelkeeper.streaming.cell_state import CellState
 from panelkeeper.streaming.runner import Pace
 
 _CHANGES = schema_of(*KEY, "version_no", "seq", *BAR_VALUES, version_no=IntegerType())
@@ -22,14 +24,12 @@ _CHANGES = schema_of(*KEY, "version_no", "seq", *BAR_VALUES, version_no=IntegerT
 class ChangeStream:
     """Logs each key's first bar and every delivery that differs from the one before it.
 
-    Files must land in ``seq`` order. The log is its own state: a key's newest version has the
-    values of its latest delivery. When a key has more than ``rows_per_task`` deliveries in one
-    batch, the batch is cut into ``seq`` ranges so that no single task has to sort them.
+    Files must land in ``seq`` order. The state is each key's newest version, which has the values
+    of its latest delivery.
     """
 
     feeds: Feeds
     folder: str
-    rows_per_task: int = 250_000
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
@@ -42,26 +42,23 @@ class ChangeStream:
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
         """Log the changes of one batch."""
-        total, busiest = bars.selectExpr(
-            "count(*)", "coalesce(get(approx_top_k(xxhash64(date, symbol), 1), 0).count, 0)"
-        ).first()
-        if busiest <= self.rows_per_task:
-            changes = number_changes(self._continued(bars, batch_id))
-        else:
-            # Several slices per task even out the chance of two landing in the same one.
-            slices = 4 * (total // self.rows_per_task + 1)
-            changes = number_changes_in_slices(self._continued(bars.distinct(), batch_id), slices)
-        fresh = changes.where("NOT is_logged")
-        self._log.write(batch_id, fresh.selectExpr(*KEY, "int(version_no)", "seq", "values.*"))
+        summary = bars.selectExpr("collect_set(date)", "min(seq)", "max(seq)")
+        dates, lowest, highest = summary.first()
+        if not dates:
+            return
+        state = CellState.before(self.feeds.spark, f"{self.folder}/newest", _CHANGES, batch_id, dates)
+        # This width bounds both the rows of a slice and the number of slices, however seq is spread.
+        changes = number_changes(self._continued(bars, state.rows), isqrt(highest - lowest) + 1)
+        fresh = changes.where("NOT is_logged").selectExpr(*KEY, "int(version_no)", "seq", "values.*")
+        logged = self._log.write(batch_id, fresh)
+        state.update(keep_last(logged, ("version_no", "seq", *BAR_VALUES)))
 
-    def _continued(self, bars: DataFrame, batch_id: int) -> DataFrame:
-        """The batch, preceded by the newest logged version of each key."""
-        earlier = self._log.before_on_days_of(batch_id, bars)
-        newest = keep_last(earlier, ("version_no", "seq", *BAR_VALUES))
+    @staticmethod
+    def _continued(bars: DataFrame, newest: DataFrame) -> DataFrame:
+        """The batch without copies, preceded by the ``newest`` logged version of each key."""
         # A file that lands twice brings deliveries that the log is already past.
-        unseen = join_cells(bars, newest.selectExpr(*KEY, "seq AS logged_seq"), "left").where(
-            "logged_seq IS NULL OR seq > logged_seq"
-        )
+        known = join_cells(bars.distinct(), newest.selectExpr(*KEY, "seq AS logged_seq"), "left")
+        unseen = known.where("logged_seq IS NULL OR seq > logged_seq")
         shared = (*KEY, "seq", f"struct({', '.join(BAR_VALUES)}) AS values")
         return unseen.selectExpr(*shared, "1 AS weight", "false AS is_logged").union(
             newest.selectExpr(*shared, "version_no", "true")

@@ -1,12 +1,16 @@
 """Watch the bar feed and show for each day whether, and when, it became complete."""
 
-from dataclasses import dataclass
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
+from panelkeeper.functions.dates import in_days
 from panelkeeper.operators.frames import join_days, stack
 from panelkeeper.operators.ledger import live_entries
 from panelkeeper.operators.universe import Universe
@@ -15,9 +19,9 @@ from panelkeeper.schemas import BAR_FEED, KEY, schema_of
 from panelkeeper.scope import Scope
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.warehouse import Warehouse
-from panelkeeper.sources.year_table import YearTable
+from panelkeeper.sources.year_table import YearTable, dates_of
 from panelkeeper.streaming import runner
-from panelkeeper.streaming.batch_log import BatchLog
+from panelkeeper.streaming.cell_state import CellState
 from panelkeeper.streaming.runner import Pace
 
 _COUNTS = ("expected", "delivered", "explained", "missing")
@@ -25,6 +29,8 @@ _STATUS = schema_of(
     "date",
     *_COUNTS,
     "completed_at",
+    "ledger_digest",
+    ledger_digest=LongType(),
     completed_at=TimestampNTZType(),
     **dict.fromkeys(_COUNTS, LongType()),
 )
@@ -60,44 +66,54 @@ def day_status(universe: Universe, arrived: DataFrame, blocked: DataFrame) -> Da
 class CompletenessStream:
     """Keeps a status table with one row for every day of ``scope`` that has expected cells.
 
-    The warehouse is only read, for its live absences. Each batch recomputes just the days that it
-    touches, from a log of first arrivals, so neither borders nor order of batches matter.
-    Bars of later days are logged too, and show up when the stream resumes with a later scope.
+    The warehouse is only read, for its live absences. The state is each cell's first arrival, so
+    neither borders nor order of batches matter. With a ``clock``, every batch takes its as-of time
+    from that, so a running stream reaches new days and sees entries expire.
     """
 
     feeds: Feeds
     warehouse: Warehouse
     scope: Scope
     folder: str
+    clock: Callable[[], datetime] | None = None
 
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
-        """Add the days that the status table lacks, then start or resume the stream."""
-        new_days = join_days(self.feeds.calendar(), self.status(), "left_anti")
-        self._refresh(new_days, self._arrivals.read())
+        """Catch up with the calendar and the ledger, then start or resume the stream."""
+        self._refresh(set(), before_batch=sys.maxsize)
         bars = runner.streamed(self.feeds, pace, BAR_FEED).bars()
         return runner.start(bars.select(*_ARRIVALS.names), self.apply, self.folder, pace)
 
     def status(self) -> DataFrame:
         """The current status of every day."""
-        return self._status.read()
+        return self._status.read().drop("ledger_digest")
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
-        """Log the first arrivals of one batch and update their days."""
-        firsts = bars.groupBy(*KEY).agg(F.min("received_at").alias("received_at"))
-        arrived = self._arrivals.write(batch_id, firsts)
-        earlier = self._arrivals.before_on_days_of(batch_id, arrived)
-        self._refresh(arrived.select("date").distinct(), arrived.union(earlier))
-
-    def _refresh(self, days: DataFrame, arrived: DataFrame) -> None:
-        universe = self.feeds.universe(self.scope).on(days)
-        blocked = live_entries(self.warehouse.no_data.read(), self.scope)
-        status = DayTable.of(day_status(universe, arrived, blocked))
-        self._status.upsert(status.frame, status.dates("expected"))
+        """Remember the first arrivals of one batch and update the status."""
+        dates = dates_of(bars)
+        state = self._arrivals(dates, batch_id)
+        arrivals = bars.unionByName(state.rows.where(in_days(dates))).groupBy(*KEY)
+        state.update(arrivals.agg(F.min("received_at").alias("received_at")))
+        self._refresh(dates, batch_id + 1)
+
+    def _refresh(self, with_new_bars: set[date], before_batch: int) -> None:
+        """Recompute the days that have new bars, are new, or whose live entries have changed."""
+        scope = replace(self.scope, as_of=self.clock()) if self.clock else self.scope
+        universe = self.feeds.universe(scope)
+        blocked = live_entries(self.warehouse.no_data.read(universe.start, universe.end), scope)
+        digests = blocked.groupBy("date").agg(F.bit_xor(F.xxhash64("symbol")).alias("ledger_digest"))
+        days = join_days(universe.days, digests, "left").fillna(0)
+        current = self._status.read().where(~in_days(with_new_bars))
+        stale = DayTable.of(days.join(current, days.columns, "left_anti"))
+        if stale.rows:
+            arrived = self._arrivals(stale.all_dates, before_batch).rows
+            counts = day_status(universe.on(stale.frame), arrived, blocked)
+            status = DayTable.of(join_days(counts, stale.frame))
+            self._status.upsert(status.frame, status.all_dates)
+
+    def _arrivals(self, dates: set[date], batch_id: int) -> CellState:
+        path = f"{self.folder}/arrivals"
+        return CellState.before(self.feeds.spark, path, _ARRIVALS, batch_id, dates)
 
     @property
     def _status(self) -> YearTable:
         return YearTable(self.feeds.spark, f"{self.folder}/status", _STATUS, key=("date",))
-
-    @property
-    def _arrivals(self) -> BatchLog:
-        return BatchLog(self.feeds.spark, f"{self.folder}/arrivals", _ARRIVALS)

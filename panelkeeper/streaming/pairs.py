@@ -9,11 +9,13 @@ from pyspark.sql.types import TimestampNTZType
 
 from panelkeeper.operators.deliveries import first_by_source
 from panelkeeper.operators.frames import join_cells
-from panelkeeper.schemas import FAMILY_COLUMNS, FAMILY_SOURCES, KEY, METRIC_FEED, schema_of
+from panelkeeper.schemas import CELLS, FAMILY_COLUMNS, FAMILY_SOURCES, KEY, METRIC_FEED, schema_of
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.scratch import staged
+from panelkeeper.sources.year_table import dates_of
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.batch_log import BatchLog
+from panelkeeper.streaming.cell_state import CellState
 from panelkeeper.streaming.runner import Pace
 
 _HALVES = FAMILY_SOURCES["mv_basic"]
@@ -49,12 +51,11 @@ class PairStream:
 
     def apply(self, complete: DataFrame, batch_id: int) -> None:
         """Log the complete keys of one batch, except those that a mere repeat has touched."""
-        if not self._log.has_before(batch_id):
-            self._log.write(batch_id, complete)
-            return
-        with staged(self.feeds.spark, complete) as pairs:
-            released = self._log.before_on_days_of(batch_id, pairs).select(*KEY)
-            self._log.write(batch_id, join_cells(pairs, released, "left_anti"))
+        spark, path = self.feeds.spark, f"{self.folder}/released"
+        with staged(spark, complete) as pairs:
+            released = CellState.before(spark, path, CELLS, batch_id, dates_of(pairs))
+            fresh = join_cells(pairs, released.rows, "left_anti")
+            released.update(self._log.write(batch_id, fresh))
 
     @property
     def _log(self) -> BatchLog:

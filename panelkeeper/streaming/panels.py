@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkeeper.functions.dates import in_days
 from panelkeeper.operators.deliveries import keep_last, last_by_source
-from panelkeeper.operators.frames import join_cells, on_days, stack
+from panelkeeper.operators.frames import join_cells, mark_cells, on_days, stack
 from panelkeeper.plans.control import DayTable
 from panelkeeper.schemas import (
     BAR_FEED,
@@ -19,6 +20,7 @@ from panelkeeper.schemas import (
     FAMILY_SOURCES,
     KEY,
     METRIC_FEED,
+    ROSTER_FEED,
     ROSTER_VALUES,
 )
 from panelkeeper.scope import HISTORY_START
@@ -26,6 +28,7 @@ from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
+from panelkeeper.sources.year_table import dates_of
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.runner import Pace
 
@@ -36,7 +39,8 @@ class PanelStream:
 
     The stream's state holds each key's latest delivery per source, so neither the borders nor the
     order of batches matter. A family's first delivery for a day creates rows for that day's whole
-    roster. The roster is read as a static table and must land before the day's other files.
+    roster. The roster is followed too, so deliveries wait in the state for one that lands late.
+    Only rows that differ from the stored ones are written, and only keys that lack it are covered.
     """
 
     warehouse: Warehouse
@@ -48,8 +52,9 @@ class PanelStream:
     def start(self, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
         feeds = self.feeds.between(self.first_day, self.last_day)
-        live = runner.streamed(feeds, pace, BAR_FEED, METRIC_FEED)
-        deliveries = on_days(stack([live.bars(), live.metrics()]), feeds.calendar())
+        live = runner.streamed(feeds, pace, BAR_FEED, METRIC_FEED, ROSTER_FEED)
+        rostered = live.roster().select(*KEY, "source")
+        deliveries = on_days(stack([live.bars(), live.metrics(), rostered]), feeds.calendar())
         latest = last_by_source(deliveries, FAMILY_SOURCES["bar"] | ENDPOINTS)
         return runner.start(latest, self.apply, self.folder, pace)
 
@@ -58,7 +63,7 @@ class PanelStream:
         spark = self.warehouse.spark
         with staged(spark, latest) as changes:
             touched = DayTable.of(changes.select("date").distinct())
-            roster = on_days(self.feeds.between(*touched.span).roster(), touched.frame)
+            roster = on_days(self.feeds.around(touched.all_dates).roster(), touched.frame)
             aligned = join_cells(keep_last(roster, ROSTER_VALUES), changes, "left")
             with staged(spark, aligned) as cells:
                 days = DayTable.of(_delivered_families(cells))
@@ -66,18 +71,25 @@ class PanelStream:
 
     def _put(self, family: str, cells: DataFrame, days: DayTable) -> None:
         """A source sets its columns where it has delivered; elsewhere the stored values stay."""
-        delivered_days = days.frame.where(family)
-        stored = on_days(self.warehouse.store(family).read(*days.span), delivered_days)
-        stored = stored.select(*KEY, F.struct(*FAMILY_COLUMNS[family]).alias("stored"))
+        store, coverage = self.warehouse.store(family), self.warehouse.coverage(family)
+        dates = days.dates(family) | dates_of(store.read_on(days.all_dates - days.dates(family)))
+        own = F.struct(*FAMILY_COLUMNS[family])
+        stored = store.read_on(dates).select(*KEY, own.alias("stored"))
         values = {
             column: F.expr(f"if(has_{source}, {column}, stored.{column})")
             for source, columns in FAMILY_SOURCES[family].items()
             for column in columns
         }
-        keys = on_days(cells, delivered_days)
-        rows = join_cells(keys, stored, "left").withColumns(values)
-        self.warehouse.store(family).upsert(rows, days.dates(family))
-        self.warehouse.coverage(family).upsert(keys, days.dates(family))
+        rows = join_cells(cells.where(in_days(dates)), stored, "left").withColumns(values)
+        needed = (
+            mark_cells(rows, coverage.read_on(dates), "is_covered")
+            .withColumn("is_stored", own.eqNullSafe(F.col("stored")))
+            .select(*store.schema.names, "is_stored", "is_covered")
+            .where("NOT (is_stored AND is_covered)")
+        )
+        with staged(self.warehouse.spark, needed) as rows:
+            store.upsert(rows.where("NOT is_stored"))
+            coverage.upsert(rows.where("NOT is_covered"))
 
 
 def _delivered_families(cells: DataFrame) -> DataFrame:

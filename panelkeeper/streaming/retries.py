@@ -1,8 +1,10 @@
 """Count a stream of failed fetches per cell, and confirm a cell with too many as absent."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +13,11 @@ from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.ledger import is_spent, tally_attempts
 from panelkeeper.schemas import KEY, RETRY_LOG, schema_of
 from panelkeeper.scope import Policy
+from panelkeeper.sources.scratch import staged
+from panelkeeper.sources.year_table import dates_of
 from panelkeeper.streaming import runner
 from panelkeeper.streaming.batch_log import BatchLog
+from panelkeeper.streaming.cell_state import CellState
 from panelkeeper.streaming.runner import Pace
 
 _COUNTERS = schema_of(*KEY, "run_no", "attempts", "reason")
@@ -22,7 +27,7 @@ _COUNTERS = schema_of(*KEY, "run_no", "attempts", "reason")
 class RetryStream:
     """Follows the retry log at ``path``, whose files must land as whole runs in ascending order.
 
-    The counter log has each key's counter after every run in which it failed. A counter that has
+    The state is each key's counter after the last run in which it failed. A counter that has
     reached the limit is a confirmed absence, and the key's next failure starts again from zero.
     """
 
@@ -41,36 +46,39 @@ class RetryStream:
         return self._confirmed.read()
 
     def apply(self, failures: DataFrame, batch_id: int) -> None:
-        """Advance the counters by one batch.
-
-        Failures are summed per key and run first. The fold then takes one element per run of the
-        batch, however often a key failed within a run.
-        """
-
-        def advance(counters: Column, run: Column) -> Column:
-            last = F.element_at(counters, -1)
-            carried = F.when(last < self.policy.max_attempts, last).otherwise(0)
-            return F.array_append(counters, carried + run["attempts"])
-
-        runs = (
-            tally_attempts(failures, by=(*KEY, "run_no"))
-            .groupBy(*KEY)
-            .agg(F.expr("sort_array(collect_list(struct(run_no, attempts, reason))) AS runs"))
-        )
-        earlier = self._counters.before_on_days_of(batch_id, failures)
-        counted = (
-            join_cells(runs, keep_last(earlier, ["attempts"], order="run_no"), "left")
-            .withColumn("counters", F.aggregate("runs", F.array("attempts"), advance))
-            .select(*KEY, "counters", F.posexplode("runs").alias("position", "run"))
-            .selectExpr(*KEY, "run.run_no", "counters[position + 1] AS attempts", "run.reason")
-        )
-        saved = self._counters.write(batch_id, counted)
-        self._confirmed.write(batch_id, saved.where(is_spent(self.policy)))
+        """Advance the counters by one batch. Failures are summed per key and run first."""
+        path, dates = f"{self.folder}/counters", dates_of(failures)
+        state = CellState.before(self.spark, path, _COUNTERS, batch_id, dates)
+        runs = tally_attempts(failures, by=(*KEY, "run_no")).select(*_COUNTERS.names)
+        runs = join_cells(runs, state.rows.selectExpr(*KEY, "attempts AS carried"), "left")
+        with staged(self.spark, _running_counters(runs, self.policy.max_attempts)) as counters:
+            self._confirmed.write(batch_id, counters.where(is_spent(self.policy)))
+            state.update(keep_last(counters, ("run_no", "attempts", "reason"), order="run_no"))
 
     @property
     def _confirmed(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/confirmed", _COUNTERS)
 
-    @property
-    def _counters(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/counters", _COUNTERS)
+
+def _running_counters(runs: DataFrame, limit: int) -> DataFrame:
+    """Replace each run's ``attempts`` by the key's counter after it.
+
+    No window function can restart a sum, so the runs stream through Python in their order.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = 0
+        for batch in batches:
+            counters = []
+            for start, attempts in zip(batch["start"].to_pylist(), batch["attempts"].to_pylist()):
+                counter = counter if start is None else start
+                counter = attempts + (counter if counter < limit else 0)
+                counters.append(counter)
+            rest = batch.drop_columns(["start", "attempts"])
+            yield rest.append_column("attempts", pa.array(counters, pa.int64()))
+
+    is_first = F.row_number().over(Window.partitionBy(*KEY).orderBy("run_no")) == 1
+    start = F.when(is_first, F.coalesce("carried", F.lit(0))).alias("start")
+    columns = (*KEY, "run_no", "reason", "attempts")
+    ordered = runs.select(*columns, start).sortWithinPartitions(*KEY, "run_no")
+    return ordered.mapInArrow(count, schema_of(*columns))

@@ -28,3 +28,11 @@ class Landing:
                 write_rows(path, split(self.market.tables[name])[part], TABLES[name])
 
         return land_next
+
+    def land_new(self) -> str:
+        """Move all rows that the market has gathered into one more file per table."""
+        for name, schema in TABLES.items():
+            folder = self.folder / f"{name}.parquet"
+            if rows := self.market.tables.pop(name, []):
+                write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", rows, schema)
+        return str(self.folder)

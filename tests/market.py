@@ -116,7 +116,10 @@ class Market:
 
 def write_rows(path: Path, rows: Sequence[Mapping[str, Any]], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
+    # A running stream must not see half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), hidden)
+    hidden.replace(path)
 
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import date, datetime, time, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelkeeper import Feeds, Snapshot, Warehouse
+from panelkeeper import Feeds, Scope, Snapshot, Warehouse
 from panelkeeper.queries.streams import stream_absence_booking
 from panelkeeper.streaming import booking
 from tests.landing import Landing
-from tests.market import rows_of
+from tests.market import DAYS, TUESDAY, WEDNESDAY, A, Market, rows_of
 from tests.odd_market import odd_market
 from tests.sql_check import select
 
@@ -93,7 +93,8 @@ def test_a_repeated_batch_counts_no_failure_twice(spark, odd_dir, tmp_path):
     land_next = landing.in_parts(around_cutoff, "bar_feed", "status_feed")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), copy_of=Snapshot(spark, odd_dir))
     feeds = Feeds(spark, str(landing.folder))
-    stream = booking.BookingStream(warehouse, feeds, EVENINGS[2], str(tmp_path / "state"))
+    state, much_later = str(tmp_path / "state"), datetime(2030, 1, 1)
+    stream = booking.BookingStream(warehouse, feeds, EVENINGS[2], state, clock=lambda: much_later)
 
     land_next()
     stream.start().awaitTermination()
@@ -110,3 +111,24 @@ def test_a_repeated_batch_counts_no_failure_twice(spark, odd_dir, tmp_path):
     assert rows_of(stream.journal(), COMPARED) == expected
     assert {row[:2]: row[2:] for row in rows_of(warehouse.no_data.read())} == model.booked
     assert {row[:2]: row[2] for row in rows_of(warehouse.suspects.read())} == model.attempts
+
+
+def test_a_row_from_the_future_closes_no_future_evening(spark, tmp_path):
+    market = Market.healthy(days=[*DAYS, date(2024, 1, 4)])
+    for source in "bar", "status":
+        market.deliver(source, TUESDAY, A, at=datetime(2099, 1, 1))
+    scope = Scope(datetime(2024, 1, 3, 18))
+    journal = stream_absence_booking(spark, market.write(tmp_path), scope, first_evening=WEDNESDAY)
+    assert set(rows_of(journal, "evening")) == {(WEDNESDAY,)}
+
+
+def test_clocks_are_carried_forward_and_ignore_unusable_rows(spark, warehouse, market, tmp_path):
+    landing, later = Landing(market, tmp_path / "landing"), datetime(2024, 1, 3, 19)
+    feeds = Feeds(spark, str(landing.folder))
+    stream = booking.BookingStream(warehouse, feeds, WEDNESDAY, str(tmp_path / "state"))
+    market.deliver("bar", TUESDAY, A, at=later)
+    for symbol, closed in (None, set()), (A, {(WEDNESDAY,)}):
+        market.deliver("status", TUESDAY, symbol, at=later)
+        landing.land_new()
+        stream.start().awaitTermination()
+        assert set(rows_of(stream.journal(), "evening")) == closed
