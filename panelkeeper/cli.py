@@ -4,14 +4,14 @@ import json
 import logging
 import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields, is_dataclass
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from inspect import signature
+from threading import Event
 from typing import Any
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Row, SparkSession
 
@@ -19,11 +19,12 @@ from panelkeeper.operators import coverage, gaps, store_quality
 from panelkeeper.operators.ledger import live_entries
 from panelkeeper.plans import bar_sync, export, ledger_upkeep, merge, migrate, panel_sync
 from panelkeeper.plans.control import Control, SyncReport
+from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.rebuild import rebuild_and_audit
 from panelkeeper.plans.recovery import recover
 from panelkeeper.queries.catalog import all_queries
 from panelkeeper.schemas import DATASETS, FAMILIES, STOCK
-from panelkeeper.scope import HISTORY_START, Scope
+from panelkeeper.scope import HISTORY_START, Scope, exchange_time
 from panelkeeper.session import build_session
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.foreign import read_symbol_files
@@ -38,7 +39,13 @@ from panelkeeper.streaming.panels import PanelStream
 from panelkeeper.streaming.retries import RetryStream
 from panelkeeper.streaming.runner import Pace
 
-EXCHANGE_ZONE = ZoneInfo("Asia/Shanghai")
+_TIME_OPTIONS = ("start", "end", "as_of")
+# The options that each kind of stream can use, besides those that all of them take.
+_STREAM_OPTIONS = {
+    "panels": ("warehouse", "start", "end"),
+    "booking": ("warehouse", "start", "as_of", "first_evening"),
+    "completeness": ("warehouse", *_TIME_OPTIONS),
+}
 
 _log = logging.getLogger("panelkeeper")
 
@@ -67,13 +74,19 @@ class Commands:
 
     def rebuild(self) -> object:
         """Rebuild coverage from the stored data, and audit the ledger."""
-        return rebuild_and_audit(
-            self._warehouse,
-            None if self.options.no_audit else self._feeds.universe(self._scope),
-            datasets=self.options.datasets,
-            dry_run=self.options.dry_run,
-            compare=self.options.compare,
-        )
+        if self.options.no_audit:
+            self._refuse(_TIME_OPTIONS, "a rebuild without audit")
+        with _stop_on_sigterm() as stop:
+            return rebuild_and_audit(
+                self._warehouse,
+                None if self.options.no_audit else self._feeds.universe(self._scope),
+                datasets=self.options.datasets,
+                dry_run=self.options.dry_run,
+                compare=self.options.compare,
+                batch_years=self.options.batch_years,
+                stop=stop,
+                on_progress=partial(_log.info, "rebuilt %d of %d years"),
+            )
 
     def recover(self) -> object:
         """Rebuild and audit, then sync the gaps that had been hidden."""
@@ -92,7 +105,7 @@ class Commands:
 
     def expire(self) -> object:
         """Remove the absences that are due for review and the suspects that are resolved."""
-        scope = Scope(self.options.as_of or _exchange_time())
+        scope = Scope(self.options.as_of or exchange_time())
         return {
             "resolved_suspects": ledger_upkeep.drop_resolved_suspects(self._warehouse, scope),
             "expired_absences": ledger_upkeep.expire_absences(self._warehouse, scope),
@@ -133,6 +146,10 @@ class Commands:
         wide = export.export_wide_panel(families, self._feeds.instruments(), self.options.output)
         return {"rows": wide.count()}
 
+    def handover(self) -> object:
+        """Write the warehouse in the delivery layout, and print its manifest."""
+        return sorted(hand_over(self._warehouse.as_snapshot(), self.options.output).collect())
+
     def quarantine(self) -> object:
         """Write the deliveries whose symbol or date cannot be trusted."""
         return {"rows": export.quarantine_rejects(self._feeds, self.options.output).count()}
@@ -140,7 +157,8 @@ class Commands:
     def migrate(self) -> object:
         """Compact a folder with one bar file per symbol into the stock store."""
         bars = read_symbol_files(self.spark, self.options.source)
-        return migrate.migrate_legacy_bars(self._warehouse, bars, self.options.dry_run)
+        dry_run, receipts = self.options.dry_run, self.options.receipts
+        return migrate.migrate_legacy_bars(self._warehouse, bars, dry_run, receipts)
 
     def import_table(self) -> object:
         """Take over a dataset's folder of yearly files, or a ledger's file."""
@@ -161,32 +179,61 @@ class Commands:
     def query(self) -> object:
         """Run a ready-made query and write its result."""
         query = all_queries()[self.options.name]
-        scoped = {"scope": self._scope} if "scope" in signature(query).parameters else {}
-        query(self.spark, self.options.data, **scoped).write.parquet(self.options.output)
+        query(self.spark, self.options.data, **self._arguments(query)).write.parquet(
+            self.options.output
+        )
         return {"written": self.options.output}
 
     def stream(self) -> object:
         """Follow the feeds as their files land."""
+        kind, as_of = self.options.kind, self.options.as_of
+        unused = set().union(*_STREAM_OPTIONS.values()).difference(_STREAM_OPTIONS.get(kind, ()))
+        self._refuse(unused, f"the {kind} stream")
         feeds, scope, folder = self._feeds, self._scope, self.options.state
         evening = self.options.first_evening or scope.today
+        clock = (lambda: as_of) if as_of else exchange_time
         streams = {
             "panels": lambda: PanelStream(self._warehouse, feeds, folder, scope.start, scope.end),
-            "booking": lambda: BookingStream(self._warehouse, feeds, evening, folder, scope.start),
-            "completeness": lambda: CompletenessStream(feeds, self._warehouse, scope, folder),
+            "booking": lambda: BookingStream(
+                self._warehouse, feeds, evening, folder, scope.start, clock=clock
+            ),
+            "completeness": lambda: CompletenessStream(
+                feeds, self._warehouse, scope, folder, clock
+            ),
             "pairs": lambda: PairStream(feeds, folder),
             "changes": lambda: ChangeStream(feeds, folder),
             "arrivals": lambda: ArrivalStream(feeds, folder),
             "retries": lambda: RetryStream(self.spark, feeds.path("retry_log"), folder),
         }
         pace = Pace(self.options.files_per_batch, self.options.interval)
-        query = streams[self.options.kind]().start(pace)
+        query = streams[kind]().start(pace)
         query.awaitTermination()
         return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}
 
+    def _arguments(self, query: Callable[..., object]) -> dict[str, object]:
+        """The options as a query's arguments. A scan is limited only by the dates that are given."""
+        own = dict(list(signature(query).parameters.items())[2:])
+        if own.pop("scope", None):
+            arguments = {"scope": self._scope}
+        else:
+            self._refuse(set(_TIME_OPTIONS) - own.keys(), self.options.name)
+            times = {"start": self.options.start, "end": self._scope.end, "as_of": self._scope.as_of}
+            arguments = {name: value for name, value in times.items() if own.pop(name, None)}
+        for name, _, text in (setting.partition("=") for setting in self.options.set or ()):
+            if name not in own:
+                raise _usage_error(f"{self.options.name} can set only: {', '.join(own) or '-'}")
+            kind = type(own[name].default)
+            arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+        return arguments
+
     def _needed(self, option: str) -> str:
         if value := getattr(self.options, option):
             return value
-        raise SystemExit(f"panelkeeper: error: this needs --{option}")
+        raise _usage_error(f"this needs --{option}")
+
+    def _refuse(self, options: Iterable[str], job: str) -> None:
+        if given := sorted(f"--{o.replace('_', '-')}" for o in options if getattr(self.options, o)):
+            raise _usage_error(f"{job} has no use for {', '.join(given)}")
 
     @cached_property
     def _warehouse(self) -> Warehouse:
@@ -198,21 +245,15 @@ class Commands:
 
     @cached_property
     def _scope(self) -> Scope:
-        return Scope(self.options.as_of or _exchange_time(), self.options.start, self.options.end)
+        start = self.options.start or HISTORY_START
+        return Scope(self.options.as_of or exchange_time(), start, self.options.end)
 
     @contextmanager
     def _control(self) -> Iterator[Control]:
         """Log a sync's progress, and turn SIGTERM into a stop request while it runs."""
-        control = Control(
-            self.options.max_days,
-            self.options.batch_days,
-            on_progress=lambda phase, report: _log.info("%s: %s", phase, report),
-        )
-        previous = signal.signal(signal.SIGTERM, lambda *_: control.stop.set())
-        try:
-            yield control
-        finally:
-            signal.signal(signal.SIGTERM, previous)
+        with _stop_on_sigterm() as stop:
+            limits = self.options.max_days, self.options.batch_days
+            yield Control(*limits, stop, on_progress=partial(_log.info, "%s: %s"))
 
 
 _SWITCH = {"action": "store_true"}
@@ -220,8 +261,8 @@ _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
     "--feeds": {"required": True, "help": "the folder in which the vendor's tables land"},
-    "--start": {**_DAY, "default": HISTORY_START, "help": "the first day (default: %(default)s)"},
-    "--end": {**_DAY, "help": "the last day (default: the last settled day)"},
+    "--start": {**_DAY, "help": f"the first day (default: {HISTORY_START}; for scans, none)"},
+    "--end": {**_DAY, "help": "the last day (default: the last settled day; for scans, none)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the exchange time (default: now)"},
     "--max-days": {"type": int, "default": 0, "help": "sync only so many days (default: all)"},
     "--batch-days": {"type": int, "default": 0, "help": "save after every so many days"},
@@ -230,6 +271,9 @@ _OPTIONS = {
     "--dry-run": {**_SWITCH, "help": "report without changing any file"},
     "--compare": {**_SWITCH, "help": "count how far coverage had drifted"},
     "--no-audit": {**_SWITCH, "help": "leave the absence ledger alone"},
+    "--batch-years": {"type": int, "default": 1, "help": "save after so many years (0: once)"},
+    "--receipts": {"help": "write what became of each file to this new folder"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a query's own parameter"},
     "--source": {"required": True, "help": "the data to take over; it is only read"},
     "--output": {"required": True, "help": "a folder that does not exist yet"},
     "--state": {"required": True, "help": "the stream's own folder, from which it resumes"},
@@ -246,11 +290,12 @@ _OPTIONS = {
 }
 _IN_SCOPE = ("--warehouse", "--feeds", "--start", "--end", "--as-of")
 _SYNC = (*_IN_SCOPE, "--max-days", "--batch-days", "--repeat")
+_REBUILD = (*_IN_SCOPE, "--dry-run", "--compare", "--no-audit", "--datasets", "--batch-years")
 _STREAM = ("kind", *_IN_SCOPE, "--state", "--interval", "--files-per-batch", "--first-evening")
 _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.sync_panels: _SYNC,
     Commands.sync_bars: (*_SYNC, "--journal"),
-    Commands.rebuild: (*_IN_SCOPE, "--dry-run", "--compare", "--no-audit", "--datasets"),
+    Commands.rebuild: _REBUILD,
     Commands.recover: _IN_SCOPE,
     Commands.audit: (*_IN_SCOPE, "--dry-run"),
     Commands.expire: ("--warehouse", "--as-of"),
@@ -258,11 +303,12 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.overview: _IN_SCOPE,
     Commands.accept: _IN_SCOPE,
     Commands.export: ("--warehouse", "--feeds", "--output"),
+    Commands.handover: ("--warehouse", "--output"),
     Commands.quarantine: ("--feeds", "--output"),
-    Commands.migrate: ("--warehouse", "--source", "--dry-run"),
+    Commands.migrate: ("--warehouse", "--source", "--dry-run", "--receipts"),
     Commands.import_table: ("table", "--warehouse", "--source"),
     Commands.import_snapshot: ("--warehouse", "--source"),
-    Commands.query: ("name", "--data", "--output", "--start", "--end", "--as-of"),
+    Commands.query: ("name", "--data", "--output", "--start", "--end", "--as-of", "--set"),
     Commands.stream: _STREAM,
 }
 # A rebuild reads the feeds only for its audit, and most streams have no use for a warehouse.
@@ -289,8 +335,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return commands.exit_code
 
 
-def _exchange_time() -> datetime:
-    return datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)
+@contextmanager
+def _stop_on_sigterm() -> Iterator[Event]:
+    stop = Event()
+    previous = signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    try:
+        yield stop
+    finally:
+        signal.signal(signal.SIGTERM, previous)
+
+
+def _usage_error(message: str) -> SystemExit:
+    return SystemExit(f"panelkeeper: error: {message}")
 
 
 def _plain(report: Any) -> Any:

@@ -1,12 +1,17 @@
 """The command line, through the life of a small warehouse."""
 
 import json
+import signal
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelkeeper.cli import main
-from tests.market import FRIDAY, NOW, A
+from panelkeeper.sources.year_table import YearTable
+from tests.market import FRIDAY, NOW, TUESDAY, WEDNESDAY, A
+
+LATER = date(2026, 1, 21)
 
 
 @pytest.fixture
@@ -14,6 +19,8 @@ def run(spark, market, tmp_path, capsys):
     """Run a command on the warehouse, and return its exit code and its report."""
     market.withhold("bar", FRIDAY, A)
     market.add("panel_store", dataset="etf", date=FRIDAY, symbol="SHSE.510300")
+    market.add("panel_store", dataset="etf", date=LATER, symbol="SHSE.510300")
+    market.add("trading_days", date=TUESDAY)
     market.add("coverage", dataset="bar", date=FRIDAY.replace(year=2020), symbol=A)
     data = market.write(tmp_path / "data")
     shorthands = {
@@ -47,6 +54,9 @@ def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run, tmp_path):
     assert run("accept {W} {F} {T}")[0] == 0
     assert run("export {W} {F} --output {tmp}/wide")[1] == {"rows": 9}
 
+    manifest = run("handover {W} --output {tmp}/delivery")[1]
+    assert sum(entry["row_count"] for entry in manifest) == 2 * 27 + 1
+
     run("query symbol_freshness --data {data} {T} --output {tmp}/fresh")
     assert sorted(pq.read_table(tmp_path / "fresh")["priced_days"].to_pylist()) == [2, 3, 3]
 
@@ -67,3 +77,52 @@ def test_an_option_that_only_some_uses_need_is_asked_for(run):
 def test_a_stream_processes_what_has_landed_and_stops(run, tmp_path):
     assert run("stream changes {F} --state {tmp}/state") == (0, {"last_batch": 0})
     assert (tmp_path / "state" / "changes" / "batch=0").is_dir()
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        ("scan_asset_bars", "date", [FRIDAY, LATER]),
+        ("scan_asset_bars --start 2026-01-20 --end 2026-01-30", "date", [LATER]),
+        ("ingest_calendar --start 2024-01-01", "date", [TUESDAY, WEDNESDAY]),
+        ("ingest_calendar --as-of 2024-01-03T17:59", "settled", [False, True, True]),
+        ("ingest_calendar --end 2023-01-01", "date", []),
+        ("expected_grid --start 2024-01-02 --end 2024-01-02", "date", [TUESDAY] * 3),
+        ("universe_on_date --set day=2009-12-31", "symbol", []),
+    ],
+)
+def test_a_query_honours_its_options(run, tmp_path, query, column, expected):
+    run(f"query {query} --data {{data}} --output {{tmp}}/result")
+    assert sorted(pq.read_table(tmp_path / "result")[column].to_pylist()) == expected
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("query prev_close --data {data} --output {tmp}/o --start 2024-01-01", "no use for --start"),
+        ("query scan_panel --data {data} --output {tmp}/o {T}", "no use for --as-of"),
+        ("query scan_panel --data {data} --output {tmp}/o --set board=star", "family, exchange"),
+        ("stream changes {F} --state {tmp}/state --end 2024-01-01", "no use for --end"),
+        ("rebuild {W} --no-audit {T}", "no use for --as-of"),
+    ],
+)
+def test_an_option_that_would_have_no_effect_is_refused(run, line, message):
+    with pytest.raises(SystemExit, match=message):
+        run(line)
+
+
+def test_a_repeated_bar_sync_journals_every_run(run, tmp_path):
+    _, reports = run("sync-bars {W} {F} {T} --end 2023-12-31 --repeat --journal {tmp}/journal")
+    assert [report["failed"] for report in reports] == [1, 1, 1, 0]
+    assert pq.read_table(tmp_path / "journal").num_rows == 5
+
+
+def test_sigterm_stops_a_rebuild_between_years(run, monkeypatch):
+    def overwrite_and_signal(table, rows):
+        overwrite(table, rows)
+        signal.raise_signal(signal.SIGTERM)
+
+    run("import-snapshot {W} --source {data}")
+    overwrite = YearTable.overwrite
+    monkeypatch.setattr(YearTable, "overwrite", overwrite_and_signal)
+    assert run("rebuild {W} --no-audit --datasets etf")[1]["stopped"]
