@@ -11,6 +11,7 @@ from panelkeeper import Warehouse
 from panelkeeper.session import build_session
 from tests.market import Market
 from tests.odd_market import odd_market
+from tests.worked import Case
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Feeds and a warehouse snapshot of a few hundred securities."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,3 +60,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def market() -> Market:
     """Three shares on three days across a year end, with every delivery on time."""
     return Market.healthy()
+
+
+@pytest.fixture
+def case(spark: SparkSession, tmp_path: Path) -> Case:
+    """An empty market with a week of trading days."""
+    return Case(spark, tmp_path)
