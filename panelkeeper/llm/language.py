@@ -161,7 +161,8 @@ def fit_languages(
         for sign, side in zip((1, -1), machine)
         for lang in side
     )
-    roles = constant_frame(docs.sparkSession, roles, "lang string, rate double, machine long, sign int")
+    role_schema = "lang string, rate double, machine long, sign int"
+    roles = constant_frame(docs.sparkSession, roles, role_schema)
     by_draw = Window.partitionBy("machine", "sign").orderBy("draw")
     trained = (
         labelled.join(F.broadcast(roles), "lang")
@@ -179,7 +180,9 @@ def fit_languages(
     return LanguageModel(groups, weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id``, the columns in ``keep``, ``lang_pred`` and ``score`` (0 to 1) of each row.
 
     Only the whole ``text`` is looked at, and nothing is shuffled. A text that is null or has no

@@ -64,7 +64,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of :func:`with_copies` as often as the plan takes it, numbered by ``copy`` from 0."""
+    """Each row of :func:`with_copies` as often as the plan takes it, with a ``copy`` number."""
     taken = with_copies(docs, plan).where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 

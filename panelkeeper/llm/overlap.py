@@ -57,7 +57,8 @@ def links_between_classes(bags: DataFrame, threshold: float) -> DataFrame:
     """
     size = F.size("elements").alias("size")
     postings = bags.select("doc_id", "class_id", size, F.explode("elements").alias("element"))
-    rarity = stored(postings.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1"))
+    rarity = postings.groupBy("element").agg(F.count("*").alias("holders"))
+    rarity = stored(rarity.where(F.col("holders") > 1))
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "element")
     probes = stored(
         lookup(postings, rarity.withColumn("uses", F.col("holders")), "element", "doc_id")

@@ -66,7 +66,7 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
 
 
 def training_mix_plan(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """Weights of 5, 2 and 1 in turn, for half as much again as the corpus and two epochs at most."""
+    """Weights of 5, 2 and 1 in turn, for 150% of the corpus and two epochs at most."""
     return mixing.plan_mix(docs, weights=(5, 2, 1), budget=1.5, max_repeats=2, size=size)
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkeeper.operators.frames import salted_join
 from panelkeeper.sources.scratch import new_folder
 
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 2_000_000
-# How many of the most frequent keys can be salted, and how many rows then share a salt.
-HOT_KEYS = 10_000
+# A key with more rows than this is split.
 ROWS_PER_SALT = 50_000
 
 
@@ -64,16 +64,8 @@ def lookup(
     """
     if _is_small(table, entries):
         return rows.join(F.broadcast(table.drop("uses")), key, how)
-    most_used = table.where(F.col("uses") > ROWS_PER_SALT).orderBy(F.desc("uses"), key)
-    hot = most_used.limit(HOT_KEYS).select(key, F.ceil(F.col("uses") / ROWS_PER_SALT).alias("salts"))
-    salts = F.coalesce("salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted(table.drop("uses"), F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
+    uses = table.select(key, "uses")
+    return salted_join(rows, table.drop("uses"), uses, spread_by, how, ROWS_PER_SALT)
 
 
 def _is_small(table: DataFrame, entries: Column | None = None) -> bool:

@@ -101,7 +101,8 @@ def _site_templates(parsed: DataFrame, elsewhere: Recurrence, in_article: Recurr
     counts = lookup(counts, stored(hosts).withColumn("uses", F.col("host_pages")), "host", "hash")
     outside = elsewhere.is_reached(F.col("pages"), F.col("host_pages"))
     inside = in_article.is_reached(F.col("pages"), F.col("host_pages"))
-    templates = counts.where(outside | inside).groupBy("host").agg(
+    recurring = counts.where(outside | inside)
+    templates = recurring.groupBy("host").agg(
         F.collect_list(F.when(outside, F.col("hash"))).alias("elsewhere"),
         F.collect_list(F.when(inside, F.col("hash"))).alias("in_article"),
         F.max("host_rows").alias("uses"),

@@ -15,7 +15,7 @@ from panelkeeper.llm.term_hits import PLAIN, Hits, find_hits
 from panelkeeper.sources.scratch import staged
 
 _BATCH_BYTES = 4 * 2**20
-_WORD_PATTERN = rf"(?<![\p{{L}}\p{{N}}])[\p{{L}}\p{{M}}]{{2,{MAX_TERM_LETTERS}}}+(?![\p{{L}}\p{{N}}])"
+_WORD_PATTERN = rf"(?<![\pL\pM\pN])[\pL\pM]{{2,{MAX_TERM_LETTERS}}}+(?![\pL\pM\pN])"
 _STEM_LETTERS = range(4, 8)
 _MIN_TOXIC_EXAMPLES = 2
 # A term has to be at least halfway from the base rate to certainty, and to carry this share of

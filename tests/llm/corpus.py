@@ -56,7 +56,8 @@ def edited(random: Random, text: str, edits: int) -> str:
 
 def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(columns)
-    return constant_frame(spark, (dict(zip(schema.names, row, strict=True)) for row in rows), schema)
+    named = (dict(zip(schema.names, row, strict=True)) for row in rows)
+    return constant_frame(spark, named, schema)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -58,7 +58,8 @@ def test_a_tie_goes_to_the_first_code(spark):
 
 def test_the_model_does_not_depend_on_partitioning_or_copies(spark, model):
     rows = samples(1, 60, 40)
-    again = fit_languages(documents(spark, rows + rows[:1] * 200).repartition(5), examples_per_side=40)
+    shuffled = documents(spark, rows + rows[:1] * 200).repartition(5)
+    again = fit_languages(shuffled, examples_per_side=40)
     assert all((again.weights[machine] == own).all() for machine, own in model.weights.items())
 
 

@@ -31,7 +31,7 @@ class PlainKneserNey:
                 self.followers[gram[:-1]][gram[-1]] = count
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2])
-            taken = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] and n[k + 1] else 0 for k in (1, 2, 3)]
+            taken = [n[k] and n[k + 1] and k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
             self.discounts.append([0, *taken] if min(taken) > 0 else [0, 0.5, 1, 1.5])
 
     def trigrams(self, text):

@@ -30,7 +30,7 @@ def unmarked(story: str) -> str:
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->text', ["text"]),
         ("<nav>n</nav><header>h</header><p>body<aside>a</aside><footer>f</footer>", ["body"]),
-        ("<p>teaser<article><header>head</header>body<footer>f</footer></article>", ["head", "body"]),
+        ("<p>teaser<article><header>h</header>body<footer>f</footer></article>", ["h", "body"]),
         ('<main>a<div class="ad-slot">b</div><form>c</form><p id="userComments">d</main>e', ["a"]),
         ('<div class="has-sidebar"><p>a<span class="ad">!</span> b<p hidden>c</div>', ["a b"]),
         ('<p>story<div class="comments"><article>reply</article></div>', ["story"]),
@@ -63,7 +63,7 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, as_if_large):
 
 def test_inside_an_article_only_what_nearly_all_pages_have_goes(spark):
     bodies = [f"story {n}" + "\nA much quoted line." * (n % 2) for n in range(10)]
-    html = ["<article><p>" + body.replace("\n", "<p>") + "<p>Follow us!</article>" for body in bodies]
+    html = [f"<article>\n{body}\nFollow us!</article>".replace("\n", "<p>") for body in bodies]
     assert texts(spark, [("https://site.test/", page) for page in html]) == bodies
 
 
