@@ -179,9 +179,8 @@ class Commands:
     def query(self) -> object:
         """Run a ready-made query and write its result."""
         query = all_queries()[self.options.name]
-        query(self.spark, self.options.data, **self._arguments(query)).write.parquet(
-            self.options.output
-        )
+        result = query(self.spark, self.options.data, **self._arguments(query))
+        result.write.parquet(self.options.output)
         return {"written": self.options.output}
 
     def stream(self) -> object:
@@ -211,14 +210,14 @@ class Commands:
         return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}
 
     def _arguments(self, query: Callable[..., object]) -> dict[str, object]:
-        """The options as a query's arguments. A scan is limited only by the dates that are given."""
+        """The options as a query's arguments. A scan is limited only by the given dates."""
         own = dict(list(signature(query).parameters.items())[2:])
         if own.pop("scope", None):
             arguments = {"scope": self._scope}
         else:
             self._refuse(set(_TIME_OPTIONS) - own.keys(), self.options.name)
-            times = {"start": self.options.start, "end": self._scope.end, "as_of": self._scope.as_of}
-            arguments = {name: value for name, value in times.items() if own.pop(name, None)}
+            times = vars(self.options) | {"as_of": self._scope.as_of}
+            arguments = {name: times[name] for name in _TIME_OPTIONS if own.pop(name, None)}
         for name, _, text in (setting.partition("=") for setting in self.options.set or ()):
             if name not in own:
                 raise _usage_error(f"{self.options.name} can set only: {', '.join(own) or '-'}")

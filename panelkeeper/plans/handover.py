@@ -41,7 +41,8 @@ def hand_over(snapshot: Snapshot, folder: str) -> DataFrame:
         keys = rows.select(*KEY, F.lit(family).alias("partition"))
         writes.append(partial(_write_years, rows, folder, f"meta/{family}"))
         writes.append(partial(_write_years, keys, folder, f"meta_coverage/{family}"))
-    return stack(concurrently(snapshot.spark, writes)).groupBy("path").agg(
+    facts = stack(concurrently(snapshot.spark, writes))
+    return facts.groupBy("path").agg(
         F.count("nulls").alias("row_count"),
         F.count_distinct("date").alias("day_count"),
         F.count_distinct("symbol").alias("symbol_count"),
@@ -71,7 +72,8 @@ def _write_ledger(rows: DataFrame, folder: str, path: str) -> DataFrame:
     spark = rows.sparkSession
     _at_midnight(rows).sort(*KEY).write.parquet(f"{folder}/{path}")
     listed_even_if_empty = constant_frame(spark, [{"path": path}], "path string")
-    return stack([_facts(spark.read.parquet(f"{folder}/{path}"), F.lit(path)), listed_even_if_empty])
+    written = spark.read.parquet(f"{folder}/{path}")
+    return stack([_facts(written, F.lit(path)), listed_even_if_empty])
 
 
 def _at_midnight(rows: DataFrame) -> DataFrame:

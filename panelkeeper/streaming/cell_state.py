@@ -1,6 +1,5 @@
 """What a stream remembers about each cell, as a Parquet table partitioned by month."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,7 +28,7 @@ class CellState:
 
     @classmethod
     def before(
-        cls, spark: SparkSession, path: str, schema: StructType, batch_id: int, dates: Iterable[date]
+        cls, spark: SparkSession, path: str, schema: StructType, batch_id: int, dates: set[date]
     ) -> "CellState":
         """The state of the months of ``dates``."""
         wanted = {day.year * 100 + day.month for day in dates}

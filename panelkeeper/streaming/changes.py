@@ -46,11 +46,12 @@ class ChangeStream:
         dates, lowest, highest = summary.first()
         if not dates:
             return
-        state = CellState.before(self.feeds.spark, f"{self.folder}/newest", _CHANGES, batch_id, dates)
-        # This width bounds both the rows of a slice and the number of slices, however seq is spread.
+        path = f"{self.folder}/newest"
+        state = CellState.before(self.feeds.spark, path, _CHANGES, batch_id, dates)
+        # However seq is spread, this width bounds both a slice's rows and the number of slices.
         changes = number_changes(self._continued(bars, state.rows), isqrt(highest - lowest) + 1)
-        fresh = changes.where("NOT is_logged").selectExpr(*KEY, "int(version_no)", "seq", "values.*")
-        logged = self._log.write(batch_id, fresh)
+        columns = (*KEY, "int(version_no)", "seq", "values.*")
+        logged = self._log.write(batch_id, changes.where("NOT is_logged").selectExpr(*columns))
         state.update(keep_last(logged, ("version_no", "seq", *BAR_VALUES)))
 
     @staticmethod

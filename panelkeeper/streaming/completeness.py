@@ -100,8 +100,8 @@ class CompletenessStream:
         scope = replace(self.scope, as_of=self.clock()) if self.clock else self.scope
         universe = self.feeds.universe(scope)
         blocked = live_entries(self.warehouse.no_data.read(universe.start, universe.end), scope)
-        digests = blocked.groupBy("date").agg(F.bit_xor(F.xxhash64("symbol")).alias("ledger_digest"))
-        days = join_days(universe.days, digests, "left").fillna(0)
+        digest = F.bit_xor(F.xxhash64("symbol")).alias("ledger_digest")
+        days = join_days(universe.days, blocked.groupBy("date").agg(digest), "left").fillna(0)
         current = self._status.read().where(~in_days(with_new_bars))
         stale = DayTable.of(days.join(current, days.columns, "left_anti"))
         if stale.rows:

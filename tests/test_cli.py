@@ -99,7 +99,7 @@ def test_a_query_honours_its_options(run, tmp_path, query, column, expected):
 @pytest.mark.parametrize(
     ("line", "message"),
     [
-        ("query prev_close --data {data} --output {tmp}/o --start 2024-01-01", "no use for --start"),
+        ("query prev_close --data {data} --output {tmp}/o --start 2024-01-01", "for --start"),
         ("query scan_panel --data {data} --output {tmp}/o {T}", "no use for --as-of"),
         ("query scan_panel --data {data} --output {tmp}/o --set board=star", "family, exchange"),
         ("stream changes {F} --state {tmp}/state --end 2024-01-01", "no use for --end"),

@@ -102,7 +102,7 @@ def test_naive_utc_and_exchange_midnights_name_the_same_day(spark, warehouse, tm
     styles = [(zone, unit) for zone in (None, "UTC", "Asia/Shanghai") for unit in ("ns", "us")]
     days = [date(year, 1, 2) for year in range(2018, 2024)]
     for day, (zone, unit) in zip(days, styles, strict=True):
-        write_with_pandas(tmp_path / "old files" / f"{day.year}.parquet", [day], zone, unit, symbol=A)
+        write_with_pandas(tmp_path / f"old files/{day.year}.parquet", [day], zone, unit, symbol=A)
     migrate.import_yearly_files(warehouse, "bar", f"{tmp_path}/old files")
     migrate.migrate_legacy_bars(warehouse, read_symbol_files(spark, f"{tmp_path}/old files"))
     for dataset in "bar", "stock":

@@ -74,7 +74,8 @@ def test_each_stored_value_gets_one_verdict_from_its_own_endpoint(case):
         case.deliver("mktvalue", day, A, a_mv=a_mv)
     case.deliver("basic", FRIDAY, A)
     case.deliver("mktvalue", FRIDAY, B)
-    assert [row[1:] for row in case.run(store_quality.store_feed_reconcile) if row[2] == "a_mv"] == [
+    verdicts = case.run(store_quality.store_feed_reconcile)
+    assert [row[1:] for row in verdicts if row[2] == "a_mv"] == [
         (2023, "a_mv", 1, 0, 0, 0, 0),
         (2024, "a_mv", 0, 2, 1, 1, 1),
     ]
