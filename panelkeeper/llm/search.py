@@ -29,11 +29,11 @@ class ImpactIndex:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
+        self._ids, self._vectors, self._lengths = ids, vectors, _lengths(vectors)
         self.postings_read = 0
         step = max(1, math.ceil(np.abs(vectors).max(initial=0) / _IMPACTS))
         impacts = np.rint(vectors / step).astype(np.int64)
-        slack = _ROUNDING * _lengths(vectors)
+        slack = _ROUNDING * self._lengths
         self._tiers = []
         for above, least in pairwise((_IMPACTS + 1, *_PROOF_IMPACTS)):
             is_read = np.abs(impacts) >= least
@@ -53,6 +53,8 @@ class ImpactIndex:
         scores = np.zeros((len(self._ids), len(queries)))
         if skip_own:
             scores[self._ids[:, None] == query_ids] = -np.inf
+        if (np.outer(self._lengths, _lengths(queries)) + scores >= 2.0**63).any():
+            raise OverflowError("these vectors are too long for scores of 64 bits")
         sizes = [sum(len(rows) for *_, rows in segments) for segments, _ in self._tiers]
         for (segments, remainders), next_size in zip(self._tiers, [*sizes[1:], math.inf]):
             weights = np.ascontiguousarray(queries.T) * self._step
@@ -152,8 +154,6 @@ def _search(cell: pa.Table, k: int, skip_own: bool) -> Iterator[np.ndarray]:
     widths = column.value_lengths().to_numpy()
     vectors = np.zeros((len(ids), max(1, widths.max())), np.int64)
     vectors[expand(widths)] = column.flatten().to_numpy()
-    if _lengths(vectors[is_query]).max() * _lengths(vectors[~is_query]).max() >= 2.0**63:
-        raise OverflowError("these vectors are too long for scores of 64 bits")
     index = ImpactIndex(*_one_per_id(ids[~is_query], vectors[~is_query]))
     query_ids, queries = _one_per_id(ids[is_query], vectors[is_query])
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
