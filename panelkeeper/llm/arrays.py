@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SPANS_AT_ONCE = 2**14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,7 +50,16 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]`` that does not depend on where the span lies."""
+    """A 64-bit hash of the content of each of the ascending spans ``values[start:end]``."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some, origin = slice(first, first + _SPANS_AT_ONCE), starts[first]
+        covered = values[origin : ends[some][-1]]
+        hashes[some] = _polynomial_hashes(covered, starts[some] - origin, ends[some] - origin)
+    return hashes
+
+
+def _polynomial_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(len(values) + 1, GOLDEN))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.multiply(powers[:-1], values, out=sums[1:])

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from panelkeeper.llm.arrays import GOLDEN, Texts, expand, mix, offsets_of, span_hashes
 
 _MAX_COUNT = 2**31
+_SHINGLES_AT_ONCE = 2**17
 # Once few leaves are left, each takes several steps at a time, up to about this many in all.
 _MIN_POINTS_PER_STEP = 8192
 
@@ -82,9 +83,24 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     """
     minima = np.full((len(bags.offsets) - 1, size), np.inf)
     owners, _ = expand(np.diff(bags.offsets))
-    lows, highs = np.zeros_like(owners), np.full_like(owners, _MAX_COUNT)
-    nodes = _Nodes(owners, bags.counts, lows, highs, _exponential(mix(bags.shingles)) / _MAX_COUNT)
-    leaves = _Leaves(owners[:0], np.empty(0), np.empty(0, np.uint64))
+    for first in range(0, len(owners), _SHINGLES_AT_ONCE):
+        some = slice(first, first + _SHINGLES_AT_ONCE)
+        times, lows = _exponential(mix(bags.shingles[some])), np.zeros_like(owners[some])
+        roots = _Nodes(owners[some], bags.counts[some], lows, lows + _MAX_COUNT, times / _MAX_COUNT)
+        _run(roots, minima)
+    return minima
+
+
+def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
+    """One hash per signature and band, which differs between bands."""
+    edges = np.arange(0, minima.size + 1, minima.shape[1] // bands)
+    hashes = span_hashes(mix(minima.view(np.uint64).ravel()), edges[:-1], edges[1:])
+    return hashes.reshape(-1, bands) + np.arange(bands, dtype=np.uint64)
+
+
+def _run(nodes: _Nodes, minima: np.ndarray) -> None:
+    """Follow processes until every one has passed the highest value of its bag's signature."""
+    leaves = _Leaves(nodes.bag[:0], np.empty(0), np.empty(0, np.uint64))
     while len(nodes.bag) or len(leaves.bag):
         limits = minima.max(axis=1)
         nodes = _split(nodes, limits)
@@ -96,14 +112,6 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
         nodes = _only(nodes, ~is_leaf)
         is_relevant = nodes.high <= nodes.count
         _record(minima, nodes.bag[is_relevant], nodes.time[is_relevant])
-    return minima
-
-
-def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
-    """One hash per signature and band, which differs between bands."""
-    edges = np.arange(0, minima.size + 1, minima.shape[1] // bands)
-    hashes = span_hashes(mix(minima.view(np.uint64).ravel()), edges[:-1], edges[1:])
-    return hashes.reshape(-1, bands) + np.arange(bands, dtype=np.uint64)
 
 
 def _split(nodes: _Nodes, limits: np.ndarray) -> _Nodes:

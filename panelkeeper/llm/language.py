@@ -32,7 +32,7 @@ MAX_MACHINES = 1000
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 4)
-_BATCH_BYTES = 256 * 1024
+_BATCH_BYTES, _STEP_BYTES = 2**18, 2**19
 # Short excerpts of each example are learned too, since short texts are the hard ones.
 _EXCERPT_CHARS = (16, 48, 144)
 _COST, _EPOCHS = 4.0, 5
@@ -54,17 +54,11 @@ class Features:
         """The features of at most 65,536 texts, whatever their case."""
         space, nothing = pa.scalar(" ", column.type), pa.scalar("", column.type)
         texts = Texts.of(pc.binary_join_element_wise(space, pc.utf8_lower(column), space, nothing))
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(texts.offsets))
-        grams, keys = texts.data.astype(np.uint32), []
-        for extra in range(1, max(_GRAM_BYTES)):
-            grams = (grams[:-1] << 8) | texts.data[extra:]
-            if extra + 1 in _GRAM_BYTES:
-                buckets = (grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)
-                is_whole = owners[:-extra] == owners[extra:]
-                keys.append(((owners[extra:] << _FEATURE_BITS) | buckets)[is_whole])
-        keys = np.sort(np.concatenate(keys))
-        runs = run_offsets(keys)
-        keys, counts = keys[runs[:-1]].astype(np.intp), np.diff(runs)
+        keys, counts = _count_grams(texts, 0)
+        for start in range(_STEP_BYTES, len(texts.data), _STEP_BYTES):
+            more_keys, more_counts = _count_grams(texts, start)
+            keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, more_counts))
         rows = keys >> _FEATURE_BITS
         shares = counts / np.bincount(rows, counts)[rows]
         return cls(rows, keys & (_FEATURES - 1), np.sqrt(shares), len(texts))
@@ -201,6 +195,24 @@ def identify_languages(
     return rows.mapInArrow(identify, rows.withColumn("score", F.lit(0.0)).schema.toNullable())
 
 
+def _count_grams(texts: Texts, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells of the feature matrix, with their counts, for one step of the bytes."""
+    data = texts.data[start : start + _STEP_BYTES + max(_GRAM_BYTES)]
+    lengths = np.diff(np.clip(texts.offsets - start, 0, len(data)))
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    grams, keys = data.astype(np.uint32), []
+    for extra in range(1, max(_GRAM_BYTES)):
+        grams = (grams[:-1] << 8) | data[extra:]
+        if extra + 1 in _GRAM_BYTES:
+            buckets = (grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)
+            is_counted = owners[:-extra] == owners[extra:]
+            is_counted[_STEP_BYTES:] = False
+            keys.append(((owners[extra:] << _FEATURE_BITS) | buckets)[is_counted])
+    keys = np.sort(np.concatenate(keys))
+    runs = run_offsets(keys)
+    return keys[runs[:-1]].astype(np.intp), np.diff(runs)
+
+
 def _family_machines(families: list[tuple[str, ...]]) -> list[Machine]:
     everyone = [lang for family in families for lang in family]
     machines = [(own, tuple(lang for lang in everyone if lang not in own)) for own in families]

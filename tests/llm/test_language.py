@@ -2,8 +2,10 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from panelkeeper.llm import language
 from panelkeeper.llm.language import fit_languages, identify_languages
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.market import rows_of
@@ -46,6 +48,14 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     assert [score for *_, score in found[1:4]] == [0, 0, 0] and found[5] == found[6]
 
 
+def test_features_do_not_depend_on_the_size_of_a_step(monkeypatch):
+    texts = pa.array(["", *(text for _, text, _ in samples(4, 2, 30)), "é"])
+    whole = language.Features.of(texts)
+    monkeypatch.setattr(language, "_STEP_BYTES", 7)
+    stepped = language.Features.of(texts)
+    assert (stepped.columns == whole.columns).all() and (stepped.values == whole.values).all()
+
+
 def test_an_unknown_script_gets_little_confidence(spark, model):
     ((_, lang, score),) = identify_languages(documents(spark, [(1, "日本語")]), model).collect()
     assert lang in SYLLABLES and score < 0.5
