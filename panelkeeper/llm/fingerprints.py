@@ -80,7 +80,7 @@ def fingerprint(text: Column, rarity: np.ndarray) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """About the share of features that two digests have in common, from 0 to 1.
+    """About the share of each digest's features that the other has, averaged over the two.
 
     A null digest counts as empty. Two empty ones give 1, and just one gives 0.
     """
@@ -159,11 +159,12 @@ def likenesses(ones: pa.Array, others: pa.Array) -> np.ndarray:
         for side, own in enumerate((one[is_real], other[is_real])):
             shares = (common - chance)[is_real] / (bits[side][own] - chance[is_real])
             np.maximum.at(best[side], own, shares)
-    owners = np.concatenate([expand(counts)[0] for counts in lengths])
-    weights = np.concatenate(bits)
-    found = np.bincount(owners, weights * np.concatenate(best), len(ones))
-    total = np.bincount(owners, weights, len(ones))
-    return np.divide(found, total, out=np.ones(len(ones)), where=total > 0)
+    found = np.zeros(len(ones))
+    for counts, weights, shares in zip(lengths, bits, best):
+        owners, _ = expand(counts)
+        total = np.maximum(np.bincount(owners, weights, len(ones)), 1)
+        found += np.bincount(owners, weights * shares, len(ones)) / total
+    return np.where(lengths[0] + lengths[1] > 0, found / 2, 1.0)
 
 
 def _features(texts: Texts, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
