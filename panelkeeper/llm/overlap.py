@@ -16,6 +16,8 @@ from panelkeeper.llm.tables import lookup, stored
 
 Numbers = TypeVar("Numbers", int, np.ndarray, Column)
 
+_BITMAP_BITS = 2048
+
 
 def similarity(overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
     """The weighted Jaccard similarity of two bags of these sizes and this overlap."""
@@ -25,19 +27,26 @@ def similarity(overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
 def link_group(bags: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """For each of some non-empty bags, the first one that a chain of similar pairs leads to.
 
-    A pair is skipped if it is connected already, or if one of the two has too many elements that
-    no other bag of the group has.
+    A pair is skipped if it is connected already, if one of the two has too many elements that no
+    other bag of the group has, or if their bitmaps differ too much: each differing bit stands for
+    an element that they do not share.
     """
     sizes = np.array([len(bag) for bag in bags])
     offsets = offsets_of(sizes)
     _, codes, holders = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
     shared = np.add.reduceat((holders > 1)[codes], offsets[:-1])
     coded = [codes[first:last] for first, last in pairwise(offsets)]
+    bits = np.zeros((len(bags), _BITMAP_BITS), bool)
+    bits[np.repeat(np.arange(len(bags)), sizes), codes % _BITMAP_BITS] = True
+    bitmaps = np.packbits(bits, axis=1).view(np.uint64)
     roots, is_own = np.arange(len(bags)), np.zeros(len(holders), bool)
     for one in range(len(bags) - 1):
         at_most = similarity(np.minimum(shared[one], shared[one:]), sizes[one], sizes[one:])
+        others = one + np.flatnonzero((at_most >= threshold) & (roots[one:] != roots[one]))
+        unshared = np.bitwise_count(bitmaps[one] ^ bitmaps[others]).sum(axis=1)
+        at_most = similarity((sizes[one] + sizes[others] - unshared) / 2, sizes[one], sizes[others])
         is_own[coded[one]] = True
-        for other in one + np.flatnonzero((at_most >= threshold) & (roots[one:] != roots[one])):
+        for other in others[at_most >= threshold]:
             if roots[other] != roots[one]:
                 overlap = np.count_nonzero(is_own[coded[other]])
                 if similarity(overlap, sizes[one], sizes[other]) >= threshold:
