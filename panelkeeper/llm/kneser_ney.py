@@ -28,6 +28,7 @@ from panelkeeper.llm.trigrams import (
     TOKEN_BITS,
     TOKEN_MASK,
     final_bigrams,
+    is_end,
     middle_tokens,
     token_count,
     trigrams_of,
@@ -52,6 +53,7 @@ _REQUESTS = pa.schema(
     dict.fromkeys(("model", "shard", "sender", "tokens"), pa.int64())
     | dict.fromkeys(("keys", "values"), pa.binary())
 )
+_ANSWERS = pa.schema(dict.fromkeys(("text_id", "tokens", "ends", "cost"), pa.int64()))
 
 
 class Order:
@@ -141,10 +143,10 @@ def fit_trigram_models(texts: DataFrame, vocabulary_size: int = 1000) -> Trigram
 
 
 def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
-    """The ``perplexity`` of each ``text_id``'s whole ``text`` under the ``model`` that it names.
+    """``tokens`` and ``perplexity`` of each ``text_id``'s whole ``text`` under its ``model``.
 
     The end of a text counts as a token, so an empty or null one has a perplexity too. Rows with
-    one id are pooled, and a row without an id or without a known model gets no result.
+    one id are averaged, and a row without an id or without a known model gets no result.
     """
     spark = texts.sparkSession
     texts = texts.select("text_id", "model", or_empty("text")).dropna()
@@ -165,9 +167,12 @@ def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
         .unionByName(counts, allowMissingColumns=True)
         .repartition(math.ceil(tasks), "model", "shard", "salt")
         .sortWithinPartitions("model", "shard", "salt", F.asc_nulls_first("sender"))
-        .mapInArrow(partial(_answer, models.smoothing), "text_id long, tokens long, cost long")
+        .mapInArrow(partial(_answer, models.smoothing), from_arrow_schema(_ANSWERS))
         .groupBy("text_id")
-        .agg(F.exp(F.sum("cost") * _COST_UNIT / F.sum("tokens")).alias("perplexity"))
+        .agg(
+            (F.sum("tokens") / F.sum("ends")).alias("tokens"),
+            F.exp(F.sum("cost") * _COST_UNIT / F.sum("tokens")).alias("perplexity"),
+        )
     )
 
 
@@ -309,9 +314,10 @@ def _answer(
             owners, runs = keys & (2**_ROW_BITS - 1), run_offsets(trigrams)
             costs = np.rint(-np.log(probabilities(trigrams[runs[:-1]])) / _COST_UNIT)
             tokens = np.bincount(owners)
-            totals = np.bincount(owners, np.repeat(costs, np.diff(runs))).astype(np.int64)
-            columns = [values, tokens[tokens > 0], totals[tokens > 0]]
-            yield pa.record_batch(columns, ["text_id", "tokens", "cost"])
+            ends = np.bincount(owners, is_end(trigrams))
+            totals = np.bincount(owners, np.repeat(costs, np.diff(runs)))
+            sums = (column[tokens > 0].astype(np.int64) for column in (tokens, ends, totals))
+            yield pa.record_batch([values, *sums], _ANSWERS)
 
 
 def _compress(numbers: np.ndarray) -> bytes:

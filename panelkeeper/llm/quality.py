@@ -8,6 +8,7 @@ from panelkeeper.llm.tables import as_long, join_ids, or_empty, stored
 
 # Quantiles are exact over this many steps per unit of log perplexity.
 _STEPS = 1000
+_NOISY_TOKENS = 25
 
 
 def score_quality(
@@ -18,12 +19,14 @@ def score_quality(
     min_trusted: int = 5,
     vocabulary_size: int = 1000,
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity``, the language's ``threshold`` and ``keep`` of each row.
+    """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep`` of each row.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. A hash of the text halves each
     language, and either half is scored by a model of all trusted texts of the other, so that no
     text is judged by a model that has seen it. The threshold is ``tolerance`` times the
-    ``quantile`` of the trusted texts' perplexities, and a document exactly on it is kept.
+    ``quantile`` of the trusted texts' perplexities in the language, and a document exactly on it
+    is kept. A few words give a noisy perplexity, so for ``n`` tokens the tolerance is raised to
+    the power ``1 + 25 / n``.
 
     A text that is null or only white space is rejected. Null is a language of its own. Without
     trusted text there is no perplexity, with under ``min_trusted`` scored texts no threshold, and
@@ -52,7 +55,7 @@ def score_quality(
     scores = stored(perplexities(texts.withColumn("model", _model(1 - half)), models))
 
     limits = _quantiles(examples.join(scores, "text_id"), quantile, min_trusted)
-    threshold = F.col("quantile") * tolerance
+    threshold = F.col("quantile") * tolerance ** (1 + _NOISY_TOKENS / F.col("tokens"))
     keep = ~F.col("is_blank") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return (
         index.join(scores, "text_id", "left")

@@ -70,6 +70,11 @@ def middle_tokens(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * TOKEN_BITS
 
 
+def is_end(trigrams: np.ndarray) -> np.ndarray:
+    """Whether each packed trigram is the last of its text."""
+    return (trigrams & TOKEN_MASK) == _END
+
+
 def final_bigrams(trigrams: np.ndarray) -> np.ndarray:
     """The middle and the last token of each packed trigram."""
     return (middle_tokens(trigrams) << TOKEN_BITS) | (trigrams & TOKEN_MASK)

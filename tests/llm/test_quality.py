@@ -76,7 +76,7 @@ def test_sharded_and_salted_joins_give_the_textbook_perplexity(spark, monkeypatc
     found = perplexities(table(spark, "text_id long, model string, text string", rows), models)
 
     expected = {n: plain[model].perplexity(text) for n, (model, text) in enumerate(scored)}
-    assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
+    assert dict(rows_of(found, "text_id perplexity")) == pytest.approx(expected, rel=1e-5)
     tokens = range(1, token_count(models.vocabularies["en"]))
     for context in (START, START), plain["en"].trigrams(training[0][1])[9][:2]:
         assert sum(plain["en"].probability((*context, t)) for t in tokens) == pytest.approx(1)
@@ -86,9 +86,10 @@ def test_junk_goes_and_prose_stays_by_the_threshold_of_its_language(spark, as_if
     random = Random(2)
     languages = ["en", "de", None] * 80
     rows = [(n, prose(random, lang or "fr"), lang) for n, lang in enumerate(languages)]
-    # Deliberately corrupted prose.
+    # Deliberately corrupted prose, and a short text with a made-up number.
     spoilers = [str.upper, "{} |".format, "{}###".format, lambda word: f"{word} " * 15]
     junk = [" ".join(map(spoil, prose(random).split())) for spoil in spoilers]
+    rows.append((500, "Call 555-0100", "en"))
     docs = documents(spark, rows + [(1000 + n, text, "en") for n, text in enumerate(junk)])
     scores = rows_of(score_quality(docs, ids(spark, range(150)), quantile=0.9))
 
@@ -96,7 +97,7 @@ def test_junk_goes_and_prose_stays_by_the_threshold_of_its_language(spark, as_if
     for language in "en", "de", None:
         trusted = sorted(row[2:4] for row in scores[:150] if row[1] == language)
         perplexity, threshold = trusted[44]
-        assert threshold == pytest.approx(2 * perplexity, rel=0.0011)
+        assert threshold == pytest.approx(2 ** (1 + 25 / 81) * perplexity, rel=0.0011)
 
     as_if_large()
     assert rows_of(score_quality(docs.repartition(5), ids(spark, range(150)), 0.9)) == scores
