@@ -19,6 +19,7 @@ from panelkeeper.llm.overlap import link_group, links_between_classes
 from panelkeeper.llm.tables import as_long, join_ids, lookup, or_empty, stored
 
 _BATCH_BYTES = 2**19
+_SKETCHES = "doc_id long, digest binary, size long, bands array<long>"
 # A document takes at least this much of a group's room, which also bounds the group's members.
 _MIN_LOAD = 250
 
@@ -63,8 +64,7 @@ def duplicate_classes(
     duplicate, repeated rows each get the same answer, and other columns are ignored.
     """
     texts = docs.select(as_long("doc_id"), or_empty("text"))
-    sketch_schema = "doc_id long, digest binary, size long, bands array<long>"
-    sketches = stored(texts.mapInArrow(partial(_sketch, likeness), sketch_schema))
+    sketches = stored(texts.mapInArrow(partial(_sketch, likeness), _SKETCHES))
     named = sketches.where(F.col("doc_id").isNotNull())
     copies = named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
     copies = stored(copies.where(F.col("uses") > 1))
@@ -95,6 +95,25 @@ def duplicate_classes(
     )
 
 
+def bucket_leaders(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> DataFrame:
+    """Each ``doc_id`` that is the least in all its buckets.
+
+    This verifies nothing, so it also leaves out some texts that are merely alike. It is a cheap
+    way to keep groups of near copies from dominating a training sample.
+    """
+    texts = docs.select(as_long("doc_id"), or_empty("text"))
+    return (
+        texts.mapInArrow(partial(_sketch, likeness), _SKETCHES)
+        .select("doc_id", F.explode("bands").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") >= likeness.bands)
+        .select("doc_id")
+    )
+
+
 def _groups(sketches: DataFrame, group_shingles: int) -> DataFrame:
     """``doc_id``, ``leader``, ``part`` and ``parts`` of every document that shares a bucket."""
     load = F.greatest("size", F.lit(_MIN_LOAD)).alias("load")

@@ -121,9 +121,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
-    scores = toxicity.score_toxicity(read_documents(spark, data_dir), model)
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~is_held_out()))
+    scores = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out(), "score", predicted)
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkeeper.llm.arrays import slices
+from panelkeeper.llm.duplicates import bucket_leaders
 from panelkeeper.llm.levenshtein import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
-from panelkeeper.llm.tables import as_long, or_empty
+from panelkeeper.llm.tables import as_long, or_empty, stored
 from panelkeeper.llm.term_hits import PLAIN, Hits, find_hits
 from panelkeeper.sources.scratch import staged
 
@@ -53,15 +54,16 @@ def fit_toxicity(
     and up to ``max_terms`` words that mark the toxic examples. A misspelling is trusted less the
     more often it occurs in harmless examples, which keeps ordinary words near a term from counting.
 
-    A null id or label teaches nothing, an id with both labels is toxic, and copies of a text count
-    once. Without toxic examples, only the known terms are found.
+    A null id or label teaches nothing, an id with both labels is toxic, and of exact or near copies
+    only the least id counts. Without toxic examples, only the known terms are found.
     """
-    toxic = F.max((F.col("toxic").cast("int") > 0).cast("long")).alias("toxic")
-    marks = labels.select(as_long("doc_id"), "toxic").dropna().groupBy("doc_id").agg(toxic)
+    label = F.max((F.col("toxic").cast("int") > 0).cast("long")).alias("toxic")
+    marks = labels.select(as_long("doc_id"), "toxic").dropna().groupBy("doc_id").agg(label)
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select(as_long("doc_id"), or_empty("text")).join(drawn, "doc_id")
+    texts = texts.join(F.broadcast(stored(bucket_leaders(texts))), "doc_id")
     known = dict.fromkeys(sorted(term.lower() for term in known_terms), np.inf)
-    with staged(docs.sparkSession, texts.groupBy("text").agg(toxic)) as examples:
+    with staged(docs.sparkSession, texts.groupBy("text").agg(label)) as examples:
         count, positives = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         base_rate = (positives + 0.1) / (count + 1)
         supported = _learn_terms(examples, base_rate, max_terms) | known

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from panelkeeper.llm import term_hits
 from panelkeeper.llm.levenshtein import LexiconTrie, allowed_edits
 from panelkeeper.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 from tests.market import rows_of
 
 INSULTS = ("blockhead", "nitwit", "dullard")
@@ -100,6 +100,14 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert sum((score >= 0.3) != toxic for score, (*_, toxic) in zip(found, rows)) <= 3
 
 
+def test_many_near_copies_of_one_example_teach_no_ordinary_words(spark):
+    random = Random(5)
+    rant = f"{prose(random, words=150)} nitwit dullard nitwit"
+    rows = labelled(1, 300) + [(1000 + n, edited(random, rant, 1), 1) for n in range(150)]
+    docs, marks = documents(spark, [row[:2] for row in rows]), [row[::2] for row in rows]
+    assert set(fit_toxicity(docs, labels(spark, marks)).terms[:3]) == set(INSULTS)
+
+
 def test_misspelled_abuse_is_caught_but_not_quotation_or_an_ordinary_word(spark, model):
     around, long = prose(Random(3), words=40), prose(Random(4), words=100_000)
     abusive = ["you blokhed, you nittwit", f"{long} nitwit dullard blockhead nitwit dullard"]
