@@ -34,7 +34,7 @@ def export_wide_panel(
         )
     )
     table = YearTable(spark, path, wide.schema)
-    table.overwrite(wide)
+    table.publish(wide)
     return table.read()
 
 

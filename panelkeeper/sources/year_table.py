@@ -1,5 +1,6 @@
-"""A Parquet table with unique keys, partitioned by year and sorted within each year."""
+"""A Parquet table with unique keys, partitioned by year, in files that are sorted by key."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
@@ -13,7 +14,12 @@ from panelkeeper.functions.dates import in_days, in_range, in_years
 from panelkeeper.functions.values import is_true
 from panelkeeper.operators.frames import constant_frame
 from panelkeeper.schemas import KEY
-from panelkeeper.sources.files import partition_numbers
+from panelkeeper.sources.files import child_names, partition_numbers
+
+# After so many appends, about a month of trading days, the next one rewrites its year.
+MAX_APPENDS = 20
+# Spark puts the same UUID into the names of all files of one write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def dates_of(rows: DataFrame) -> set[date]:
@@ -55,13 +61,14 @@ class YearTable:
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.
 
-        Rows that only extend a year, as a daily increment does, are appended without rewriting it.
-        ``dates`` saves a pass over ``rows`` when the caller knows all their dates already.
+        Rows that only extend a year, as a daily increment does, are appended without rewriting it,
+        until it has had ``MAX_APPENDS`` and is due for compaction. ``dates`` saves a pass over
+        ``rows`` when the caller knows all their dates already.
         """
         dates = dates_of(rows) if dates is None else dates
         if not dates:
             return
-        if self._is_extended_by(dates):
+        if not self._is_fragmented(min(dates).year) and self._is_extended_by(dates):
             self._write(self._lay_out(rows.select(*self.schema.names)), mode="append")
         else:
             self._write(self._merged(rows, _years(dates), is_removal=F.lit(False)))
@@ -87,6 +94,13 @@ class YearTable:
         """Make rows with unique keys the whole content of the years in which they are dated."""
         self._write(self._lay_out(rows.select(*self.schema.names)))
 
+    def publish(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, but a year's files also follow each other in key order.
+
+        That suits readers who just concatenate them, and costs a sampling pass over ``rows``.
+        """
+        self._write(rows.select(*self.schema.names, _year()).repartitionByRange(*self.key))
+
     def clear(self, years: Collection[int]) -> None:
         """Leave some years without rows, which a dynamic overwrite cannot do."""
         for year in years:
@@ -135,11 +149,15 @@ class YearTable:
             and self.read(first, date(first.year, 12, 31)).isEmpty()
         )
 
+    def _is_fragmented(self, year: int) -> bool:
+        names = " ".join(child_names(self.spark, self._folder(year)))
+        return len(set(_WRITE_ID.findall(names))) > MAX_APPENDS
+
     def _merged(self, rows: DataFrame, years: set[int], is_removal: Column) -> DataFrame:
         """Laid out for writing, a key's old and new row are neighbours, so no join is needed."""
         stored = self.read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
         both = stored.union(rows.select(*self.schema.names, F.lit(True), is_removal))
-        versions = Window.partitionBy("year", *self.key).orderBy("is_new")
+        versions = Window.partitionBy("year", *self.key, "week").orderBy("is_new")
         return (
             self._lay_out(both)
             .withColumn("successor", F.lead("is_new").over(versions))
@@ -147,9 +165,9 @@ class YearTable:
         )
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Ranges of the full key keep tasks even when one year or one day dominates."""
-        year = F.expr("coalesce(year(date), raise_error('a row without a date cannot be stored'))")
-        return rows.repartitionByRange(*self.key).withColumn("year", year)
+        """Deal out whole weeks, which needs no sample. A week has at most seven keys per symbol."""
+        week = F.trunc("date", "week").alias("week")
+        return rows.select("*", _year(), week).repartition("week")
 
     def _write(self, laid_out: DataFrame, mode: str = "overwrite") -> None:
         (
@@ -164,5 +182,10 @@ class YearTable:
         )
 
 
+def _year() -> Column:
+    refusal = F.raise_error("a row without a date cannot be stored")
+    return F.coalesce(F.year("date"), refusal).alias("year")
+
+
 def _years(dates: Collection[date]) -> set[int]:
     return {day.year for day in dates}

@@ -1,6 +1,6 @@
 """Year tables, merges and working copies."""
 
-from datetime import date
+from datetime import date, timedelta
 from math import nan
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +16,7 @@ from panelkeeper.plans import merge
 from panelkeeper.plans.export import export_wide_panel
 from panelkeeper.schemas import FAMILIES, dataset_schema
 from panelkeeper.session import shared_folder
+from panelkeeper.sources import year_table
 from panelkeeper.sources.files import exists
 from panelkeeper.sources.scratch import staged
 from tests.market import (
@@ -80,6 +81,55 @@ def test_a_new_last_day_is_appended_and_can_be_repeated(spark, warehouse):
     assert all("year=2024" in file for file in this_year.inputFiles())
 
 
+def test_daily_appends_are_compacted_from_time_to_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(year_table, "MAX_APPENDS", 2)
+    index, files = warehouse.coverage("bar"), []
+    cells = [(TUESDAY + timedelta(days), A) for days in range(5)]
+    for cell in cells:
+        index.upsert(frame(spark, "date symbol", cell))
+        files.append(len(index.read().inputFiles()))
+    assert files == [1, 2, 3, 1, 2]
+    assert rows_of(index.read()) == cells
+
+
+def test_a_write_reads_its_input_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    index = warehouse.coverage("bar")
+    cells = frame(spark, "date symbol", (FRIDAY, A), (TUESDAY, B)).mapInArrow(counted, index.schema)
+    index.overwrite(cells)
+    assert reads.value == 2
+    index.upsert(cells, {FRIDAY, TUESDAY})
+    assert reads.value == 4
+
+
+def test_a_year_of_many_files_keeps_its_days_whole_and_in_order(spark, warehouse):
+    cells = [(TUESDAY + timedelta(days), symbol) for days in range(100) for symbol in (A, B)]
+    rows = frame(spark, "date symbol", *reversed(cells))
+    merged, published = warehouse.coverage("bar"), warehouse.coverage("stock")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged.overwrite(rows)
+        merged.upsert(rows)
+        published.publish(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def on_disk(table) -> list[list[tuple]]:
+        files = map(pq.read_table, sorted(Path(table.path).rglob("*.parquet")))
+        return [[(row["date"], row["symbol"]) for row in file.to_pylist()] for file in files]
+
+    files = on_disk(merged)
+    assert len(files) > 1 and all(file == sorted(file) for file in files)
+    assert sum(len({day for day, _ in file}) for file in files) == 100
+    assert sorted(sum(files, [])) == sum(on_disk(published), []) == sorted(cells)
+
+
 def test_an_append_ignores_the_tasks_that_a_dead_run_had_finished(spark, warehouse):
     index = warehouse.coverage("bar")
     index.upsert(frame(spark, "date symbol", (TUESDAY, A)))
