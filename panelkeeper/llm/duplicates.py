@@ -16,7 +16,7 @@ from panelkeeper.llm.arrays import lists, slices
 from panelkeeper.llm.bag_minhash import Bags, band_keys, signatures
 from panelkeeper.llm.components import connected_components
 from panelkeeper.llm.overlap import link_group, links_between_classes
-from panelkeeper.llm.tables import as_long, join_ids, lookup, or_empty, stored
+from panelkeeper.llm.tables import as_long, join_ids, join_texts, lookup, or_empty, stored
 
 _BATCH_BYTES = 2**19
 _SKETCHES = "doc_id long, digest binary, size long, bands array<long>"
@@ -74,7 +74,7 @@ def duplicate_classes(
     distinct = named.where((F.col("doc_id") == F.col("first")) & (F.col("size") > 0))
     members = stored(_groups(distinct, group_shingles))
     links = (
-        join_ids(texts, members.drop("parts"))
+        join_texts(texts, members.drop("parts"))
         .repartition("leader", "part")
         .sortWithinPartitions("leader", "part", "doc_id")
         .mapInArrow(partial(_link_groups, likeness), "doc_id long, other_id long")
@@ -82,7 +82,7 @@ def duplicate_classes(
     classes = connected_components(links)
     parted = members.where(F.col("parts") > 1).select("doc_id")
     if not parted.isEmpty():
-        classes = _join_parts(join_ids(texts, parted, "left_semi"), classes, likeness)
+        classes = _join_parts(join_texts(texts, parted, "left_semi"), classes, likeness)
 
     class_id = F.coalesce("class_id", "first")
     copy_classes = join_ids(copies.withColumn("doc_id", F.col("first")), classes, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkeeper.llm.kneser_ney import fit_trigram_models, perplexities
-from panelkeeper.llm.tables import as_long, join_ids, or_empty, stored
+from panelkeeper.llm.tables import as_long, join_ids, join_texts, or_empty, stored
 
 # Quantiles are exact over this many steps per unit of log perplexity.
 _STEPS = 1000
@@ -50,7 +50,7 @@ def score_quality(
     )
 
     half = F.col("text_hash").bitwiseAND(1)
-    training = join_ids(texts, examples.select("doc_id"), "left_semi")
+    training = join_texts(texts, examples.select("doc_id"), "left_semi")
     models = fit_trigram_models(training.withColumn("model", _model(half)), vocabulary_size)
     scores = stored(perplexities(texts.withColumn("model", _model(1 - half)), models))
 

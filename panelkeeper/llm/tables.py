@@ -1,4 +1,4 @@
-"""Working tables and the two joins that keep large or skewed inputs from piling up in a task."""
+"""Working tables and the joins that keep large or skewed inputs from piling up in a task."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from panelkeeper.sources.scratch import new_folder
 BROADCAST_ROWS = 2_000_000
 # A key with more rows than this is split.
 ROWS_PER_SALT = 50_000
+# The 64-bit words of a Bloom filter of ids, which is broadcast with one row per word.
+FILTER_WORDS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,10 +46,41 @@ def as_long(column: str) -> Column:
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a narrow table on ``doc_id``. If a count shows it to be small, no text is shuffled."""
+    """Join a narrow table on ``doc_id``. It is broadcast if a count shows it to be small."""
     return rows.join(ids.hint("broadcast" if _is_small(ids) else "merge"), "doc_id", how)
 
 
+def join_texts(texts: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`join_ids` for wide rows, as an ``inner``, ``left_semi`` or ``left_anti`` join.
+
+    If the ids are too many to broadcast, only the texts that pass their Bloom filter are shuffled
+    into the exact join. Of the texts without a partner, that is one in 75 for ten million ids and
+    one in seven for thirty million. The filter has a fixed size and no effect on the result.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"texts cannot be filtered for a join of kind {how!r}")
+    if _is_small(ids):
+        return texts.join(F.broadcast(ids), "doc_id", how)
+    words, passes = bloom_filter(ids)
+    joined = texts.join(words, passes, "left_semi").join(ids.hint("merge"), "doc_id", how)
+    return joined.unionByName(texts.join(words, passes, how)) if how == "left_anti" else joined
+
+
+def bloom_filter(ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A table to broadcast, and a join condition that every ``doc_id`` of ``ids`` meets.
+
+    An id sets three bits of a single word, so testing it is one hash lookup.
+    """
+    code = F.xxhash64(F.col("doc_id").cast("long"))
+    place, one = F.pmod(code, F.lit(FILTER_WORDS)), F.lit(1).cast("long")
+    shifts = (F.shiftrightunsigned(code, lowest) % 64 for lowest in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", one, by.cast("int")) for by in shifts)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = stored(ids.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits")))
+    passes = (words["place"] == place) & (words["bits"].bitwiseAND(bits) == bits)
+    return F.broadcast(words), passes
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -1,9 +1,11 @@
-"""The size-checked and the salted join."""
+"""The size-checked, the filtered and the salted join."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from panelkeeper.llm.tables import join_ids, lookup
-from tests.llm.corpus import table
+from panelkeeper.llm import tables
+from panelkeeper.llm.tables import bloom_filter, join_ids, join_texts, lookup
+from tests.llm.corpus import documents, table
 from tests.market import rows_of
 
 
@@ -31,3 +33,22 @@ def test_ids_are_broadcast_only_after_a_count(spark, as_if_large, capsys):
     as_if_large()
     join_ids(ids, ids).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("wanted", [[], [None, 7, 7, -(2**31), *range(0, 400, 3)]])
+def test_even_a_crowded_filter_changes_no_join(spark, as_if_large, monkeypatch, how, wanted):
+    docs = documents(spark, [(n, f"text {n}") for n in (None, 7, 8, -(2**31), *range(300))])
+    ids = table(spark, "doc_id int", [(n,) for n in wanted])
+    expected = rows_of(docs.join(ids, "doc_id", how), "text doc_id")
+    as_if_large()
+    monkeypatch.setattr(tables, "FILTER_WORDS", 6)
+    assert rows_of(join_texts(docs, ids, how), "text doc_id") == expected
+
+
+def test_a_filter_with_five_ids_per_word_passes_few_others(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FILTER_WORDS", 2000)
+    words, passes = bloom_filter(spark.range(10_000).toDF("doc_id"))
+    passed = spark.range(110_000).toDF("doc_id").join(words, passes, "left_semi")
+    assert passed.where("doc_id < 10000").count() == 10_000
+    assert passed.where("doc_id >= 10000").count() < 1500
