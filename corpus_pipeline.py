@@ -21,7 +21,7 @@ from panelkeeper.llm.queries import (
     read_trusted_ids,
     training_mix_plan,
 )
-from panelkeeper.llm.tables import join_ids, stored
+from panelkeeper.llm.tables import join_ids, join_texts, stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -93,4 +93,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     named = docs.select(*DOCUMENT_COLUMNS).where(F.col("doc_id").isNotNull())
-    return join_ids(named, stored(rejected.select("doc_id")), "left_anti")
+    return join_texts(named, stored(rejected.select("doc_id")), "left_anti")
