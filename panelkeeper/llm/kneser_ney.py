@@ -1,12 +1,13 @@
 """Trigram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The counts stay in Spark, sharded by a trigram's middle token, because that keeps both the trigram
-counts and the bigram continuation counts of a context in one shard. To score texts, their
-trigrams are sent to the shards in compressed bundles, and partial sums come back.
+The n-grams of all words are counted, and neither they nor the words ever leave Spark. They are
+sharded by a trigram's middle token, because that keeps the trigram counts and the continuation
+counts of a context in one shard. To count or score texts, each shard is sent compressed excerpts
+around its own words, and partial sums come back.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -17,129 +18,163 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelkeeper.llm.arrays import find, run_offsets, slices
+from panelkeeper.llm.arrays import find, lists, run_offsets, slices
 from panelkeeper.llm.tables import or_empty, stored
-from panelkeeper.llm.trigrams import (
-    MAX_VOCABULARY,
-    TOKEN_BITS,
-    TOKEN_MASK,
-    final_bigrams,
-    is_end,
-    middle_tokens,
-    token_count,
-    trigrams_of,
-    word_codes,
-)
+from panelkeeper.llm.trigrams import END, SHAPE_COUNT, START, Stream, places_in
 
-# With the size of a vocabulary, this bounds all that is collected or broadcast.
+# With the number of shapes, this bounds all that is collected or broadcast.
 MAX_MODELS = 1000
 
-# Rarer words are left to their shapes, which need counts too.
-_MIN_WORD_COUNT = 3
-_ALL_WORDS = -1
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _TRAINING_WORDS_PER_SHARD = 4_000_000
 _TOKENS_PER_TASK = 4_000_000
 _LOAD_SAMPLE = 16
 # Costs are whole multiples of this many nats, so their sum does not depend on its order.
 _COST_UNIT = 2.0**-20
-_BUNDLE_BYTES, _STEP_BYTES = 16 * 2**20, 2**19
-_ROW_BITS = 64 - 3 * TOKEN_BITS
-_REQUESTS = pa.schema(
+_BUNDLE_BYTES = 16 * 2**20
+# A shard numbers its tokens and its contexts, and a pair of such numbers makes one key.
+_NUMBER_BITS = 32
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+# The kinds of rows that a shard reads, in this order.
+_UNIGRAMS, _TRIGRAMS, _REQUEST = range(3)
+_EXCERPTS = pa.schema(
     dict.fromkeys(("model", "shard", "sender", "tokens"), pa.int64())
-    | dict.fromkeys(("keys", "values"), pa.binary())
+    | {"parts": pa.list_(pa.binary())}
+)
+_COUNTS = pa.schema(
+    dict.fromkeys(("model", "shard"), pa.int64())
+    | dict.fromkeys(("words", "continuations"), pa.binary())
+    | {"parts": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())}
 )
+_LOOKUPS = _EXCERPTS.remove(_EXCERPTS.get_field_index("tokens"))
 _ANSWERS = pa.schema(dict.fromkeys(("text_id", "tokens", "ends", "cost"), pa.int64()))
 
 
 class Order:
-    """The n-grams of one length: their discounted shares, and what each context leaves over."""
+    """The sorted n-grams of one length, and what each context leaves over after discounting."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts, members = np.unique(grams >> TOKEN_BITS, return_inverse=True)
-        totals, taken = np.bincount(members, counts), discounts[np.minimum(counts, 3)]
-        self._grams, self._contexts = grams, contexts
-        self._shares = np.append((counts - taken) / totals[members], 0.0)
-        self._left_over = np.append(np.bincount(members, taken) / totals, 1.0)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, contexts: int):
+        members, taken = grams >> _NUMBER_BITS, discounts[np.minimum(counts, 3)]
+        totals = np.bincount(members, counts, contexts + 1)
+        self._grams, self._counts, self._discounts = grams, _narrow(np.append(counts, 0)), discounts
+        self._left_over = np.bincount(members, taken, contexts + 1) + (totals == 0)
+        self._totals = _narrow(np.maximum(totals, 1))
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probabilities of ``grams``, given those of the next shorter ones."""
-        left_over = self._left_over[find(self._contexts, grams >> TOKEN_BITS)]
-        return self._shares[find(self._grams, grams)] + left_over * lower
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities of ``last`` after ``contexts``, given those after shorter contexts."""
+        counts = self._counts[find(self._grams, _pairs(contexts, last))]
+        own = counts - self._discounts[np.minimum(counts, 3)]
+        return (own + self._left_over[contexts] * lower) / self._totals[contexts]
 
 
-@dataclass(frozen=True)
 class Smoothing:
-    """What all shards of one model share."""
+    """What all shards of one model share.
 
-    trigram_discounts: np.ndarray
-    bigram_discounts: np.ndarray
-    unigram_probabilities: np.ndarray
-
-    def of_shard(self, seen: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """The function from trigrams to their probabilities, given the counts of their shard."""
-        continuations = np.unique(final_bigrams(seen), return_counts=True)
-        bigrams = Order(*continuations, self.bigram_discounts)
-        trigrams = Order(seen, counts, self.trigram_discounts)
-
-        def probabilities(grams: np.ndarray) -> np.ndarray:
-            lowest = self.unigram_probabilities[grams & TOKEN_MASK]
-            return trigrams.interpolate(grams, bigrams.interpolate(final_bigrams(grams), lowest))
+    What the unigrams leave over is split among the shapes, by how many distinct words have each,
+    and then evenly among a shape's ``possible_words``. That is Chao's (1984) estimate of the whole
+    vocabulary, seen or not. So an unseen word costs more than any seen word of its shape.
+    """
 
-        return probabilities
+    def __init__(self, tallies: np.ndarray):
+        trigrams, bigrams, unigrams, sums, shapes = np.split(tallies, [4, 8, 12, 14])
+        self.ends, self._total = sums.tolist()
+        unigrams = unigrams + _times_seen(np.array([self.ends]))
+        shapes = shapes + (np.arange(SHAPE_COUNT) == END)
+        self.trigram_discounts, self.bigram_discounts = discounts(trigrams), discounts(bigrams)
+        self._discounts = discounts(unigrams)
+        words, (once, twice) = int(shapes.sum()), unigrams[:2].tolist()
+        possible_words = words + once * (once - 1) // (2 * (twice + 1))
+        left_over = self._discounts[1:] @ (once, twice, words - once - twice)
+        self._by_shape = left_over * (shapes + 1) / (words + SHAPE_COUNT) / possible_words
+
+    def unigrams(self, continuations: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens that have these shapes and followed so many others."""
+        own = continuations - self._discounts[np.minimum(continuations, 3)]
+        return (own + self._by_shape[shapes]) / self._total
+
+
+class Shard:
+    """The counts around some of a model's words. ``rows`` may be empty."""
+
+    def __init__(self, smoothing: Smoothing, shards: int, rows: list[dict]):
+        *unigrams, trigrams = [row["parts"] for row in rows] or [[_compress(np.empty(0))] * 5]
+        arrays = map(_decompress, trigrams)
+        tokens = np.cumsum(next(arrays))
+        self._smoothing, self._continuations = smoothing, np.zeros(len(tokens) + 1, np.int64)
+        for (_, own), (counts,) in zip(_by_shard(_shard(tokens, shards)), unigrams, strict=True):
+            self._continuations[own] = _decompress(counts)
+        order = np.argsort(tokens)
+        self._tokens, self._numbers = tokens[order], np.append(order, len(order))
+        self._contexts = np.cumsum(next(arrays))
+        grams = _pairs(np.repeat(np.arange(len(self._contexts)), next(arrays)), next(arrays))
+        self._trigrams = Order(
+            grams, _narrow(next(arrays)), smoothing.trigram_discounts, len(self._contexts)
+        )
+        bigrams = _final_bigrams(self._contexts, grams)
+        self._bigrams = Order(*bigrams, smoothing.bigram_discounts, len(tokens))
+
+    def costs(self, stream: Stream, tokens: np.ndarray, middles: np.ndarray) -> np.ndarray:
+        """Nats per trigram, whose sum over all shards is a text's negative log probability.
+
+        Only its own shard is sure to know a word's unigram probability. So that factor is charged
+        where the word is in the middle, and divided out where it is last. If the shard does not
+        know the last word, the factor cancels whatever its value. A text's start pays for its end.
+        """
+        numbers = self._numbers[find(self._tokens, tokens)]
+        continuations, shapes = self._continuations[numbers], stream.shapes()
+        continuations[[START, END]], shapes[[START, END]] = self._smoothing.ends, END
+        unigrams = self._smoothing.unigrams(continuations, shapes)
+        pairs = _pairs(numbers[stream.codes[middles]], numbers[stream.codes[middles - 1]])
+        # Searching in order stays within the processor's cache.
+        order = np.argsort(pairs)
+        middle, last = (stream.codes[middles[order] + step] for step in (0, 1))
+        lower = self._bigrams.interpolate(numbers[middle], numbers[last], unigrams[last])
+        found = self._trigrams.interpolate(find(self._contexts, pairs[order]), numbers[last], lower)
+        return -np.log(found / unigrams[last] * unigrams[middle])[places_in(order)]
 
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """Several named models. ``counts`` has one row per shard, and numbers them by their order."""
+    """Several named models and how many shards each has. ``counts`` numbers them by their order."""
 
-    vocabularies: dict[str, np.ndarray]
-    shards: list[int]
+    shards: dict[str, int]
     smoothing: list[Smoothing]
     counts: DataFrame
 
 
-def fit_trigram_models(texts: DataFrame, vocabulary_size: int = 1000) -> TrigramModels:
+def fit_trigram_models(texts: DataFrame) -> TrigramModels:
     """Train one model per value of ``model`` on all rows' whole ``text``.
 
-    Each knows its ``vocabulary_size`` most frequent words, which white space separates. A row
-    without a model is ignored, and a model without a word is not made.
+    Each knows all of its words, which white space separates. A row without a model is ignored, and
+    a model without a word is not made.
     """
-    if not 1 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary_size must be from 1 to {MAX_VOCABULARY}")
     texts = texts.select("model", or_empty("text")).where(F.col("model").isNotNull())
-    vocabularies, sizes = _vocabularies(texts, vocabulary_size)
-    shards = [
-        min(math.ceil(sizes[name] / _TRAINING_WORDS_PER_SHARD), token_count(vocabulary) // 2)
-        for name, vocabulary in vocabularies.items()
-    ]
-
-    def count_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model, _, _, trigrams in _bundles(batches, vocabularies):
-            trigrams, counts = np.unique(trigrams, return_counts=True)
-            columns = np.full(len(counts), model), _shard(trigrams, shards[model]), trigrams, counts
-            yield pa.record_batch(list(columns), ["model", "shard", "trigram", "count"])
-
-    counts = stored(
-        texts.mapInArrow(count_bundles, "model long, shard long, trigram long, count long")
-        .groupBy("model", "shard", "trigram")
-        .agg(F.sum("count").alias("count"))
+    shards = _shard_counts(texts)
+    sizes = list(shards.values())
+    trigrams = stored(
+        _excerpts(texts, shards)
         .groupBy("model", "shard")
-        .applyInArrow(
-            _pack_shard, "model long, shard long, keys binary, values binary, tallies array<long>"
-        )
+        .applyInArrow(lambda rows: _count_shard(sizes, rows), from_arrow_schema(_COUNTS))
     )
-    tallies = counts.select("model", F.posexplode("tallies")).where(F.col("col") > 0)
+    unigrams = stored(
+        trigrams.drop("parts", "tallies")
+        .mapInArrow(partial(_ask_for_unigrams, sizes), from_arrow_schema(_LOOKUPS))
+        .groupBy("model", "shard")
+        .applyInArrow(_tell_unigrams, from_arrow_schema(_LOOKUPS))
+    )
+    tallies = trigrams.select("model", F.posexplode("tallies")).where(F.col("col") > 0)
     tallies = tallies.groupBy("model", "pos").agg(F.sum("col").alias("tally")).toArrow()
-    smoothing = [
-        _smoothing(tallies.filter(pc.field("model") == model), token_count(vocabulary))
-        for model, vocabulary in enumerate(vocabularies.values())
-    ]
-    return TrigramModels(vocabularies, shards, smoothing, counts.drop("tallies"))
+    smoothing = [_smoothing(tallies.filter(pc.field("model") == n)) for n in range(len(shards))]
+    parts = F.concat(F.array("words"), "parts").alias("parts")
+    counts = unigrams.withColumn("kind", F.lit(_UNIGRAMS)).unionByName(
+        trigrams.select("model", "shard", parts, F.lit(_TRIGRAMS).alias("kind")),
+        allowMissingColumns=True,
+    )
+    return TrigramModels(shards, smoothing, counts)
 
 
 def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
@@ -153,7 +188,7 @@ def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
     # A sample only decides how many tasks share each shard's work. It has no effect on results.
     sample = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(_LOAD_SAMPLE)) == 0)
     load = (F.sum("tokens") * _LOAD_SAMPLE / _TOKENS_PER_TASK).alias("tasks")
-    loads = stored(_requests(sample, models).groupBy("model", "shard").agg(load))
+    loads = stored(_excerpts(sample, models.shards).groupBy("model", "shard").agg(load))
     tasks = max(spark.sparkContext.defaultParallelism, loads.agg(F.sum("tasks")).first()[0] or 0)
     busy = F.broadcast(loads.where(F.col("tasks") > 1))
     salts = F.coalesce(F.ceil("tasks"), F.lit(1))
@@ -162,12 +197,14 @@ def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
         return rows.join(busy, ["model", "shard"], "left").withColumn("salt", salt).drop("tasks")
 
     counts = salted(models.counts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    answer = partial(_answer, models.smoothing, list(models.shards.values()))
     return (
-        salted(_requests(texts, models), F.col("sender") % salts)
+        salted(_excerpts(texts, models.shards), F.col("sender") % salts)
+        .withColumn("kind", F.lit(_REQUEST))
         .unionByName(counts, allowMissingColumns=True)
         .repartition(math.ceil(tasks), "model", "shard", "salt")
-        .sortWithinPartitions("model", "shard", "salt", F.asc_nulls_first("sender"))
-        .mapInArrow(partial(_answer, models.smoothing), from_arrow_schema(_ANSWERS))
+        .sortWithinPartitions("model", "shard", "salt", "kind", "sender")
+        .mapInArrow(answer, from_arrow_schema(_ANSWERS))
         .groupBy("text_id")
         .agg(
             (F.sum("tokens") / F.sum("ends")).alias("tokens"),
@@ -186,143 +223,205 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-def _vocabularies(texts: DataFrame, size: int) -> tuple[dict[str, np.ndarray], dict[str, int]]:
-    """Each model's sorted word codes, and the number of words that it is trained on."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in _by_model(batches):
-            codes = np.concatenate([word_codes(r["text"]) for r in slices([rows], _STEP_BYTES)])
-            distinct, counts = np.unique(codes, return_counts=True)
-            distinct, counts = np.append(distinct, _ALL_WORDS), np.append(counts, len(codes))
-            columns = [pa.repeat(name, len(counts)), distinct, counts]
-            yield pa.record_batch(columns, ["model", "code", "count"])
-
-    is_total = F.col("code") == _ALL_WORDS
-    by_count = Window.partitionBy("model", is_total).orderBy(F.desc("count"), "code")
+def _shard_counts(texts: DataFrame) -> dict[str, int]:
     found = (
-        texts.mapInArrow(count_words, "model string, code long, count long")
-        .groupBy("model", "code")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= F.when(is_total, 1).otherwise(_MIN_WORD_COUNT))
-        .withColumn("place", F.row_number().over(by_count))
-        .where(F.col("place") <= size)
-        .groupBy("model")
-        .agg(F.sort_array(F.collect_list(F.when(~is_total, F.col("code")))), F.max("count"))
+        texts.groupBy("model")
+        .agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("words"))
+        .where(F.col("words") > 0)
         .orderBy("model")
         .take(MAX_MODELS + 1)
     )
     if len(found) > MAX_MODELS:
         raise ValueError(f"at most {MAX_MODELS} models can be trained together")
-    vocabularies = {name: np.array(codes, np.uint32) for name, codes, _ in found}
-    return vocabularies, {name: words for name, _, words in found}
+    return {name: math.ceil(words / _TRAINING_WORDS_PER_SHARD) for name, words in found}
+
 
+def _shard(tokens: np.ndarray, shards: int) -> np.ndarray:
+    return _narrow((tokens >> 1) % shards)
 
-def _by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in slices(batches, _BUNDLE_BYTES, max_rows=2**_ROW_BITS):
-        for name in batch["model"].unique().to_pylist():
-            yield name, batch.filter(pc.equal(batch["model"], name))
 
+def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with its ascending positions."""
+    order = np.argsort(shards, kind="stable")
+    for first, last in pairwise(run_offsets(shards[order])):
+        yield int(shards[order[first]]), order[first:last]
 
-def _bundles(
-    batches: Iterable[pa.RecordBatch], vocabularies: dict[str, np.ndarray]
-) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A model's number, some of its rows, and the row and the trigram of each of their tokens."""
-    numbers = {name: number for number, name in enumerate(vocabularies)}
-    for name, rows in _by_model(batches):
-        if name not in numbers:
-            continue
-        owners, trigrams, done = [], [], 0
-        for step in slices([rows], _STEP_BYTES):
-            step_owners, step_trigrams = trigrams_of(step["text"], vocabularies[name])
-            owners.append((step_owners + done).astype(np.uint16))
-            trigrams.append(step_trigrams)
-            done += step.num_rows
-        yield numbers[name], rows, np.concatenate(owners), np.concatenate(trigrams)
 
+def _excerpts(texts: DataFrame, shards: dict[str, int]) -> DataFrame:
+    """One row per bundle of texts and shard, with the words and codes around that shard's words.
 
-def _shard(trigrams: np.ndarray, shards: int) -> np.ndarray:
-    return (middle_tokens(trigrams) >> 1) % shards
+    If there is a ``text_id``, the ids and how many of the trigrams each has follow.
+    """
+    models = {name: number for number, name in enumerate(shards)}
 
+    def cut(rows: pa.RecordBatch, name: str) -> Iterator[tuple]:
+        # A retried task sends every text to the same places, even if its rows come reordered.
+        sender = TaskContext.get().partitionId()
+        stream = Stream.of(rows["text"])
+        middles, ends = stream.middles(), np.flatnonzero(stream.codes == END)
+        for shard, own in _by_shard(_shard(stream.tokens(), shards[name])[stream.codes[middles]]):
+            excerpt = stream.around(middles[own])
+            words = pc.binary_join(lists(np.array([0, len(excerpt.words)]), excerpt.words), " ")
+            parts = [zstandard.compress(words[0].as_py().encode()), _compress(excerpt.codes)]
+            if "text_id" in rows.schema.names:
+                owners, counts = np.unique(np.searchsorted(ends, middles[own]), return_counts=True)
+                parts += [_compress(rows["text_id"].to_numpy()[owners]), _compress(counts)]
+            yield models[name], shard, sender, len(own), parts
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _BUNDLE_BYTES, max_rows=2**16):
+            for name in models.keys() & batch["model"].unique().to_pylist():
+                excerpts = cut(batch.filter(pc.equal(batch["model"], name)), name)
+                yield pa.record_batch(list(map(list, zip(*excerpts))), _EXCERPTS)
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(bundle, from_arrow_schema(_EXCERPTS))
+
+
+def _read_excerpt(row: dict, shards: int) -> tuple[Stream, np.ndarray, np.ndarray]:
+    """An excerpt, the token of each code, and the middles of the trigrams of the row's shard."""
+    words = zstandard.decompress(row["parts"][0])
+    split = pc.split_pattern(pa.array([words] if words else [], pa.binary()), " ")
+    stream = Stream(split.flatten(), _decompress(row["parts"][1]).astype(np.int32))
+    tokens, middles = stream.tokens(), stream.middles()
+    return stream, tokens, middles[_shard(tokens, shards)[stream.codes[middles]] == row["shard"]]
+
+
+def _shard_words(rows: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted tokens of a shard's excerpts, their shapes, and how often each occurs."""
+    known, shapes, uses = np.empty(0, np.int64), np.empty(0, np.int16), np.empty(0, np.int64)
+    for row in _rows(rows.to_batches()):
+        stream, tokens, _ = _read_excerpt(row, shards)
+        counts = np.bincount(stream.codes)
+        used = np.flatnonzero(counts)
+        used = used[np.argsort(tokens[used])]
+        new = used[find(known, tokens[used]) == len(known)]
+        at = np.searchsorted(known, tokens[new])
+        known, uses = np.insert(known, at, tokens[new]), np.insert(uses, at, 0)
+        shapes = np.insert(shapes, at, stream.shapes()[new])
+        uses[find(known, tokens[used])] += counts[used]
+    return known, shapes, uses
+
+
+def _count_shard(sizes: list[int], rows: pa.Table) -> pa.Table:
     """A shard's counts as one row, with the tallies that the whole model's smoothing needs."""
-    rows = rows.sort_by("trigram")
-    trigrams, counts = rows["trigram"].to_numpy(), rows["count"].to_numpy()
-    bigrams, continuations = np.unique(final_bigrams(trigrams), return_counts=True)
-    tallies = _times_seen(counts), _times_seen(continuations), np.bincount(bigrams & TOKEN_MASK)
-    return pa.table(
-        {
-            "model": rows["model"][:1],
-            "shard": rows["shard"][:1],
-            "keys": [_compress(np.diff(trigrams, prepend=0))],
-            "values": [_compress(counts)],
-            "tallies": [np.concatenate(tallies)],
-        }
+    shards = sizes[rows["model"][0].as_py()]
+    known, shapes, uses = _shard_words(rows, shards)
+    by_use = np.argsort(-uses, kind="stable")
+    ranks, size, done = places_in(by_use), pc.sum(rows["tokens"]).as_py(), 0
+    grams, last = np.empty(size, np.int64), np.empty(size, np.int32)
+    for row in _rows(rows.to_batches()):
+        stream, tokens, middles = _read_excerpt(row, shards)
+        numbers = ranks.take(find(known, tokens), mode="clip")[stream.codes]
+        some, done = slice(done, done + len(middles)), done + len(middles)
+        grams[some] = _pairs(numbers[middles], numbers[middles - 1])
+        last[some] = numbers[middles + 1]
+    last = last[np.argsort(grams)]
+    contexts, counts = _tally(grams)
+    grams = np.repeat(np.arange(len(contexts), dtype=np.int32), counts)
+    grams, counts = _tally(_pairs(grams, last))
+    bigrams, preceded = _final_bigrams(contexts, grams)
+    words, shapes = known[by_use], shapes[by_use]
+    # The contexts are all the bigrams that end in one of the shard's own words.
+    continuations = np.bincount(contexts >> _NUMBER_BITS, minlength=len(words)) * (words != START)
+    tallies = (
+        *map(_times_seen, (counts, preceded, continuations)),
+        [np.count_nonzero((words == END)[bigrams & _NUMBER_MASK]), len(bigrams)],
+        np.bincount(shapes[continuations > 0]),
     )
+    parts = [
+        _compress(np.diff(contexts, prepend=0)),
+        _compress(np.bincount(grams >> _NUMBER_BITS)),
+        _compress(grams & _NUMBER_MASK),
+        _compress(counts),
+    ]
+    packed = _compress(np.diff(words, prepend=0)), _compress(continuations)
+    row = rows["model"][0], rows["shard"][0], *packed, parts, np.concatenate(tallies)
+    return pa.table([[value] for value in row], _COUNTS)
 
 
-def _smoothing(rows: pa.Table, tokens: int) -> Smoothing:
-    tallies = np.zeros(8 + tokens, np.int64)
+def _ask_for_unigrams(
+    sizes: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send the tokens that each shard has met to the shards that count their continuations."""
+    for row in _rows(batches):
+        tokens, counts = np.cumsum(_decompress(row["words"])), _decompress(row["continuations"])
+        for shard, own in _by_shard(_shard(tokens, sizes[row["model"]])):
+            parts = [_compress(np.diff(tokens[own], prepend=0)), _compress(counts[own])]
+            yield pa.record_batch([[row["model"]], [shard], [row["shard"]], [parts]], _LOOKUPS)
+
+
+def _tell_unigrams(rows: pa.Table) -> pa.Table:
+    """Answer every sender from the row that the shard has sent to itself."""
+    (own,) = rows.filter(pc.field("sender") == pc.field("shard")).to_pylist()
+    steps, counts = map(_decompress, own["parts"])
+    order = np.argsort(np.cumsum(steps))
+    known, counts, answers = np.cumsum(steps)[order], np.append(counts[order], 0), []
+    for row in _rows(rows.to_batches()):
+        parts = [_compress(counts[find(known, np.cumsum(_decompress(row["parts"][0])))])]
+        answers.append(row | {"shard": row["sender"], "sender": row["shard"], "parts": parts})
+    return pa.Table.from_pylist(answers, _LOOKUPS)
+
+
+def _smoothing(rows: pa.Table) -> Smoothing:
+    tallies = np.zeros(14 + SHAPE_COUNT, np.int64)
     tallies[rows["pos"].to_numpy()] = rows["tally"].to_numpy()
-    trigrams_seen, bigrams_seen, continuations = np.split(tallies, [4, 8])
-    known = np.flatnonzero(continuations)
-    unigrams = Order(known, continuations[known], discounts(_times_seen(continuations)))
-    # The start of a text is the one token that is never predicted.
-    probabilities = unigrams.interpolate(np.arange(tokens), 1 / (tokens - 1))
-    return Smoothing(discounts(trigrams_seen), discounts(bigrams_seen), probabilities)
+    return Smoothing(tallies)
 
 
 def _times_seen(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _requests(texts: DataFrame, models: TrigramModels) -> DataFrame:
-    """One row per bundle and shard: sorted pairs of a trigram and a row, and those rows' ids."""
-    vocabularies, shard_counts = models.vocabularies, models.shards
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A retried task sends every text to the same places, even if its rows come reordered.
-        sender = TaskContext.get().partitionId()
-        for model, rows, owners, trigrams in _bundles(batches, vocabularies):
-            ids, requests = rows["text_id"].to_numpy(), []
-            shards = _shard(trigrams, shard_counts[model]).astype(np.uint16)
-            order = np.argsort(shards, kind="stable")
-            for first, last in pairwise(run_offsets(shards[order])):
-                own = order[first:last]
-                pairs = np.sort((trigrams[own].view(np.uint64) << _ROW_BITS) | owners[own])
-                keys = _compress(np.diff(pairs, prepend=np.uint64(0)))
-                values = _compress(ids[np.flatnonzero(np.bincount(owners[own]))])
-                requests.append((model, int(shards[own[0]]), sender, len(own), keys, values))
-            yield pa.record_batch(list(map(list, zip(*requests))), _REQUESTS)
-
-    return texts.mapInArrow(bundle, from_arrow_schema(_REQUESTS))
-
-
 def _answer(
-    smoothing: list[Smoothing], batches: Iterator[pa.RecordBatch]
+    smoothing: list[Smoothing], sizes: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Merge sorted rows in which a shard's counts, if it has any, precede its requests."""
-    rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    for (model, _, _), shard_rows in groupby(rows, itemgetter("model", "shard", "salt")):
-        probabilities = smoothing[model].of_shard(np.empty(0, np.int64), np.empty(0, np.int64))
-        for row in shard_rows:
-            keys, values = np.cumsum(_decompress(row["keys"])), _decompress(row["values"])
-            if row["sender"] is None:
-                probabilities = smoothing[model].of_shard(keys, values)
+    for (model, _, _), rows in groupby(_rows(batches), itemgetter("model", "shard", "salt")):
+        counts, shard = [], None
+        for row in rows:
+            if row["kind"] != _REQUEST:
+                counts.append(row)
                 continue
-            trigrams = (keys.view(np.uint64) >> _ROW_BITS).view(np.int64)
-            owners, runs = keys & (2**_ROW_BITS - 1), run_offsets(trigrams)
-            costs = np.rint(-np.log(probabilities(trigrams[runs[:-1]])) / _COST_UNIT)
-            tokens = np.bincount(owners)
-            ends = np.bincount(owners, is_end(trigrams))
-            totals = np.bincount(owners, np.repeat(costs, np.diff(runs)))
-            sums = (column[tokens > 0].astype(np.int64) for column in (tokens, ends, totals))
-            yield pa.record_batch([values, *sums], _ANSWERS)
+            counts, shard = [], shard or Shard(smoothing[model], sizes[model], counts)
+            stream, tokens, middles = _read_excerpt(row, sizes[model])
+            ids, lengths = map(_decompress, row["parts"][2:])
+            costs = np.rint(shard.costs(stream, tokens, middles) / _COST_UNIT)
+            firsts, is_end = np.cumsum(lengths) - lengths, stream.codes[middles + 1] == END
+            sums = (np.add.reduceat(each.astype(np.int64), firsts) for each in (is_end, costs))
+            yield pa.record_batch([ids, lengths, *sums], _ANSWERS)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype(np.int64) << _NUMBER_BITS) | low
+
+
+def _final_bigrams(contexts: np.ndarray, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a middle and a last token, and how many tokens precede each."""
+    bigrams = contexts[trigrams >> _NUMBER_BITS] & ~_NUMBER_MASK
+    bigrams |= trigrams & _NUMBER_MASK
+    return _tally(bigrams)
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their counts. To save memory, ``keys`` is sorted in place."""
+    keys.sort()
+    runs = run_offsets(keys)
+    counts = _narrow(np.diff(runs))
+    return keys[runs[:-1]], counts
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def _compress(numbers: np.ndarray) -> bytes:
     """64-bit integers, byte plane by byte plane, so that the empty high bytes cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]

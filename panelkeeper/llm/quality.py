@@ -17,7 +17,6 @@ def score_quality(
     quantile: float = 0.99,
     tolerance: float = 2.0,
     min_trusted: int = 5,
-    vocabulary_size: int = 1000,
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep`` of each row.
 
@@ -51,7 +50,7 @@ def score_quality(
 
     half = F.col("text_hash").bitwiseAND(1)
     training = join_texts(texts, examples.select("doc_id"), "left_semi")
-    models = fit_trigram_models(training.withColumn("model", _model(half)), vocabulary_size)
+    models = fit_trigram_models(training.withColumn("model", _model(half)))
     scores = stored(perplexities(texts.withColumn("model", _model(1 - half)), models))
 
     limits = _quantiles(examples.join(scores, "text_id"), quantile, min_trusted)

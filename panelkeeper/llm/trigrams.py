@@ -1,19 +1,20 @@
-"""Turn texts into trigrams over a closed vocabulary.
+"""Turn texts into tokens over an open vocabulary.
 
-A word outside the vocabulary stands for its shape, and one that repeats its predecessor has a
-token of its own. That bounds the model, and lets shouting, symbols and stutter stand out instead
-of hiding among the rare words.
+Every word is a token, known by its 64-bit hash, and one that repeats its predecessor has a token of
+its own. Each token also has a shape, which lets shouting, symbols and stutter stand out instead of
+hiding among the words that a model has not seen.
 """
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from panelkeeper.llm.arrays import Texts, Words, expand, find, span_hashes
+from panelkeeper.llm.arrays import Texts, offsets_of, run_offsets, span_hashes
 
-TOKEN_BITS = 16
-TOKEN_MASK = (1 << TOKEN_BITS) - 1
+START, END = 0, 1
 
 # Kinds of bytes. All others, lower-case letters and everything beyond ASCII, are of kind 0.
 _KINDS = (string.ascii_uppercase, string.digits, ".,;:?!", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
@@ -22,68 +23,78 @@ _KIND_OF_BYTE = np.array(
     np.uint8,
 )
 _KIND_COUNT = len(_KINDS) + 1
-_START, _END, _FIRST_SHAPE = 0, 1, 1
-_FIRST_WORD = _FIRST_SHAPE + _KIND_COUNT**2 * 2**_KIND_COUNT
-MAX_VOCABULARY = 2 ** (TOKEN_BITS - 1) - _FIRST_WORD
+SHAPE_COUNT = 2 + 2 * _KIND_COUNT**2 * 2**_KIND_COUNT
 
 
-def word_codes(column: pa.Array) -> np.ndarray:
-    """The 32-bit codes by which a vocabulary knows the words of these texts."""
-    texts = Texts.of(column)
-    words = texts.words()
-    return span_hashes(texts.data, words.starts, words.ends).astype(np.uint32)
+@dataclass(frozen=True)
+class Stream:
+    """Texts in a row, each between two ``START`` and one ``END``, or an excerpt of such a row.
 
-
-def token_count(vocabulary: np.ndarray) -> int:
-    """How many different tokens there are, the start of a text included."""
-    return 2 * (_FIRST_WORD + len(vocabulary))
-
-
-def tokens_of(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token of every word, given the vocabulary's sorted codes, and the texts' offsets."""
-    texts = Texts.of(column)
-    words = texts.words()
-    hashes = span_hashes(texts.data, words.starts, words.ends)
-    places = find(vocabulary, hashes.astype(np.uint32))
-    types = np.where(places < len(vocabulary), _FIRST_WORD + places, _shapes(texts, words))
-    is_repeat = np.zeros(len(hashes) + 1, bool)
-    is_repeat[1:-1] = hashes[1:] == hashes[:-1]
-    is_repeat[words.offsets] = False
-    return 2 * types + is_repeat[:-1], words.offsets
-
-
-def trigrams_of(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the trigram of every word and of every text's end.
-
-    A trigram is packed as middle, first and last token, so that sorting brings together all that
-    the probabilities after one word depend on.
+    ``codes`` has ``2 * i + 2`` for the distinct ``words[i]``, and one more where it is a repeat.
     """
-    tokens, offsets = tokens_of(column, vocabulary)
-    last = np.insert(tokens, offsets[1:], _END)
-    owners, places = expand(np.diff(offsets) + 1)
-    middle, first = (np.where(places >= back, np.roll(last, back), _START) for back in (1, 2))
-    return owners, (middle << 2 * TOKEN_BITS) | (first << TOKEN_BITS) | last
-
-
-def middle_tokens(trigrams: np.ndarray) -> np.ndarray:
-    """The middle token of each packed trigram."""
-    return trigrams >> 2 * TOKEN_BITS
-
-
-def is_end(trigrams: np.ndarray) -> np.ndarray:
-    """Whether each packed trigram is the last of its text."""
-    return (trigrams & TOKEN_MASK) == _END
-
-
-def final_bigrams(trigrams: np.ndarray) -> np.ndarray:
-    """The middle and the last token of each packed trigram."""
-    return (middle_tokens(trigrams) << TOKEN_BITS) | (trigrams & TOKEN_MASK)
-
 
-def _shapes(texts: Texts, words: Words) -> np.ndarray:
-    """A number for the kinds of each word's first and last byte and the set of all its kinds."""
-    kinds = _KIND_OF_BYTE.take(texts.data)
-    flags = (np.uint8(1) << kinds) * (texts.data > 32)
-    present = np.bitwise_or.reduceat(flags, words.starts).astype(np.int64)
-    first, last = kinds[words.starts], kinds[words.ends - 1]
-    return _FIRST_SHAPE + (present * _KIND_COUNT + first) * _KIND_COUNT + last
+    words: pa.Array
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> "Stream":
+        """Split texts at ASCII white space. A null counts as empty."""
+        split = pc.ascii_split_whitespace(column.cast(pa.string()).fill_null(""))
+        is_word = pc.not_equal(split.flatten(), "")
+        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
+        encoded = split.flatten().filter(is_word).dictionary_encode()
+        alphabetical = pc.sort_indices(encoded.dictionary).to_numpy()
+        numbers = places_in(alphabetical)[encoded.indices.to_numpy()]
+        offsets = offsets_of(np.bincount(owners, minlength=len(column)) + 3)
+        codes = np.full(offsets[-1], START, np.int32)
+        codes[offsets[1:] - 1] = END
+        codes[np.arange(len(owners)) + 3 * owners + 2] = 2 * numbers + 2
+        codes[1:] += (codes[1:] == codes[:-1]) & (codes[1:] > END)
+        return cls(encoded.dictionary.take(alphabetical), codes)
+
+    def tokens(self) -> np.ndarray:
+        """The token that each code stands for. A word and its repeat differ in the lowest bit."""
+        words = Texts.of(self.words)
+        hashes = span_hashes(words.data, words.offsets[:-1], words.offsets[1:])
+        return _per_code(hashes.view(np.int64))
+
+    def shapes(self) -> np.ndarray:
+        """For each code, a number for the kinds of its first and last byte and all its kinds."""
+        words = Texts.of(self.words)
+        kinds = _KIND_OF_BYTE[words.data]
+        present = np.bitwise_or.reduceat(np.uint8(1) << kinds, words.offsets[:-1]).astype(np.int16)
+        first, last = kinds[words.offsets[:-1]], kinds[words.offsets[1:] - 1]
+        return _per_code(2 + 2 * ((present * _KIND_COUNT + first) * _KIND_COUNT + last))
+
+    def middles(self) -> np.ndarray:
+        """The positions in the middle of a trigram: every word, and every text's second start."""
+        return np.flatnonzero((self.codes[:-1] != END) & (self.codes[1:] != START))
+
+    def around(self, middles: np.ndarray) -> "Stream":
+        """The excerpt with these ascending positions and their neighbours.
+
+        Its most frequent words get the lowest codes, so that it compresses well.
+        """
+        reached = np.maximum.accumulate((middles[:, None] + np.arange(-1, 2)).ravel())
+        codes = self.codes[reached[run_offsets(reached)[:-1]]]
+        is_word = codes > END
+        numbers = (codes[is_word] >> 1) - 1
+        used, counts = np.unique(numbers, return_counts=True)
+        used = used[np.argsort(-counts, kind="stable")]
+        ranks = np.empty(len(self.words), np.int32)
+        ranks[used] = np.arange(len(used))
+        codes[is_word] = 2 * ranks[numbers] + 2 + (codes[is_word] & 1)
+        return Stream(self.words.take(used), codes)
+
+
+def places_in(order: np.ndarray) -> np.ndarray:
+    """Where each of the numbers from 0 on stands in this permutation."""
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _per_code(per_word: np.ndarray) -> np.ndarray:
+    values = np.repeat(np.insert(per_word, 0, START), 2)
+    values[1::2] ^= 1
+    return values

@@ -1,6 +1,7 @@
 """Perplexities against the textbook formula, and the decisions made from them."""
 
 import math
+import string
 from collections import Counter, defaultdict
 from random import Random
 
@@ -10,18 +11,18 @@ import pytest
 from panelkeeper.llm import kneser_ney
 from panelkeeper.llm.kneser_ney import fit_trigram_models, perplexities
 from panelkeeper.llm.quality import score_quality
-from panelkeeper.llm.trigrams import token_count, tokens_of
+from panelkeeper.llm.trigrams import SHAPE_COUNT, Stream
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.market import rows_of
 
-START, END = 0, 1
+# A token is a word and its shape.
+START, END = ("", 0), ("", 1)
 
 
 class PlainKneserNey:
     """The recursive definition, on dictionaries."""
 
-    def __init__(self, texts, vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, texts):
         trigrams = Counter(gram for text in texts for gram in self.trigrams(text))
         bigrams = Counter(gram[1:] for gram in trigrams)
         unigrams = Counter(gram[1:] for gram in bigrams)
@@ -33,17 +34,20 @@ class PlainKneserNey:
             y = n[1] / (n[1] + 2 * n[2])
             taken = [n[k] and n[k + 1] and k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
             self.discounts.append([0, *taken] if min(taken) > 0 else [0, 0.5, 1, 1.5])
+        self.shapes = Counter(shape for ((_, shape),) in unigrams)
+        n = Counter(unigrams.values())
+        self.possible_words = len(unigrams) + n[1] * (n[1] - 1) // (2 * (n[2] + 1))
 
     def trigrams(self, text):
-        tokens = tokens_of(pa.array([text], pa.string()), self.vocabulary)[0].tolist()
-        tokens = [START, START, *tokens, END]
+        stream = Stream.of(pa.array([text], pa.string()))
+        shapes = stream.shapes()[stream.codes[2:-1]].tolist()
+        tokens = [START, START, *zip((text or "").encode().split(), shapes, strict=True), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram):
-        if not gram:
-            return 1 / (token_count(self.vocabulary) - 1)
         counts, taken = self.followers[gram[:-1]], self.discounts[len(gram) - 1]
-        lower = self.probability(gram[1:])
+        shape = (self.shapes[gram[-1][1]] + 1) / (self.shapes.total() + SHAPE_COUNT)
+        lower = self.probability(gram[1:]) if gram[1:] else shape / self.possible_words
         if not counts:
             return lower
         left_over = sum(taken[min(count, 3)] for count in counts.values())
@@ -66,10 +70,10 @@ def test_sharded_and_salted_joins_give_the_textbook_perplexity(spark, monkeypatc
     training = [(lang, prose(random, lang)) for lang in ("en", "fr") for _ in range(60)]
     unseen = [*ODD_TEXTS, "th th th", "xq " * 900, *(prose(random, "de") for _ in range(20))]
     scored = training[::6] + [("en", text) for text in unseen]
-    models = fit_trigram_models(table(spark, "model string, text string", training), 50)
+    models = fit_trigram_models(table(spark, "model string, text string", training))
     plain = {
-        name: PlainKneserNey([text for model, text in training if model == name], vocabulary)
-        for name, vocabulary in models.vocabularies.items()
+        name: PlainKneserNey([text for model, text in training if model == name])
+        for name in models.shards
     }
 
     rows = [(number, *row) for number, row in enumerate([*scored, ("xx", "a"), (None, "a")])]
@@ -77,9 +81,32 @@ def test_sharded_and_salted_joins_give_the_textbook_perplexity(spark, monkeypatc
 
     expected = {n: plain[model].perplexity(text) for n, (model, text) in enumerate(scored)}
     assert dict(rows_of(found, "text_id perplexity")) == pytest.approx(expected, rel=1e-5)
-    tokens = range(1, token_count(models.vocabularies["en"]))
-    for context in (START, START), plain["en"].trigrams(training[0][1])[9][:2]:
-        assert sum(plain["en"].probability((*context, t)) for t in tokens) == pytest.approx(1)
+    english = plain["en"]
+    tokens = dict.fromkeys(english.followers[()], 1)
+    tokens |= {(None, s): english.possible_words - english.shapes[s] for s in range(SHAPE_COUNT)}
+    for context in (START, START), english.trigrams(training[0][1])[9][:2]:
+        total = sum(n * english.probability((*context, token)) for token, n in tokens.items())
+        assert total == pytest.approx(1)
+
+
+def test_rare_words_count_and_lower_case_gibberish_goes(spark):
+    random = Random(4)
+
+    # The phrases and the gibberish are made up for the test.
+    def words(count, letters=string.ascii_lowercase):
+        return ["".join(random.choices(letters, k=7)) for _ in range(count)]
+
+    common, rare = ([" ".join(words(4)) for _ in range(300)] for _ in range(2))
+    rows = [(n, " ".join(random.choices(common * 4 + rare, k=20))) for n in range(1000)]
+    phrases = " ".join(rare[:20])
+    rows += [(2000, phrases), (2001, " ".join(reversed(phrases.split())))]
+    rows += [(2002, " ".join(words(80))), (2003, " ".join(words(80, "äöüßéñ")))]
+    scores = score_quality(documents(spark, rows), ids(spark, range(900)))
+    found = {row.doc_id: row for row in scores.collect()}
+
+    assert not found[2002].keep and not found[2003].keep
+    assert all(found[n].keep for n in range(1000))
+    assert found[2001].perplexity > 10 * found[2000].perplexity
 
 
 def test_junk_goes_and_prose_stays_by_the_threshold_of_its_language(spark, as_if_large):
