@@ -57,13 +57,20 @@ class _Element:
     first_block: int
     # The hashes of the children. An inline element shares those of its parent.
     content: list[bytes] = field(default_factory=list)
+    # The hash of a block element's path, such as /body[1]/div[3]/p[2].
+    path: bytes = b""
+    child_tags: dict[str, int] = field(default_factory=dict)
+
+    def next_path(self, tag: str) -> bytes:
+        number = self.child_tags[tag] = self.child_tags.get(tag, 0) + 1
+        return xxh3_64_digest(self.path + f"/{tag}[{number}]".encode())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[str, int]] = []
-        self.subtrees: list[tuple[bytes, int, int]] = []
+        self.subtrees: list[tuple[bytes, bytes, int, int]] = []
         self._open = [_Element("", PLAIN, False, 0)]
         self._open_blocks = self._open[:]
         self._open_tags: Counter[str] = Counter()
@@ -85,7 +92,8 @@ class _BlockReader(HTMLParser):
         if is_block:
             if not is_unseen:
                 self._end_line()
-            element = _Element(tag, zone, is_unseen, len(self.blocks))
+            path = self._open_blocks[-1].next_path(tag)
+            element = _Element(tag, zone, is_unseen, len(self.blocks), path=path)
             self._open_blocks.append(element)
         else:
             is_unseen = is_unseen or zone == SURROUNDING != parent.zone
@@ -122,7 +130,8 @@ class _BlockReader(HTMLParser):
             if element.content:
                 digest = xxh3_64_digest(b"".join([element.tag.encode(), *element.content]))
                 self._open_blocks[-1].content.append(digest)
-                self.subtrees.append((digest, element.first_block, len(self.blocks) - 1))
+                span = element.first_block, len(self.blocks) - 1
+                self.subtrees.append((digest, element.path, *span))
         self._open_tags[element.tag] -= 1
         return self._open.pop().tag
 
@@ -140,26 +149,31 @@ def read_page(html: str) -> dict:
 
     A block is ``None`` if the markup itself places it outside the main text: in a menu, a footer
     or the like, or beside the element that the page declares to be its article. A subtree is
-    ``declared`` if it holds any of that article. Unclosed and stray tags are tolerated.
+    ``declared`` if it holds any of that article. Any other has a second hash, ``placed``, which
+    also covers its path in the page, and a ``parity``: the exclusive or of its blocks' hashes,
+    which can be taken out of the ``page_parity``. Unclosed and stray tags are tolerated.
     """
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
     best = max([PLAIN, *(zone for _, zone in reader.blocks)])
     blocks = [text if zone == best else None for text, zone in reader.blocks]
-    declared_before = [0]
+    declared_before, parity_before = [0], [0]
     for text in blocks:
         declared_before.append(declared_before[-1] + (best > PLAIN and text is not None))
-    subtrees = [
-        (
-            int.from_bytes(digest, "big", signed=True),
-            first,
-            last,
-            declared_before[last + 1] > declared_before[first],
-        )
-        for digest, first, last in reader.subtrees
-    ]
-    return {"blocks": blocks, "subtrees": subtrees}
+        text_hash = _as_long(xxh3_64_digest(text.encode())) if text else 0
+        parity_before.append(parity_before[-1] ^ text_hash)
+    subtrees = []
+    for digest, path, first, last in reader.subtrees:
+        declared = declared_before[last + 1] > declared_before[first]
+        placed = None if declared else _as_long(xxh3_64_digest(path + digest))
+        parity = None if declared else parity_before[last + 1] ^ parity_before[first]
+        subtrees.append((_as_long(digest), first, last, declared, placed, parity))
+    return {"blocks": blocks, "subtrees": subtrees, "page_parity": parity_before[-1]}
+
+
+def _as_long(digest: bytes) -> int:
+    return int.from_bytes(digest, "big", signed=True)
 
 
 def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:

@@ -12,13 +12,21 @@ from panelkeeper.llm.arrays import slices
 from panelkeeper.llm.html_blocks import read_page
 from panelkeeper.llm.tables import as_long, lookup, or_empty, stored
 
-_SUBTREE = {"hash": pa.int64(), "first": pa.int32(), "last": pa.int32(), "declared": pa.bool_()}
+_SUBTREE = {
+    "hash": pa.int64(),
+    "first": pa.int32(),
+    "last": pa.int32(),
+    "declared": pa.bool_(),
+    "placed": pa.int64(),
+    "parity": pa.int64(),
+}
 _PARSED = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "blocks": pa.list_(pa.string()),
         "subtrees": pa.list_(pa.struct(_SUBTREE)),
+        "page_parity": pa.int64(),
     }
 )
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]+)"
@@ -43,14 +51,17 @@ def extract_main_text(
     pages: DataFrame,
     recurrence: Recurrence = ON_MANY_PAGES,
     recurrence_in_article: Recurrence = ON_NEARLY_ALL_PAGES,
+    pages_in_same_place: int = 20,
 ) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of ``html``, and the number of ``template_blocks``.
 
     Every subtree of block elements is hashed by its tags and text and counted per host. Those
     that recur are deleted. Inside an element that the page declares to be its article the bar is
-    higher, because articles quote the same passages. What counts cannot reveal, such as a rotating
-    advert or the menu of a host with one page, goes if the markup names it. The remaining blocks
-    are joined by line feeds, with references decoded and white space collapsed.
+    higher, because articles quote the same passages. Outside of it, a subtree also goes if
+    ``pages_in_same_place`` of the host's pages have it at the same path, however small their share,
+    because a large host rotates its templates. What counts cannot reveal, such as a rare advert or
+    the menu of a host with one page, goes if the markup names it. The remaining blocks are joined
+    by line feeds, with references decoded and white space collapsed.
 
     Null html gives an empty text. A page whose url is null or has no host has no template. Copies
     of a page count once, so they cannot make their article a template, and each gets its own row.
@@ -62,17 +73,22 @@ def extract_main_text(
     host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64("page_id", "content"))
     parsed = inputs.mapInArrow(_parse, from_arrow_schema(_PARSED))
     parsed = stored(parsed.withColumn("content", F.xxhash64("blocks")).withColumn("host", host))
-    templates = _site_templates(parsed, recurrence, recurrence_in_article)
+    versions = _versions(parsed)
+    templates = _site_templates(versions, recurrence, recurrence_in_article)
+    parsed = parsed.withColumn("layout", F.xxhash64("host", "content", "subtrees"))
+    spans = _placed_templates(parsed, versions, pages_in_same_place)
 
     def is_template(subtree: Column) -> Column:
         hashes = F.when(subtree["declared"], F.col("in_article")).otherwise(F.col("elsewhere"))
-        return F.array_contains(hashes, subtree["hash"])
+        span = F.struct(subtree["first"].alias("first"), subtree["last"].alias("last"))
+        return F.array_contains(hashes, subtree["hash"]) | F.array_contains("spans", span)
 
     def survives(_: Column, at: Column) -> Column:
         return ~F.exists("deleted", lambda subtree: at.between(subtree["first"], subtree["last"]))
 
     entries = F.size("elsewhere") + F.size("in_article")
     left = F.when(F.size("deleted") > 0, F.filter("blocks", survives)).otherwise(F.col("blocks"))
+    parsed = lookup(parsed, spans, "layout", "page_id", "left", F.size("spans"))
     return (
         lookup(parsed, templates, "host", "page_id", "left", entries)
         .withColumn("deleted", F.filter("subtrees", is_template))
@@ -86,12 +102,68 @@ def extract_main_text(
     )
 
 
-def _site_templates(parsed: DataFrame, elsewhere: Recurrence, in_article: Recurrence) -> DataFrame:
-    """The recurring hashes of each host: at most those of its average page over the least share."""
+def _versions(parsed: DataFrame) -> DataFrame:
+    """The hashes of each host's different pages."""
     versions = parsed.groupBy("host", "content").agg(
-        F.min(F.array_distinct("subtrees.hash")).alias("hashes"), F.count("*").alias("copies")
+        F.min(F.array_distinct("subtrees.hash")).alias("hashes"),
+        F.min(F.array_compact("subtrees.placed")).alias("placed"),
+        F.count("*").alias("copies"),
+    )
+    return stored(versions)
+
+
+def _placed_templates(parsed: DataFrame, versions: DataFrame, min_pages: int) -> DataFrame:
+    """For each ``layout``, the outermost ``spans`` of the subtrees that recur in their place.
+
+    Their number grows with the host, so they are joined one by one and not as a list per host.
+    Rotating templates make copies of a page look different, so the candidates are counted again,
+    on the pages that still differ without them.
+    """
+    key = F.xxhash64("host", "placed").alias("key")
+    counts = versions.withColumn("placed", F.explode("placed")).groupBy(key)
+    counts = counts.agg(F.count("*").alias("pages"), F.sum("copies").alias("uses"))
+    candidates = stored(counts.where(F.col("pages") >= min_pages).drop("pages"))
+
+    subtrees = (
+        parsed.select("page_id", "host", "layout", "page_parity", F.inline("subtrees"))
+        .where(~F.col("declared"))
+        .select("page_id", "layout", "page_parity", key, "first", "last", "parity")
+    )
+    hit = F.struct("key", F.struct("first", "last", "parity").alias("span"))
+    removed = _outermost(F.array_distinct("hits.span"))
+    rest = F.aggregate(removed, "page_parity", lambda left, span: left.bitwiseXOR(span["parity"]))
+    copies = F.ceil(F.col("rows") / F.size("hits"))
+    hits = stored(
+        lookup(subtrees, candidates, "key", "page_id")
+        .groupBy("layout", "page_parity")
+        .agg(F.collect_set(hit).alias("hits"), F.count("*").alias("rows"))
+        .select("layout", "hits", rest.alias("rest"), copies.alias("copies"))
+    ).select("layout", "rest", "copies", F.inline("hits"))
+
+    counts = hits.groupBy("key")
+    counts = counts.agg(F.count_distinct("rest").alias("pages"), F.sum("copies").alias("uses"))
+    recurring = stored(counts.where(F.col("pages") >= min_pages).drop("pages"))
+    spans = F.collect_set(F.struct("span.first", "span.last")).alias("spans")
+    return stored(
+        lookup(hits, recurring, "key", "layout")
+        .groupBy("layout")
+        .agg(spans, F.max("copies").alias("uses"))
+        .withColumn("spans", _outermost(F.col("spans")))
     )
-    versions = stored(versions)
+
+
+def _outermost(spans: Column) -> Column:
+    def encloses(outer: Column, inner: Column) -> Column:
+        covers = (outer["first"] <= inner["first"]) & (outer["last"] >= inner["last"])
+        return covers & (outer != inner)
+
+    return F.filter(spans, lambda inner: ~F.exists(spans, lambda outer: encloses(outer, inner)))
+
+
+def _site_templates(
+    versions: DataFrame, elsewhere: Recurrence, in_article: Recurrence
+) -> DataFrame:
+    """The recurring hashes of each host: at most those of its average page over the least share."""
     hosts = versions.groupBy("host").agg(
         F.count("*").alias("host_pages"), F.sum("copies").alias("host_rows")
     )

@@ -67,6 +67,28 @@ def test_inside_an_article_only_what_nearly_all_pages_have_goes(spark):
     assert texts(spark, [("https://site.test/", page) for page in html]) == bodies
 
 
+def test_rotating_unmarked_templates_of_a_large_host_go(spark, as_if_large):
+    def story(n: int) -> str:
+        lines = [f"story {n}, line {line}" for line in range(3)]
+        if n < 40:
+            lines.insert(n % 4, "A much quoted line.")
+        return "\n".join(lines)
+
+    def page(n: int, text: str, tag: str) -> tuple[str, str]:
+        body = f"<{tag}>\n{text}</{tag}>".replace("\n", "<p>")
+        return "https://site.test/", f"<div><p>Menu {n % 8}</div>{body}<div>Bye {n % 7}</div>"
+
+    plain = [story(n) for n in range(240)] + ["copied"] * 30
+    declared = [f"A common opening.\nreport {n}" for n in range(30)]
+    site = [page(n, text, "div") for n, text in enumerate(plain)]
+    site += [page(n, text, "article") for n, text in enumerate(declared)]
+    site.append(("https://other.test/", page(0, "alone", "div")[1]))
+    expected = [*plain, *declared, "Menu 0\nalone\nBye 0"]
+    assert texts(spark, site) == expected
+    as_if_large()
+    assert texts(spark, site) == expected
+
+
 def test_copies_of_a_page_do_not_turn_its_story_into_a_template(spark):
     stories = ["copied"] * 20 + ["second", "third"]
     html = [f'<div class="ad">{n}</div>{unmarked(story)}' for n, story in enumerate(stories)]
