@@ -9,6 +9,8 @@ from panelkeeper.llm.tables import as_long, join_ids, join_texts, or_empty, stor
 # Quantiles are exact over this many steps per unit of log perplexity.
 _STEPS = 1000
 _NOISY_TOKENS = 25
+# Length band ``b`` starts at ``2**b`` tokens, and this one has no end.
+_LAST_BAND = 6
 
 
 def score_quality(
@@ -23,9 +25,12 @@ def score_quality(
     ``trusted`` lists the ``doc_id`` of documents known to be good. A hash of the text halves each
     language, and either half is scored by a model of all trusted texts of the other, so that no
     text is judged by a model that has seen it. The threshold is ``tolerance`` times the
-    ``quantile`` of the trusted texts' perplexities in the language, and a document exactly on it
-    is kept. A few words give a noisy perplexity, so for ``n`` tokens the tolerance is raised to
-    the power ``1 + 25 / n``.
+    ``quantile`` of the trusted texts' perplexities in the language and length band, and a document
+    exactly on it is kept. The bands start at 2, 4, 8, 16, 32 and 64 tokens. Short trusted texts
+    are too rare for a quantile, so every longer one lends each shorter band its opening words. A
+    band with under ``min_trusted`` texts takes the quantile of the next shorter one. Only below
+    the band of the shortest whole trusted text, where nothing shows what a good document is like,
+    that band's tolerance is raised to the power ``1 + 25 / n`` for ``n`` tokens.
 
     A text that is null or only white space is rejected. Null is a language of its own. Without
     trusted text there is no perplexity, with under ``min_trusted`` scored texts no threshold, and
@@ -51,10 +56,18 @@ def score_quality(
     half = F.col("text_hash").bitwiseAND(1)
     training = join_texts(texts, examples.select("doc_id"), "left_semi")
     models = fit_trigram_models(training.withColumn("model", _model(half)))
-    scores = stored(perplexities(texts.withColumn("model", _model(1 - half)), models))
+    asked = texts.unionByName(_openings(training)).withColumn("model", _model(1 - half))
+    band = F.least(F.length(F.bin(F.col("tokens").cast("long"))) - 1, F.lit(_LAST_BAND))
+    scores = stored(perplexities(asked, models)).withColumn("band", band)
 
-    limits = _quantiles(examples.join(scores, "text_id"), quantile, min_trusted)
-    threshold = F.col("quantile") * tolerance ** (1 + _NOISY_TOKENS / F.col("tokens"))
+    ids = F.array("text_id", *(_opening_id(F.lit(short)) for short in range(1, _LAST_BAND)))
+    samples = examples.select("language", F.posexplode(ids).alias("opening", "text_id"))
+    limits = _quantiles(samples.join(scores, "text_id"), quantile, min_trusted)
+    nearest = F.least(F.greatest("band", "shortest"), F.array_max(F.map_keys("quantiles")))
+    noise = F.when(F.col("band") < F.col("shortest"), _NOISY_TOKENS / F.col("tokens")).otherwise(0)
+    threshold = F.when(
+        F.col("band").isNotNull(), F.col("quantiles")[nearest] * tolerance ** (1 + noise)
+    )
     keep = ~F.col("is_blank") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return (
         index.join(scores, "text_id", "left")
@@ -67,16 +80,41 @@ def _model(half: Column) -> Column:
     return F.concat(half.cast("string"), "language")
 
 
+def _opening_id(band: Column) -> Column:
+    return F.xxhash64("text_id", band)
+
+
+def _openings(texts: DataFrame) -> DataFrame:
+    """Each text cut to every band below its own. Its hash picks the length within the band."""
+    words = F.array_remove(F.split("text", r"\s+", 2**_LAST_BAND + 1), "")
+    start = F.pow(F.lit(2), "band").cast("int")
+    length = (start - 1 + F.pmod(F.xxhash64("text_hash", "band"), start)).cast("int")
+    return (
+        texts.withColumn("text", words)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_LAST_BAND - 1))))
+        .where(F.size("text") + 1 >= 2 * start)
+        .withColumn("text", F.array_join(F.slice("text", 1, length), " "))
+        .withColumn("text_id", _opening_id(F.col("band")))
+        .drop("band")
+    )
+
+
 def _quantiles(scored: DataFrame, quantile: float, min_texts: int) -> DataFrame:
     """One row per language that has a model. A histogram keeps large languages off one task."""
     step = F.ceil(F.log("perplexity") * _STEPS).alias("step")
-    language = Window.partitionBy("language")
+    band = Window.partitionBy("language", "band")
     return (
-        scored.groupBy("language", step)
-        .count()
-        .withColumn("texts", F.sum("count").over(language))
-        .withColumn("share", F.sum("count").over(language.orderBy("step")) / F.col("texts"))
+        scored.groupBy("language", "band", step)
+        .agg(F.count("*").alias("count"), F.min("opening").alias("opening"))
+        .withColumn("texts", F.sum("count").over(band))
+        .withColumn("has_whole", F.min("opening").over(band) == 0)
+        .withColumn("share", F.sum("count").over(band.orderBy("step")) / F.col("texts"))
         .where((F.col("share") >= quantile) & (F.col("texts") >= min_texts))
-        .groupBy("language")
+        .groupBy("language", "band", "has_whole")
         .agg(F.exp(F.min("step") / _STEPS).alias("quantile"))
+        .groupBy("language")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("band", "quantile"))).alias("quantiles"),
+            F.min(F.when(F.col("has_whole"), F.col("band"))).alias("shortest"),
+        )
     )

@@ -124,12 +124,23 @@ def test_junk_goes_and_prose_stays_by_the_threshold_of_its_language(spark, as_if
     for language in "en", "de", None:
         trusted = sorted(row[2:4] for row in scores[:150] if row[1] == language)
         perplexity, threshold = trusted[44]
-        assert threshold == pytest.approx(2 ** (1 + 25 / 81) * perplexity, rel=0.0011)
+        assert threshold == pytest.approx(2 * perplexity, rel=0.0011)
 
     as_if_large()
     assert rows_of(score_quality(docs.repartition(5), ids(spark, range(150)), 0.9)) == scores
 
 
+def test_short_junk_goes_by_the_quantile_of_its_length(spark):
+    random = Random(5)
+    lengths = [80] * 300 + [1, 2, 5, 10] * 10
+    rows = [(n, prose(random, words=words)) for n, words in enumerate(lengths)]
+    # Deliberately corrupted prose, made up for the test.
+    junk = [(1000, "th | er |"), (1001, "TH!!"), (1002, "er### th###")]
+    scores = score_quality(documents(spark, rows + junk), ids(spark, range(320)))
+
+    assert [n for n, keep in rows_of(scores, "doc_id keep") if not keep] == [1000, 1001, 1002]
+
+
 def test_odd_rows(spark):
     random = Random(3)
     rows = [(n, prose(random)) for n in range(40)]
