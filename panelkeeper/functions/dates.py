@@ -55,8 +55,16 @@ def in_range(start: date | None, end: date | None) -> Column:
     This is SQL text because PySpark's own literals fail before the year 1000, and a dirty stamp
     can name such a day.
     """
-    bounds = (f"date {test} DATE'{day}'" for test, day in ((">=", start), ("<=", end)) if day)
-    return F.expr(" AND ".join(bounds) or "true")
+    return in_ranges([(start, end)])
+
+
+def in_ranges(ranges: Iterable[DateRange]) -> Column:
+    """Whether ``date`` lies in any of ``ranges``."""
+    tests = (
+        " AND ".join(f"date {test} DATE'{day}'" for test, day in zip((">=", "<="), ends) if day)
+        for ends in ranges
+    )
+    return F.expr(" OR ".join(f"({test or 'true'})" for test in tests) or "false")
 
 
 def in_years(years: Iterable[int]) -> Column:
@@ -64,8 +72,8 @@ def in_years(years: Iterable[int]) -> Column:
     ranges = []
     for _, run in groupby(enumerate(sorted(years)), lambda item: item[1] - item[0]):
         span = [year for _, year in run]
-        ranges.append(f"(date >= DATE'{span[0]:04}-01-01' AND date <= DATE'{span[-1]:04}-12-31')")
-    return F.expr(" OR ".join(ranges) or "false")
+        ranges.append((date(span[0], 1, 1), date(span[-1], 12, 31)))
+    return in_ranges(ranges)
 
 
 def in_days(days: Iterable[date]) -> Column:

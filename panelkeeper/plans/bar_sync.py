@@ -97,17 +97,17 @@ def apply_outcomes(warehouse: Warehouse, outcomes: DataFrame, scope: Scope) -> D
     """
     log = DayTable.of(absences.outcomes_by_day(outcomes))
     filled = outcomes.where("outcome = 'filled'")
-    store_bars = partial(warehouse.put, STOCK, filled, log.dates("filled"))
+    store_bars = partial(warehouse.put, STOCK, filled, log.sizes("filled"))
 
     def update_ledgers() -> None:
         # A key is booked before it leaves the suspects, so a crash cannot lose its attempts.
         confirmed = outcomes.where("outcome IN ('booked', 'promoted')")
-        warehouse.book(confirmed, scope.as_of, log.dates("booked", "promoted"))
+        warehouse.book(confirmed, scope.as_of, log.sizes("booked", "promoted"))
         failures = outcomes.where("attempts IS NOT NULL").withColumns(
             {"status": F.lit("retry"), "last_seen": wall_clock(scope.as_of)}
         )
         warehouse.suspects.apply_changes(
-            failures, F.expr("outcome = 'promoted'"), log.dates("suspect"), log.dates("promoted")
+            failures, F.expr("outcome = 'promoted'"), log.sizes("suspect"), log.sizes("promoted")
         )
 
     concurrently(warehouse.spark, [store_bars, update_ledgers])

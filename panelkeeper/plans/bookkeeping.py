@@ -36,7 +36,7 @@ class PendingBatch:
         entries.select(*_ENTRIES.names).write.parquet(f"{self.folder}/entries")
 
     def apply(self, log: DayTable | None = None) -> None:
-        """Cover and book the keys, whose rows must be stored. Their day ``log`` saves a pass."""
+        """Cover and book the keys, whose rows must be stored. Their day ``log`` saves a copy."""
         warehouse, spark = self.warehouse, self.warehouse.spark
         entries = spark.read.schema(_ENTRIES).parquet(f"{self.folder}/entries")
         targets = [
@@ -44,7 +44,7 @@ class PendingBatch:
             *((warehouse.coverage(family), family, f"{family}_rows") for family in FAMILIES),
         ]
         writes = [
-            partial(table.upsert, entries.where(is_own), log.dates(count) if log else None)
+            partial(table.upsert, entries.where(is_own), log.sizes(count) if log else None)
             for table, is_own, count in targets
         ]
         make_folder(spark, f"{self.folder}/begun")

@@ -94,7 +94,12 @@ class DayTable:
 
     def dates(self, *counts: str) -> set[date]:
         """The days on which any of ``counts`` is above zero."""
-        return {row.date for row in self.rows if any(row[count] for count in counts)}
+        return set(self.sizes(*counts))
+
+    def sizes(self, *counts: str) -> dict[date, int]:
+        """The sum of ``counts`` on each day on which it is above zero."""
+        sums = ((row.date, sum(row[count] or 0 for count in counts)) for row in self.rows)
+        return {day: size for day, size in sums if size}
 
     def batches(self, size: int) -> Iterator["DayTable"]:
         """Consecutive parts of ``size`` days; 0 or less gives all days in one part."""

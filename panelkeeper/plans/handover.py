@@ -20,6 +20,7 @@ from panelkeeper.operators.frames import constant_frame, stack
 from panelkeeper.schemas import FAMILIES, KEY, SUSPECTS
 from panelkeeper.session import concurrently
 from panelkeeper.sources.files import exists, locate, partition_numbers
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.year_table import YearTable
 
@@ -55,7 +56,7 @@ def hand_over(snapshot: Snapshot, folder: str) -> DataFrame:
 def _write_years(rows: DataFrame, folder: str, area: str) -> DataFrame:
     """Write all years in one job, and give their folders the names of the layout."""
     spark, rows, table = rows.sparkSession, _at_midnight(rows), f"{folder}/{area}"
-    YearTable(spark, table, rows.schema).publish(rows)
+    YearTable(spark, table, rows.schema).overwrite(rows, day_sizes(rows))
     paths = {year: f"{table}/{year}.parquet" for year in partition_numbers(spark, table, "year")}
     for year, path in paths.items():
         system, partition = locate(spark, f"{table}/year={year}")

@@ -13,9 +13,9 @@ from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import DayTable
 from panelkeeper.schemas import KEY, STOCK
 from panelkeeper.scope import Policy, Scope
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
-from panelkeeper.sources.year_table import dates_of
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,10 @@ def settle_suspects(warehouse: Warehouse, tallies: DataFrame, scope: Scope) -> N
     booked before it leaves the suspects, so an interruption cannot lose its attempts.
     """
     is_spent = ledger.is_spent(scope.policy)
-    dates = (F.collect_set(F.when(test, F.col("date"))) for test in (~is_spent, is_spent))
-    retried, promoted = map(set, tallies.agg(*dates).first())
-    warehouse.book(tallies.where(is_spent), scope.as_of, promoted)
-    warehouse.suspects.apply_changes(tallies, is_spent, retried, promoted)
+    counts = F.count_if(~is_spent).alias("retried"), F.count_if(is_spent).alias("promoted")
+    log = DayTable.of(tallies.groupBy("date").agg(*counts))
+    warehouse.book(tallies.where(is_spent), scope.as_of, log.sizes("promoted"))
+    warehouse.suspects.apply_changes(tallies, is_spent, log.sizes("retried"), log.sizes("promoted"))
 
 
 def drop_resolved_suspects(warehouse: Warehouse, scope: Scope) -> int:
@@ -55,8 +55,9 @@ def drop_resolved_suspects(warehouse: Warehouse, scope: Scope) -> int:
     settled = warehouse.coverage(STOCK).read().union(booked)
     resolved = join_cells(warehouse.suspects.read(), settled, "left_semi")
     with staged(warehouse.spark, resolved) as rows:
-        warehouse.suspects.apply_changes(rows, F.lit(True), upserted=set(), removed=dates_of(rows))
-        return rows.count()
+        sizes = day_sizes(rows)
+        warehouse.suspects.apply_changes(rows, F.lit(True), upserted={}, removed=sizes)
+        return sizes.total()
 
 
 def audit_ledger(

@@ -12,6 +12,7 @@ from panelkeeper.operators.refill import refilled_rows
 from panelkeeper.schemas import ASSET_CLASSES, BAR_VALUES, FAMILIES, KEY, dataset_columns, schema_of
 from panelkeeper.session import checkpoint, concurrently
 from panelkeeper.sources.feeds import Feeds
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ def refresh_asset_classes(
     held = warehouse.stored_keys(assets).select("dataset", "symbol").distinct()
     # Repeats go first, which leaves no symbol with more rows in the join than it has days.
     with staged(warehouse.spark, keep_last(bars, BAR_VALUES).join(held, "symbol")) as rows:
-        puts = (partial(warehouse.put, a, rows.where(F.col("dataset") == a)) for a in assets)
+        puts = (partial(_put, warehouse, a, rows.where(F.col("dataset") == a)) for a in assets)
         concurrently(warehouse.spark, puts)
 
 
@@ -55,7 +56,7 @@ def refill_padded_rows(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     def refill(family: str) -> DataFrame:
         table = warehouse.store(family)
         rows = checkpoint(refilled_rows(table.read(), feeds.for_family(family), family))
-        table.upsert(rows)
+        table.upsert(rows, day_sizes(rows))
         return rows.select(F.lit(family).alias("dataset"), "*")
 
     return stack(concurrently(warehouse.spark, (partial(refill, family) for family in FAMILIES)))
@@ -67,4 +68,8 @@ def _upsert(warehouse: Warehouse, dataset: str, batch: DataFrame) -> None:
     columns = dataset_columns(dataset)
     typed = conform(batch, schema_of("seq", *KEY, *columns)).dropna(subset=list(KEY))
     with staged(warehouse.spark, keep_last(typed, columns)) as rows:
-        warehouse.put(dataset, rows)
+        _put(warehouse, dataset, rows)
+
+
+def _put(warehouse: Warehouse, dataset: str, saved: DataFrame) -> None:
+    warehouse.put(dataset, saved, day_sizes(saved))

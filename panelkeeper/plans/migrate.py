@@ -11,6 +11,7 @@ from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import DATASETS, NO_DATA, STOCK, SUSPECTS, dataset_schema
 from panelkeeper.session import concurrently
 from panelkeeper.sources.foreign import read_foreign_file, read_yearly_files
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def migrate_legacy_bars(
     size = legacy.cache_size(legacy_bars).first()
     if not dry_run:
         with staged(warehouse.spark, legacy.winning_bars(legacy_bars)) as winners:
-            warehouse.put(STOCK, winners)
+            warehouse.put(STOCK, winners, day_sizes(winners))
             if receipts:
                 legacy.file_receipts(legacy_bars, winners).write.parquet(receipts)
     return MigrationReport(size.legacy_files, size.legacy_rows, dry_run)

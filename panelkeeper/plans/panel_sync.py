@@ -96,4 +96,4 @@ def fetch_cells(feeds: Feeds, universe: Universe, blocked: DataFrame, days: DayT
 
 def _store(warehouse: Warehouse, cells: DataFrame, log: DayTable, family: str) -> None:
     rows = align.family_rows(cells, log.frame, family)
-    warehouse.store(family).upsert(rows, log.dates(f"{family}_rows"))
+    warehouse.store(family).upsert(rows, log.sizes(f"{family}_rows"))

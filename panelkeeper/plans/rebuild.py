@@ -13,6 +13,7 @@ from panelkeeper.plans.ledger_upkeep import AuditReport, audit_ledger
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Policy
 from panelkeeper.session import concurrently
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.warehouse import Warehouse
 
 
@@ -102,4 +103,5 @@ def rebuild_and_audit(
 
 def _rebuild(warehouse: Warehouse, dataset: str, years: Sequence[Row]) -> None:
     if own := {year.year for year in years if year.dataset == dataset}:
-        warehouse.coverage(dataset).overwrite(warehouse.store(dataset).read_years(own))
+        stored = warehouse.store(dataset).read_years(own)
+        warehouse.coverage(dataset).overwrite(stored, day_sizes(stored))

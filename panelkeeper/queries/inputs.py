@@ -14,6 +14,7 @@ from panelkeeper.scope import Scope
 from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.files import exists
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import new_folder
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.warehouse import Warehouse
@@ -78,8 +79,12 @@ class Inputs:
     def laid_out(self, datasets: Sequence[str]) -> Warehouse:
         """A new warehouse in which the snapshot's rows of ``datasets`` are written out by year."""
         warehouse = self.empty_warehouse()
-        writes = (partial(warehouse.store(d).overwrite, self.snapshot.rows(d)) for d in datasets)
-        concurrently(self.spark, writes)
+
+        def write(dataset: str) -> None:
+            rows = self.snapshot.rows(dataset)
+            warehouse.store(dataset).overwrite(rows, day_sizes(rows))
+
+        concurrently(self.spark, (partial(write, dataset) for dataset in datasets))
         return warehouse
 
     def indexed(self, datasets: Sequence[str]) -> Warehouse:

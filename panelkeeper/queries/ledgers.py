@@ -10,7 +10,6 @@ from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import KEY, STOCK
 from panelkeeper.scope import Scope
 from panelkeeper.session import checkpoint
-from panelkeeper.sources.scratch import staged
 
 
 def scan_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +31,7 @@ def book_suspensions(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     warehouse = data.working_copy()
     roster = keep_last(data.universe.restrict(data.feeds.roster()), ["is_suspended"])
     suspended = roster.where("is_suspended").selectExpr(*KEY, "'suspended' AS reason")
-    with staged(spark, suspended) as entries:
-        warehouse.book(entries, scope.as_of)
+    warehouse.book(suspended, scope.as_of)
     return warehouse.no_data.read()
 
 

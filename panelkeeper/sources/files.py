@@ -29,10 +29,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(_children(spark, folder))
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """The size and time of change of each file that Spark reads in ``folder``, in name order."""
+    return {
+        name: (entry.getLen(), entry.getModificationTime())
+        for name, entry in sorted(_children(spark, folder).items())
+        if not name.startswith(("_", "."))
+    }
 
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
@@ -47,3 +53,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not exists(spark, path):
         return constant_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def _children(spark: SparkSession, folder: str) -> dict[str, Any]:
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return {entry.getPath().getName(): entry for entry in entries}

@@ -10,7 +10,7 @@
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
@@ -23,8 +23,9 @@ from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, sta
 from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.files import exists
+from panelkeeper.sources.key_ranges import DaySizes
 from panelkeeper.sources.snapshot import Snapshot
-from panelkeeper.sources.year_table import YearTable, dates_of
+from panelkeeper.sources.year_table import YearTable
 
 _DATASET_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
@@ -107,22 +108,20 @@ class Warehouse:
             _tagged(self.coverage(dataset).read(start, end), dataset) for dataset in datasets
         )
 
-    def put(self, dataset: str, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+    def put(self, dataset: str, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Store rows with unique keys, then cover them.
 
         In this order an interruption leaves a gap that is fetched again, never a covered key
-        without data. ``rows`` are read more than once, so stage them if they are costly or
-        derive from this dataset.
+        without data. Pass the ``sizes`` of rows that are saved already; others are saved first.
         """
-        dates = dates_of(rows) if dates is None else dates
-        self.store(dataset).upsert(rows, dates)
-        self.coverage(dataset).upsert(rows, dates)
+        store = self.store(dataset)
+        with store.sized(rows, sizes) as (rows, sizes):
+            store.upsert(rows, sizes)
+            self.coverage(dataset).upsert(rows, sizes)
 
-    def book(
-        self, absences: DataFrame, as_of: datetime, dates: Collection[date] | None = None
-    ) -> None:
+    def book(self, absences: DataFrame, as_of: datetime, sizes: DaySizes | None = None) -> None:
         """Confirm unique keys as absent for their ``reason``, replacing any earlier entry."""
-        self.no_data.upsert(absences.withColumn("last_seen", wall_clock(as_of)), dates)
+        self.no_data.upsert(absences.withColumn("last_seen", wall_clock(as_of)), sizes)
 
     def _path(self, area: str, name: str) -> str:
         if not _DATASET_NAME.fullmatch(name):

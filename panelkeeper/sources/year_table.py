@@ -1,25 +1,42 @@
-"""A Parquet table with unique keys, partitioned by year, in files that are sorted by key."""
+"""A Parquet table with unique keys, partitioned by year.
+
+A year's files, taken in the order of their names, hold its rows in key order. A name starts with
+the first day that its write could hold, so an appended day sorts behind all that was there before::
+
+    year=2025/part-from0101-00000-<id>.parquet   the year as it was last rewritten,
+    year=2025/part-from0101-00001-<id>.parquet   one file per range of keys
+    year=2025/part-from0314-00000-<id>.parquet   an append that begins on 14 March
+"""
 
 import re
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import MAXYEAR, MINYEAR, date
+from hashlib import blake2b
 from secrets import randbits
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from panelkeeper.functions.dates import in_days, in_range, in_years
+from panelkeeper.functions.dates import covering_ranges, in_days, in_range, in_ranges, in_years
 from panelkeeper.functions.values import is_true
-from panelkeeper.operators.frames import constant_frame
+from panelkeeper.operators.frames import constant_frame, stack
 from panelkeeper.schemas import KEY
-from panelkeeper.sources.files import child_names, partition_numbers
+from panelkeeper.sources.files import data_files, partition_numbers
+from panelkeeper.sources.key_ranges import DaySizes, KeyRanges, day_sizes
+from panelkeeper.sources.scratch import staged
 
 # After so many appends, about a month of trading days, the next one rewrites its year.
 MAX_APPENDS = 20
-# Spark puts the same UUID into the names of all files of one write.
-_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+_ALL_YEARS = range(MINYEAR, MAXYEAR + 1)
+_NEW_YEAR = "0101"
+# Spark adds the number of the task, and a UUID that all files of one write share.
+_ORDERED_FILE = re.compile(r"part-from(?P<first_day>[0-9]{4})-[0-9]{5}-(?P<write>[0-9a-f-]{36})")
+# A read of one symbol decodes about two of a day's pages. The limits are rows per page.
+_PAGES_PER_DAY, _SMALLEST_PAGE, _LARGEST_PAGE = 32, 128, 20_000
 
 
 def dates_of(rows: DataFrame) -> set[date]:
@@ -35,8 +52,15 @@ class YearTable:
     so a write may read its own table and any task can be retried. There must be one writer at a
     time, and a DataFrame read before a write must not be used after it.
 
-    ``seed`` holds the rows of the years that have not been written yet. It lets a job work on a
-    copy of a large table while paying only for the years that it changes.
+    A write computes its rows once, into a scratch table, and counts them by day. A caller whose
+    rows are in a table already saves that copy by passing their ``sizes``.
+
+    Attributes:
+        seed: the rows of the years that have not been written yet. It lets a job work on a copy of
+            a large table while paying only for the years that it changes.
+        probes: whole numbers, by name and SQL formula, that the files hold only so that their
+            statistics can answer :meth:`sizes_where`. They are null in the seed and in older files.
+        is_read_by_symbol: cut each day into many pages, so that page indexes can skip symbols.
     """
 
     spark: SparkSession
@@ -44,6 +68,8 @@ class YearTable:
     schema: StructType
     seed: DataFrame | None = None
     key: tuple[str, ...] = KEY
+    probes: Mapping[str, str] = field(default_factory=dict)
+    is_read_by_symbol: bool = False
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. An absent table has none."""
@@ -54,137 +80,185 @@ class YearTable:
         """The rows of some dates. The years between them are not opened."""
         return self._scan(_years(dates)).where(in_days(dates))
 
+    def read_around(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates and of the short gaps between them, which keeps a plan small."""
+        return self._scan(_years(dates)).where(in_ranges(covering_ranges(dates)))
+
     def read_years(self, years: set[int]) -> DataFrame:
         """The rows of some years."""
         return self._scan(years).where(in_years(years))
 
-    def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+    def read_as_filed(self, years: Collection[int] = _ALL_YEARS) -> DataFrame:
+        """The written rows and where each lies: ``year``, ``file_name`` and ``row_index``."""
+        filed = StructType([*self.schema, StructField("year", IntegerType())])
+        folders = [self._folder(year) for year in self.written_years() if year in years]
+        if not folders:
+            nothing = constant_frame(self.spark, [], filed)
+            return nothing.selectExpr("*", "'' AS file_name", "0L AS row_index")
+        rows = self.spark.read.schema(filed).option("basePath", self.path).parquet(*folders)
+        return rows.select("*", "_metadata.file_name", "_metadata.row_index")
+
+    def sizes_where(self, condition: Column) -> Counter[date]:
+        """How many rows of each date meet ``condition``, which may use the ``probes``."""
+        probes = StructType([StructField(name, LongType()) for name in self.probes])
+        rows = stack([self._scan(_ALL_YEARS, *probes), constant_frame(self.spark, [], probes)])
+        return day_sizes(rows.where(condition))
+
+    def written_years(self) -> list[int]:
+        """The years that have a folder, in ascending order."""
+        return partition_numbers(self.spark, self.path, "year")
+
+    def ordered_writes(self, year: int) -> int | None:
+        """How many writes a year's files come from, or ``None`` if their order is not assured."""
+        names = [_ORDERED_FILE.match(name) for name in data_files(self.spark, self._folder(year))]
+        return len({name["write"] for name in names}) if all(names) else None
+
+    def versions(self, dates: Collection[date]) -> dict[date, int]:
+        """For each date, a digest of the files that may hold its rows. None of them is opened."""
+        years = _years(dates)
+        seeded = {_NEW_YEAR: 0 if self.seed is None else _digest(self.seed.semanticHash())}
+        by_first_day = dict.fromkeys(years, seeded)
+        for year in years.intersection(self.written_years()):
+            files = defaultdict(list)
+            for name, stamp in data_files(self.spark, self._folder(year)).items():
+                ordered = _ORDERED_FILE.match(name)
+                files[ordered["first_day"] if ordered else _NEW_YEAR].append((name, stamp))
+            by_first_day[year] = {first_day: _digest(own) for first_day, own in files.items()}
+        return {
+            day: _digest([v for first, v in by_first_day[day.year].items() if first <= _mark(day)])
+            for day in dates
+        }
+
+    def upsert(self, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.
 
         Rows that only extend a year, as a daily increment does, are appended without rewriting it,
-        until it has had ``MAX_APPENDS`` and is due for compaction. ``dates`` saves a pass over
-        ``rows`` when the caller knows all their dates already.
+        until it has had ``MAX_APPENDS`` and is due for compaction.
         """
-        dates = dates_of(rows) if dates is None else dates
-        if not dates:
-            return
-        if not self._is_fragmented(min(dates).year) and self._is_extended_by(dates):
-            self._write(self._lay_out(rows.select(*self.schema.names)), mode="append")
-        else:
-            self._write(self._merged(rows, _years(dates), is_removal=F.lit(False)))
+        with self.sized(rows, sizes) as (rows, sizes):
+            if sizes and self._can_append(sizes):
+                self._write(KeyRanges.of(rows, sizes).deal(rows), sizes, append_from=min(sizes))
+            else:
+                self.apply_changes(rows, F.lit(False), upserted=sizes, removed={})
 
     def apply_changes(
-        self, rows: DataFrame, is_removal: Column, upserted: set[date], removed: set[date]
+        self, rows: DataFrame, is_removal: Column, upserted: DaySizes, removed: DaySizes
     ) -> None:
         """In one rewrite, remove the keys of the rows that are ``is_removal`` and upsert the rest.
 
-        ``upserted`` and ``removed`` are the dates of the two kinds of row.
+        ``upserted`` and ``removed`` are the sizes of the two kinds of row. Dealt out for writing, a
+        key's old and new row are neighbours, so no join is needed.
         """
-        touched, occupied = _years(upserted | removed), _years(upserted)
+        touched, occupied = _years({*upserted, *removed}), _years(upserted)
         if not touched:
             return
-        merged = self._merged(rows, touched, is_removal)
+        stored, sizes = self.read_years(touched), Counter(upserted) + Counter(removed)
+        if self.seed is not None or touched.intersection(self.written_years()):
+            sizes += day_sizes(stored)
+        old = stored.selectExpr("*", "false AS is_new", "false AS is_removal")
+        both = old.union(rows.select(*self.schema.names, F.lit(True), is_removal))
+        versions = Window.partitionBy("year", *self.key, "range").orderBy("is_new")
+        merged = (
+            _with_year(KeyRanges.of(both, sizes).deal(both))
+            .withColumn("successor", F.lead("is_new").over(versions))
+            .where("successor IS NULL AND NOT is_removal")
+        )
         if occupied != touched:
             occupied = _years(dates_of(merged))
         if occupied:
-            self._write(merged)
+            self._write(merged, sizes)
         self.clear(touched - occupied)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Make rows with unique keys the whole content of the years in which they are dated."""
-        self._write(self._lay_out(rows.select(*self.schema.names)))
-
-    def publish(self, rows: DataFrame) -> None:
-        """Like :meth:`overwrite`, but a year's files also follow each other in key order.
-
-        That suits readers who just concatenate them, and costs a sampling pass over ``rows``.
-        """
-        self._write(rows.select(*self.schema.names, _year()).repartitionByRange(*self.key))
+        with self.sized(rows, sizes) as (rows, sizes):
+            self._write(KeyRanges.of(rows, sizes).deal(rows), sizes)
 
     def clear(self, years: Collection[int]) -> None:
         """Leave some years without rows, which a dynamic overwrite cannot do."""
         for year in years:
-            self._nothing().write.mode("overwrite").parquet(self._folder(year))
-
-    def delete_where(self, condition: Column) -> int:
-        """Remove the rows that meet ``condition`` and return their number."""
-        doomed = is_true(condition)
-        years = (
-            self.read()
-            .groupBy(F.year("date").alias("year"))
-            .agg(F.count_if(doomed).alias("removed"), F.count_if(~doomed).alias("kept"))
-            .where("removed > 0")
-            .collect()
-        )
-        if shrinking := {row.year for row in years if row.kept}:
-            self.overwrite(self.read_years(shrinking).where(~doomed))
-        self.clear([row.year for row in years if not row.kept])
-        return sum(row.removed for row in years)
+            _named(self._nothing().write, _NEW_YEAR).mode("overwrite").parquet(self._folder(year))
+
+    def delete_where(self, condition: Column, sizes: DaySizes | None = None) -> int:
+        """Remove the rows that meet ``condition``, of these ``sizes``, and return their number."""
+        doomed = self.sizes_where(condition) if sizes is None else Counter(sizes)
+        if doomed:
+            stored = self.read_years(_years(doomed))
+            if kept := day_sizes(stored) - doomed:
+                self.overwrite(stored.where(~is_true(condition)), kept)
+            self.clear(_years(doomed) - _years(kept))
+        return doomed.total()
+
+    @contextmanager
+    def sized(
+        self, rows: DataFrame, sizes: DaySizes | None
+    ) -> Iterator[tuple[DataFrame, DaySizes]]:
+        """This table's columns of ``rows`` and their sizes; from a scratch copy if none are given."""
+        rows = rows.select(*self.schema.names)
+        if sizes is not None:
+            yield rows, sizes
+            return
+        with staged(self.spark, rows) as saved:
+            yield saved, day_sizes(saved)
 
     def _folder(self, year: int) -> str:
         return f"{self.path}/year={year:d}"
 
-    def _written_years(self) -> list[int]:
-        return partition_numbers(self.spark, self.path, "year")
-
     def _nothing(self) -> DataFrame:
         return constant_frame(self.spark, [], self.schema)
 
-    def _scan(self, years: Collection[int]) -> DataFrame:
+    def _scan(self, years: Collection[int], *extra: StructField) -> DataFrame:
         """At least the rows of ``years``. A partition filter would list all other years first."""
-        written = [year for year in self._written_years() if year in years]
-        if not written:
-            return self._nothing() if self.seed is None else self.seed
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, written))
-        if self.seed is None or len(written) == len(years):
-            return rows
-        return rows.unionByName(self.seed.where(~in_years(written)))
-
-    def _is_extended_by(self, dates: Collection[date]) -> bool:
-        """Whether ``dates`` lie in one written year and after all of its rows."""
+        written = self.written_years()
+        folders = [self._folder(year) for year in written if year in years]
+        parts = []
+        if folders:
+            reader = self.spark.read.schema(StructType([*self.schema, *extra]))
+            parts.append(reader.parquet(*folders))
+        if self.seed is not None and len(folders) < len(years):
+            parts.append(self.seed.where(~in_years(written)) if written else self.seed)
+        return stack(parts or [self._nothing()])
+
+    def _can_append(self, dates: Collection[date]) -> bool:
+        """Whether ``dates`` lie after all rows of one year that is in order and has room."""
         first = min(dates)
         return (
             first.year == max(dates).year
-            and first.year in self._written_years()
+            and self.ordered_writes(first.year) in range(1, MAX_APPENDS + 1)
             and self.read(first, date(first.year, 12, 31)).isEmpty()
         )
 
-    def _is_fragmented(self, year: int) -> bool:
-        names = " ".join(child_names(self.spark, self._folder(year)))
-        return len(set(_WRITE_ID.findall(names))) > MAX_APPENDS
-
-    def _merged(self, rows: DataFrame, years: set[int], is_removal: Column) -> DataFrame:
-        """Laid out for writing, a key's old and new row are neighbours, so no join is needed."""
-        stored = self.read_years(years).selectExpr("*", "false AS is_new", "false AS is_removal")
-        both = stored.union(rows.select(*self.schema.names, F.lit(True), is_removal))
-        versions = Window.partitionBy("year", *self.key, "week").orderBy("is_new")
-        return (
-            self._lay_out(both)
-            .withColumn("successor", F.lead("is_new").over(versions))
-            .where("successor IS NULL AND NOT is_removal")
-        )
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Deal out whole weeks, which needs no sample. A week has at most seven keys per symbol."""
-        week = F.trunc("date", "week").alias("week")
-        return rows.select("*", _year(), week).repartition("week")
-
-    def _write(self, laid_out: DataFrame, mode: str = "overwrite") -> None:
+    def _write(self, dealt: DataFrame, sizes: DaySizes, append_from: date | None = None) -> None:
+        probes = (f"{formula} AS {name}" for name, formula in self.probes.items())
+        rows = _with_year(dealt).selectExpr(*self.schema.names, *probes, "year")
+        writer = rows.sortWithinPartitions("year", *self.key).write.partitionBy("year")
+        if self.is_read_by_symbol:
+            page = max(max(sizes.values(), default=0) // _PAGES_PER_DAY, _SMALLEST_PAGE)
+            writer.option("parquet.page.row.count.limit", min(page, _LARGEST_PAGE))
         (
-            laid_out.select(*self.schema.names, "year")
-            .sortWithinPartitions("year", *self.key)
-            .write.mode(mode)
+            _named(writer, _mark(append_from) if append_from else _NEW_YEAR)
+            .mode("append" if append_from else "overwrite")
             .option("partitionOverwriteMode", "dynamic")
             # With the default id, an append would also commit the tasks left by a run that died.
             .option("mapreduce.job.application.attempt.id", randbits(31))
-            .partitionBy("year")
             .parquet(self.path)
         )
 
 
-def _year() -> Column:
-    refusal = F.raise_error("a row without a date cannot be stored")
-    return F.coalesce(F.year("date"), refusal).alias("year")
+def _named(writer: DataFrameWriter, first_day: str) -> DataFrameWriter:
+    return writer.option("mapreduce.output.basename", f"part-from{first_day}")
+
+
+def _mark(day: date) -> str:
+    return f"{day.month:02}{day.day:02}"
+
+
+def _digest(value: object) -> int:
+    return int.from_bytes(blake2b(repr(value).encode(), digest_size=8).digest(), signed=True)
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows if "year" in rows.columns else rows.withColumn("year", F.year("date"))
 
 
 def _years(dates: Collection[date]) -> set[int]:

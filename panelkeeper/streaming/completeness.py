@@ -108,7 +108,7 @@ class CompletenessStream:
             arrived = self._arrivals(stale.all_dates, before_batch).rows
             counts = day_status(universe.on(stale.frame), arrived, blocked)
             status = DayTable.of(join_days(counts, stale.frame))
-            self._status.upsert(status.frame, status.all_dates)
+            self._status.upsert(status.frame, dict.fromkeys(status.all_dates, 1))
 
     def _arrivals(self, dates: set[date], batch_id: int) -> CellState:
         path = f"{self.folder}/arrivals"

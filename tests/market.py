@@ -139,3 +139,28 @@ def files_under(folder: str | Path) -> dict[str, int]:
     """Every file with its time of change, to show that something was left alone."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path): path.stat().st_mtime_ns for path in files}
+
+
+def keys_by_file(folder: str | Path) -> list[list[tuple]]:
+    """The keys of every file under ``folder`` as they lie there, in the order of the names."""
+    files = sorted(Path(folder).rglob("[!._]*.parquet"))
+    tables = (pq.ParquetFile(file).read(list(schemas.KEY)) for file in files)
+    return [list(zip(*table.to_pydict().values(), strict=True)) for table in tables]
+
+
+def scanned_rows(table: DataFrame) -> int:
+    """Run a query, and return how many rows its file scans had to decode."""
+    execution = table._jdf.queryExecution()
+    execution.toRdd().count()
+    plans, total = [execution.executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += plan.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        plans += map(plan.children().apply, range(plan.children().size()))
+    return total

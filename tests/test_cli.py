@@ -118,8 +118,8 @@ def test_a_repeated_bar_sync_journals_every_run(run, tmp_path):
 
 
 def test_sigterm_stops_a_rebuild_between_years(run, monkeypatch):
-    def overwrite_and_signal(table, rows):
-        overwrite(table, rows)
+    def overwrite_and_signal(*arguments):
+        overwrite(*arguments)
         signal.raise_signal(signal.SIGTERM)
 
     run("import-snapshot {W} --source {data}")

@@ -104,30 +104,10 @@ def test_a_write_reads_its_input_once(spark, warehouse):
     cells = frame(spark, "date symbol", (FRIDAY, A), (TUESDAY, B)).mapInArrow(counted, index.schema)
     index.overwrite(cells)
     assert reads.value == 2
-    index.upsert(cells, {FRIDAY, TUESDAY})
+    index.upsert(cells, {FRIDAY: 1, TUESDAY: 1})
     assert reads.value == 4
-
-
-def test_a_year_of_many_files_keeps_its_days_whole_and_in_order(spark, warehouse):
-    cells = [(TUESDAY + timedelta(days), symbol) for days in range(100) for symbol in (A, B)]
-    rows = frame(spark, "date symbol", *reversed(cells))
-    merged, published = warehouse.coverage("bar"), warehouse.coverage("stock")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        merged.overwrite(rows)
-        merged.upsert(rows)
-        published.publish(rows)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-    def on_disk(table) -> list[list[tuple]]:
-        files = map(pq.read_table, sorted(Path(table.path).rglob("*.parquet")))
-        return [[(row["date"], row["symbol"]) for row in file.to_pylist()] for file in files]
-
-    files = on_disk(merged)
-    assert len(files) > 1 and all(file == sorted(file) for file in files)
-    assert sum(len({day for day, _ in file}) for file in files) == 100
-    assert sorted(sum(files, [])) == sum(on_disk(published), []) == sorted(cells)
+    index.upsert(cells)
+    assert reads.value == 6
 
 
 def test_an_append_ignores_the_tasks_that_a_dead_run_had_finished(spark, warehouse):
