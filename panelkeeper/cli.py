@@ -18,6 +18,7 @@ from pyspark.sql import Row, SparkSession
 from panelkeeper.operators import coverage, gaps, store_quality
 from panelkeeper.operators.ledger import live_entries
 from panelkeeper.plans import bar_sync, export, ledger_upkeep, merge, migrate, panel_sync
+from panelkeeper.plans.compaction import compact
 from panelkeeper.plans.control import Control, SyncReport
 from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.rebuild import rebuild_and_audit
@@ -115,6 +116,10 @@ class Commands:
         """Fill padded rows whose data has arrived since."""
         return {"filled_rows": merge.refill_padded_rows(self._warehouse, self._feeds).count()}
 
+    def compact(self) -> object:
+        """Rewrite the years that lie in too many files or out of key order."""
+        return compact(self._warehouse, self.options.dry_run)
+
     def overview(self) -> object:
         """Show what is covered and what still has to be synced."""
         covered = self._warehouse.covered_keys(DATASETS)
@@ -299,6 +304,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.audit: (*_IN_SCOPE, "--dry-run"),
     Commands.expire: ("--warehouse", "--as-of"),
     Commands.refill: ("--warehouse", "--feeds"),
+    Commands.compact: ("--warehouse", "--dry-run"),
     Commands.overview: _IN_SCOPE,
     Commands.accept: _IN_SCOPE,
     Commands.export: ("--warehouse", "--feeds", "--output"),

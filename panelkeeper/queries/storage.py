@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.operators.frames import stack
+from panelkeeper.operators.layout import year_layouts
 from panelkeeper.operators.legacy import migration_preview
 from panelkeeper.plans import merge
+from panelkeeper.plans.compaction import filed_rows
 from panelkeeper.plans.export import export_wide_panel
 from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.migrate import migrate_legacy_bars
@@ -58,6 +60,15 @@ def upsert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_with_coverage(warehouse, "valuation")
 
 
+def merged_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files of each valuation year hold after a merge, and whether they are in order."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.laid_out(["valuation"])
+    merge.upsert_family(warehouse, "valuation", data.feeds.metrics("valuation"))
+    filed = filed_rows({"valuation": warehouse.store("valuation")})
+    return year_layouts(filed).drop("table", "files")
+
+
 def upsert_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset classes after each has received the newest bars of the symbols that it holds."""
     data = Inputs(spark, data_dir)

@@ -22,7 +22,7 @@ from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
 from panelkeeper.operators.ledger import tally_attempts
 from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
-from panelkeeper.sources.files import exists
+from panelkeeper.sources.files import child_names, exists
 from panelkeeper.sources.key_ranges import DaySizes
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.year_table import YearTable
@@ -64,6 +64,15 @@ class Warehouse:
         seed = tally_attempts(self.copy_of.saved_suspects()) if self.copy_of else None
         return YearTable(self.spark, self._path("ledger", "suspect"), SUSPECTS, seed)
 
+    def written_tables(self) -> dict[str, YearTable]:
+        """Every table that has been written, by its folder under ``root``."""
+        tables = [self.no_data, self.suspects]
+        for area, table in ("store", self.store), ("coverage", self.coverage):
+            names = child_names(self.spark, f"{self.root}/{area}")
+            tables += map(table, filter(_DATASET_NAME.fullmatch, names))
+        written = (table for table in tables if table.written_years())
+        return {table.path.removeprefix(f"{self.root}/"): table for table in written}
+
     def read(
         self,
         dataset: str,

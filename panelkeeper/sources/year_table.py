@@ -88,7 +88,7 @@ class YearTable:
         """The rows of some years."""
         return self._scan(years).where(in_years(years))
 
-    def read_as_filed(self, years: Collection[int] = _ALL_YEARS) -> DataFrame:
+    def read_as_filed(self, years: Collection[int]) -> DataFrame:
         """The written rows and where each lies: ``year``, ``file_name`` and ``row_index``."""
         filed = StructType([*self.schema, StructField("year", IntegerType())])
         folders = [self._folder(year) for year in self.written_years() if year in years]
