@@ -1,5 +1,7 @@
 """The two absence ledgers: ``no_data`` for confirmed absences, suspects for cells still retried."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ from panelkeeper.operators.universe import Universe
 from panelkeeper.schemas import KEY, SUSPECTS, UNEXPLAINED_REASONS
 from panelkeeper.scope import Policy, Scope
 
+_EPOCH = datetime(1970, 1, 1)
+_NEVER = 2**63 - 1
+_BOOKED_AT = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{_EPOCH}', last_seen)"
+_IS_UNEXPLAINED = f"reason IN {UNEXPLAINED_REASONS}"
+# Spark pushes no filter on a zone-free time into Parquet, and the least time of all entries could
+# not tell an old suspension from a due anomaly. So the files also hold one number per review period.
+REVIEW_PROBES = {
+    "unexplained_since": f"coalesce(if({_IS_UNEXPLAINED}, {_BOOKED_AT}, NULL), {_NEVER})",
+    "explained_since": f"coalesce(if({_IS_UNEXPLAINED}, NULL, {_BOOKED_AT}), {_NEVER})",
+}
+
 
 def is_unexplained() -> Column:
     """Whether an entry's reason leaves open that the data exists after all."""
@@ -36,6 +49,17 @@ def is_expired(scope: Scope) -> Column:
     return is_true(review_at(scope.policy) < wall_clock(scope.as_of))
 
 
+def may_be_expired(scope: Scope) -> Column:
+    """A test of the :data:`REVIEW_PROBES` by which Parquet skips every row group with nothing due.
+
+    All expired entries pass it, and so do those that were written without probes.
+    """
+    periods = scope.policy.short_review_days, scope.policy.long_review_days
+    limits = ((scope.as_of - _EPOCH - timedelta(days)) // timedelta.resolution for days in periods)
+    tests = (f"{probe} < {limit}L OR {probe} IS NULL" for probe, limit in zip(REVIEW_PROBES, limits))
+    return F.expr(" OR ".join(tests))
+
+
 def is_spent(policy: Policy) -> Column:
     """Whether a suspect has failed often enough to be confirmed as absent."""
     return F.col("attempts") >= policy.max_attempts
@@ -46,6 +70,22 @@ def live_entries(no_data: DataFrame, scope: Scope) -> DataFrame:
     return no_data.where(~is_expired(scope))
 
 
+def review_schedule(no_data: DataFrame, scope: Scope) -> DataFrame:
+    """How many entries of each reason the sync at each day's settlement will reopen.
+
+    Those that are overdue fall to the first settlement from ``as_of`` on. An entry without a time
+    is never reviewed, and has no ``review_day``.
+    """
+    settlement = F.expr(f"INTERVAL '{scope.policy.settlement.isoformat()}' HOUR TO SECOND")
+    waits_until = F.greatest(review_at(scope.policy), wall_clock(scope.as_of - timedelta.resolution))
+    review_day = F.when(F.col("last_seen").isNotNull(), (waits_until - settlement).cast("date") + 1)
+    return no_data.groupBy(review_day.alias("review_day"), "reason").agg(
+        F.count("*").alias("entries"),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+    )
+
+
 def upgrade_suspects(suspects: DataFrame) -> DataFrame:
     """Bring suspect rows of the older format, which had no reason or time, to the current one."""
     return conform(suspects, SUSPECTS).fillna("unknown", ["reason"])

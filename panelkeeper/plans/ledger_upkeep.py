@@ -1,5 +1,6 @@
 """Keep the absence ledgers honest: expire, promote and audit their entries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from panelkeeper.operators import ledger
 from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.control import DayTable
-from panelkeeper.schemas import KEY, STOCK
+from panelkeeper.schemas import KEY, NO_DATA, STOCK
 from panelkeeper.scope import Policy, Scope
 from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import staged
@@ -27,9 +28,22 @@ class AuditReport:
     details: tuple[Row, ...] = ()
 
 
-def expire_absences(warehouse: Warehouse, scope: Scope) -> int:
-    """Remove the entries that are due for review, so that their cells become gaps again."""
-    return warehouse.no_data.delete_where(ledger.is_expired(scope))
+def due_entries(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """The entries that are due for review. A row group that has none is not read."""
+    candidates = warehouse.no_data.read_probed().where(ledger.may_be_expired(scope))
+    return candidates.where(ledger.is_expired(scope)).select(*NO_DATA.names)
+
+
+def expire_absences(
+    warehouse: Warehouse, scope: Scope, on_reopened: Callable[[set[date]], None] = lambda days: None
+) -> int:
+    """Remove the entries that are due for review, so that their cells become gaps again.
+
+    Returns their number, and tells ``on_reopened`` their dates.
+    """
+    due = day_sizes(due_entries(warehouse, scope))
+    on_reopened(set(due))
+    return warehouse.no_data.delete_where(ledger.is_expired(scope), due)
 
 
 def settle_suspects(warehouse: Warehouse, tallies: DataFrame, scope: Scope) -> None:

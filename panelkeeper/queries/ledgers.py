@@ -10,6 +10,7 @@ from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import KEY, STOCK
 from panelkeeper.scope import Scope
 from panelkeeper.session import checkpoint
+from panelkeeper.sources.key_ranges import day_sizes
 
 
 def scan_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,24 @@ def ledger_expire(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCO
     return warehouse.no_data.read().withColumn("review_at", ledger.review_at(scope.policy))
 
 
+def ledger_due_entries(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The entries that an expiry would remove now, found by the statistics of the saved ledger."""
+    data = Inputs(spark, data_dir, scope)
+    warehouse = data.empty_warehouse()
+    warehouse.no_data.overwrite(data.snapshot.no_data, day_sizes(data.snapshot.no_data))
+    due = ledger_upkeep.due_entries(warehouse, scope)
+    return due.withColumn("review_at", ledger.review_at(scope.policy))
+
+
+def ledger_review_schedule(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """How many absences each coming evening will reopen, to foresee the heavy ones."""
+    return ledger.review_schedule(Inputs(spark, data_dir).snapshot.no_data, scope)
+
+
 def suspect_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts so far of every key in the retry log, with its latest reason and time."""
     return ledger.tally_attempts(Inputs(spark, data_dir).snapshot.retry_log)

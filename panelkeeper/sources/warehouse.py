@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
-from panelkeeper.operators.ledger import tally_attempts
+from panelkeeper.operators.ledger import REVIEW_PROBES, tally_attempts
 from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.files import child_names, exists
 from panelkeeper.sources.key_ranges import DaySizes
@@ -56,7 +56,8 @@ class Warehouse:
     def no_data(self) -> YearTable:
         """The confirmed absences. One entry serves every dataset."""
         seed = self.copy_of.no_data if self.copy_of else None
-        return YearTable(self.spark, self._path("ledger", "no_data"), NO_DATA, seed)
+        path = self._path("ledger", "no_data")
+        return YearTable(self.spark, path, NO_DATA, seed, probes=REVIEW_PROBES)
 
     @cached_property
     def suspects(self) -> YearTable:

@@ -59,7 +59,7 @@ class YearTable:
         seed: the rows of the years that have not been written yet. It lets a job work on a copy of
             a large table while paying only for the years that it changes.
         probes: whole numbers, by name and SQL formula, that the files hold only so that their
-            statistics can answer :meth:`sizes_where`. They are null in the seed and in older files.
+            statistics can prune :meth:`read_probed`. They are null in the seed and in older files.
         is_read_by_symbol: cut each day into many pages, so that page indexes can skip symbols.
     """
 
@@ -98,11 +98,10 @@ class YearTable:
         rows = self.spark.read.schema(filed).option("basePath", self.path).parquet(*folders)
         return rows.select("*", "_metadata.file_name", "_metadata.row_index")
 
-    def sizes_where(self, condition: Column) -> Counter[date]:
-        """How many rows of each date meet ``condition``, which may use the ``probes``."""
+    def read_probed(self) -> DataFrame:
+        """All rows with their ``probes``."""
         probes = StructType([StructField(name, LongType()) for name in self.probes])
-        rows = stack([self._scan(_ALL_YEARS, *probes), constant_frame(self.spark, [], probes)])
-        return day_sizes(rows.where(condition))
+        return stack([self._scan(_ALL_YEARS, *probes), constant_frame(self.spark, [], probes)])
 
     def written_years(self) -> list[int]:
         """The years that have a folder, in ascending order."""
@@ -181,7 +180,7 @@ class YearTable:
 
     def delete_where(self, condition: Column, sizes: DaySizes | None = None) -> int:
         """Remove the rows that meet ``condition``, of these ``sizes``, and return their number."""
-        doomed = self.sizes_where(condition) if sizes is None else Counter(sizes)
+        doomed = day_sizes(self.read().where(condition)) if sizes is None else Counter(sizes)
         if doomed:
             stored = self.read_years(_years(doomed))
             if kept := day_sizes(stored) - doomed:

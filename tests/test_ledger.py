@@ -2,14 +2,34 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from panelkeeper import Policy, Scope
 from panelkeeper.operators import ledger
-from panelkeeper.plans.ledger_upkeep import audit_ledger, expire_absences, settle_suspects
+from panelkeeper.plans.ledger_upkeep import (
+    audit_ledger,
+    due_entries,
+    expire_absences,
+    settle_suspects,
+)
 from panelkeeper.queries.ledgers import ledger_recheck_sample
-from tests.market import FRIDAY, NOW, SCOPE, TUESDAY, A, B, C, Market, files_under, frame, rows_of
+from tests.market import (
+    FRIDAY,
+    NOW,
+    SCOPE,
+    TUESDAY,
+    A,
+    B,
+    C,
+    Market,
+    files_under,
+    frame,
+    rows_of,
+    scanned_rows,
+    write_rows,
+)
 from tests.sql_check import select
 
 ENTRY = "date symbol reason last_seen"
@@ -50,6 +70,46 @@ def test_entries_expire_strictly_after_the_period_of_their_reason(spark, warehou
     assert expire_absences(warehouse, SCOPE) == 0
 
 
+def test_only_row_groups_with_a_due_entry_are_read(spark, warehouse):
+    # Neither the least time nor the reasons of this year would show that nothing in it is due.
+    mixed = [
+        (TUESDAY, "1", "suspended", NOW - timedelta(days=364)),
+        (TUESDAY, "2", "anomaly", NOW - timedelta(days=30)),
+        (TUESDAY, "3", "unknown", None),
+    ]
+    warehouse.no_data.upsert(frame(spark, ENTRY, *mixed, *entries(FRIDAY, 50, "boundary")))
+    assert scanned_rows(due_entries(warehouse, SCOPE)) == 0
+
+    a_moment_later = Scope(NOW + timedelta.resolution)
+    assert scanned_rows(due_entries(warehouse, a_moment_later)) == len(mixed)
+    assert rows_of(due_entries(warehouse, a_moment_later)) == [mixed[1]]
+    other_periods = Scope(NOW, policy=Policy(short_review_days=900, long_review_days=10))
+    assert rows_of(due_entries(warehouse, other_periods)) == [mixed[0]]
+
+
+def test_entries_in_files_without_probes_expire_too(warehouse):
+    rows = [
+        {"date": FRIDAY, "symbol": symbol, "reason": "anomaly", "last_seen": NOW - timedelta(age)}
+        for symbol, age in ((A, 31), (B, 29))
+    ]
+    table = warehouse.no_data
+    write_rows(Path(table.path, "year=2023/older.parquet"), rows, table.schema)
+    assert expire_absences(warehouse, SCOPE) == 1
+    assert rows_of(table.read(), "symbol") == [(B,)]
+    assert scanned_rows(due_entries(warehouse, SCOPE)) == 0
+
+
+def test_the_schedule_names_the_evening_that_reopens_an_entry(spark):
+    booked = NOW.replace(hour=18) - timedelta(days=30)
+    times = [None, booked - timedelta(days=9), booked - timedelta.resolution, booked]
+    no_data = frame(spark, ENTRY, *((FRIDAY, A, "anomaly", time) for time in times))
+    assert rows_of(ledger.review_schedule(no_data, SCOPE), "review_day entries") == [
+        (None, 1),
+        (NOW.date(), 2),
+        (NOW.date() + timedelta(days=1), 1),
+    ]
+
+
 def test_the_whole_ledger_can_expire_and_be_used_again(spark, warehouse):
     warehouse.no_data.upsert(frame(spark, ENTRY, *entries(FRIDAY, 2, "boundary")))
     assert expire_absences(warehouse, Scope(NOW + timedelta(days=400))) == 2
