@@ -145,6 +145,13 @@ class Commands:
         self.exit_code = 0 if all(check.passed for check in checks) else 1
         return {check.check_name: check.violations for check in checks}
 
+    def extract(self) -> object:
+        """Write one dataset's rows of a date range and of some symbols."""
+        options = self.options
+        rows = self._warehouse.read(options.dataset, options.start, options.end, options.symbols)
+        rows.write.parquet(options.output)
+        return {"written": options.output}
+
     def export(self) -> object:
         """Write the families as one wide table."""
         families = {family: self._warehouse.read(family) for family in FAMILIES}
@@ -285,8 +292,10 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files per feed in a micro-batch"},
     "--first-evening": {**_DAY, "help": "the first day that booking closes (default: today)"},
     "--datasets": {"nargs": "+", "default": FAMILIES, "help": "default: the three families"},
+    "--symbols": {"nargs": "+", "help": "default: all symbols"},
     "--data": {"required": True, "help": "the folder with the feeds and the warehouse"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "dataset": {"help": "a family or an asset class"},
     "table": {"help": "a family, an asset class, no_data or suspect"},
     "kind": {
         "choices": ("panels", "booking", "completeness", "pairs", "changes", "arrivals", "retries")
@@ -307,6 +316,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.compact: ("--warehouse", "--dry-run"),
     Commands.overview: _IN_SCOPE,
     Commands.accept: _IN_SCOPE,
+    Commands.extract: ("dataset", "--warehouse", "--start", "--end", "--symbols", "--output"),
     Commands.export: ("--warehouse", "--feeds", "--output"),
     Commands.handover: ("--warehouse", "--output"),
     Commands.quarantine: ("--feeds", "--output"),

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import wall_clock
-from panelkeeper.operators.frames import Symbols, all_if_empty, for_symbols, stack
+from panelkeeper.operators.frames import Symbols, stack
 from panelkeeper.operators.ledger import REVIEW_PROBES, tally_attempts
 from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
 from panelkeeper.sources.files import child_names, exists
 from panelkeeper.sources.key_ranges import DaySizes
 from panelkeeper.sources.snapshot import Snapshot
+from panelkeeper.sources.symbol_filter import only_symbols
 from panelkeeper.sources.year_table import YearTable
 
 _DATASET_NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -45,7 +46,8 @@ class Warehouse:
     def store(self, dataset: str) -> YearTable:
         """The rows of a family or asset class."""
         seed = self.copy_of.rows(dataset) if self.copy_of else None
-        return YearTable(self.spark, self._path("store", dataset), dataset_schema(dataset), seed)
+        path, schema = self._path("store", dataset), dataset_schema(dataset)
+        return YearTable(self.spark, path, schema, seed, is_read_by_symbol=True)
 
     def coverage(self, dataset: str) -> YearTable:
         """The keys that a dataset is known to store."""
@@ -82,7 +84,7 @@ class Warehouse:
         symbols: Symbols = None,
     ) -> DataFrame:
         """A dataset's rows in an inclusive date range. An empty symbol list means all symbols."""
-        return for_symbols(self.store(dataset).read(start, end), all_if_empty(symbols))
+        return only_symbols(self.store(dataset).read(start, end), symbols)
 
     def stacked(self, datasets: Sequence[str]) -> DataFrame:
         """Several datasets as one table, with ``dataset`` and nulls in the others' columns."""

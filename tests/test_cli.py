@@ -54,6 +54,9 @@ def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run, tmp_path):
     assert run("accept {W} {F} {T}")[0] == 0
     assert run("export {W} {F} --output {tmp}/wide")[1] == {"rows": 9}
 
+    run(f"extract bar {{W}} --start {TUESDAY} --symbols {A} --output {{tmp}}/own")
+    assert pq.read_table(tmp_path / "own")["symbol"].to_pylist() == [A, A]
+
     assert run("compact {W} --dry-run") == (0, [])
     manifest = run("handover {W} --output {tmp}/delivery")[1]
     assert sum(entry["row_count"] for entry in manifest) == 2 * 27 + 1
