@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkeeper.operators.frames import on_days
+from panelkeeper.operators.frames import on_days, stack
 from panelkeeper.schemas import KEY
 
 
@@ -68,6 +68,26 @@ class Universe:
         """``date`` and ``expected``, the number of its cells, for days that have any."""
         return self.cells().groupBy("date").agg(F.count("*").alias("expected"))
 
+    def listing_digests(self) -> dict[date, int]:
+        """For each day, a 64-bit digest of the shares listed on it, without building the grid.
+
+        A share's hash enters a running exclusive or on its first day and leaves after its last.
+        """
+        first = F.greatest("listed_date", F.lit(self.start))
+        last = F.least("delisted_date", F.lit(self.end))
+        listings = self.assets.where("listed_date <= delisted_date").where(first <= last)
+        edge = F.explode(F.array(first, last + 1)).alias("date")
+        edges = listings.select(edge, F.xxhash64("symbol").alias("share"))
+        dates = stack([edges, self.days.select("date")]).groupBy("date")
+        digests, running = {}, 0
+        for day, shares, is_trading_day in sorted(
+            dates.agg(F.bit_xor("share"), F.bool_or(F.isnull("share"))).collect()
+        ):
+            running ^= shares or 0
+            if is_trading_day:
+                digests[day] = running
+        return digests
+
     def symbol_counts(self) -> DataFrame:
         """``symbol`` and ``expected``, the number of its cells, for shares that have any."""
         return self.cells().groupBy("symbol").agg(F.count("*").alias("expected"))

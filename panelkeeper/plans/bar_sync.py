@@ -9,7 +9,8 @@ from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators import absences
 from panelkeeper.operators.gaps import settled_cells
 from panelkeeper.operators.universe import Universe
-from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
+from panelkeeper.plans.control import Control, DayTable, SyncReport
+from panelkeeper.plans.gap_summary import GapSummary
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import BAR_OUTCOMES, STOCK
 from panelkeeper.scope import Scope
@@ -33,25 +34,27 @@ def sync_bars(
     every requested cell is appended to it.
     """
     control = control or Control()
-    expire_absences(warehouse, scope)
     universe = feeds.universe(scope)
-    plan = plan_days(warehouse, universe, [STOCK], control.max_days)
+    summary = GapSummary(warehouse, universe)
+    expire_absences(warehouse, scope, summary.forget)
+    plan = summary.plan([STOCK], control.max_days)
     report = SyncReport(len(plan.rows), *plan.span)
     control.on_progress("planned", report)
 
     for days in plan.batches(control.batch_days):
         if control.stop.is_set():
             report.stopped = True
-            break
+            return report
         decided = decide_outcomes(warehouse, feeds, universe, days, scope)
         with staged(warehouse.spark, decided) as outcomes:
-            report.days += apply_outcomes(warehouse, outcomes, scope).rows
+            report.days += apply_outcomes(warehouse, outcomes, scope, summary).rows
             if journal:
                 outcomes.write.mode("append").parquet(journal)
         report.filled_rows = report.total("filled")
         report.no_data = report.total("booked")
         report.failed = report.total("failed")
         control.on_progress("recorded", report)
+    summary.save()
     return report
 
 
@@ -89,11 +92,13 @@ def decide_outcomes(
     return absences.bar_outcomes(settled, feeds.bars(), feeds.status(), suspects, scope)
 
 
-def apply_outcomes(warehouse: Warehouse, outcomes: DataFrame, scope: Scope) -> DayTable:
+def apply_outcomes(
+    warehouse: Warehouse, outcomes: DataFrame, scope: Scope, summary: GapSummary | None = None
+) -> DayTable:
     """Write saved outcomes to the stock store, its coverage and both ledgers.
 
     Outcomes carry attempt totals rather than increments, so applying them twice is harmless.
-    Returns their counts by day.
+    Returns their counts by day, and notes them in the ``summary`` that they were planned from.
     """
     log = DayTable.of(absences.outcomes_by_day(outcomes))
     filled = outcomes.where("outcome = 'filled'")
@@ -111,4 +116,7 @@ def apply_outcomes(warehouse: Warehouse, outcomes: DataFrame, scope: Scope) -> D
         )
 
     concurrently(warehouse.spark, [store_bars, update_ledgers])
+    if summary:
+        still_missing = {day.date: day.pending + day.suspect for day in log.rows}
+        summary.record([STOCK], still_missing, booked=log.dates("booked", "promoted"))
     return log

@@ -1,18 +1,20 @@
 """What the syncs have in common: the work list, limits, stop requests and the run report."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from threading import Event
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkeeper.operators.frames import constant_frame
+from panelkeeper.operators.frames import constant_frame, stack
 from panelkeeper.operators.gaps import incomplete_days
 from panelkeeper.operators.universe import Universe
 from panelkeeper.sources.warehouse import Warehouse
+from panelkeeper.sources.year_table import YearTable
 
 
 @dataclass
@@ -109,10 +111,18 @@ class DayTable:
 
 
 def plan_days(
-    warehouse: Warehouse, universe: Universe, datasets: Sequence[str], max_days: int = 0
+    warehouse: Warehouse,
+    universe: Universe,
+    datasets: Sequence[str],
+    dates: Collection[date] | None = None,
 ) -> DayTable:
-    """The days on which the saved coverage and ledger leave one of ``datasets`` incomplete."""
-    span = universe.start, universe.end
-    coverage = warehouse.covered_keys(datasets, *span)
-    blocked = warehouse.no_data.read(*span)
-    return DayTable.of(incomplete_days(universe, coverage, blocked, datasets, max_days))
+    """The days on which the saved coverage and ledger leave one of ``datasets`` incomplete.
+
+    If the ``dates`` of the universe are given, the years and months between them are not read.
+    """
+
+    def read(table: YearTable) -> DataFrame:
+        return table.read_around(dates) if dates else table.read(universe.start, universe.end)
+
+    covered = (read(warehouse.coverage(d)).withColumn("dataset", F.lit(d)) for d in datasets)
+    return DayTable.of(incomplete_days(universe, stack(covered), read(warehouse.no_data), datasets))

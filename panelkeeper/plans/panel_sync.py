@@ -13,7 +13,8 @@ from panelkeeper.operators import align
 from panelkeeper.operators.frames import on_days
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.bookkeeping import finish_pending, pending_batch
-from panelkeeper.plans.control import Control, DayTable, SyncReport, plan_days
+from panelkeeper.plans.control import Control, DayTable, SyncReport
+from panelkeeper.plans.gap_summary import GapSummary
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
@@ -37,9 +38,10 @@ def sync_panels(
     """
     control = control or Control()
     finish_pending(warehouse)
-    expire_absences(warehouse, scope)
     universe = feeds.universe(scope)
-    plan = plan_days(warehouse, universe, FAMILIES, control.max_days)
+    summary = GapSummary(warehouse, universe)
+    expire_absences(warehouse, scope, summary.forget)
+    plan = summary.plan(FAMILIES, control.max_days)
     report = SyncReport(len(plan.rows), *plan.span)
     control.on_progress("planned", report)
 
@@ -58,12 +60,17 @@ def sync_panels(
                 break
             if has_rows:
                 batch.apply(log)
+        # On a day with a roster, every expected cell is now either covered or booked.
+        complete = dict.fromkeys(log.dates("written_rows"), 0)
+        summary.record(FAMILIES, complete, booked=log.dates("boundary_count"))
         report.days += log.rows
         report.filled_rows = report.total("written_rows")
         report.no_data = report.failed = report.total("boundary_count")
         control.on_progress("recorded", report)
 
     report.stopped = len(report.days) < report.checked_days
+    if not report.stopped:
+        summary.save()
     return report
 
 

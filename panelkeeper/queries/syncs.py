@@ -1,7 +1,7 @@
 """The two syncs, in the situations in which a team runs them."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from panelkeeper.operators.days import running_total
 from panelkeeper.operators.frames import constant_frame, mark_cells, membership
 from panelkeeper.plans import bar_sync, panel_sync
 from panelkeeper.plans.control import Control, DayTable, SyncReport
+from panelkeeper.plans.gap_summary import GapSummary, read_summary
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.plans.recovery import recover
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
@@ -107,6 +108,28 @@ def backfill_until_complete(
     return constant_frame(spark, runs, schema)
 
 
+def gaps_after_sync(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The summary that a panel sync leaves: the cells that each family still lacks on each day."""
+    data = Inputs(spark, data_dir, scope)
+    warehouse = data.working_copy()
+    panel_sync.sync_panels(warehouse, data.feeds, scope)
+    summary = read_summary(warehouse)
+    return summary.selectExpr("date", "dataset AS family", "missing AS missing_cells")
+
+
+def next_sync_plan(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, days_later: int = 31
+) -> DataFrame:
+    """The work list of the next panel sync, from this one's summary and the days that differ."""
+    data = Inputs(spark, data_dir, scope)
+    warehouse = data.working_copy()
+    panel_sync.sync_panels(warehouse, data.feeds, scope)
+    later = replace(scope, as_of=scope.as_of + timedelta(days_later))
+    summary = GapSummary(warehouse, data.feeds.universe(later))
+    expire_absences(warehouse, later, summary.forget)
+    return summary.plan(FAMILIES).frame
+
+
 def rebuild_then_sync(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

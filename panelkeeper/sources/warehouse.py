@@ -6,6 +6,7 @@
     coverage/<dataset>/year=2025/    their keys, which gap scans read instead of the rows
     ledger/no_data/year=2025/        confirmed absences
     ledger/suspect/year=2025/        absences that are still being retried
+    summary/                         the cells that each dataset lacks per day, as last counted
     pending/<batch>/                 coverage and absences that a panel sync is recording
 """
 

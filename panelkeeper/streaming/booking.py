@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import stack
 from panelkeeper.plans.bar_sync import apply_outcomes, decide_outcomes
-from panelkeeper.plans.control import plan_days
+from panelkeeper.plans.gap_summary import GapSummary
 from panelkeeper.plans.ledger_upkeep import expire_absences
 from panelkeeper.schemas import BAR_FEED, BAR_OUTCOMES, STATUS_FEED, STOCK, schema_of
 from panelkeeper.scope import HISTORY_START, Policy, Scope, exchange_time
@@ -87,15 +87,18 @@ class BookingStream:
         scope = Scope(as_of, self.history_start, policy=self.policy)
         outcomes = f"{self.folder}/journal/evening={evening}"
         decided = f"{self.folder}/decided/{evening}"
+        summary = None
         if not exists(spark, decided):
-            self._decide(scope).write.mode("overwrite").parquet(outcomes)
+            summary = GapSummary(self.warehouse, self.feeds.universe(scope))
+            self._decide(scope, summary).write.mode("overwrite").parquet(outcomes)
             make_folder(spark, decided)
-        apply_outcomes(self.warehouse, read_or_empty(spark, outcomes, BAR_OUTCOMES), scope)
+        apply_outcomes(self.warehouse, read_or_empty(spark, outcomes, BAR_OUTCOMES), scope, summary)
+        if summary:
+            summary.save()
         make_folder(spark, f"{self.folder}/closed/{evening}")
 
-    def _decide(self, scope: Scope) -> DataFrame:
+    def _decide(self, scope: Scope, summary: GapSummary) -> DataFrame:
         feeds = self.feeds.received_by(scope.as_of)
-        expire_absences(self.warehouse, scope)
-        universe = feeds.universe(scope)
-        days = plan_days(self.warehouse, universe, [STOCK])
-        return decide_outcomes(self.warehouse, feeds, universe, days, scope)
+        expire_absences(self.warehouse, scope, summary.forget)
+        days = summary.plan([STOCK])
+        return decide_outcomes(self.warehouse, feeds, feeds.universe(scope), days, scope)
