@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkeeper.operators.precedence import waiting_deliveries
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
 from panelkeeper.sources.scratch import new_folder
+from panelkeeper.sources.warehouse import Warehouse
 from panelkeeper.streaming.arrivals import ArrivalStream
 from panelkeeper.streaming.booking import BookingStream
 from panelkeeper.streaming.changes import ChangeStream
@@ -19,12 +21,15 @@ from panelkeeper.streaming.retries import RetryStream
 
 def stream_sync(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The three families, streamed into an empty warehouse with all corrections applied."""
-    data = Inputs(spark, data_dir, scope)
-    warehouse = data.empty_warehouse()
-    folder = new_folder(spark, "stream")
-    stream = PanelStream(warehouse, data.feeds, folder, scope.start, scope.last_day)
-    stream.start().awaitTermination()
-    return warehouse.stacked(FAMILIES)
+    return _streamed_panels(Inputs(spark, data_dir, scope)).stacked(FAMILIES)
+
+
+def stream_waiting_deliveries(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The only deliveries whose values the panel stream keeps: those that no roster lists yet."""
+    warehouse = _streamed_panels(Inputs(spark, data_dir, scope))
+    return waiting_deliveries(warehouse.latest_deliveries.read())
 
 
 def stream_retry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +86,10 @@ def stream_absence_booking(
     stream.start().awaitTermination()
     stream.close_through(scope.as_of)
     return stream.journal()
+
+
+def _streamed_panels(data: Inputs) -> Warehouse:
+    warehouse, folder = data.empty_warehouse(), new_folder(data.spark, "stream")
+    stream = PanelStream(warehouse, data.feeds, folder, data.scope.start, data.scope.last_day)
+    stream.start().awaitTermination()
+    return warehouse

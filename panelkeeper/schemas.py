@@ -47,6 +47,7 @@ FAMILY_SOURCES = {
     "mv_basic": {"mktvalue": MARKET_VALUES, "basic": SHARE_VALUES},
     "valuation": {"valuation": RATIOS},
 }
+PANEL_SOURCES = FAMILY_SOURCES["bar"] | ENDPOINTS
 FAMILIES = tuple(FAMILY_COLUMNS)
 STOCK = "stock"
 ASSET_CLASSES = (STOCK, "index", "etf")
@@ -117,6 +118,15 @@ LEGACY_BARS = schema_of(
     "file_name", "row_no", "symbol", "date", *BAR_VALUES, date=TimestampNTZType()
 )
 
+# Each source's highest seq for a key, and that delivery's values for as long as they are not stored.
+LATEST_DELIVERIES = StructType(
+    [
+        *CELLS,
+        *(StructField(f"{source}_seq", LongType()) for source in PANEL_SOURCES),
+        *(StructField(source, schema_of(*columns)) for source, columns in PANEL_SOURCES.items()),
+    ]
+)
+
 # A snapshot keeps all datasets in one flat table and all their coverage in another.
 FLAT_COVERAGE = schema_of("dataset", *KEY)
 FLAT_STORE = schema_of("dataset", *KEY, *_STORED_VALUES)

@@ -6,6 +6,7 @@
     coverage/<dataset>/year=2025/    their keys, which gap scans read instead of the rows
     ledger/no_data/year=2025/        confirmed absences
     ledger/suspect/year=2025/        absences that are still being retried
+    deliveries/latest/year=2025/     the seq of each streamed value, and values without a roster
     summary/                         the cells that each dataset lacks per day, as last counted
     pending/<batch>/                 coverage and absences that a panel sync is recording
 """
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, stack
 from panelkeeper.operators.ledger import REVIEW_PROBES, tally_attempts
-from panelkeeper.schemas import CELLS, DATASETS, KEY, NO_DATA, SUSPECTS, dataset_schema
+from panelkeeper.schemas import (
+    CELLS,
+    DATASETS,
+    KEY,
+    LATEST_DELIVERIES,
+    NO_DATA,
+    SUSPECTS,
+    dataset_schema,
+)
 from panelkeeper.sources.files import child_names, exists
 from panelkeeper.sources.key_ranges import DaySizes
 from panelkeeper.sources.snapshot import Snapshot
@@ -68,9 +77,14 @@ class Warehouse:
         seed = tally_attempts(self.copy_of.saved_suspects()) if self.copy_of else None
         return YearTable(self.spark, self._path("ledger", "suspect"), SUSPECTS, seed)
 
+    @cached_property
+    def latest_deliveries(self) -> YearTable:
+        """The deliveries that a later streamed row of the same key and source has to beat."""
+        return YearTable(self.spark, self._path("deliveries", "latest"), LATEST_DELIVERIES)
+
     def written_tables(self) -> dict[str, YearTable]:
         """Every table that has been written, by its folder under ``root``."""
-        tables = [self.no_data, self.suspects]
+        tables = [self.no_data, self.suspects, self.latest_deliveries]
         for area, table in ("store", self.store), ("coverage", self.coverage):
             names = child_names(self.spark, f"{self.root}/{area}")
             tables += map(table, filter(_DATASET_NAME.fullmatch, names))

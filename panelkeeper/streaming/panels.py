@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkeeper.functions.dates import in_days
-from panelkeeper.operators.deliveries import keep_last, last_by_source
+from panelkeeper.operators import precedence
 from panelkeeper.operators.frames import join_cells, mark_cells, on_days, stack
 from panelkeeper.plans.control import DayTable
 from panelkeeper.schemas import (
     BAR_FEED,
-    ENDPOINTS,
     FAMILIES,
     FAMILY_COLUMNS,
     FAMILY_SOURCES,
     KEY,
     METRIC_FEED,
     ROSTER_FEED,
-    ROSTER_VALUES,
 )
 from panelkeeper.scope import HISTORY_START
 from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
+from panelkeeper.sources.key_ranges import day_sizes
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
 from panelkeeper.sources.year_table import dates_of
@@ -37,10 +36,13 @@ from panelkeeper.streaming.runner import Pace
 class PanelStream:
     """Applies new, late and corrected deliveries on the trading days of a date range.
 
-    The stream's state holds each key's latest delivery per source, so neither the borders nor the
-    order of batches matter. A family's first delivery for a day creates rows for that day's whole
-    roster. The roster is followed too, so deliveries wait in the state for one that lands late.
-    Only rows that differ from the stored ones are written, and only keys that lack it are covered.
+    The stream has no state of its own. The warehouse saves each source's highest ``seq`` beside
+    the store, so a row wins or loses by it however late it is, and neither the borders nor the
+    order of batches matter. Values are kept there only while no roster lists their key. The roster
+    is followed too, and evicts them into the store when it lands.
+
+    A family's first delivery for a day creates rows for that day's whole roster. Only rows that
+    differ from the stored ones are written, and only keys that lack it are covered.
     """
 
     warehouse: Warehouse
@@ -55,19 +57,25 @@ class PanelStream:
         live = runner.streamed(feeds, pace, BAR_FEED, METRIC_FEED, ROSTER_FEED)
         rostered = live.roster().select(*KEY, "source")
         deliveries = on_days(stack([live.bars(), live.metrics(), rostered]), feeds.calendar())
-        latest = last_by_source(deliveries, FAMILY_SOURCES["bar"] | ENDPOINTS)
-        return runner.start(latest, self.apply, self.folder, pace)
+        return runner.start(deliveries, self.apply, self.folder, pace)
+
+    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Store the deliveries of one batch that prevail, reading only the days that it touches.
 
-    def apply(self, latest: DataFrame, batch_id: int) -> None:
-        """Store the current deliveries of the keys that one batch has touched."""
-        spark = self.warehouse.spark
-        with staged(spark, latest) as changes:
-            touched = DayTable.of(changes.select("date").distinct())
+        Their ``seq`` is saved last, so a batch that is repeated after a failure stores them again.
+        """
+        spark, latest = self.warehouse.spark, self.warehouse.latest_deliveries
+        with staged(spark, precedence.latest_by_source(deliveries)) as arrived:
+            touched = DayTable.of(arrived.select("date").distinct())
             roster = on_days(self.feeds.around(touched.all_dates).roster(), touched.frame)
-            aligned = join_cells(keep_last(roster, ROSTER_VALUES), changes, "left")
-            with staged(spark, aligned) as cells:
+            known = on_days(latest.read_around(touched.all_dates), touched.frame)
+            with staged(spark, precedence.contest(known, arrived, roster)) as contested:
+                cells = precedence.cells_to_store(contested)
                 days = DayTable.of(_delivered_families(cells))
-                concurrently(spark, (partial(self._put, name, cells, days) for name in FAMILIES))
+                changed = precedence.changed_standings(contested)
+                puts = (partial(self._put, name, cells, days) for name in FAMILIES)
+                sizes, *_ = concurrently(spark, [partial(day_sizes, changed), *puts])
+                latest.upsert(changed, sizes)
 
     def _put(self, family: str, cells: DataFrame, days: DayTable) -> None:
         """A source sets its columns where it has delivered; elsewhere the stored values stay."""
@@ -88,8 +96,10 @@ class PanelStream:
             .where("NOT (is_stored AND is_covered)")
         )
         with staged(self.warehouse.spark, needed) as rows:
-            store.upsert(rows.where("NOT is_stored"))
-            coverage.upsert(rows.where("NOT is_covered"))
+            counts = "count_if(NOT is_stored) AS to_store", "count_if(NOT is_covered) AS to_cover"
+            log = DayTable.of(rows.groupBy("date").agg(*map(F.expr, counts)))
+            store.upsert(rows.where("NOT is_stored"), log.sizes("to_store"))
+            coverage.upsert(rows.where("NOT is_covered"), log.sizes("to_cover"))
 
 
 def _delivered_families(cells: DataFrame) -> DataFrame:
