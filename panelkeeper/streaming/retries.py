@@ -1,13 +1,11 @@
 """Count a stream of failed fetches per cell, and confirm a cell with too many as absent."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkeeper.operators.counters import running_counters
 from panelkeeper.operators.deliveries import keep_last
 from panelkeeper.operators.frames import join_cells
 from panelkeeper.operators.ledger import is_spent, tally_attempts
@@ -51,34 +49,10 @@ class RetryStream:
         state = CellState.before(self.spark, path, _COUNTERS, batch_id, dates)
         runs = tally_attempts(failures, by=(*KEY, "run_no")).select(*_COUNTERS.names)
         runs = join_cells(runs, state.rows.selectExpr(*KEY, "attempts AS carried"), "left")
-        with staged(self.spark, _running_counters(runs, self.policy.max_attempts)) as counters:
+        with staged(self.spark, running_counters(runs, self.policy.max_attempts)) as counters:
             self._confirmed.write(batch_id, counters.where(is_spent(self.policy)))
             state.update(keep_last(counters, ("run_no", "attempts", "reason"), order="run_no"))
 
     @property
     def _confirmed(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/confirmed", _COUNTERS)
-
-
-def _running_counters(runs: DataFrame, limit: int) -> DataFrame:
-    """Replace each run's ``attempts`` by the key's counter after it.
-
-    No window function can restart a sum, so the runs stream through Python in their order.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = 0
-        for batch in batches:
-            counters = []
-            for start, attempts in zip(batch["start"].to_pylist(), batch["attempts"].to_pylist()):
-                counter = counter if start is None else start
-                counter = attempts + (counter if counter < limit else 0)
-                counters.append(counter)
-            rest = batch.drop_columns(["start", "attempts"])
-            yield rest.append_column("attempts", pa.array(counters, pa.int64()))
-
-    is_first = F.row_number().over(Window.partitionBy(*KEY).orderBy("run_no")) == 1
-    start = F.when(is_first, F.coalesce("carried", F.lit(0))).alias("start")
-    columns = (*KEY, "run_no", "reason", "attempts")
-    ordered = runs.select(*columns, start).sortWithinPartitions(*KEY, "run_no")
-    return ordered.mapInArrow(count, schema_of(*columns))
