@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,8 @@ from panelkeeper.sources.files import child_names, exists, locate
 
 _YEARLY_FILE = re.compile(r"[0-9]{4}\.parquet|year=[0-9]+")
 _NOT_MIDNIGHT = "a date must be a midnight"
+# The aliases of one scan travel to its tasks as settings.
+_ALIASES_PER_VIEW = 1000
 
 
 def read_foreign_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -64,7 +67,8 @@ def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
 
     There are too many files to give each a scan of its own, but each is small: it holds one
     symbol's daily bars. So Spark spreads them over tasks, which decode them with Arrow. A file
-    without rows is represented by one row that has nothing but its name.
+    without rows is represented by one row that has nothing but its name. Names that start with
+    ``_`` or a dot count like all others.
     """
     target = to_arrow_schema(LEGACY_BARS)
 
@@ -96,11 +100,29 @@ def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _top_level_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of each Parquet file directly in ``folder``."""
-    system, pattern = locate(spark, f"{folder}/[._]*.parquet")
-    if hidden := system.globStatus(pattern):
-        raise ValueError(f"Spark would skip {hidden[0].getPath()}; rename it to migrate it")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    # Spark does list a name such as _a=b.parquet, which must not be read twice.
+    visible = files.select(name, "content").where(~F.col("file_name").rlike("^[._]"))
+    return stack([visible, *_hidden_files(spark, folder)])
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The files that Spark skips, even if asked for by name, because that starts with _ or a dot.
+
+    Hadoop's view file system shows each under an alias, its name in hexadecimal, for this one read.
+    So executors read them where they are, and nothing is copied or renamed.
+    """
+    system, pattern = locate(spark, f"{folder}/[._]*.parquet")
+    paths = [entry.getPath() for entry in system.globStatus(pattern) or () if entry.isFile()]
+    for first in range(0, len(paths), _ALIASES_PER_VIEW):
+        view, reader, aliases = f"cache{uuid4().hex}", spark.read.format("binaryFile"), []
+        for path in paths[first : first + _ALIASES_PER_VIEW]:
+            alias = path.getName().encode().hex()
+            reader.option(f"fs.viewfs.mounttable.{view}.link./{alias}", path.toUri().toString())
+            aliases.append(f"viewfs://{view}/{alias}")
+        name = F.decode(F.unhex(F.substring_index("path", "/", -1)), "UTF-8")
+        yield reader.load(aliases).select(name.alias("file_name"), "content")
 
 
 def _clock_readings(rows: DataFrame, name: str, kind: str) -> tuple[Column, Column]:

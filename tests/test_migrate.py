@@ -92,10 +92,27 @@ def test_every_file_gets_a_receipt_even_without_rows(spark, warehouse, cache, tm
     ]
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, cache):
-    write_with_pandas(cache / "_a.parquet", [FRIDAY], symbol=A)
-    with pytest.raises(ValueError, match="_a.parquet"):
-        read_symbol_files(spark, str(cache))
+def test_files_that_spark_would_skip_are_migrated_in_name_order(spark, warehouse, cache, tmp_path):
+    # By code point, a dot comes before an underscore, and both before the lower-case letters.
+    write_with_pandas(cache / ".旧 100%.parquet", [FRIDAY, TUESDAY], symbol=B, volume=[5, 6])
+    write_with_pandas(cache / "_x.parquet", [FRIDAY, FRIDAY], symbol=[A, B], volume=[7, 8])
+    write_with_pandas(cache / "_year=1.parquet", [TUESDAY], symbol=A, volume=9)
+    write_with_pandas(cache / "_old.parquet" / "e.parquet", [TUESDAY], symbol=B, volume=10)
+    files, receipts = files_under(cache), str(tmp_path / "receipts")
+
+    bars = read_symbol_files(spark, str(cache))
+    report = migrate.migrate_legacy_bars(warehouse, bars, receipts=receipts)
+
+    assert (report.legacy_files, report.legacy_rows) == (5, 9)
+    assert rows_of(spark.read.parquet(receipts), "file_name row_count kept_rows") == [
+        (".旧 100%.parquet", 2, 1),
+        ("_x.parquet", 2, 1),
+        ("_year=1.parquet", 1, 0),
+        ("a.parquet", 3, 1),
+        ("b.parquet", 1, 1),
+    ]
+    assert rows_of(warehouse.read("stock"), "volume") == [(2.0,), (4.5,), (6.0,), (8.0,)]
+    assert files_under(cache) == files
 
 
 def test_naive_utc_and_exchange_midnights_name_the_same_day(spark, warehouse, tmp_path):
