@@ -23,11 +23,13 @@ from panelkeeper.plans.control import Control, SyncReport
 from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.rebuild import rebuild_and_audit
 from panelkeeper.plans.recovery import recover
+from panelkeeper.plans.replication import apply_package, summarise, write_package
 from panelkeeper.queries.catalog import all_queries
 from panelkeeper.schemas import DATASETS, FAMILIES, STOCK
 from panelkeeper.scope import HISTORY_START, Scope, exchange_time
 from panelkeeper.session import build_session
 from panelkeeper.sources.feeds import Feeds
+from panelkeeper.sources.files import exists
 from panelkeeper.sources.foreign import read_symbol_files
 from panelkeeper.sources.snapshot import Snapshot
 from panelkeeper.sources.warehouse import Warehouse
@@ -162,6 +164,19 @@ class Commands:
         """Write the warehouse in the delivery layout, and print its manifest."""
         return sorted(hand_over(self._warehouse.as_snapshot(), self.options.output).collect())
 
+    def package(self) -> object:
+        """Write the changes that would bring a copy of the warehouse up to date."""
+        if not exists(self.spark, self._warehouse.root):
+            raise _usage_error("--warehouse does not exist, so the package would empty the copy")
+        copy = Warehouse(self.spark, self.options.copy)
+        package = write_package(self._warehouse, copy, self.options.output)
+        return sorted(summarise(package).collect())
+
+    def import_package(self) -> object:
+        """Apply a package of changes to a copy of a warehouse."""
+        apply_package(self._warehouse, self.options.source)
+        return {"imported": self.options.source}
+
     def quarantine(self) -> object:
         """Write the deliveries whose symbol or date cannot be trusted."""
         return {"rows": export.quarantine_rejects(self._feeds, self.options.output).count()}
@@ -286,6 +301,7 @@ _OPTIONS = {
     "--receipts": {"help": "write what became of each file to this new folder"},
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a query's own parameter"},
     "--source": {"required": True, "help": "the data to take over; it is only read"},
+    "--copy": {"required": True, "help": "the root folder of the copy; it is only read"},
     "--output": {"required": True, "help": "a folder that does not exist yet"},
     "--state": {"required": True, "help": "the stream's own folder, from which it resumes"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -319,6 +335,8 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.extract: ("dataset", "--warehouse", "--start", "--end", "--symbols", "--output"),
     Commands.export: ("--warehouse", "--feeds", "--output"),
     Commands.handover: ("--warehouse", "--output"),
+    Commands.package: ("--warehouse", "--copy", "--output"),
+    Commands.import_package: ("--warehouse", "--source"),
     Commands.quarantine: ("--feeds", "--output"),
     Commands.migrate: ("--warehouse", "--source", "--dry-run", "--receipts"),
     Commands.import_table: ("table", "--warehouse", "--source"),

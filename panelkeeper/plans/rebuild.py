@@ -76,7 +76,7 @@ def rebuild_and_audit(
     on_progress(0, len(with_data))
     while len(finished) < len(with_data) and not (dry_run or stop.is_set()):
         batch = with_data[len(finished) :][:size]
-        concurrently(spark, (partial(_rebuild, warehouse, name, batch) for name in datasets))
+        concurrently(spark, (partial(rebuild_years, warehouse, name, batch) for name in datasets))
         finished += batch
         on_progress(len(finished), len(with_data))
     stopped = stop.is_set() and len(finished) < len(with_data)
@@ -85,7 +85,7 @@ def rebuild_and_audit(
         only_report = dry_run or stopped
         return audit_ledger(warehouse, universe, policy, only_report) if universe else AuditReport()
 
-    clears = [partial(warehouse.coverage(year.dataset).clear, [year.year]) for year in stale]
+    clears = [partial(rebuild_years, warehouse, name, stale) for name in datasets]
     audit_report, *_ = concurrently(spark, [audit] if dry_run else [audit, *clears])
 
     return RebuildReport(
@@ -101,7 +101,13 @@ def rebuild_and_audit(
     )
 
 
-def _rebuild(warehouse: Warehouse, dataset: str, years: Sequence[Row]) -> None:
-    if own := {year.year for year in years if year.dataset == dataset}:
-        stored = warehouse.store(dataset).read_years(own)
+def rebuild_years(warehouse: Warehouse, dataset: str, years: Sequence[Row]) -> None:
+    """Replace coverage by the stored keys in those of ``years`` that belong to ``dataset``.
+
+    Each names its ``dataset`` and ``year``, and says how many keys are ``stored`` in it.
+    """
+    own = [year for year in years if year.dataset == dataset]
+    if with_data := {year.year for year in own if year.stored}:
+        stored = warehouse.store(dataset).read_years(with_data)
         warehouse.coverage(dataset).overwrite(stored, day_sizes(stored))
+    warehouse.coverage(dataset).clear([year.year for year in own if not year.stored])

@@ -1,4 +1,4 @@
-"""Reading, merging into and migrating the year-partitioned store."""
+"""Reading, merging into, migrating and replicating the year-partitioned store."""
 
 from datetime import date
 from functools import partial
@@ -14,8 +14,11 @@ from panelkeeper.plans.compaction import filed_rows
 from panelkeeper.plans.export import export_wide_panel
 from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.migrate import migrate_legacy_bars
-from panelkeeper.queries.inputs import Inputs, rows_with_coverage
-from panelkeeper.schemas import ASSET_CLASSES, DATASETS, FAMILIES, ROSTER_VALUES, STOCK
+from panelkeeper.plans.panel_sync import sync_panels
+from panelkeeper.plans.replication import apply_package, write_package
+from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs, rows_with_coverage
+from panelkeeper.schemas import ASSET_CLASSES, DATASETS, FAMILIES, KEY, ROSTER_VALUES, STOCK
+from panelkeeper.scope import Scope
 from panelkeeper.session import concurrently
 from panelkeeper.sources.scratch import new_folder
 from panelkeeper.sources.warehouse import Warehouse
@@ -118,5 +121,20 @@ def warehouse_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return hand_over(Inputs(spark, data_dir).snapshot, new_folder(spark, "handover"))
 
 
+def replicate_warehouse(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Sync the warehouse, bring a copy up to date from a package, and list what was shipped.
+
+    ``erased`` shows where the sync has replaced stored values by nulls.
+    """
+    data = Inputs(spark, data_dir, scope)
+    source, copy, folder = data.working_copy(), data.working_copy(), new_folder(spark, "package")
+    sync_panels(source, data.feeds, scope)
+    package = write_package(source, copy, folder)
+    apply_package(copy, folder)
+    return package.select("dataset", *KEY, "change", "fields", "erased")
+
+
 def _of_asset(rows: DataFrame, asset: str) -> DataFrame:
     return rows.select(F.lit(asset).alias("asset"), "*")

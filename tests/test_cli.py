@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkeeper.cli import main
+from panelkeeper.schemas import dataset_schema
 from panelkeeper.sources.year_table import YearTable
-from tests.market import FRIDAY, NOW, TUESDAY, WEDNESDAY, A
+from tests.market import FRIDAY, NOW, TUESDAY, WEDNESDAY, A, keys_by_file, write_rows
 
 LATER = date(2026, 1, 21)
 
@@ -65,6 +66,19 @@ def test_a_warehouse_is_accepted_once_it_is_synced_and_rebuilt(run, tmp_path):
     assert sorted(pq.read_table(tmp_path / "fresh")["priced_days"].to_pylist()) == [2, 3, 3]
 
 
+def test_a_copy_is_brought_up_to_date_by_a_package(run, tmp_path):
+    with pytest.raises(SystemExit, match="would empty the copy"):
+        run("package {W} --copy {tmp}/copy --output {tmp}/package")
+    stored = tmp_path / "data/warehouse/store/bar/year=2023/0.parquet"
+    write_rows(stored, [{"date": FRIDAY, "symbol": A}], dataset_schema("bar"))
+
+    _, shipped = run("package {W} --copy {tmp}/copy --output {tmp}/package")
+    run("import-package --warehouse {tmp}/copy --source {tmp}/package")
+
+    assert shipped == [{"dataset": "bar", "change": "insert", "keys": 1, "erased": 0}]
+    assert keys_by_file(tmp_path / "copy") == [[(FRIDAY, A)]] * 2
+
+
 def test_bar_sync_and_ledger_upkeep(run):
     _, (report,) = run("sync-bars {W} {F} {T} --end 2023-12-31")
     assert (report["checked_days"], report["filled_rows"], report["failed"]) == (1, 2, 1)
