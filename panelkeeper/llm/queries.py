@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkeeper.llm import (
     duplicates,
+    filter_audit,
     language,
     mixing,
     packing,
@@ -18,7 +19,7 @@ from panelkeeper.llm import (
     tokens,
     toxicity,
 )
-from panelkeeper.llm.tables import on_all_cores, read_table, stored
+from panelkeeper.llm.tables import join_ids, on_all_cores, or_empty, read_table, stored, words_of
 
 END_OF_DOCUMENT_ID = 1
 CONTEXT_LIMIT = 512
@@ -41,6 +42,44 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT letter AS filter_order FROM letters
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           if(len(words) < 200, 'A', '')
+               || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+               || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', '')
+               || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+               || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts
+), steps AS (
+    SELECT *, instr(filter_order, letter)::INTEGER AS step,
+           coalesce(list_position([contains(failed, x) FOR x IN split(filter_order, '')], true), 6)
+               AS leaves_at
+    FROM judged, orders, letters WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (leaves_at > step) AS kept,
+       count(*) FILTER (leaves_at = step) AS removed,
+       count(*) FILTER (leaves_at < step AND contains(failed, letter)) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (leaves_at = step AND is_good) AS good_lost,
+       count(*) FILTER (leaves_at = step AND is_toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM steps GROUP BY part, filter_order, step, letter
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, in enough partitions to keep every core busy."""
@@ -131,3 +170,30 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, for shingles of five words and a similarity of 0.8."""
     return duplicates.duplicate_classes(read_documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language, at every step of all their 120 orders.
+
+    A text fails A with under 200 words, B if under half of them are distinct, C if over 3% of it
+    are ASCII capitals, D with any of ``#$%&*|``, and E if a smaller id has the same text. A null
+    text is empty. An id counts as good or as toxic if any of its ``labels`` says so.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "lang", or_empty("text"))
+    words, capitals = F.size("words").cast("long"), F.regexp_count("text", F.lit("[A-Z]"))
+    on_text = {
+        "A": words < 200,
+        "B": 2 * F.size(F.array_distinct("words")).cast("long") < words,
+        "C": 100 * capitals.cast("long") > 3 * F.length("text").cast("long"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    measures = {**on_text, "lang": F.col("lang")}
+    judged = filter_audit.mark_copies(docs.withColumn("words", words_of("text")), measures)
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = stored(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks))
+    return filter_audit.audit_filters(
+        join_ids(judged, labels, "left"),
+        filters={name: F.col(name) for name in on_text} | {"E": F.col("is_copy")},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )

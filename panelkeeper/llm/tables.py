@@ -40,6 +40,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def words_of(column: str) -> Column:
+    """The array of a text's words: its runs of anything but ASCII white space. Null has none."""
+    return F.regexp_extract_all(or_empty(column), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def as_long(column: str) -> Column:
     """An integer column under its own name, in 64 bits."""
     return F.col(column).cast("long").alias(column)

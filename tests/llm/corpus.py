@@ -1,8 +1,11 @@
 """Small corpora that tests build. All languages, texts and insults in them are made up."""
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,3 +72,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'clash' AS `{name}`" for name in (*_CLASHING, "a.b")))
+
+
+def run_corpus_sql(folder: str | Path, statement: str) -> pa.Table:
+    """The result of DuckDB's ``statement`` over the Parquet files in ``folder``."""
+    with duckdb.connect() as database:
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        return database.sql(statement).to_arrow_table()

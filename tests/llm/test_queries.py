@@ -3,12 +3,12 @@
 import re
 import zlib
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelkeeper.llm import queries
+from tests.llm.corpus import run_corpus_sql
 from tests.sql_check import assert_same_rows
 
 
@@ -21,9 +21,7 @@ def run(spark, sample_dir):
 
 
 def test_nearest_vectors_equal_their_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-        expected = database.sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
+    expected = run_corpus_sql(sample_dir, queries.NEAREST_VECTORS_SQL)
     assert_same_rows(queries.nearest_vectors(spark, sample_dir).toArrow(), expected)
 
 
