@@ -94,6 +94,15 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, and where each text's words start. A null has none."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+    # White space at either end of a text leaves an empty piece.
+    is_word, offsets = pc.not_equal(split.values, ""), split.offsets.to_numpy().astype(np.int64)
+    empty = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
+    return split.values.filter(is_word), offsets - np.searchsorted(empty, offsets)
+
+
 @dataclass(frozen=True)
 class Words:
     """The byte ranges of all words of a batch. Text ``i`` has those from ``offsets[i]`` on."""
