@@ -22,7 +22,7 @@ def differing_days(source: DataFrame, copy: DataFrame) -> DataFrame:
 def changes(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Each key that differs, with the ``change`` that the copy needs and the source's values.
 
-    ``change`` is ``insert``, ``update`` or ``delete``. An update also lists its differing ``fields``
+    ``change`` is ``insert``, ``update`` or ``delete``. An update lists its differing ``fields``
     in sorted order, and counts as ``erased`` those of them that are null in the source.
     """
     values = sorted(set(source.columns) - set(KEY))

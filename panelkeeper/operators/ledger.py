@@ -26,7 +26,7 @@ _NEVER = 2**63 - 1
 _BOOKED_AT = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{_EPOCH}', last_seen)"
 _IS_UNEXPLAINED = f"reason IN {UNEXPLAINED_REASONS}"
 # Spark pushes no filter on a zone-free time into Parquet, and the least time of all entries could
-# not tell an old suspension from a due anomaly. So the files also hold one number per review period.
+# not tell an old suspension from a due anomaly. So the files hold one number per review period.
 REVIEW_PROBES = {
     "unexplained_since": f"coalesce(if({_IS_UNEXPLAINED}, {_BOOKED_AT}, NULL), {_NEVER})",
     "explained_since": f"coalesce(if({_IS_UNEXPLAINED}, NULL, {_BOOKED_AT}), {_NEVER})",
@@ -56,7 +56,7 @@ def may_be_expired(scope: Scope) -> Column:
     """
     periods = scope.policy.short_review_days, scope.policy.long_review_days
     limits = ((scope.as_of - _EPOCH - timedelta(days)) // timedelta.resolution for days in periods)
-    tests = (f"{probe} < {limit}L OR {probe} IS NULL" for probe, limit in zip(REVIEW_PROBES, limits))
+    tests = (f"{name} < {limit}L OR {name} IS NULL" for name, limit in zip(REVIEW_PROBES, limits))
     return F.expr(" OR ".join(tests))
 
 
@@ -77,7 +77,8 @@ def review_schedule(no_data: DataFrame, scope: Scope) -> DataFrame:
     is never reviewed, and has no ``review_day``.
     """
     settlement = F.expr(f"INTERVAL '{scope.policy.settlement.isoformat()}' HOUR TO SECOND")
-    waits_until = F.greatest(review_at(scope.policy), wall_clock(scope.as_of - timedelta.resolution))
+    just_before = wall_clock(scope.as_of - timedelta.resolution)
+    waits_until = F.greatest(review_at(scope.policy), just_before)
     review_day = F.when(F.col("last_seen").isNotNull(), (waits_until - settlement).cast("date") + 1)
     return no_data.groupBy(review_day.alias("review_day"), "reason").agg(
         F.count("*").alias("entries"),

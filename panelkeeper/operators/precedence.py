@@ -14,7 +14,7 @@ from panelkeeper.schemas import KEY, PANEL_SOURCES, ROSTER_VALUES
 
 
 def latest_by_source(deliveries: DataFrame) -> DataFrame:
-    """The latest deliveries of every key of ``deliveries``, even if all its rows are of no source."""
+    """The latest deliveries of every key; none for one that has only rows of other sources."""
     aggregates = []
     for source, columns in PANEL_SOURCES.items():
         seq = F.when(F.col("source") == source, F.col("seq"))

@@ -36,8 +36,9 @@ def write_package(source: Warehouse, copy: Warehouse, folder: str) -> DataFrame:
     if exists(spark, folder):
         raise FileExistsError(folder)
     ours, theirs = _replicated(source), _replicated(copy)
-    parts = concurrently(spark, (partial(_changes, name, ours[name], theirs[name]) for name in ours))
-    stack(parts).select(*_PACKAGE.names).write.partitionBy("dataset").parquet(folder)
+    comparisons = (partial(_changes, name, ours[name], theirs[name]) for name in ours)
+    package = stack(concurrently(spark, comparisons)).select(*_PACKAGE.names)
+    package.write.partitionBy("dataset").parquet(folder)
     return read_package(spark, folder)
 
 

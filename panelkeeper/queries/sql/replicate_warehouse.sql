@@ -25,7 +25,8 @@ ledgers AS (
     UNION SELECT true, date, symbol, 'boundary', TIMESTAMP '2026-01-30 18:00:00' FROM boundaries
 ),
 compared AS (
-    SELECT dataset, date, symbol, field, bool_or(is_new) AS in_source, bool_or(NOT is_new) AS in_copy,
+    SELECT dataset, date, symbol, field,
+           bool_or(is_new) AS in_source, bool_or(NOT is_new) AS in_copy,
            max(value) FILTER (is_new) AS new_value,
            new_value IS DISTINCT FROM max(value) FILTER (NOT is_new) AS differs
     FROM (

@@ -118,7 +118,7 @@ LEGACY_BARS = schema_of(
     "file_name", "row_no", "symbol", "date", *BAR_VALUES, date=TimestampNTZType()
 )
 
-# Each source's highest seq for a key, and that delivery's values for as long as they are not stored.
+# Each source's highest seq for a key, and that delivery's values until they are stored.
 LATEST_DELIVERIES = StructType(
     [
         *CELLS,

@@ -192,7 +192,7 @@ class YearTable:
     def sized(
         self, rows: DataFrame, sizes: DaySizes | None
     ) -> Iterator[tuple[DataFrame, DaySizes]]:
-        """This table's columns of ``rows`` and their sizes; from a scratch copy if none are given."""
+        """This table's columns of ``rows`` and their ``sizes``, or else a counted scratch copy."""
         rows = rows.select(*self.schema.names)
         if sizes is not None:
             yield rows, sizes

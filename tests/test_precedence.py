@@ -9,6 +9,7 @@ from panelkeeper.schemas import KEY, LATEST_DELIVERIES, PANEL_SOURCES, ROSTER_VA
 from tests.market import TUESDAY, A, B, frame, rows_of
 
 VALUES = [column for columns in PANEL_SOURCES.values() for column in columns]
+DELIVERIES = schema_of("seq", *KEY, *VALUES)
 
 
 def test_the_kept_values_stay_flat_over_twenty_batches(spark):
@@ -21,7 +22,7 @@ def test_the_kept_values_stay_flat_over_twenty_batches(spark):
         bars = [(seq, *key, float(seq)) for key, seq in zip(keys, seqs)]
         for seq, day, symbol, _ in bars:
             highest[day, symbol] = max(seq, highest.get((day, symbol), seq))
-        arrived = conform(frame(spark, "seq date symbol close", *bars), schema_of("seq", *KEY, *VALUES))
+        arrived = conform(frame(spark, "seq date symbol close", *bars), DELIVERIES)
         arrived = precedence.latest_by_source(arrived.selectExpr("*", "'bar' AS source"))
         listed = [{"seq": 0, "date": day, "symbol": s} for day in days[:number] for s in (A, B)]
         roster = constant_frame(spark, listed, schema_of("seq", *KEY, *ROSTER_VALUES))

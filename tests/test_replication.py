@@ -50,7 +50,8 @@ def copy(warehouse) -> Warehouse:
     fill(warehouse.store("bar"), "date symbol open close", *bars)
     fill(warehouse.coverage("bar"), "date symbol", *bars)
     fill(warehouse.coverage("valuation"), "date symbol", (FRIDAY, A))
-    entries = (FRIDAY, A, "boundary", NOW - timedelta(400)), (FRIDAY, B, "unknown"), (TUESDAY, A, "x")
+    long_ago = NOW - timedelta(days=400)
+    entries = (FRIDAY, A, "boundary", long_ago), (FRIDAY, B, "unknown"), (TUESDAY, A, "anomaly")
     fill(warehouse.no_data, "date symbol reason last_seen", *entries)
     return warehouse
 
