@@ -1,9 +1,16 @@
 """Working tables and the joins that keep large or skewed inputs from piling up in a task."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkeeper.operators.frames import salted_join
+from panelkeeper.sources.files import locate
 from panelkeeper.sources.scratch import new_folder
 
 # The most rows of a few numbers each that are ever broadcast.
@@ -13,6 +20,13 @@ ROWS_PER_SALT = 50_000
 # The 64-bit words of a Bloom filter of ids, which is broadcast with one row per word.
 FILTER_WORDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The tables that have been stored in the innermost ``working_tables`` block.
+_made: ContextVar[dict[str, SparkSession]] = ContextVar("working_tables")
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -28,13 +42,63 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor.
 
-    The table stays there, because results go on reading from it.
+    Results go on reading from it, so it stays until a :func:`working_tables` block releases it.
     """
     path = new_folder(rows.sparkSession, "corpus")
+    _made.get({})[path] = rows.sparkSession
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[Result], Result]]:
+    """Give a function that deletes the block's stored tables, except those that a result reads.
+
+    A failure deletes them all, and what is left at the end passes to the enclosing block.
+    """
+    outer, made = _made.get({}), {}
+
+    def keep_only(result: Result) -> Result:
+        files = result.inputFiles() if isinstance(result, DataFrame) else ()
+        needed = {file.rsplit("/", 2)[1] for file in files}
+        for path in [path for path in made if path.rpartition("/")[2] not in needed]:
+            system, location = locate(made.pop(path), path)
+            system.delete(location, True)
+        return result
+
+    token = _made.set(made)
+    try:
+        yield keep_only
+    except Exception:
+        keep_only(None)
+        raise
+    finally:
+        _made.reset(token)
+        outer.update(made)
+
+
+def releases_tables(operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make an operator delete those of its stored tables that its result does not read."""
+
+    @wraps(operator)
+    def tidy(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        with working_tables() as keep_only:
+            return keep_only(operator(*arguments, **options))
+
+    return tidy
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def or_empty(column: str) -> Column:
     """A string column under its own name, with the empty string for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)

@@ -1,10 +1,19 @@
-"""The size-checked, the filtered and the salted join."""
+"""Working tables, and the size-checked, the filtered and the salted join."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelkeeper.llm import tables
-from panelkeeper.llm.tables import bloom_filter, join_ids, join_texts, lookup
+from panelkeeper.llm.tables import (
+    bloom_filter,
+    join_ids,
+    join_texts,
+    lookup,
+    releases_tables,
+    stored,
+    working_tables,
+)
+from panelkeeper.sources.files import exists
 from tests.llm.corpus import documents, table
 from tests.market import rows_of
 
@@ -52,3 +61,25 @@ def test_a_filter_with_five_ids_per_word_passes_few_others(spark, monkeypatch):
     passed = spark.range(110_000).toDF("doc_id").join(words, passes, "left_semi")
     assert passed.where("doc_id < 10000").count() == 10_000
     assert passed.where("doc_id >= 10000").count() < 1500
+
+
+def test_only_the_working_tables_that_a_result_reads_are_left(spark):
+    files = {}
+
+    def store(name, rows):
+        saved = stored(rows)
+        files[name] = saved.inputFiles()[0]
+        return saved
+
+    def left() -> set[str]:
+        return {name for name, file in files.items() if exists(spark, file)}
+
+    @releases_tables
+    def operator(rows):
+        return store("result", store("step", rows))
+
+    given = store("given", spark.range(3))
+    with pytest.raises(KeyError), working_tables():
+        assert operator(given).count() == 3 and left() == {"given", "result"}
+        raise KeyError
+    assert left() == {"given"}
