@@ -17,36 +17,30 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: float = 4.0,
     size: Column | None = None,
-    seeds: Sequence[int] = range(16),
+    seed: int = 0,
 ) -> DataFrame:
     """One row per ``source``, with its ``source_size``, ``target``, ``rate`` and ``seed``.
 
     The sources share ``budget`` times the size of the corpus by weight. None gets more than
     ``max_repeats`` times its own size; what it cannot take goes to the others. ``size`` measures
-    a document, by default in words. Of the ``seeds``, each source gets the one whose draws come
-    closest to its target (the lowest in a tie), so that small sources are served well too.
+    a document, by default in words. Documents draw independently, so what a source gives is its
+    target on average, and the nearer to it the more documents it has.
 
-    Null is a source of its own, a null text or size counts as 0, and a source without a size or
-    without a weight gets nothing.
+    Null is a source of its own, a null text or size counts as 0, a very long text counts whole, and
+    a source without a size or without a weight gets nothing. An empty table gives an empty plan.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or not seeds or min(budget, max_repeats, *values) < 0:
-        raise ValueError("a mix needs weights and seeds, and no negative weight, budget or limit")
+    if not values or min(budget, max_repeats, *values) < 0:
+        raise ValueError("a mix needs weights, and no negative weight, budget or limit")
     size = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0))
-    sizes = stored(docs.select("doc_id", _source().alias("source"), size.alias("size")))
+    sizes = docs.select(_source().alias("source"), size.alias("size"))
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
     targets = _with_targets(totals.withColumn("weight", _weight(weights)), budget, max_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rates = stored(targets.withColumn("rate", F.least(rate, F.lit(max_repeats))))
-
-    def miss(seed: int) -> Column:
-        error = F.sum(F.col("size") * _copies(F.lit(seed))) - F.max("target")
-        return F.struct(F.abs(error).alias("error"), F.lit(seed).alias("seed"))
-
-    per_source = _by_source(sizes, rates).groupBy(*rates.columns)
-    return stored(per_source.agg(F.array_min(F.array(*map(miss, seeds)))["seed"].alias("seed")))
+    capped = F.least(rate, F.lit(max_repeats))
+    return stored(targets.withColumns({"rate": capped, "seed": F.lit(seed)}))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -59,7 +53,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     added = ("source_size", "target", "copies")
     rows = docs.drop(*added).select(F.struct("*").alias("row"), "doc_id", _source().alias("source"))
-    copies = F.coalesce(_copies(F.col("seed")), F.lit(0))
+    copies = F.coalesce(_copies(), F.lit(0))
     return _by_source(rows, plan).withColumn("copies", copies).select("row.*", *added)
 
 
@@ -106,8 +100,8 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
     )
 
 
-def _copies(seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), as_long("doc_id")), 11) / 2.0**53
+def _copies() -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(as_long("seed"), as_long("doc_id")), 11) / 2.0**53
     return F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
 
 

@@ -1,9 +1,11 @@
 """Targets, repetition and the draws of a mix."""
 
 from collections import Counter
+from math import sqrt
 from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from panelkeeper.llm.mixing import mix_sources, plan_mix, with_copies
 from tests.llm.corpus import documents
@@ -45,7 +47,10 @@ def test_copies_are_the_rate_rounded_by_a_repeatable_draw(spark, as_if_large):
         copies = Counter(row.copies for row in own)
         assert copies.keys() == {int(rate), int(rate) + 1}
         assert copies[int(rate) + 1] / 600 == pytest.approx(rate % 1, abs=0.05)
-        assert sum(r.copies * len(r.text.split()) for r in own) == pytest.approx(target, rel=0.02)
+        sizes = [len(row.text.split()) for row in own]
+        deviation = sqrt(rate % 1 * (1 - rate % 1) * sum(size**2 for size in sizes))
+        taken = sum(row.copies * size for row, size in zip(own, sizes))
+        assert taken == pytest.approx(target, abs=3 * deviation)
 
     as_if_large()
     shuffled = docs.repartition(5)
@@ -53,6 +58,40 @@ def test_copies_are_the_rate_rounded_by_a_repeatable_draw(spark, as_if_large):
     assert rows_of(again, "doc_id copies") == sorted((row.doc_id, row.copies) for row in rows)
 
 
+def test_tiny_sources_get_their_extra_copy_with_the_probability_of_the_fraction(spark):
+    docs = corpus(spark, {f"source {number}": [5] for number in range(400)})
+    copies = mix_sources(docs, plan_mix(docs, [1], budget=0.3)).count()
+    assert copies == pytest.approx(120, abs=3 * sqrt(400 * 0.3 * 0.7))
+
+
+def test_targets_and_draws_equal_a_plain_model(spark):
+    def draw(seed: int, doc_id: int) -> float:
+        state = 42
+        for number in seed, doc_id:
+            state = xxh64_intdigest(number.to_bytes(8, "little"), state)
+        return (state >> 11) / 2**53
+
+    random = Random(2)
+    sizes = {name: random.choices(range(40), k=random.randint(1, 60)) for name in "abcdefghijk"}
+    totals = {name: sum(own) for name, own in sizes.items()}
+    weights, full = dict(zip(sizes, (5, 2, 1) * 4)), {}
+    while True:
+        level = (1.5 * sum(totals.values()) - sum(full.values())) / sum(weights.values())
+        over = {n: 2 * totals[n] for n, weight in weights.items() if level * weight > 2 * totals[n]}
+        if not over:
+            break
+        full, weights = full | over, {n: weight for n, weight in weights.items() if n not in over}
+    expected = full | {name: level * weight for name, weight in weights.items()}
+    rates = [expected[name] / totals[name] for name, own in sizes.items() for _ in own]
+
+    docs = corpus(spark, sizes)
+    plan = plan_mix(docs, (5, 2, 1), budget=1.5, max_repeats=2, seed=7)
+
+    assert full and targets(plan) == pytest.approx(expected)
+    copies = [(n, int(rate) + (draw(7, n) < rate % 1)) for n, rate in enumerate(rates)]
+    assert rows_of(with_copies(docs, plan), "doc_id copies") == copies
+
+
 def test_odd_rows_and_other_columns_pass_through(spark):
     long = "a\N{NO-BREAK SPACE}b\x0bc " * 20_000
     docs = documents(spark, [(1, None), (2, ""), (None, "x y"), (3, long), (3, long)])

@@ -62,9 +62,11 @@ def test_each_source_comes_near_its_target(run):
     rows = run(queries.source_mix)
     assert rows["size"].tolist() == [len(re.findall(r"[^ \t-\r]+", text)) for text in rows.text]
     assert (rows.taken <= 2 * rows["size"]).all()
-    sources = rows.groupby("source").agg({"taken": "sum", "target": "max"})
+    fraction = rows.target / rows.source_size % 1
+    rows["variance"] = fraction * (1 - fraction) * rows["size"] ** 2
+    sources = rows.groupby("source").agg({"taken": "sum", "target": "max", "variance": "sum"})
     assert sources.target.sum() == pytest.approx(1.5 * rows["size"].sum())
-    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.1)
+    assert ((sources.taken - sources.target).abs() <= 3 * sources.variance**0.5).all()
 
 
 def test_a_page_gives_its_headline_and_the_document_that_it_shows(spark, sample_dir):
