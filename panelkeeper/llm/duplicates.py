@@ -16,7 +16,15 @@ from panelkeeper.llm.arrays import lists, slices
 from panelkeeper.llm.bag_minhash import Bags, band_keys, signatures
 from panelkeeper.llm.components import connected_components
 from panelkeeper.llm.overlap import link_group, links_between_classes
-from panelkeeper.llm.tables import as_long, join_ids, join_texts, lookup, or_empty, stored
+from panelkeeper.llm.tables import (
+    as_long,
+    join_ids,
+    join_texts,
+    lookup,
+    or_empty,
+    releases_tables,
+    stored,
+)
 
 _BATCH_BYTES = 2**19
 _SKETCHES = "doc_id long, digest binary, size long, bands array<long>"
@@ -46,6 +54,7 @@ class Likeness:
 NEAR_COPIES = Likeness()
 
 
+@releases_tables
 def duplicate_classes(
     docs: DataFrame, likeness: Likeness = NEAR_COPIES, group_shingles: int = 1_000_000
 ) -> DataFrame:
@@ -60,8 +69,9 @@ def duplicate_classes(
     not pairs. A group of over about ``group_shingles`` is checked in parts, and a distributed
     exact join finds the links between those, so the limit has no effect on the result.
 
-    Null and blank texts are copies of each other. A row without an id has no class and is no
-    duplicate, repeated rows each get the same answer, and other columns are ignored.
+    Null and blank texts are copies of each other, and very long ones are compared whole. A row
+    without an id has no class and is no duplicate, repeated rows each get the same answer, an empty
+    table gives no rows, and other columns are ignored.
     """
     texts = docs.select(as_long("doc_id"), or_empty("text"))
     sketches = stored(texts.mapInArrow(partial(_sketch, likeness), _SKETCHES))
@@ -95,25 +105,6 @@ def duplicate_classes(
     )
 
 
-def bucket_leaders(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> DataFrame:
-    """Each ``doc_id`` that is the least in all its buckets.
-
-    This verifies nothing, so it also leaves out some texts that are merely alike. It is a cheap
-    way to keep groups of near copies from dominating a training sample.
-    """
-    texts = docs.select(as_long("doc_id"), or_empty("text"))
-    return (
-        texts.mapInArrow(partial(_sketch, likeness), _SKETCHES)
-        .select("doc_id", F.explode("bands").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") >= likeness.bands)
-        .select("doc_id")
-    )
-
-
 def _groups(sketches: DataFrame, group_shingles: int) -> DataFrame:
     """``doc_id``, ``leader``, ``part`` and ``parts`` of every document that shares a bucket."""
     load = F.greatest("size", F.lit(_MIN_LOAD)).alias("load")

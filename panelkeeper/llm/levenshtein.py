@@ -24,13 +24,19 @@ def allowed_edits(term: str) -> int:
 
 
 class LexiconTrie:
-    """The terms' prefixes in breadth-first order, so that the children of a node lie together."""
+    """The terms' prefixes in breadth-first order, so that the children of a node lie together.
+
+    A term of over ``MAX_TERM_LETTERS``, such as a clause in a script without spaces, is too long
+    for an automaton and matches only as it is spelled.
+    """
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
-            raise ValueError(f"a term must have from 1 to {MAX_TERM_LETTERS} letters")
+        if not all(terms):
+            raise ValueError("a term must not be empty")
+        long_terms = [term if len(term) > MAX_TERM_LETTERS else None for term in terms]
+        self._long_terms = pa.array(long_terms, pa.string())
         below: dict[str, list[str]] = {"": []}
-        for term in terms:
+        for term in (term for term in terms if len(term) <= MAX_TERM_LETTERS):
             for length in range(len(term) + 1):
                 below.setdefault(term[:length], []).append(term)
         prefixes = sorted(below, key=lambda prefix: (len(prefix), prefix))
@@ -50,7 +56,7 @@ class LexiconTrie:
             [sum({1 << n for size, e in g for n in range(size - e, size + e + 1)}) for g in groups],
             np.uint32,
         )
-        self._words_at_once = max(1, _PAIRS_AT_ONCE // max(1, len(terms), len(self._alphabet)))
+        self._words_at_once = max(64, _PAIRS_AT_ONCE // max(1, len(terms), len(self._alphabet)))
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its closest term within the allowed edits, and the edits.
@@ -68,7 +74,8 @@ class LexiconTrie:
             found = found[:, np.lexsort(found[::-1])]
             matched, closest = np.unique(found[0], return_index=True)
             edits[some[matched]], terms[some[matched]] = found[1:, closest]
-        return terms, edits
+        exact = pc.index_in(words, self._long_terms.cast(words.type)).fill_null(-1).to_numpy()
+        return np.where(exact < 0, terms, exact), np.where(exact < 0, edits, 0)
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the alphabet, the states that reading the letter enters."""

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkeeper.llm.arrays import slices
-from panelkeeper.llm.duplicates import bucket_leaders
-from panelkeeper.llm.levenshtein import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
-from panelkeeper.llm.tables import as_long, or_empty, stored
+from panelkeeper.llm.duplicates import duplicate_classes
+from panelkeeper.llm.levenshtein import MAX_EDITS, LexiconTrie
+from panelkeeper.llm.tables import as_long, or_empty, releases_tables, stored
 from panelkeeper.llm.term_hits import PLAIN, Hits, find_hits
 from panelkeeper.sources.scratch import staged
 
 _BATCH_BYTES = 4 * 2**20
-_WORD_PATTERN = rf"(?<![\pL\pM\pN])[\pL\pM]{{2,{MAX_TERM_LETTERS}}}+(?![\pL\pM\pN])"
+_WORD_PATTERN = r"(?<![\pL\pM\pN])[\pL\pM]{2,}+(?![\pL\pM\pN])"
 _STEM_LETTERS = range(4, 8)
 _MIN_TOXIC_EXAMPLES = 2
 # A term has to be at least halfway from the base rate to certainty, and to carry this share of
@@ -41,32 +41,35 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
+@releases_tables
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_examples: int = 30_000,
-    max_terms: int = 1000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_examples`` labelled ids, drawn by their hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The lexicon consists of the ``known_terms``
-    and up to ``max_terms`` words that mark the toxic examples. A misspelling is trusted less the
-    more often it occurs in harmless examples, which keeps ordinary words near a term from counting.
+    and of all words that mark the toxic examples. A misspelling is trusted less the more often it
+    occurs in harmless examples, which keeps ordinary words near a term from counting.
 
-    A null id or label teaches nothing, an id with both labels is toxic, and of exact or near copies
-    only the least id counts. Without toxic examples, only the known terms are found.
+    A null id or label teaches nothing, and an id or text with both labels is toxic. Of verified
+    near copies with the same label only the least id counts. Without toxic examples, as in an empty
+    table, only the known terms are found.
     """
     label = F.max((F.col("toxic").cast("int") > 0).cast("long")).alias("toxic")
     marks = labels.select(as_long("doc_id"), "toxic").dropna().groupBy("doc_id").agg(label)
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select(as_long("doc_id"), or_empty("text")).join(drawn, "doc_id")
-    texts = texts.join(F.broadcast(stored(bucket_leaders(texts))), "doc_id")
+    texts = stored(docs.select(as_long("doc_id"), or_empty("text")).join(drawn, "doc_id"))
+    classes = duplicate_classes(texts).distinct().join(texts.select("doc_id", "toxic"), "doc_id")
+    firsts = classes.groupBy("class_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    texts = texts.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
     known = dict.fromkeys(sorted(term.lower() for term in known_terms), np.inf)
     with staged(docs.sparkSession, texts.groupBy("text").agg(label)) as examples:
         count, positives = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         base_rate = (positives + 0.1) / (count + 1)
-        supported = _learn_terms(examples, base_rate, max_terms) | known
+        supported = _learn_terms(examples, base_rate) | known
         terms, support = list(supported), np.array(list(supported.values()), float)
         lexicon = LexiconTrie(terms)
         clean, toxic = _count_matches(examples, lexicon, len(terms))
@@ -85,8 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and the weights of ``abuse`` and ``mentions`` of each row.
 
     Only the whole ``text`` is looked at, and nothing is shuffled. A null or empty text scores like
-    any other without a term. A null id is passed on, repeated rows are each answered, and other
-    columns are ignored.
+    any other without a term. A null id is passed on, repeated rows are each answered, an empty
+    table gives no rows, and other columns are ignored.
     """
     lexicon = LexiconTrie(model.terms)
 
@@ -101,11 +104,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(score, "doc_id long, score double, abuse double, mentions double")
 
 
-def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, base_rate: float) -> dict[str, float]:
     """The chosen words, each with the number of toxic examples that have it or its stem.
 
     A word is telling if it or one of its stems is, which pools the forms of an inflected term.
-    Each toxic example shares one vote among its telling words, and the most voted are taken.
+    Each toxic example shares one vote among its telling words. A term needs ``_MIN_CREDIT`` of a
+    vote on average, so there cannot be more than fifty for each example.
     """
 
     def cues(word: Column) -> Column:
@@ -141,7 +145,7 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[
         .where(F.col("credit") >= _MIN_CREDIT)
         .orderBy(F.desc("votes"), "word")
     )
-    return {row.word: row.support for row in chosen.take(max_terms)}
+    return {row.word: row.support for row in chosen.collect()}
 
 
 def _count_matches(examples: DataFrame, lexicon: LexiconTrie, terms: int) -> np.ndarray:

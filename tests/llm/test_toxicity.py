@@ -1,6 +1,7 @@
 """Fuzzy matching, context and learning. The abusive texts are made up for these tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -108,6 +109,26 @@ def test_many_near_copies_of_one_example_teach_no_ordinary_words(spark):
     assert set(fit_toxicity(docs, labels(spark, marks)).terms[:3]) == set(INSULTS)
 
 
+def test_a_lexicon_has_no_limit_on_the_number_or_the_length_of_its_terms(spark):
+    random = Random(7)
+    terms = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(1499)] + ["坏" * 40]
+    toxic = [terms[first::500] for first in range(500)] * 3
+    texts = [f"{prose(random, words=12)} {' '.join(own)}" for own in toxic + [[]] * 3000]
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    assert set(terms) <= set(model.terms)
+    long, harmless = scores(spark, model, [f"th {terms[-1]}", f"th {terms[-1][1:]}"])
+    assert long > harmless
+
+
+def test_a_toxic_edit_of_a_clean_example_is_still_learned_from(spark):
+    random = Random(8)
+    clean = [(n, prose(random, words=150)) for n in range(40)]
+    rows = clean + [(100 + n, f"{text} nitwit") for n, text in clean[:6]]
+    marks = [(doc_id, int(doc_id >= 100)) for doc_id, _ in rows]
+    assert fit_toxicity(documents(spark, rows), labels(spark, marks)).terms[0] == "nitwit"
+
+
 def test_misspelled_abuse_is_caught_but_not_quotation_or_an_ordinary_word(spark, model):
     around, long = prose(Random(3), words=40), prose(Random(4), words=100_000)
     abusive = ["you blokhed, you nittwit", f"{long} nitwit dullard blockhead nitwit dullard"]
