@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from xxhash import xxh3_64_digest
 
@@ -22,9 +23,9 @@ _UNSEEN = frozenset(
     " title video".split()
 )
 # Elements, roles and words of class names or ids by which pages mark what surrounds the article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer form menu nav".split())
+_SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 _SURROUNDING_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
     " search".split()
 )
 _SURROUNDING_NAMES = frozenset(
@@ -34,6 +35,14 @@ _SURROUNDING_NAMES = frozenset(
 )
 # First words of class names that describe a layout or a topic, as in "has-sidebar".
 _DESCRIBING_NAMES = frozenset("category has no tag with without".split())
+# Last words of names that only say where a thing is or what holds it, as in "ad-slot".
+_HOLDING_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form inner item"
+    " items left link links list main message modal outer overlay panel posts primary right"
+    " secondary section signup slot text thread top unit widget wrap wrapper".split()
+)
+# The names of what can be longer than the article without ever being it.
+_RIVAL_NAMES = frozenset("comment comments related replies".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -45,14 +54,46 @@ _ENDS = {
 }
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# How surely the markup places a block in the main text.
-SURROUNDING, LINKS, PLAIN, MAIN, ARTICLE = range(5)
+# What the markup declares a block to be.
+PLAIN, MAIN, ARTICLE = range(3)
+
+
+@dataclass(slots=True, eq=False)
+class _Region:
+    """An element that the markup declares or names, without those in it that it does too.
+
+    A tag or role excludes its element for certain. A name or a form only makes it suspect, because
+    pages also put those around everything.
+    """
+
+    parent: "_Region | None" = None
+    zone: int = PLAIN
+    is_in_main: bool = False
+    is_excluded: bool = False
+    # The innermost suspect region that this one is or lies in.
+    suspect: "_Region | None" = None
+    is_rival: bool = False
+    prose: int = 0
+    has_headline: bool = False
+
+    def claim(self) -> float:
+        """How strongly this stands for the main text: its prose, weighed by what is declared."""
+        if self.is_rival:
+            return self.prose / 1000
+        declared = 1 if self.zone == PLAIN else 1000 if self.has_headline else 20
+        return self.prose * declared / (5 if self.suspect else 1)
+
+
+class _Block(NamedTuple):
+    text: str
+    region: _Region
+    is_menu: bool
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
-    zone: int
+    region: _Region
     is_unseen: bool
     first_block: int
     # The hashes of the children. An inline element shares those of its parent.
@@ -69,9 +110,9 @@ class _Element:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, int]] = []
+        self.blocks: list[_Block] = []
         self.subtrees: list[tuple[bytes, bytes, int, int]] = []
-        self._open = [_Element("", PLAIN, False, 0)]
+        self._open = [_Element("", _Region(), False, 0)]
         self._open_blocks = self._open[:]
         self._open_tags: Counter[str] = Counter()
         self._line: list[str] = []
@@ -87,17 +128,16 @@ class _BlockReader(HTMLParser):
             while self._open_blocks[-1].tag in ("p", *_ENDS.get(tag, ())):
                 self.handle_endtag(self._open_blocks[-1].tag)
         parent, attributes = self._open[-1], dict(attrs)
-        zone = _zone(tag, attributes, parent.zone)
+        region = _region(tag, attributes, parent.region)
         is_unseen = parent.is_unseen or tag in _UNSEEN or bool(attrs) and _is_hidden(attributes)
         if is_block:
             if not is_unseen:
                 self._end_line()
             path = self._open_blocks[-1].next_path(tag)
-            element = _Element(tag, zone, is_unseen, len(self.blocks), path=path)
+            element = _Element(tag, region, is_unseen, len(self.blocks), path=path)
             self._open_blocks.append(element)
         else:
-            is_unseen = is_unseen or zone == SURROUNDING != parent.zone
-            element = _Element(tag, zone, is_unseen, len(self.blocks), parent.content)
+            element = _Element(tag, region, is_unseen, len(self.blocks), parent.content)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -107,7 +147,9 @@ class _BlockReader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        inline, holder = self._open[-1].region, self._open_blocks[-1].region
+        is_insert = inline.suspect is not holder.suspect or inline.is_excluded > holder.is_excluded
+        if not (self._open[-1].is_unseen or is_insert):
             self._line.append(data)
             self._only_links &= self._open_tags["a"] > 0 or not data.strip(" \t\r\n|·•/>»-")
 
@@ -138,8 +180,10 @@ class _BlockReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._line).split()):
             holder = self._open_blocks[-1]
-            is_menu = self._only_links and holder.zone == PLAIN
-            self.blocks.append((text, LINKS if is_menu else holder.zone))
+            is_menu = self._only_links and holder.region.zone == PLAIN
+            self.blocks.append(_Block(text, holder.region, is_menu))
+            holder.region.prose += 0 if is_menu else len(text)
+            holder.region.has_headline |= holder.tag == "h1" and not self._only_links
             holder.content.append(xxh3_64_digest(text.encode()))
         self._line, self._only_links = [], True
 
@@ -156,11 +200,10 @@ def read_page(html: str) -> dict:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
-    best = max([PLAIN, *(zone for _, zone in reader.blocks)])
-    blocks = [text if zone == best else None for text, zone in reader.blocks]
+    blocks, is_declared = _main_blocks(reader.blocks)
     declared_before, parity_before = [0], [0]
     for text in blocks:
-        declared_before.append(declared_before[-1] + (best > PLAIN and text is not None))
+        declared_before.append(declared_before[-1] + (is_declared and text is not None))
         text_hash = _as_long(xxh3_64_digest(text.encode())) if text else 0
         parity_before.append(parity_before[-1] ^ text_hash)
     subtrees = []
@@ -176,23 +219,62 @@ def _as_long(digest: bytes) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    if outer == SURROUNDING or tag in ("html", "body"):
+def _main_blocks(blocks: list[_Block]) -> tuple[list[str | None], bool]:
+    """The texts of the blocks that may be main text, and whether the page declares that.
+
+    The region with the best claim is main text whatever its names say, and clears the elements
+    around it of suspicion. Other regions stay if nothing is against them and they are declared no
+    less than that one.
+    """
+    regions = dict.fromkeys(block.region for block in blocks if not block.region.is_excluded)
+    is_declared = any(region.zone > PLAIN and not region.suspect for region in regions)
+    claimants = [r for r in regions if not (is_declared and r.suspect and r.zone == PLAIN)]
+    best = max(claimants, key=_Region.claim, default=_Region())
+    cleared, region = {None}, best
+    while region:
+        cleared.add(region)
+        region = region.parent
+    kept = {
+        region
+        for region in regions
+        if region.suspect in cleared
+        and region.zone >= best.zone
+        and region.is_in_main >= best.is_in_main
+    }
+    texts = [text if region in kept and not is_menu else None for text, region, is_menu in blocks]
+    return texts, best.zone > PLAIN
+
+
+def _region(tag: str, attributes: dict[str, str | None], outer: _Region) -> _Region:
+    """The region of a new element, which is ``outer`` unless the markup says something about it."""
+    if outer.is_excluded or tag in ("html", "body"):
+        return outer
+    role, names = attributes.get("role"), _named_things(attributes) if attributes else ()
+    if "main" in (tag, role):
+        return _Region(outer, max(outer.zone, MAIN), is_in_main=True)
+    is_outside_article = outer.zone != ARTICLE
+    is_page_header = is_outside_article and tag == "header"
+    if is_page_header or tag in _SURROUNDING_TAGS or role in _SURROUNDING_ROLES:
+        return _Region(outer, is_excluded=True)
+    is_named = not _SURROUNDING_NAMES.isdisjoint(names) or is_outside_article and "header" in names
+    is_suspect, is_article = is_named or "form" in (tag, role), "article" in (tag, role)
+    if not (is_suspect or is_article):
         return outer
-    role, names = attributes.get("role"), _name_words(attributes) if attributes else ()
-    if tag == "main" or role == "main":
-        return max(outer, MAIN)
-    is_page_header = outer != ARTICLE and (tag == "header" or "header" in names)
-    is_named = not _SURROUNDING_NAMES.isdisjoint(names)
-    if is_page_header or is_named or tag in _SURROUNDING_TAGS or role in _SURROUNDING_ROLES:
-        return SURROUNDING
-    return ARTICLE if "article" in (tag, role) else outer
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return {word for words in split for word in words if words[0] not in _DESCRIBING_NAMES}
+    region = _Region(outer, ARTICLE if is_article else outer.zone, outer.is_in_main)
+    region.suspect = region if is_suspect else outer.suspect
+    region.has_headline = outer.has_headline and not is_article
+    region.is_rival = outer.is_rival or not _RIVAL_NAMES.isdisjoint(names)
+    return region
+
+
+def _named_things(attributes: dict[str, str | None]) -> set[str]:
+    """What each class name and the id say that the element is: "share-price" is a price."""
+    things = set()
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if words and words[0] not in _DESCRIBING_NAMES:
+            things.update([word for word in words if word not in _HOLDING_NAMES][-1:])
+    return things
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelkeeper.llm.arrays import slices
 from panelkeeper.llm.html_blocks import read_page
-from panelkeeper.llm.tables import as_long, lookup, or_empty, stored
+from panelkeeper.llm.tables import as_long, lookup, or_empty, releases_tables, stored
 
 _SUBTREE = {
     "hash": pa.int64(),
@@ -30,6 +30,10 @@ _PARSED = pa.schema(
     }
 )
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]+)"
+# Pages that agree in all blocks of so many characters, if they have any, are near copies.
+_PARAGRAPH_CHARS = 100
+# So are pages that share more than this part of their declared article.
+_SHARE_OF_A_COPY = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,7 @@ ON_MANY_PAGES = Recurrence(pages=3, share=0.2)
 ON_NEARLY_ALL_PAGES = Recurrence(pages=5, share=0.9)
 
 
+@releases_tables
 def extract_main_text(
     pages: DataFrame,
     recurrence: Recurrence = ON_MANY_PAGES,
@@ -60,19 +65,24 @@ def extract_main_text(
     higher, because articles quote the same passages. Outside of it, a subtree also goes if
     ``pages_in_same_place`` of the host's pages have it at the same path, however small their share,
     because a large host rotates its templates. What counts cannot reveal, such as a rare advert or
-    the menu of a host with one page, goes if the markup names it. The remaining blocks are joined
-    by line feeds, with references decoded and white space collapsed.
-
-    Null html gives an empty text. A page whose url is null or has no host has no template. Copies
-    of a page count once, so they cannot make their article a template, and each gets its own row.
-    A null id is passed on, and other columns are ignored.
+    the menu of a host with one page, goes if the markup names it, but no name removes the element
+    that holds the main text. The remaining blocks are joined by line feeds, with references decoded
+    and white space collapsed.
+
+    Null html gives an empty text, and a very long page is read whole. A page whose url is null or
+    has no host has no template. Copies cannot make their article a template: pages that differ only
+    in short lines count once, and a declared article of which most recurs stays whole. Each copy
+    gets its own row, a null id is passed on, an empty table gives no rows, and other columns are
+    ignored.
     """
     inputs = pages.select(as_long("page_id"), F.col("url").cast("string"), or_empty("html"))
     name = F.regexp_extract(F.lower("url"), _HOST, 1)
     # A page without a host is a site of its own, which also spreads such pages over the tasks.
     host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64("page_id", "content"))
     parsed = inputs.mapInArrow(_parse, from_arrow_schema(_PARSED))
-    parsed = stored(parsed.withColumn("content", F.xxhash64("blocks")).withColumn("host", host))
+    paragraphs = F.filter("blocks", lambda block: F.length(block) >= _PARAGRAPH_CHARS)
+    content = F.xxhash64(F.when(F.size(paragraphs) > 0, paragraphs).otherwise(F.col("blocks")))
+    parsed = stored(parsed.withColumn("content", content).withColumn("host", host))
     versions = _versions(parsed)
     templates = _site_templates(versions, recurrence, recurrence_in_article)
     parsed = parsed.withColumn("layout", F.xxhash64("host", "content", "subtrees"))
@@ -86,6 +96,12 @@ def extract_main_text(
     def survives(_: Column, at: Column) -> Column:
         return ~F.exists("deleted", lambda subtree: at.between(subtree["first"], subtree["last"]))
 
+    def characters(blocks: str) -> Column:
+        return F.length(F.array_join(blocks, ""))
+
+    is_copy = F.array_contains("deleted.declared", True) & (
+        characters("left") < (1 - _SHARE_OF_A_COPY) * characters("blocks")
+    )
     entries = F.size("elsewhere") + F.size("in_article")
     left = F.when(F.size("deleted") > 0, F.filter("blocks", survives)).otherwise(F.col("blocks"))
     parsed = lookup(parsed, spans, "layout", "page_id", "left", F.size("spans"))
@@ -93,6 +109,7 @@ def extract_main_text(
         lookup(parsed, templates, "host", "page_id", "left", entries)
         .withColumn("deleted", F.filter("subtrees", is_template))
         .withColumn("left", left)
+        .withColumn("left", F.when(is_copy, F.col("blocks")).otherwise(F.col("left")))
         .select(
             "page_id",
             "url",

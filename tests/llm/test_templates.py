@@ -1,5 +1,8 @@
 """Main text of pages. The sites and their content are made up."""
 
+from collections import Counter
+from random import Random
+
 import pytest
 
 from panelkeeper.llm.html_blocks import read_page
@@ -35,6 +38,16 @@ def unmarked(story: str) -> str:
         ('<div class="has-sidebar"><p>a<span class="ad">!</span> b<p hidden>c</div>', ["a b"]),
         ('<p>story<div class="comments"><article>reply</article></div>', ["story"]),
         ('<div><a href="/">Home</a> | <a href="/b">News</a></div><p>a <a>link</a>', ["a link"]),
+        ('<div class="layout sidebar-left"><article>story</article></div>by us', ["story"]),
+        ('<div class="layout sidebar-left"><p>the story<p class="ad">b</div>', ["the story"]),
+        ('<article class="post comments-open">story</article>', ["story"]),
+        ('<form id="aspnetForm"><main><article>story<form>f</form></article></main>x', ["story"]),
+        ("<main><p>The whole story.</main><article>Teaser</article>", ["The whole story."]),
+        ('<h2 id="social-security">a</h2><p>b <span class="share-price">42</span>', ["a", "b 42"]),
+        (f'<div class="cookie-bar">{"long " * 99}</div><article>a</article>', ["a"]),
+        ('<article><h1>Head</h1>story<div class="promo">Buy one today!</div>', ["Head", "story"]),
+        ('<article><h1>H</h1><div class="sidebar-left">the story</div>', ["H", "the story"]),
+        (f'<p>story<ol id="comment-list"><article>{"reply " * 99}</article></ol>', ["story"]),
         ("<![bogus[ x ]]>plain < text", ["plain < text"]),
     ],
 )
@@ -95,6 +108,27 @@ def test_copies_of_a_page_do_not_turn_its_story_into_a_template(spark):
     assert texts(spark, [("https://site.test/", page) for page in html]) == stories
 
 
+@pytest.mark.parametrize(("tag", "repeats"), [("article", 1), ("div", 9)])
+def test_near_copies_keep_the_article_that_they_share(spark, tag, repeats):
+    shared = "\n".join(f"Paragraph {n} of the story." * repeats for n in range(3))
+    stories = [f"{shared}\nEdition {n}" for n in range(5)]
+    html = [f"<{tag}>\n{story}</{tag}>".replace("\n", "<p>") for story in stories]
+    assert texts(spark, [("https://site.test/", page) for page in html]) == stories
+
+
+def test_counts_per_host_agree_with_a_plain_recount(spark):
+    random, lines = Random(1), [f"line {n}" for n in range(40)]
+    weights = [1 / rank for rank in range(1, 41)]
+    sizes = {"a": 2, "b": 9, "c": 19}
+    site = [(h, tuple(random.choices(lines, weights, k=6))) for h in sizes for _ in range(sizes[h])]
+    counts = Counter((host, line) for host, page in set(site) for line in set(page))
+    expected = [
+        "\n".join(line for line in page if counts[host, line] < max(3, 0.2 * sizes[host]))
+        for host, page in site
+    ]
+    assert texts(spark, [(f"//{h}.test", "<p>" + "<p>".join(page)) for h, page in site]) == expected
+
+
 def test_odd_rows(spark):
     deep, wide = "<div>" * 5000 + "deep", "".join(f"<p>{n}" for n in range(20_000))
     rows = [(None, None, "x"), (1, "", None), (2, None, ""), (3, None, deep), (4, None, wide)]
