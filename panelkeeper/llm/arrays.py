@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SPANS_AT_ONCE = 2**14
@@ -49,6 +50,31 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Non-negative whole numbers in the smallest signed type that holds them."""
+    return counts.astype(np.min_scalar_type(-1 - int(counts.max(initial=0))))
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit integers byte plane by byte plane, without the planes that are all zero."""
+    numbers = np.ascontiguousarray(numbers, "<i8")
+    width = max((int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]
+    return b"".join([bytes([width]), *blocks, stream.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of :func:`pack`."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros(planes.shape[1], "<i8")
+    for at, plane in enumerate(planes):
+        numbers.view(np.uint8)[at::8] = plane
+    return numbers
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the content of each of the ascending spans ``values[start:end]``."""
     hashes = np.empty(len(starts), np.uint64)

@@ -1,150 +1,70 @@
-"""Trigram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""Train trigram models in Spark and score texts by joining them with the sharded counts.
 
-The n-grams of all words are counted, and neither they nor the words ever leave Spark. They are
-sharded by a trigram's middle token, because that keeps the trigram counts and the continuation
-counts of a context in one shard. To count or score texts, each shard is sent compressed excerpts
-around its own words, and partial sums come back.
+The n-grams of all words are counted, and they never leave Spark. To count or score texts, each
+shard is sent compressed excerpts around its own trigrams, and partial sums come back. Scoring goes
+through the shards in waves, so that only a part of the excerpts is on disk at any time.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelkeeper.llm.arrays import find, lists, run_offsets, slices
-from panelkeeper.llm.tables import or_empty, stored
-from panelkeeper.llm.trigrams import END, SHAPE_COUNT, START, Stream, places_in
+from panelkeeper.llm.arrays import narrow, pack, run_offsets, slices, unpack
+from panelkeeper.llm.smoothing import AFTER_BUSY, TALLY_COLUMNS, Smoothing, tallies_of
+from panelkeeper.llm.tables import or_empty, releasing_shuffles, stored
+from panelkeeper.llm.trigram_shards import Counts, Occurrences, Routing, Shard, joint_hash
+from panelkeeper.llm.trigrams import END, START, Stream
+from panelkeeper.operators.frames import constant_frame, stack
 
-# With the number of shapes, this bounds all that is collected or broadcast.
-MAX_MODELS = 1000
+# These two bound all that is collected or broadcast. Beyond the second, shards grow instead.
+MAX_MODELS, MAX_SHARDS = 1000, 100_000
 
-_FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-_TRAINING_WORDS_PER_SHARD = 4_000_000
-_TOKENS_PER_TASK = 4_000_000
+_TRAINING_WORDS_PER_SHARD = 1_500_000
+# A token is busy if it would fill this share of a shard. A bundle proposes its most frequent ones.
+_BUSY_SHARE, _PROPOSED_TOKENS = 1 / 8, 2048
+_TOKENS_PER_TASK = 8_000_000
 _LOAD_SAMPLE = 16
 # Costs are whole multiples of this many nats, so their sum does not depend on its order.
 _COST_UNIT = 2.0**-20
 _BUNDLE_BYTES = 16 * 2**20
-# A shard numbers its tokens and its contexts, and a pair of such numbers makes one key.
-_NUMBER_BITS = 32
-_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
-# The kinds of rows that a shard reads, in this order.
-_UNIGRAMS, _TRIGRAMS, _REQUEST = range(3)
-_EXCERPTS = pa.schema(
-    dict.fromkeys(("model", "shard", "sender", "tokens"), pa.int64())
-    | {"parts": pa.list_(pa.binary())}
-)
-_COUNTS = pa.schema(
-    dict.fromkeys(("model", "shard"), pa.int64())
-    | dict.fromkeys(("words", "continuations"), pa.binary())
-    | {"parts": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())}
-)
-_LOOKUPS = _EXCERPTS.remove(_EXCERPTS.get_field_index("tokens"))
-_ANSWERS = pa.schema(dict.fromkeys(("text_id", "tokens", "ends", "cost"), pa.int64()))
-
-
-class Order:
-    """The sorted n-grams of one length, and what each context leaves over after discounting."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, contexts: int):
-        members, taken = grams >> _NUMBER_BITS, discounts[np.minimum(counts, 3)]
-        totals = np.bincount(members, counts, contexts + 1)
-        self._grams, self._counts, self._discounts = grams, _narrow(np.append(counts, 0)), discounts
-        self._left_over = np.bincount(members, taken, contexts + 1) + (totals == 0)
-        self._totals = _narrow(np.maximum(totals, 1))
-
-    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of ``last`` after ``contexts``, given those after shorter contexts."""
-        counts = self._counts[find(self._grams, _pairs(contexts, last))]
-        own = counts - self._discounts[np.minimum(counts, 3)]
-        return (own + self._left_over[contexts] * lower) / self._totals[contexts]
+_SUMS_BETWEEN_MERGES = 1_000_000
 
+# All that travels between shards and tasks has this form: numbers, packed into some ``parts``.
+_MESSAGE = pa.schema(
+    dict.fromkeys(("kind", "model", "shard", "sender"), pa.int64())
+    | {"parts": pa.list_(pa.binary()), "tallies": pa.map_(pa.int64(), pa.int64())}
+)
+# The kinds of message. A scoring task reads the first three in this order.
+_TOTALS, _COUNTS, _EXCERPT, _SHARE, _COSTS = range(5)
+_SUMS = pa.schema(dict.fromkeys(("text_id", "tokens", "ends", "cost"), pa.int64()))
 
-class Smoothing:
-    """What all shards of one model share.
-
-    What the unigrams leave over is split among the shapes, by how many distinct words have each,
-    and then evenly among a shape's ``possible_words``. That is Chao's (1984) estimate of the whole
-    vocabulary, seen or not. So an unseen word costs more than any seen word of its shape.
-    """
-
-    def __init__(self, tallies: np.ndarray):
-        trigrams, bigrams, unigrams, sums, shapes = np.split(tallies, [4, 8, 12, 14])
-        self.ends, self._total = sums.tolist()
-        unigrams = unigrams + _times_seen(np.array([self.ends]))
-        shapes = shapes + (np.arange(SHAPE_COUNT) == END)
-        self.trigram_discounts, self.bigram_discounts = discounts(trigrams), discounts(bigrams)
-        self._discounts = discounts(unigrams)
-        words, (once, twice) = int(shapes.sum()), unigrams[:2].tolist()
-        possible_words = words + once * (once - 1) // (2 * (twice + 1))
-        left_over = self._discounts[1:] @ (once, twice, words - once - twice)
-        self._by_shape = left_over * (shapes + 1) / (words + SHAPE_COUNT) / possible_words
-
-    def unigrams(self, continuations: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-        """The probabilities of tokens that have these shapes and followed so many others."""
-        own = continuations - self._discounts[np.minimum(continuations, 3)]
-        return (own + self._by_shape[shapes]) / self._total
-
-
-class Shard:
-    """The counts around some of a model's words. ``rows`` may be empty."""
-
-    def __init__(self, smoothing: Smoothing, shards: int, rows: list[dict]):
-        *unigrams, trigrams = [row["parts"] for row in rows] or [[_compress(np.empty(0))] * 5]
-        arrays = map(_decompress, trigrams)
-        tokens = np.cumsum(next(arrays))
-        self._smoothing, self._continuations = smoothing, np.zeros(len(tokens) + 1, np.int64)
-        for (_, own), (counts,) in zip(_by_shard(_shard(tokens, shards)), unigrams, strict=True):
-            self._continuations[own] = _decompress(counts)
-        order = np.argsort(tokens)
-        self._tokens, self._numbers = tokens[order], np.append(order, len(order))
-        self._contexts = np.cumsum(next(arrays))
-        grams = _pairs(np.repeat(np.arange(len(self._contexts)), next(arrays)), next(arrays))
-        self._trigrams = Order(
-            grams, _narrow(next(arrays)), smoothing.trigram_discounts, len(self._contexts)
-        )
-        bigrams = _final_bigrams(self._contexts, grams)
-        self._bigrams = Order(*bigrams, smoothing.bigram_discounts, len(tokens))
-
-    def costs(self, stream: Stream, tokens: np.ndarray, middles: np.ndarray) -> np.ndarray:
-        """Nats per trigram, whose sum over all shards is a text's negative log probability.
-
-        Only its own shard is sure to know a word's unigram probability. So that factor is charged
-        where the word is in the middle, and divided out where it is last. If the shard does not
-        know the last word, the factor cancels whatever its value. A text's start pays for its end.
-        """
-        numbers = self._numbers[find(self._tokens, tokens)]
-        continuations, shapes = self._continuations[numbers], stream.shapes()
-        continuations[[START, END]], shapes[[START, END]] = self._smoothing.ends, END
-        unigrams = self._smoothing.unigrams(continuations, shapes)
-        pairs = _pairs(numbers[stream.codes[middles]], numbers[stream.codes[middles - 1]])
-        # Searching in order stays within the processor's cache.
-        order = np.argsort(pairs)
-        middle, last = (stream.codes[middles[order] + step] for step in (0, 1))
-        lower = self._bigrams.interpolate(numbers[middle], numbers[last], unigrams[last])
-        found = self._trigrams.interpolate(find(self._contexts, pairs[order]), numbers[last], lower)
-        return -np.log(found / unigrams[last] * unigrams[middle])[places_in(order)]
+_Handler = Callable[[Iterator[dict]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """Several named models and how many shards each has. ``counts`` numbers them by their order."""
+    """Several named models. ``smoothing`` and the table of ``counts`` go by their order."""
 
-    shards: dict[str, int]
+    routing: dict[str, Routing]
     smoothing: list[Smoothing]
     counts: DataFrame
 
+    @property
+    def shards(self) -> dict[str, int]:
+        """How many shards each model has."""
+        return {name: routing.shards for name, routing in self.routing.items()}
+
 
 def fit_trigram_models(texts: DataFrame) -> TrigramModels:
     """Train one model per value of ``model`` on all rows' whole ``text``.
@@ -153,281 +73,285 @@ def fit_trigram_models(texts: DataFrame) -> TrigramModels:
     a model without a word is not made.
     """
     texts = texts.select("model", or_empty("text")).where(F.col("model").isNotNull())
-    shards = _shard_counts(texts)
-    sizes = list(shards.values())
-    trigrams = stored(
-        _excerpts(texts, shards)
-        .groupBy("model", "shard")
-        .applyInArrow(lambda rows: _count_shard(sizes, rows), from_arrow_schema(_COUNTS))
-    )
-    unigrams = stored(
-        trigrams.drop("parts", "tallies")
-        .mapInArrow(partial(_ask_for_unigrams, sizes), from_arrow_schema(_LOOKUPS))
-        .groupBy("model", "shard")
-        .applyInArrow(_tell_unigrams, from_arrow_schema(_LOOKUPS))
-    )
-    tallies = trigrams.select("model", F.posexplode("tallies")).where(F.col("col") > 0)
-    tallies = tallies.groupBy("model", "pos").agg(F.sum("col").alias("tally")).toArrow()
-    smoothing = [_smoothing(tallies.filter(pc.field("model") == n)) for n in range(len(shards))]
-    parts = F.concat(F.array("words"), "parts").alias("parts")
-    counts = unigrams.withColumn("kind", F.lit(_UNIGRAMS)).unionByName(
-        trigrams.select("model", "shard", parts, F.lit(_TRIGRAMS).alias("kind")),
-        allowMissingColumns=True,
-    )
-    return TrigramModels(shards, smoothing, counts)
-
-
-def perplexities(texts: DataFrame, models: TrigramModels) -> DataFrame:
+    with releasing_shuffles(texts.sparkSession):
+        routing = _plan_routing(texts)
+        routes = list(routing.values())
+        counts = stored(_at_each_shard(_excerpts(texts, routing), partial(_count, routes)))
+        shares = _messages(counts.drop("tallies"), partial(_share, routes))
+        totals = stored(_at_each_shard(shares, partial(_total, routes)))
+    messages = counts.union(totals)
+    tallies = [np.zeros((AFTER_BUSY + len(each.busy), TALLY_COLUMNS), np.int64) for each in routes]
+    cells = messages.select("model", F.explode("tallies")).groupBy("model", "key").sum("value")
+    for model, cell, value in cells.collect():
+        tallies[model].flat[cell] = value
+    return TrigramModels(routing, list(map(Smoothing, tallies)), messages.drop("tallies"))
+
+
+def perplexities(texts: DataFrame, models: TrigramModels, max_waves: int = 4) -> DataFrame:
     """``tokens`` and ``perplexity`` of each ``text_id``'s whole ``text`` under its ``model``.
 
     The end of a text counts as a token, so an empty or null one has a perplexity too. Rows with
     one id are averaged, and a row without an id or without a known model gets no result.
+
+    Each wave reads the texts again and leaves one row of sums per text, however many shards there
+    are. More waves need less disk, and give the same result.
     """
     spark = texts.sparkSession
     texts = texts.select("text_id", "model", or_empty("text")).dropna()
-    # A sample only decides how many tasks share each shard's work. It has no effect on results.
-    sample = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(_LOAD_SAMPLE)) == 0)
-    load = (F.sum("tokens") * _LOAD_SAMPLE / _TOKENS_PER_TASK).alias("tasks")
-    loads = stored(_excerpts(sample, models.shards).groupBy("model", "shard").agg(load))
-    tasks = max(spark.sparkContext.defaultParallelism, loads.agg(F.sum("tasks")).first()[0] or 0)
-    busy = F.broadcast(loads.where(F.col("tasks") > 1))
-    salts = F.coalesce(F.ceil("tasks"), F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(busy, ["model", "shard"], "left").withColumn("salt", salt).drop("tasks")
-
-    counts = salted(models.counts, F.explode(F.sequence(F.lit(0), salts - 1)))
-    answer = partial(_answer, models.smoothing, list(models.shards.values()))
-    return (
-        salted(_excerpts(texts, models.shards), F.col("sender") % salts)
-        .withColumn("kind", F.lit(_REQUEST))
-        .unionByName(counts, allowMissingColumns=True)
-        .repartition(math.ceil(tasks), "model", "shard", "salt")
-        .sortWithinPartitions("model", "shard", "salt", "kind", "sender")
-        .mapInArrow(answer, from_arrow_schema(_ANSWERS))
-        .groupBy("text_id")
-        .agg(
-            (F.sum("tokens") / F.sum("ends")).alias("tokens"),
-            F.exp(F.sum("cost") * _COST_UNIT / F.sum("tokens")).alias("perplexity"),
-        )
-    )
-
-
-def discounts(seen: np.ndarray) -> np.ndarray:
-    """What counts of 0, 1, 2 and more give up, from how many n-grams were seen 1 to 4 times."""
-    if seen.all():
-        counts = np.arange(1, 4)
-        taken = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        if (taken > 0).all():
-            return np.append(0.0, taken)
-    return np.array(_FALLBACK_DISCOUNTS)
-
-
-def _shard_counts(texts: DataFrame) -> dict[str, int]:
-    found = (
-        texts.groupBy("model")
-        .agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("words"))
-        .where(F.col("words") > 0)
-        .orderBy("model")
-        .take(MAX_MODELS + 1)
-    )
-    if len(found) > MAX_MODELS:
+    sums = [constant_frame(spark, [], from_arrow_schema(_SUMS))]
+    with releasing_shuffles(spark):
+        for wave in _plan_waves(texts, models.routing, max_waves):
+            sums.append(stored(_score_wave(texts, models, wave)))
+    tokens = (F.sum("tokens") / F.sum("ends")).alias("tokens")
+    perplexity = F.exp(F.sum("cost") * _COST_UNIT / F.sum("tokens")).alias("perplexity")
+    return stack(sums).groupBy("text_id").agg(tokens, perplexity)
+
+
+def _plan_routing(texts: DataFrame) -> dict[str, Routing]:
+    """Each model's shards and busy tokens. They decide only where a count lies."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, stream in _bundles(batches):
+            uses = np.bincount(stream.codes)
+            most = np.argsort(-uses, kind="stable")[:_PROPOSED_TOKENS]
+            row = name, uses[END + 1 :].sum(), stream.tokens[most], uses[most]
+            yield pa.record_batch([[value] for value in row], ["model", "words", "token", "uses"])
+
+    schema = "model string, words long, token array<long>, uses array<long>"
+    proposals = stored(texts.mapInArrow(propose, schema).where("words > 0"))
+    words = dict(proposals.groupBy("model").sum("words").orderBy("model").take(MAX_MODELS + 1))
+    if len(words) > MAX_MODELS:
         raise ValueError(f"at most {MAX_MODELS} models can be trained together")
-    return {name: math.ceil(words / _TRAINING_WORDS_PER_SHARD) for name, words in found}
+    room = max(_TRAINING_WORDS_PER_SHARD, sum(words.values()) / MAX_SHARDS)
+    uses = proposals.select("model", F.inline(F.arrays_zip("token", "uses")))
+    uses = uses.groupBy("model", "token").agg(F.sum("uses").alias("uses"))
+    busy = {name: [START, END] for name in words}
+    for name, token, _ in uses.where(F.col("uses") > room * _BUSY_SHARE).collect():
+        busy[name].append(token)
+    return {name: Routing(math.ceil(words[name] / room), np.unique(busy[name])) for name in words}
 
 
-def _shard(tokens: np.ndarray, shards: int) -> np.ndarray:
-    return _narrow((tokens >> 1) % shards)
+def _plan_waves(texts: DataFrame, routing: dict[str, Routing], max_waves: int) -> list[list[Row]]:
+    """The shards of each wave, and among how many ``salts`` the work of each is split.
 
+    A sample estimates that work. It has no effect on results.
+    """
 
-def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with its ascending positions."""
-    order = np.argsort(shards, kind="stable")
-    for first, last in pairwise(run_offsets(shards[order])):
-        yield int(shards[order[first]]), order[first:last]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, stream in _bundles(batches):
+            keys = routing[name].trigram_keys(stream, stream.middles())
+            rows = [(name, shard, len(own)) for shard, own in routing[name].deal(keys)]
+            yield pa.record_batch(list(map(list, zip(*rows))), ["model", "shard", "tokens"])
+
+    is_drawn = F.pmod(F.xxhash64("text_id"), F.lit(_LOAD_SAMPLE)) == 0
+    sample = texts.where(F.col("model").isin(*routing) & is_drawn)
+    measured = sample.mapInArrow(measure, "model string, shard long, tokens long")
+    loads = {(name, shard): 1 for name, route in routing.items() for shard in range(route.shards)}
+    for name, shard, tokens in measured.groupBy("model", "shard").sum("tokens").collect():
+        loads[name, shard] = tokens * _LOAD_SAMPLE
+    total, done, numbers = sum(loads.values()), 0, _numbers(routing)
+    waves = [[] for _ in range(min(max_waves, math.ceil(total / _TOKENS_PER_TASK)))]
+    # A model's shards stay together, so that few waves have to split its texts into words.
+    for (name, shard), load in loads.items():
+        salts = math.ceil(load / _TOKENS_PER_TASK)
+        wave = waves[(done + load // 2) * len(waves) // total]
+        wave.append(Row(model=numbers[name], shard=shard, salts=salts))
+        done += load
+    return [wave for wave in waves if wave]
+
+
+def _score_wave(texts: DataFrame, models: TrigramModels, wave: Sequence[Row]) -> DataFrame:
+    """Each text's sums over the shards of one wave. A task gets one bounded shard at a time."""
+    spark, plan, slots = texts.sparkSession, [], 0
+    for shard in wave:
+        plan.append({**shard.asDict(), "first_slot": slots})
+        slots += shard.salts
+    columns = "model long, shard long, salts long, first_slot long"
+    plan = F.broadcast(constant_frame(spark, plan, columns))
+    excerpts = _excerpts(texts, models.routing, {shard[:2] for shard in wave}).drop("tallies")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    salted = (
+        rows.join(plan, ["model", "shard"]).withColumn("salt", salt)
+        for rows, salt in ((excerpts, F.expr("sender % salts")), (models.counts, every_salt))
+    )
+    # Only shards that have little to do share a task.
+    tasks = min(slots, slots - len(wave) + 4 * spark.sparkContext.defaultParallelism)
+    dealt = stack(salted).repartitionById(tasks, F.expr(f"INT((first_slot + salt) % {tasks})"))
+    answer = partial(_answer, list(models.routing.values()), models.smoothing)
+    costs = _messages(dealt.sortWithinPartitions("model", "shard", "salt", "kind"), answer)
+    by_sender = costs.repartition("sender").sortWithinPartitions("sender")
+    return by_sender.mapInArrow(_add_up, from_arrow_schema(_SUMS))
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, Stream]]:
+    """Some megabytes of rows at a time, by model, with their tokens."""
+    for batch in slices(batches, _BUNDLE_BYTES, max_rows=2**16):
+        for name in batch["model"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["model"], name))
+            yield name, rows, Stream.of(rows["text"])
+    pa.default_memory_pool().release_unused()
+
+
+def _excerpts(
+    texts: DataFrame, routing: dict[str, Routing], to_score: set[tuple[int, int]] | None = None
+) -> DataFrame:
+    """A message per bundle and shard, with the words around that shard's trigrams.
+
+    For counting, a bundle sends each distinct trigram once, with its count. For the shards
+    ``to_score``, it sends them all, and then the texts' ids and how many of them each has.
+    """
+    numbers = _numbers(routing)
+
+    def for_counting(name: str, _: pa.RecordBatch, stream: Stream) -> Iterator[tuple[int, list]]:
+        middles, route = stream.middles(), routing[name]
+        first, middle, last = stream.tokens[stream.trigrams(middles)]
+        hashes = joint_hash(joint_hash(first, middle), last)
+        order, counts = np.argsort(hashes), np.zeros(len(middles), np.int64)
+        runs = run_offsets(hashes[order])
+        counts[order[runs[:-1]]] = np.diff(runs)
+        middles, counts = middles[counts > 0], counts[counts > 0]
+        for shard, own in route.deal(route.trigram_keys(stream, middles)):
+            yield shard, stream.packed_around(middles[own], counts[own])
+
+    def for_scoring(name: str, rows: pa.RecordBatch, stream: Stream) -> Iterator[tuple[int, list]]:
+        middles, route = stream.middles(), routing[name]
+        ids, ends = rows["text_id"].to_numpy(), np.flatnonzero(stream.codes == END)
+        for shard, own in route.deal(route.trigram_keys(stream, middles)):
+            if (numbers[name], shard) in to_score:
+                lengths = np.diff(np.searchsorted(middles[own], ends, "right"), prepend=0)
+                owners = [pack(each[lengths > 0]) for each in (ids, lengths)]
+                yield shard, stream.packed_around(middles[own], 1) + owners
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A retried task sends every text to the same places, even if its rows come reordered.
+        sender = TaskContext.get().partitionId()
+        for bundle in _bundles(batches):
+            for shard, parts in (for_scoring if to_score else for_counting)(*bundle):
+                yield _message(_EXCERPT, numbers[bundle[0]], shard, sender, parts)
 
+    wanted = {model for model, _ in to_score} if to_score else numbers.values()
+    names = [name for name, number in numbers.items() if number in wanted]
+    return texts.where(F.col("model").isin(names)).mapInArrow(cut, from_arrow_schema(_MESSAGE))
 
-def _excerpts(texts: DataFrame, shards: dict[str, int]) -> DataFrame:
-    """One row per bundle of texts and shard, with the words and codes around that shard's words.
 
-    If there is a ``text_id``, the ids and how many of the trigrams each has follow.
-    """
-    models = {name: number for number, name in enumerate(shards)}
+def _count(routes: list[Routing], excerpts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Add up each shard's excerpts to one message with its counts."""
 
-    def cut(rows: pa.RecordBatch, name: str) -> Iterator[tuple]:
-        # A retried task sends every text to the same places, even if its rows come reordered.
-        sender = TaskContext.get().partitionId()
-        stream = Stream.of(rows["text"])
-        middles, ends = stream.middles(), np.flatnonzero(stream.codes == END)
-        for shard, own in _by_shard(_shard(stream.tokens(), shards[name])[stream.codes[middles]]):
-            excerpt = stream.around(middles[own])
-            words = pc.binary_join(lists(np.array([0, len(excerpt.words)]), excerpt.words), " ")
-            parts = [zstandard.compress(words[0].as_py().encode()), _compress(excerpt.codes)]
-            if "text_id" in rows.schema.names:
-                owners, counts = np.unique(np.searchsorted(ends, middles[own]), return_counts=True)
-                parts += [_compress(rows["text_id"].to_numpy()[owners]), _compress(counts)]
-            yield models[name], shard, sender, len(own), parts
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _BUNDLE_BYTES, max_rows=2**16):
-            for name in models.keys() & batch["model"].unique().to_pylist():
-                excerpts = cut(batch.filter(pc.equal(batch["model"], name)), name)
-                yield pa.record_batch(list(map(list, zip(*excerpts))), _EXCERPTS)
-        pa.default_memory_pool().release_unused()
-
-    return texts.mapInArrow(bundle, from_arrow_schema(_EXCERPTS))
-
-
-def _read_excerpt(row: dict, shards: int) -> tuple[Stream, np.ndarray, np.ndarray]:
-    """An excerpt, the token of each code, and the middles of the trigrams of the row's shard."""
-    words = zstandard.decompress(row["parts"][0])
-    split = pc.split_pattern(pa.array([words] if words else [], pa.binary()), " ")
-    stream = Stream(split.flatten(), _decompress(row["parts"][1]).astype(np.int32))
-    tokens, middles = stream.tokens(), stream.middles()
-    return stream, tokens, middles[_shard(tokens, shards)[stream.codes[middles]] == row["shard"]]
-
-
-def _shard_words(rows: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted tokens of a shard's excerpts, their shapes, and how often each occurs."""
-    known, shapes, uses = np.empty(0, np.int64), np.empty(0, np.int16), np.empty(0, np.int64)
-    for row in _rows(rows.to_batches()):
-        stream, tokens, _ = _read_excerpt(row, shards)
-        counts = np.bincount(stream.codes)
-        used = np.flatnonzero(counts)
-        used = used[np.argsort(tokens[used])]
-        new = used[find(known, tokens[used]) == len(known)]
-        at = np.searchsorted(known, tokens[new])
-        known, uses = np.insert(known, at, tokens[new]), np.insert(uses, at, 0)
-        shapes = np.insert(shapes, at, stream.shapes()[new])
-        uses[find(known, tokens[used])] += counts[used]
-    return known, shapes, uses
-
-
-def _count_shard(sizes: list[int], rows: pa.Table) -> pa.Table:
-    """A shard's counts as one row, with the tallies that the whole model's smoothing needs."""
-    shards = sizes[rows["model"][0].as_py()]
-    known, shapes, uses = _shard_words(rows, shards)
-    by_use = np.argsort(-uses, kind="stable")
-    ranks, size, done = places_in(by_use), pc.sum(rows["tokens"]).as_py(), 0
-    grams, last = np.empty(size, np.int64), np.empty(size, np.int32)
-    for row in _rows(rows.to_batches()):
-        stream, tokens, middles = _read_excerpt(row, shards)
-        numbers = ranks.take(find(known, tokens), mode="clip")[stream.codes]
-        some, done = slice(done, done + len(middles)), done + len(middles)
-        grams[some] = _pairs(numbers[middles], numbers[middles - 1])
-        last[some] = numbers[middles + 1]
-    last = last[np.argsort(grams)]
-    contexts, counts = _tally(grams)
-    grams = np.repeat(np.arange(len(contexts), dtype=np.int32), counts)
-    grams, counts = _tally(_pairs(grams, last))
-    bigrams, preceded = _final_bigrams(contexts, grams)
-    words, shapes = known[by_use], shapes[by_use]
-    # The contexts are all the bigrams that end in one of the shard's own words.
-    continuations = np.bincount(contexts >> _NUMBER_BITS, minlength=len(words)) * (words != START)
-    tallies = (
-        *map(_times_seen, (counts, preceded, continuations)),
-        [np.count_nonzero((words == END)[bigrams & _NUMBER_MASK]), len(bigrams)],
-        np.bincount(shapes[continuations > 0]),
-    )
-    parts = [
-        _compress(np.diff(contexts, prepend=0)),
-        _compress(np.bincount(grams >> _NUMBER_BITS)),
-        _compress(grams & _NUMBER_MASK),
-        _compress(counts),
-    ]
-    packed = _compress(np.diff(words, prepend=0)), _compress(continuations)
-    row = rows["model"][0], rows["shard"][0], *packed, parts, np.concatenate(tallies)
-    return pa.table([[value] for value in row], _COUNTS)
-
-
-def _ask_for_unigrams(
-    sizes: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send the tokens that each shard has met to the shards that count their continuations."""
-    for row in _rows(batches):
-        tokens, counts = np.cumsum(_decompress(row["words"])), _decompress(row["continuations"])
-        for shard, own in _by_shard(_shard(tokens, sizes[row["model"]])):
-            parts = [_compress(np.diff(tokens[own], prepend=0)), _compress(counts[own])]
-            yield pa.record_batch([[row["model"]], [shard], [row["shard"]], [parts]], _LOOKUPS)
+    def occurrences(row: dict) -> Occurrences:
+        stream, middles, counts = Stream.unpacked(row["parts"])
+        is_used = np.bincount(stream.codes, minlength=len(stream.tokens)) > 0
+        trigrams = (np.cumsum(is_used, dtype=np.int32) - 1)[stream.trigrams(middles)]
+        return Occurrences(
+            stream.tokens[is_used], stream.shapes()[is_used], trigrams, narrow(counts)
+        )
 
+    for (model, shard), rows in groupby(excerpts, itemgetter("model", "shard")):
+        counts = Counts.of(routes[model], map(occurrences, rows))
+        yield _message(_COUNTS, model, shard, shard, counts.packed(), counts.tallies())
 
-def _tell_unigrams(rows: pa.Table) -> pa.Table:
-    """Answer every sender from the row that the shard has sent to itself."""
-    (own,) = rows.filter(pc.field("sender") == pc.field("shard")).to_pylist()
-    steps, counts = map(_decompress, own["parts"])
-    order = np.argsort(np.cumsum(steps))
-    known, counts, answers = np.cumsum(steps)[order], np.append(counts[order], 0), []
-    for row in _rows(rows.to_batches()):
-        parts = [_compress(counts[find(known, np.cumsum(_decompress(row["parts"][0])))])]
-        answers.append(row | {"shard": row["sender"], "sender": row["shard"], "parts": parts})
-    return pa.Table.from_pylist(answers, _LOOKUPS)
 
+def _share(routes: list[Routing], counts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Send each shard's part of the shared counts to the shards that own their hashes."""
+    for row in counts:
+        route = routes[row["model"]]
+        hashes, *columns = Counts.unpacked(route, row["parts"]).shared()
+        for owner, own in _by_owner(route, hashes):
+            parts = [pack(np.diff(hashes[own], prepend=0)), *(pack(each[own]) for each in columns)]
+            yield _message(_SHARE, row["model"], owner, row["shard"], parts)
 
-def _smoothing(rows: pa.Table) -> Smoothing:
-    tallies = np.zeros(14 + SHAPE_COUNT, np.int64)
-    tallies[rows["pos"].to_numpy()] = rows["tally"].to_numpy()
-    return Smoothing(tallies)
 
+def _total(routes: list[Routing], shares: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Sum the shared counts, and tell every sender its totals in the order in which it asked.
 
-def _times_seen(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    A shard names an n-gram once, so even the commonest word comes no more often than that.
+    """
+    for (model, owner), rows in groupby(shares, itemgetter("model", "shard")):
+        senders, steps, counts, kinds = zip(*((row["sender"], *row["parts"]) for row in rows))
+        hashes = [np.cumsum(unpack(each)) for each in steps]
+        distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        totals, own_kinds = np.zeros((2, len(distinct)), np.int64)
+        np.add.at(totals, places, np.concatenate(list(map(unpack, counts))))
+        np.maximum.at(own_kinds, places, np.concatenate(list(map(unpack, kinds))))
+        tallies = tallies_of(own_kinds, totals, len(routes[model].busy))
+        for sender, own in zip(senders, np.split(places, np.cumsum(list(map(len, hashes))))):
+            yield _message(_TOTALS, model, sender, owner, [pack(totals[own])], tallies)
+            tallies = None
 
 
 def _answer(
-    smoothing: list[Smoothing], sizes: list[int], batches: Iterator[pa.RecordBatch]
+    routes: list[Routing], smoothing: list[Smoothing], messages: Iterator[dict]
 ) -> Iterator[pa.RecordBatch]:
-    """Merge sorted rows in which a shard's counts, if it has any, precede its requests."""
-    for (model, _, _), rows in groupby(_rows(batches), itemgetter("model", "shard", "salt")):
-        counts, shard = [], None
+    """Merge sorted messages in which a shard's counts, if it has any, precede its excerpts."""
+    for (model, number, _), rows in groupby(messages, itemgetter("model", "shard", "salt")):
+        known, shard = [], None
         for row in rows:
-            if row["kind"] != _REQUEST:
-                counts.append(row)
+            if row["kind"] != _EXCERPT:
+                known.append(row)
                 continue
-            counts, shard = [], shard or Shard(smoothing[model], sizes[model], counts)
-            stream, tokens, middles = _read_excerpt(row, sizes[model])
-            ids, lengths = map(_decompress, row["parts"][2:])
-            costs = np.rint(shard.costs(stream, tokens, middles) / _COST_UNIT)
-            firsts, is_end = np.cumsum(lengths) - lengths, stream.codes[middles + 1] == END
-            sums = (np.add.reduceat(each.astype(np.int64), firsts) for each in (is_end, costs))
-            yield pa.record_batch([ids, lengths, *sums], _ANSWERS)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+            known, shard = [], shard or _load(routes[model], smoothing[model], known)
+            stream, middles, _ = Stream.unpacked(row["parts"][:-2])
+            ids, lengths = row["parts"][-2], unpack(row["parts"][-1])
+            costs = np.rint(shard.costs(stream, middles) / _COST_UNIT)
+            firsts, is_end = np.cumsum(lengths) - lengths, stream.codes[middles] == END
+            sums = np.add.reduceat(np.array([~is_end, is_end, costs], np.int64), firsts, axis=1)
+            yield _message(_COSTS, model, number, row["sender"], [ids, *map(pack, sums)])
+
+
+def _load(route: Routing, smoothing: Smoothing, messages: list[dict]) -> Shard:
+    counts = Counts.unpacked(route, messages.pop()["parts"]) if messages else Counts.of(route, [])
+    hashes = counts.shared()[0]
+    asked, totals = dict(_by_owner(route, hashes)), np.zeros(len(hashes), np.int64)
+    for row in messages:
+        totals[asked[row["sender"]]] = unpack(row["parts"][0])
+    return Shard(smoothing, counts, totals)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce all shards' answers to a task to one row for each of its texts."""
+
+    def by_text(parts: list[np.ndarray]) -> np.ndarray:
+        sums = np.hstack(parts)
+        sums = sums[:, np.argsort(sums[0])]
+        firsts = run_offsets(sums[0])[:-1]
+        return np.vstack([sums[0, firsts], np.add.reduceat(sums[1:], firsts, axis=1)])
+
+    for _, rows in groupby(_rows(batches), itemgetter("sender")):
+        held, waiting = [], 0
+        for row in rows:
+            held.append(np.stack(list(map(unpack, row["parts"]))))
+            waiting += held[-1].shape[1]
+            if waiting > _SUMS_BETWEEN_MERGES:
+                held, waiting = [by_text(held)], 0
+        yield pa.record_batch([*map(np.ascontiguousarray, by_text(held))], _SUMS)
 
 
-def _pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return (high.astype(np.int64) << _NUMBER_BITS) | low
+def _by_owner(route: Routing, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of each owner's hashes in ascending order of those, which packs best."""
+    order = np.argsort(hashes)
+    return ((owner, order[own]) for owner, own in route.deal(hashes[order]))
 
 
-def _final_bigrams(contexts: np.ndarray, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a middle and a last token, and how many tokens precede each."""
-    bigrams = contexts[trigrams >> _NUMBER_BITS] & ~_NUMBER_MASK
-    bigrams |= trigrams & _NUMBER_MASK
-    return _tally(bigrams)
+def _at_each_shard(messages: DataFrame, handle: _Handler) -> DataFrame:
+    """Deliver ``messages``. Packed numbers are small for their work, so tasks are not merged."""
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    delivered = messages.repartition(tasks, "model", "shard").sortWithinPartitions("model", "shard")
+    return _messages(delivered, handle)
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and their counts. To save memory, ``keys`` is sorted in place."""
-    keys.sort()
-    runs = run_offsets(keys)
-    counts = _narrow(np.diff(runs))
-    return keys[runs[:-1]], counts
+def _messages(rows: DataFrame, handle: _Handler) -> DataFrame:
+    return rows.mapInArrow(lambda batches: handle(_rows(batches)), from_arrow_schema(_MESSAGE))
 
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def _message(
+    kind: int, model: int, shard: int, sender: int, parts: list, tallies: np.ndarray | None = None
+) -> pa.RecordBatch:
+    cells = [] if tallies is None else [(at, tallies.flat[at]) for at in np.flatnonzero(tallies)]
+    return pa.record_batch([[kind], [model], [shard], [sender], [parts], [cells]], _MESSAGE)
 
 
-def _compress(numbers: np.ndarray) -> bytes:
-    """64-bit integers, byte plane by byte plane, so that the empty high bytes cost nothing."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]
-    return b"".join(blocks) + stream.flush()
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _decompress(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.flatten().view("<i8")
+def _numbers(names: Iterable[str]) -> dict[str, int]:
+    return {name: number for number, name in enumerate(names)}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkeeper.llm.kneser_ney import fit_trigram_models, perplexities
-from panelkeeper.llm.tables import as_long, join_ids, join_texts, or_empty, stored
+from panelkeeper.llm.tables import as_long, join_ids, join_texts, or_empty, releases_tables, stored
 
 # Quantiles are exact over this many steps per unit of log perplexity.
 _STEPS = 1000
@@ -13,6 +13,7 @@ _NOISY_TOKENS = 25
 _LAST_BAND = 6
 
 
+@releases_tables
 def score_quality(
     docs: DataFrame,
     trusted: DataFrame,
@@ -56,7 +57,7 @@ def score_quality(
     half = F.col("text_hash").bitwiseAND(1)
     training = join_texts(texts, examples.select("doc_id"), "left_semi")
     models = fit_trigram_models(training.withColumn("model", _model(half)))
-    asked = texts.unionByName(_openings(training)).withColumn("model", _model(1 - half))
+    asked = texts.unionByName(stored(_openings(training))).withColumn("model", _model(1 - half))
     band = F.least(F.length(F.bin(F.col("tokens").cast("long"))) - 1, F.lit(_LAST_BAND))
     scores = stored(perplexities(asked, models)).withColumn("band", band)
 

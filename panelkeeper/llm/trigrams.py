@@ -6,13 +6,16 @@ hiding among the words that a model has not seen.
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
-from panelkeeper.llm.arrays import Texts, offsets_of, run_offsets, span_hashes
+from panelkeeper.llm.arrays import Texts, lists, narrow, pack, span_hashes, split_words, unpack
 
 START, END = 0, 1
 
@@ -31,6 +34,7 @@ class Stream:
     """Texts in a row, each between two ``START`` and one ``END``, or an excerpt of such a row.
 
     ``codes`` has ``2 * i + 2`` for the distinct ``words[i]``, and one more where it is a repeat.
+    A further ``START`` closes the row, so that the last end has a neighbour on either side too.
     """
 
     words: pa.Array
@@ -39,19 +43,18 @@ class Stream:
     @classmethod
     def of(cls, column: pa.Array) -> "Stream":
         """Split texts at ASCII white space. A null counts as empty."""
-        split = pc.ascii_split_whitespace(column.cast(pa.string()).fill_null(""))
-        is_word = pc.not_equal(split.flatten(), "")
-        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        encoded = split.flatten().filter(is_word).dictionary_encode()
+        words, offsets = split_words(column)
+        encoded = words.dictionary_encode()
         alphabetical = pc.sort_indices(encoded.dictionary).to_numpy()
         numbers = places_in(alphabetical)[encoded.indices.to_numpy()]
-        offsets = offsets_of(np.bincount(owners, minlength=len(column)) + 3)
-        codes = np.full(offsets[-1], START, np.int32)
-        codes[offsets[1:] - 1] = END
-        codes[np.arange(len(owners)) + 3 * owners + 2] = 2 * numbers + 2
+        marks_before = 3 * np.arange(len(column)) + 2
+        codes = np.full(len(words) + 3 * len(column) + 1, START, np.int32)
+        codes[offsets[1:] + marks_before] = END
+        codes[np.arange(len(words)) + np.repeat(marks_before, np.diff(offsets))] = 2 * numbers + 2
         codes[1:] += (codes[1:] == codes[:-1]) & (codes[1:] > END)
         return cls(encoded.dictionary.take(alphabetical), codes)
 
+    @cached_property
     def tokens(self) -> np.ndarray:
         """The token that each code stands for. A word and its repeat differ in the lowest bit."""
         words = Texts.of(self.words)
@@ -67,24 +70,39 @@ class Stream:
         return _per_code(2 + 2 * ((present * _KIND_COUNT + first) * _KIND_COUNT + last))
 
     def middles(self) -> np.ndarray:
-        """The positions in the middle of a trigram: every word, and every text's second start."""
-        return np.flatnonzero((self.codes[:-1] != END) & (self.codes[1:] != START))
+        """The positions in the middle of a trigram: each text's second start, its words and end."""
+        return np.flatnonzero((self.codes[:-1] != START) | (self.codes[1:] != START))
 
-    def around(self, middles: np.ndarray) -> "Stream":
-        """The excerpt with these ascending positions and their neighbours.
+    def trigrams(self, middles: np.ndarray) -> np.ndarray:
+        """Three rows with the codes before, at and after these positions."""
+        return np.stack([self.codes[middles + step] for step in (-1, 0, 1)])
+
+    def packed_around(self, middles: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
+        """The excerpt with these ascending positions and their neighbours, and a count for each.
 
         Its most frequent words get the lowest codes, so that it compresses well.
         """
-        reached = np.maximum.accumulate((middles[:, None] + np.arange(-1, 2)).ravel())
-        codes = self.codes[reached[run_offsets(reached)[:-1]]]
-        is_word = codes > END
-        numbers = (codes[is_word] >> 1) - 1
-        used, counts = np.unique(numbers, return_counts=True)
-        used = used[np.argsort(-counts, kind="stable")]
-        ranks = np.empty(len(self.words), np.int32)
-        ranks[used] = np.arange(len(used))
-        codes[is_word] = 2 * ranks[numbers] + 2 + (codes[is_word] & 1)
-        return Stream(self.words.take(used), codes)
+        places = np.cumsum(np.minimum(np.diff(middles, prepend=-3), 3)) - 2
+        codes, marks = np.zeros((2, places[-1] + 2), np.int64)
+        marks[places] = counts
+        for step in -1, 0, 1:
+            codes[places + step] = self.codes[middles + step]
+        uses = np.bincount(codes >> 1)[1:]
+        used = np.flatnonzero(uses)
+        used = used[np.argsort(-narrow(uses[used]), kind="stable")]
+        renumbered = np.zeros(len(uses) + 1, np.int32)
+        renumbered[used + 1] = 2 * np.arange(len(used)) + 2
+        words = pc.binary_join(lists(np.array([0, len(used)]), self.words.take(used)), " ")
+        codes = renumbered[codes >> 1] + (codes & 1)
+        return [zstandard.compress(words[0].as_buffer()), pack(codes), pack(marks)]
+
+    @classmethod
+    def unpacked(cls, parts: Sequence[bytes]) -> tuple["Stream", np.ndarray, np.ndarray]:
+        """The excerpt that :meth:`packed_around` has made, its middles and their counts."""
+        words, codes, marks = zstandard.decompress(parts[0]), unpack(parts[1]), unpack(parts[2])
+        split = pc.split_pattern(pa.array([words] if words else [], pa.binary()), " ")
+        middles = np.flatnonzero(marks)
+        return cls(split.flatten(), codes), middles, marks[middles]
 
 
 def places_in(order: np.ndarray) -> np.ndarray:

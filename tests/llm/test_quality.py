@@ -8,9 +8,10 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from panelkeeper.llm import kneser_ney
+from panelkeeper.llm import kneser_ney, trigram_shards
 from panelkeeper.llm.kneser_ney import fit_trigram_models, perplexities
 from panelkeeper.llm.quality import score_quality
+from panelkeeper.llm.trigram_shards import Counts
 from panelkeeper.llm.trigrams import SHAPE_COUNT, Stream
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.market import rows_of
@@ -40,7 +41,7 @@ class PlainKneserNey:
 
     def trigrams(self, text):
         stream = Stream.of(pa.array([text], pa.string()))
-        shapes = stream.shapes()[stream.codes[2:-1]].tolist()
+        shapes = stream.shapes()[stream.codes[2:-2]].tolist()
         tokens = [START, START, *zip((text or "").encode().split(), shapes, strict=True), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
@@ -66,6 +67,8 @@ def ids(spark, values):
 def test_sharded_and_salted_joins_give_the_textbook_perplexity(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "_TRAINING_WORDS_PER_SHARD", 20)
     monkeypatch.setattr(kneser_ney, "_TOKENS_PER_TASK", 300)
+    monkeypatch.setattr(kneser_ney, "_SUMS_BETWEEN_MERGES", 50)
+    monkeypatch.setattr(trigram_shards, "_TRIGRAMS_BETWEEN_MERGES", 5)
     random = Random(1)
     training = [(lang, prose(random, lang)) for lang in ("en", "fr") for _ in range(60)]
     unseen = [*ODD_TEXTS, "th th th", "xq " * 900, *(prose(random, "de") for _ in range(20))]
@@ -89,6 +92,29 @@ def test_sharded_and_salted_joins_give_the_textbook_perplexity(spark, monkeypatc
         assert total == pytest.approx(1)
 
 
+def test_more_trusted_text_makes_neither_a_larger_shard_nor_more_rows_per_text(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TRAINING_WORDS_PER_SHARD", 3000)
+    random = Random(6)
+
+    # Made-up texts in which every third word is the same.
+    def text() -> str:
+        return " ".join(f"w{random.randrange(900)}" if n % 3 else "the" for n in range(300))
+
+    asked = [(number, "en", text()) for number in range(10)]
+    for size in 30, 300:
+        training = [text() for _ in range(size)]
+        rows = [("en", each) for each in training]
+        models = fit_trigram_models(table(spark, "model string, text string", rows))
+        packed = models.counts.where(f"kind = {kneser_ney._COUNTS}").collect()
+        sizes = [Counts.unpacked(models.routing["en"], row.parts).counts.sum() for row in packed]
+        assert len(sizes) == size // 10 and sum(sizes) == 301 * size and max(sizes) < 2 * 3000
+
+        found = perplexities(table(spark, "text_id long, model string, text string", asked), models)
+        assert spark.read.parquet(*found.inputFiles()).count() == len(asked)
+        expected = PlainKneserNey(training).perplexity(asked[0][2])
+        assert rows_of(found)[0] == (0, 301, pytest.approx(expected, rel=1e-5))
+
+
 def test_rare_words_count_and_lower_case_gibberish_goes(spark):
     random = Random(4)
 
