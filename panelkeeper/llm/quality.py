@@ -8,7 +8,6 @@ from panelkeeper.llm.tables import as_long, join_ids, join_texts, or_empty, rele
 
 # Quantiles are exact over this many steps per unit of log perplexity.
 _STEPS = 1000
-_NOISY_TOKENS = 25
 # Length band ``b`` starts at ``2**b`` tokens, and this one has no end.
 _LAST_BAND = 6
 
@@ -29,15 +28,13 @@ def score_quality(
     ``quantile`` of the trusted texts' perplexities in the language and length band, and a document
     exactly on it is kept. The bands start at 2, 4, 8, 16, 32 and 64 tokens. Short trusted texts
     are too rare for a quantile, so every longer one lends each shorter band its opening words. A
-    band with under ``min_trusted`` texts takes the quantile of the next shorter one. Only below
-    the band of the shortest whole trusted text, where nothing shows what a good document is like,
-    that band's tolerance is raised to the power ``1 + 25 / n`` for ``n`` tokens.
+    band with under ``min_trusted`` texts takes the quantile of the next shorter one.
 
     A text that is null or only white space is rejected. Null is a language of its own. Without
     trusted text there is no perplexity, with under ``min_trusted`` scored texts no threshold, and
     in both cases a document is kept. Copies under other ids count once in training and in the
     quantiles, and all copies score alike. A row without an id is scored but never trusted.
-    Other columns are ignored.
+    Very long texts are scored whole, an empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(as_long("doc_id"), F.col("lang").cast("string"), or_empty("text"))
     texts = texts.withColumns(
@@ -62,13 +59,10 @@ def score_quality(
     scores = stored(perplexities(asked, models)).withColumn("band", band)
 
     ids = F.array("text_id", *(_opening_id(F.lit(short)) for short in range(1, _LAST_BAND)))
-    samples = examples.select("language", F.posexplode(ids).alias("opening", "text_id"))
+    samples = examples.select("language", F.explode(ids).alias("text_id"))
     limits = _quantiles(samples.join(scores, "text_id"), quantile, min_trusted)
-    nearest = F.least(F.greatest("band", "shortest"), F.array_max(F.map_keys("quantiles")))
-    noise = F.when(F.col("band") < F.col("shortest"), _NOISY_TOKENS / F.col("tokens")).otherwise(0)
-    threshold = F.when(
-        F.col("band").isNotNull(), F.col("quantiles")[nearest] * tolerance ** (1 + noise)
-    )
+    nearest = F.least(F.greatest("band", F.lit(1)), F.array_max(F.map_keys("quantiles")))
+    threshold = F.when(F.col("band").isNotNull(), F.col("quantiles")[nearest] * tolerance)
     keep = ~F.col("is_blank") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return (
         index.join(scores, "text_id", "left")
@@ -106,16 +100,12 @@ def _quantiles(scored: DataFrame, quantile: float, min_texts: int) -> DataFrame:
     band = Window.partitionBy("language", "band")
     return (
         scored.groupBy("language", "band", step)
-        .agg(F.count("*").alias("count"), F.min("opening").alias("opening"))
+        .count()
         .withColumn("texts", F.sum("count").over(band))
-        .withColumn("has_whole", F.min("opening").over(band) == 0)
         .withColumn("share", F.sum("count").over(band.orderBy("step")) / F.col("texts"))
         .where((F.col("share") >= quantile) & (F.col("texts") >= min_texts))
-        .groupBy("language", "band", "has_whole")
+        .groupBy("language", "band")
         .agg(F.exp(F.min("step") / _STEPS).alias("quantile"))
         .groupBy("language")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("band", "quantile"))).alias("quantiles"),
-            F.min(F.when(F.col("has_whole"), F.col("band"))).alias("shortest"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", "quantile"))).alias("quantiles"))
     )

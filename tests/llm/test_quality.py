@@ -139,14 +139,15 @@ def test_junk_goes_and_prose_stays_by_the_threshold_of_its_language(spark, as_if
     random = Random(2)
     languages = ["en", "de", None] * 80
     rows = [(n, prose(random, lang or "fr"), lang) for n, lang in enumerate(languages)]
-    # Deliberately corrupted prose, and a short text with a made-up number.
+    # Deliberately corrupted prose, and short texts of one band, the first with a made-up number.
     spoilers = [str.upper, "{} |".format, "{}###".format, lambda word: f"{word} " * 15]
     junk = [" ".join(map(spoil, prose(random).split())) for spoil in spoilers]
-    rows.append((500, "Call 555-0100", "en"))
+    rows += [(500, "Call 555-0100", "en"), (501, "th er", "en"), (502, "th", "en")]
     docs = documents(spark, rows + [(1000 + n, text, "en") for n, text in enumerate(junk)])
     scores = rows_of(score_quality(docs, ids(spark, range(150)), quantile=0.9))
 
-    assert [doc_id for doc_id, *_, keep in scores if not keep] == [1000, 1001, 1002, 1003]
+    assert [doc_id for doc_id, *_, keep in scores if not keep] == [500, 1000, 1001, 1002, 1003]
+    assert len({threshold for doc_id, *_, threshold, _ in scores if 500 <= doc_id <= 502}) == 1
     for language in "en", "de", None:
         trusted = sorted(row[2:4] for row in scores[:150] if row[1] == language)
         perplexity, threshold = trusted[44]
