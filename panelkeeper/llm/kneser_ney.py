@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelkeeper.llm.arrays import narrow, pack, run_offsets, slices, unpack
+from panelkeeper.llm.arrays import narrow, pack, run_offsets, slices, split_words, unpack
 from panelkeeper.llm.smoothing import AFTER_BUSY, TALLY_COLUMNS, Smoothing, tallies_of
 from panelkeeper.llm.tables import or_empty, releasing_shuffles, stored
 from panelkeeper.llm.trigram_shards import Counts, Occurrences, Routing, Shard, joint_hash
@@ -30,9 +30,12 @@ from panelkeeper.operators.frames import constant_frame, stack
 # These two bound all that is collected or broadcast. Beyond the second, shards grow instead.
 MAX_MODELS, MAX_SHARDS = 1000, 100_000
 
-_TRAINING_WORDS_PER_SHARD = 1_500_000
+# A shard has at most this many training words. It has fewer, down to the second number, as long as
+# there would otherwise be too few shards to keep all cores busy in every wave.
+_TRAINING_WORDS_PER_SHARD, _SMALLEST_SHARD, _SHARDS_PER_CORE = 1_500_000, 250_000, 4
 # A token is busy if it would fill this share of a shard. A bundle proposes its most frequent ones.
 _BUSY_SHARE, _PROPOSED_TOKENS = 1 / 8, 2048
+_WORDS_TO_PROPOSE_FROM = 100_000
 _TOKENS_PER_TASK = 8_000_000
 _LOAD_SAMPLE = 16
 # Costs are whole multiples of this many nats, so their sum does not depend on its order.
@@ -111,10 +114,13 @@ def _plan_routing(texts: DataFrame) -> dict[str, Routing]:
     """Each model's shards and busy tokens. They decide only where a count lies."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, stream in _bundles(batches):
-            uses = np.bincount(stream.codes)
+        for name, rows in _bundles(batches):
+            words = split_words(rows["text"])[1][-1]
+            stride = int(words // _WORDS_TO_PROPOSE_FROM + 1)
+            stream = Stream.of(rows["text"][::stride])
+            uses = np.bincount(stream.codes) * stride
             most = np.argsort(-uses, kind="stable")[:_PROPOSED_TOKENS]
-            row = name, uses[END + 1 :].sum(), stream.tokens[most], uses[most]
+            row = name, words, stream.tokens[most], uses[most]
             yield pa.record_batch([[value] for value in row], ["model", "words", "token", "uses"])
 
     schema = "model string, words long, token array<long>, uses array<long>"
@@ -122,7 +128,9 @@ def _plan_routing(texts: DataFrame) -> dict[str, Routing]:
     words = dict(proposals.groupBy("model").sum("words").orderBy("model").take(MAX_MODELS + 1))
     if len(words) > MAX_MODELS:
         raise ValueError(f"at most {MAX_MODELS} models can be trained together")
-    room = max(_TRAINING_WORDS_PER_SHARD, sum(words.values()) / MAX_SHARDS)
+    total, wanted = sum(words.values()), _SHARDS_PER_CORE * _cores(texts)
+    room = min(max(total / wanted, _SMALLEST_SHARD), _TRAINING_WORDS_PER_SHARD)
+    room = max(room, total / MAX_SHARDS)
     uses = proposals.select("model", F.inline(F.arrays_zip("token", "uses")))
     uses = uses.groupBy("model", "token").agg(F.sum("uses").alias("uses"))
     busy = {name: [START, END] for name in words}
@@ -138,7 +146,8 @@ def _plan_waves(texts: DataFrame, routing: dict[str, Routing], max_waves: int) -
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, stream in _bundles(batches):
+        for name, bundle in _bundles(batches):
+            stream = Stream.of(bundle["text"])
             keys = routing[name].trigram_keys(stream, stream.middles())
             rows = [(name, shard, len(own)) for shard, own in routing[name].deal(keys)]
             yield pa.record_batch(list(map(list, zip(*rows))), ["model", "shard", "tokens"])
@@ -146,17 +155,22 @@ def _plan_waves(texts: DataFrame, routing: dict[str, Routing], max_waves: int) -
     is_drawn = F.pmod(F.xxhash64("text_id"), F.lit(_LOAD_SAMPLE)) == 0
     sample = texts.where(F.col("model").isin(*routing) & is_drawn)
     measured = sample.mapInArrow(measure, "model string, shard long, tokens long")
-    loads = {(name, shard): 1 for name, route in routing.items() for shard in range(route.shards)}
+    loads = {name: np.ones(route.shards, np.int64) for name, route in routing.items()}
     for name, shard, tokens in measured.groupBy("model", "shard").sum("tokens").collect():
-        loads[name, shard] = tokens * _LOAD_SAMPLE
-    total, done, numbers = sum(loads.values()), 0, _numbers(routing)
-    waves = [[] for _ in range(min(max_waves, math.ceil(total / _TOKENS_PER_TASK)))]
-    # A model's shards stay together, so that few waves have to split its texts into words.
-    for (name, shard), load in loads.items():
-        salts = math.ceil(load / _TOKENS_PER_TASK)
-        wave = waves[(done + load // 2) * len(waves) // total]
-        wave.append(Row(model=numbers[name], shard=shard, salts=salts))
-        done += load
+        loads[name][shard] = tokens * _LOAD_SAMPLE
+    total = sum(own.sum() for own in loads.values())
+    count = min(max_waves, math.ceil(total / _TOKENS_PER_TASK))
+    # A model is spread over few waves, because each of them splits its texts into words again.
+    pieces = [
+        (own[shards].sum(), model, shards.tolist(), own[shards].tolist())
+        for model, own in enumerate(loads.values())
+        for shards in np.array_split(np.arange(len(own)), max(round(count * own.sum() / total), 1))
+    ]
+    waves, work = [[] for _ in range(count)], np.zeros(count)
+    for tokens, model, shards, each in sorted(pieces, reverse=True):
+        salts = (math.ceil(load / _TOKENS_PER_TASK) for load in each)
+        waves[work.argmin()] += (Row(model=model, shard=s, salts=n) for s, n in zip(shards, salts))
+        work[work.argmin()] += tokens
     return [wave for wave in waves if wave]
 
 
@@ -175,7 +189,7 @@ def _score_wave(texts: DataFrame, models: TrigramModels, wave: Sequence[Row]) ->
         for rows, salt in ((excerpts, F.expr("sender % salts")), (models.counts, every_salt))
     )
     # Only shards that have little to do share a task.
-    tasks = min(slots, slots - len(wave) + 4 * spark.sparkContext.defaultParallelism)
+    tasks = min(slots, slots - len(wave) + _SHARDS_PER_CORE * _cores(texts))
     dealt = stack(salted).repartitionById(tasks, F.expr(f"INT((first_slot + salt) % {tasks})"))
     answer = partial(_answer, list(models.routing.values()), models.smoothing)
     costs = _messages(dealt.sortWithinPartitions("model", "shard", "salt", "kind"), answer)
@@ -183,12 +197,11 @@ def _score_wave(texts: DataFrame, models: TrigramModels, wave: Sequence[Row]) ->
     return by_sender.mapInArrow(_add_up, from_arrow_schema(_SUMS))
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, Stream]]:
-    """Some megabytes of rows at a time, by model, with their tokens."""
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Some megabytes of rows at a time, by model."""
     for batch in slices(batches, _BUNDLE_BYTES, max_rows=2**16):
         for name in batch["model"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["model"], name))
-            yield name, rows, Stream.of(rows["text"])
+            yield name, batch.filter(pc.equal(batch["model"], name))
     pa.default_memory_pool().release_unused()
 
 
@@ -202,7 +215,8 @@ def _excerpts(
     """
     numbers = _numbers(routing)
 
-    def for_counting(name: str, _: pa.RecordBatch, stream: Stream) -> Iterator[tuple[int, list]]:
+    def for_counting(name: str, rows: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+        stream = Stream.of(rows["text"])
         middles, route = stream.middles(), routing[name]
         first, middle, last = stream.tokens[stream.trigrams(middles)]
         hashes = joint_hash(joint_hash(first, middle), last)
@@ -213,7 +227,8 @@ def _excerpts(
         for shard, own in route.deal(route.trigram_keys(stream, middles)):
             yield shard, stream.packed_around(middles[own], counts[own])
 
-    def for_scoring(name: str, rows: pa.RecordBatch, stream: Stream) -> Iterator[tuple[int, list]]:
+    def for_scoring(name: str, rows: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+        stream = Stream.of(rows["text"])
         middles, route = stream.middles(), routing[name]
         ids, ends = rows["text_id"].to_numpy(), np.flatnonzero(stream.codes == END)
         for shard, own in route.deal(route.trigram_keys(stream, middles)):
@@ -353,5 +368,9 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _numbers(names: Iterable[str]) -> dict[str, int]:
     return {name: number for number, name in enumerate(names)}

@@ -190,23 +190,26 @@ class Shard:
         after a busy token its bigram probability. So that factor is divided out here and charged
         there. If this shard does not know it, it cancels whatever its value.
         """
-        numbers = self._numbers[find(self._tokens, stream.tokens)]
-        unigrams = self._smoothing.unigrams(self._continuations[numbers], stream.shapes())
-        contexts = pairs(numbers[stream.codes[middles]], numbers[stream.codes[middles - 1]])
+        used = np.flatnonzero(np.bincount(stream.codes))
         # Searching in order stays within the processor's cache.
+        used = used[np.argsort(stream.tokens[used])]
+        numbers, unigrams = np.empty(len(stream.tokens), np.int64), np.empty(len(stream.tokens))
+        numbers[used] = known = self._numbers[find(self._tokens, stream.tokens[used])]
+        unigrams[used] = self._smoothing.unigrams(self._continuations[known], stream.shapes()[used])
+        codes = stream.trigrams(middles)
+        (first, middle, last), (owed, deferred) = numbers[codes], unigrams[codes[1:]]
+
+        some = np.flatnonzero(first < self._busy)
+        owed[some] = self._bigrams.interpolate(first[some], middle[some], owed[some])
+        contexts = pairs(middle, first)
         order = np.argsort(contexts)
-        first, middle, last = stream.trigrams(middles[order])
-        contexts = find(self._contexts, contexts[order])
-        lower = self._bigrams.interpolate(numbers[middle], numbers[last], unigrams[last])
-        found = self._trigrams.interpolate(contexts, numbers[last], lower)
-
-        is_busy, owed = numbers < self._busy, unigrams[middle]
-        deferred, some = np.where(is_busy[middle], lower, unigrams[last]), is_busy[first]
-        owed[some] = self._bigrams.interpolate(
-            numbers[first[some]], numbers[middle[some]], owed[some]
-        )
-        factors = np.where(middle == END, 1, found / deferred) * np.where(middle == START, 1, owed)
-        return -np.log(factors)[places_in(order)]
+        middle, last, deferred = middle[order], last[order], deferred[order]
+        lower = self._bigrams.interpolate(middle, last, deferred)
+        found = self._trigrams.interpolate(find(self._contexts, contexts[order]), last, lower)
+        factors = np.empty(len(order))
+        factors[order] = found / np.where(middle < self._busy, lower, deferred)
+        factors[codes[1] == END], owed[codes[1] == START] = 1, 1
+        return -np.log(factors * owed)
 
 
 def _merged(parts: list[Occurrences], busy: np.ndarray) -> Occurrences:
