@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept.
 All but the last return the columns of ``documents``, and ignore any others. An empty input gives
 an empty output. The three filters drop a row without ``doc_id``, because no decision could name it,
-and decide alike on repeated rows.
+and decide alike on repeated rows. Every stage takes very long texts whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from panelkeeper.llm.queries import (
     read_trusted_ids,
     training_mix_plan,
 )
-from panelkeeper.llm.tables import join_ids, join_texts, stored
+from panelkeeper.llm.tables import join_ids, join_texts, stored, working_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -84,10 +84,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    Once a stage's result is written, its input and its working tables are deleted.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with working_tables() as keep_only:
+        for _, stage in STAGES:
+            docs = keep_only(stored(stage(spark, docs, sf_dir)))
     return docs
 
 
