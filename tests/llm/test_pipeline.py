@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
-from panelkeeper.llm.tables import stored
+from panelkeeper.session import shared_folder
+from panelkeeper.sources.files import child_names
 from tests.llm.corpus import documents, edited, prose, table
 from tests.market import rows_of
 
@@ -44,17 +45,19 @@ def folder(spark, rows, tmp_path_factory, tokenizer_dir) -> str:
 
 @pytest.fixture(scope="module")
 def outputs(spark, folder) -> dict:
-    """What ``run`` writes after each stage."""
-    written = []
+    """What ``run`` writes after each stage. It must leave nothing but the last behind."""
+    written, before = [], child_names(spark, shared_folder(spark))
 
     def store(rows):
-        written.append(stored(rows))
+        rows.write.parquet(f"{folder}/stage{len(written)}")
+        written.append(spark.read.parquet(f"{folder}/stage{len(written)}"))
         return written[-1]
 
     with pytest.MonkeyPatch.context() as patch:
         stages = [(name, lambda *inputs, f=stage: store(f(*inputs))) for name, stage in STAGES]
         patch.setattr(corpus_pipeline, "STAGES", stages)
         written[-1:] = [corpus_pipeline.run(spark, folder)]
+    assert len(set(child_names(spark, shared_folder(spark))) - set(before)) == 1
     return dict(zip(dict(STAGES), written, strict=True))
 
 
