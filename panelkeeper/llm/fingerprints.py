@@ -48,6 +48,7 @@ def measure_rarity(docs: DataFrame) -> np.ndarray:
 
     The lowest tenth, which runs of one or two bytes reach in unrelated texts, comes last. Ties go
     to the lower level. Only fingerprints made with the same ranks can be compared, so keep them.
+    A null text has no windows, and an empty table ranks the levels in their own order.
     """
 
     def count_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,8 +127,8 @@ def pack_documents(
     longer than a sequence, or if over ``max_padding`` ids of one would otherwise stay empty.
 
     A null or empty text is just ``end_id``. A null id is passed on, repeated rows are each
-    packed, of equally full windows the one that has waited longest is taken, and other columns
-    are ignored.
+    packed, of equally full windows the one that has waited longest is taken, an empty table gives
+    no rows, and other columns are ignored.
     """
     if min(length, open_windows) < 1 or max_padding < 0:
         raise ValueError("length and open_windows must be positive, and max_padding not negative")

@@ -112,7 +112,8 @@ def top_k(
 
     Ties go to the smaller ``vec_id``. A row with a null id, vector or component takes no part, a
     short vector ends in zeros, and other columns are ignored. Rows with one id count once, with
-    the greatest of their vectors. Vectors whose scores could overflow 64 bits are refused.
+    the greatest of their vectors. Vectors whose scores could overflow 64 bits are refused. If
+    either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

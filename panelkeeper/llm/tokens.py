@@ -140,7 +140,7 @@ def count_tokens(
 
     Only the lengths leave the Arrow function. A null or empty text has no bytes and no tokens,
     and a very long one is spread over several batches. A null id is passed on, repeated rows
-    are each counted, and other columns are ignored.
+    are each counted, an empty table gives no rows, and other columns are ignored.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 

@@ -1,21 +1,37 @@
 """Fixtures of the corpus tests."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer, Whitespace
 
 from panelkeeper.llm import tables
 from panelkeeper.llm.tokens import DEFAULT_VOCABULARY
 
 
 @pytest.fixture(scope="session")
-def tokenizer_dir() -> Path:
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
-    return Path(os.environ["TOKENIZER_DIR"])
+def tokenizer_dir(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
+    """``$TOKENIZER_DIR``. If that is not set, it names two tiny, made-up vocabularies meanwhile."""
+    with pytest.MonkeyPatch.context() as patch:
+        if "TOKENIZER_DIR" not in os.environ:
+            folder = tmp_path_factory.mktemp("tokenizers")
+            _write_tokenizer(folder / DEFAULT_VOCABULARY, ByteLevel(add_prefix_space=False))
+            _write_tokenizer(folder / "word_bpe_49k.json", Whitespace())
+            patch.setenv("TOKENIZER_DIR", str(folder))
+        yield Path(os.environ["TOKENIZER_DIR"])
+
+
+def _write_tokenizer(path: Path, splitter: PreTokenizer) -> None:
+    merges = [("t", "h"), ("e", "r"), ("a", "b"), ("th", "er"), ("Ġ", "th"), ("Ġ", "Ġ")]
+    symbols = [*sorted(ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({symbol: number for number, symbol in enumerate(symbols)}, merges))
+    tokenizer.pre_tokenizer = splitter
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    tokenizer.save(str(path))
 
 
 @pytest.fixture(scope="session")

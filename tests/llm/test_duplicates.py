@@ -1,11 +1,12 @@
 """Signatures, components and duplicate classes against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelkeeper.llm.arrays import offsets_of
@@ -13,6 +14,7 @@ from panelkeeper.llm.bag_minhash import Bags, signatures
 from panelkeeper.llm.components import connected_components
 from panelkeeper.llm.duplicates import Likeness, duplicate_classes
 from panelkeeper.llm.overlap import links_between_classes
+from panelkeeper.llm.queries import near_duplicates
 from tests.llm.corpus import documents, edited, prose, table
 from tests.market import rows_of
 
@@ -98,6 +100,17 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, planted):
     assert rows_of(duplicate_classes(documents(spark, planted))) == brute_force(planted)
 
 
+def test_the_sample_corpus_has_the_classes_of_all_pairs_that_share_a_shingle(spark, sample_dir):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    bags, holders = {doc["doc_id"]: bag(doc["text"]) for doc in docs}, defaultdict(list)
+    for doc_id, shingles in bags.items():
+        for shingle in shingles:
+            holders[shingle].append(doc_id)
+    pairs = {pair for ids in holders.values() for pair in combinations(ids, 2)}
+    classes = least_connected(bags, [(a, b) for a, b in pairs if jaccard(bags[a], bags[b]) >= 0.8])
+    assert rows_of(near_duplicates(spark, sample_dir), "doc_id class_id") == sorted(classes.items())
+
+
 def test_groups_that_outgrow_a_task_lose_no_link(spark, planted, as_if_large):
     as_if_large()
     classes = duplicate_classes(documents(spark, planted), group_shingles=600)

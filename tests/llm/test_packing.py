@@ -30,6 +30,20 @@ def test_of_equally_full_windows_the_oldest_is_taken():
     assert [piece.doc_id for piece in closed.pieces] == [0, 2]
 
 
+def test_placement_equals_trying_every_open_window():
+    lengths, windows, closed = Random(3).choices(range(1, 50), k=500), [], []
+    for length in lengths:
+        fitting = [window for window in windows if sum(window) + length <= 50]
+        if not fitting and len(windows) == 6:
+            closed.append(max(windows, key=sum))
+            windows.remove(closed[-1])
+        best = max(fitting, key=sum, default=[])
+        windows = [window for window in windows if window is not best]
+        (closed if sum(best) + length == 50 else windows).append([*best, length])
+    packer = Packer(length=50, open_windows=6, max_padding=50)
+    assert contents(packer.pack(pieces(*lengths))) == closed
+
+
 def test_a_piece_is_cut_rather_than_leave_too_much_padding():
     packer = Packer(length=10, open_windows=1, max_padding=1)
     assert contents(packer.pack(pieces(9, 6, 7, 23))) == [[9], [6, 4], [10], [10]]
