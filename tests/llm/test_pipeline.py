@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
-from panelkeeper.session import shared_folder
+from panelkeeper.sources import scratch
 from panelkeeper.sources.files import child_names
 from tests.llm.corpus import documents, edited, prose, table
 from tests.market import rows_of
@@ -46,7 +46,7 @@ def folder(spark, rows, tmp_path_factory, tokenizer_dir) -> str:
 @pytest.fixture(scope="module")
 def outputs(spark, folder) -> dict:
     """What ``run`` writes after each stage. It must leave nothing but the last behind."""
-    written, before = [], child_names(spark, shared_folder(spark))
+    written = []
 
     def store(rows):
         rows.write.parquet(f"{folder}/stage{len(written)}")
@@ -56,8 +56,9 @@ def outputs(spark, folder) -> dict:
     with pytest.MonkeyPatch.context() as patch:
         stages = [(name, lambda *inputs, f=stage: store(f(*inputs))) for name, stage in STAGES]
         patch.setattr(corpus_pipeline, "STAGES", stages)
+        patch.setattr(scratch, "shared_folder", lambda spark: f"{folder}/scratch")
         written[-1:] = [corpus_pipeline.run(spark, folder)]
-    assert len(set(child_names(spark, shared_folder(spark))) - set(before)) == 1
+    assert len(child_names(spark, f"{folder}/scratch")) == 1
     return dict(zip(dict(STAGES), written, strict=True))
 
 
