@@ -44,7 +44,7 @@ class KeyRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, sizes: DaySizes) -> "KeyRanges":
-        """Pack whole days of one year into ranges, and split by symbol a day that overflows one.
+        """Pack whole days into ranges, and split by symbol a day that overflows one.
 
         Only for such a crowded day are ``rows`` looked at, and only their keys.
         """
@@ -54,7 +54,7 @@ class KeyRanges:
         weights.update({(day, ""): 0 if day in crowded else size for day, size in sizes.items()})
         starts, filled = [], 0
         for (day, symbol), weight in sorted(weights.items()):
-            if not starts or day.year != starts[-1][0].year or filled + weight > room:
+            if not starts or filled + weight > room:
                 starts.append((day, symbol))
                 filled = 0
             filled += weight

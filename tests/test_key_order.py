@@ -106,7 +106,7 @@ def test_any_date_and_symbol_can_be_a_cut(spark, warehouse, monkeypatch):
 
 
 def test_whole_days_are_cut_without_looking_at_their_rows(small_ranges):
-    sizes = {FRIDAY: 1, TUESDAY: 10, WEDNESDAY: 6, WEDNESDAY + timedelta(1): 1}
+    sizes = {FRIDAY: 7, TUESDAY: 10, WEDNESDAY: 6, WEDNESDAY + timedelta(1): 1}
     assert KeyRanges.of(None, sizes).cuts == [(TUESDAY, ""), (WEDNESDAY + timedelta(1), "")]
 
 
@@ -116,11 +116,11 @@ def test_the_number_of_ranges_is_bounded(spark, small_ranges, monkeypatch):
     assert 3 <= len(KeyRanges.of(rows, day_sizes(rows)).cuts) < 8
 
 
-def test_a_merge_takes_one_shuffle_and_one_sort(spark, warehouse, monkeypatch, capsys):
+def test_a_merge_shuffles_and_sorts_once(spark, warehouse, small_ranges, monkeypatch, capsys):
     table = warehouse.coverage("bar")
     table.upsert(cells(spark, grid([-9, 1], 2)))
     monkeypatch.setattr(YearTable, "_write", lambda self, rows, sizes: rows.explain())
-    table.upsert(cells(spark, grid([-9, 0], 3)))
+    table.upsert(cells(spark, grid([-9, 0], 12)))
     plan = capsys.readouterr().out
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
 
