@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkeeper.llm.arrays import offsets_of
-from panelkeeper.llm.bag_minhash import Bags, signatures
+from panelkeeper.llm.bag_minhash import Bags, band_keys, signatures
 from panelkeeper.llm.components import connected_components
-from panelkeeper.llm.duplicates import Likeness, duplicate_classes
+from panelkeeper.llm.duplicates import NEAR_COPIES, Likeness, duplicate_classes
 from panelkeeper.llm.overlap import links_between_classes
 from panelkeeper.llm.queries import near_duplicates
 from tests.llm.corpus import documents, edited, prose, table
@@ -67,6 +67,17 @@ def planted() -> list[tuple]:
     return list(enumerate(texts, -5))
 
 
+@pytest.fixture(scope="module")
+def graded_pairs() -> tuple[list[str], np.ndarray]:
+    """Texts, each followed by an edit of itself, and the exact similarity of every such pair."""
+    random, texts = Random(4), []
+    for number in range(1500):
+        text = prose(random, words=150) + f" {prose(random, words=10)}" * (number % 6)
+        texts += [text, edited(random, text, 1 + number % 11)]
+    pairs = zip(texts[::2], texts[1::2])
+    return texts, np.array([jaccard(bag(one), bag(other)) for one, other in pairs])
+
+
 @pytest.mark.parametrize("most", [1, 3, 40, 10**6])
 def test_slots_agree_as_often_as_the_weighted_jaccard_similarity(most):
     random = Random(most)
@@ -100,6 +111,27 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, planted):
     assert rows_of(duplicate_classes(documents(spark, planted))) == brute_force(planted)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.6, 0.7, 0.8, 0.9])
+def test_the_bands_propose_as_many_pairs_as_their_similarity_predicts(graded_pairs, least):
+    texts, similarities = graded_pairs
+    bands, rows = NEAR_COPIES.bands, NEAR_COPIES.rows_per_band
+    bags = Bags.of(pa.array(texts), NEAR_COPIES.shingle_words)
+    keys = band_keys(signatures(bags, bands * rows), bands)
+    is_proposed = (keys[::2] == keys[1::2]).any(axis=1)
+    in_band = (similarities >= least) & (similarities < least + 0.1)
+    predicted = 1 - (1 - similarities[in_band] ** rows) ** bands
+    assert in_band.sum() >= 100
+    assert is_proposed[in_band].mean() == pytest.approx(predicted.mean(), abs=0.06)
+
+
+def test_every_pair_from_the_threshold_up_is_linked_and_none_below(spark, graded_pairs):
+    texts, similarities = graded_pairs
+    found = rows_of(duplicate_classes(documents(spark, enumerate(texts))), "doc_id class_id")
+    classes = np.array([class_id for _, class_id in found])
+    assert np.count_nonzero(abs(similarities - 0.8) < 0.02) >= 50
+    assert ((classes[::2] == classes[1::2]) == (similarities >= 0.8)).all()
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs_that_share_a_shingle(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     bags, holders = {doc["doc_id"]: bag(doc["text"]) for doc in docs}, defaultdict(list)
