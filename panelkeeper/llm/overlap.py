@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkeeper.llm.arrays import offsets_of
-from panelkeeper.llm.tables import lookup, stored
+from panelkeeper.llm.tables import lookup, spread_join, stored
 
 Numbers = TypeVar("Numbers", int, np.ndarray, Column)
 
 _BITMAP_BITS = 2048
+# Testing a probe against so many classes costs a task about as much as reading one more row.
+_CLASSES_PER_ROW = 1000
 
 
 def similarity(overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
@@ -62,7 +64,8 @@ def links_between_classes(bags: DataFrame, threshold: float) -> DataFrame:
     This is prefix filtering (Xiao et al., 2008). With each bag's elements ordered from rare to
     common, two bags overlap by no more than either has left from their first shared element on,
     so only the rarest few can start a match. Classes are matched before their members, so the
-    pairs within a large class are never formed.
+    pairs within a large class are never formed. Both joins are salted: an element by the matches
+    that it can start, and a class by its members.
     """
     size = F.size("elements").alias("size")
     postings = bags.select("doc_id", "class_id", size, F.explode("elements").alias("element"))
@@ -78,19 +81,23 @@ def links_between_classes(bags: DataFrame, threshold: float) -> DataFrame:
     # The smaller bag of a pair has to have even more left.
     targets = probes.where(similarity(F.col("left"), F.col("size"), F.col("size")) >= threshold)
     targets = targets.toDF("element", "other_id", "other_class", "other_size", "other_left")
-    class_key = ["element", "other_class", "other_size"]
-    classes = stored(targets.groupBy(*class_key).agg(F.max("other_left").alias("other_left")))
+    targets = targets.withColumn("holding", F.struct("element", "other_class", "other_size"))
+    totals = F.max("other_left").alias("other_left"), F.count("*").alias("members")
+    holdings = stored(targets.groupBy("holding").agg(*totals))
+    classes = holdings.select("holding", "holding.*", "other_left")
 
     def reaches(overlap: Column) -> Column:
         return similarity(overlap, F.col("size"), F.col("other_size")) >= threshold
 
     could_match = (F.col("other_size") <= F.col("size")) & reaches(F.least("left", "other_left"))
     others = bags.select("doc_id", "elements").toDF("other_id", "other_elements")
-    return (
-        probes.join(classes.hint("merge"), "element")
+    matches = (
+        spread_join(probes, classes, _loads(probes, classes), "doc_id")
         .where((F.col("class_id") != F.col("other_class")) & could_match)
-        .drop("other_left")
-        .join(targets.hint("merge"), class_key)
+        .select("holding", "doc_id", "size", "left")
+    )
+    return (
+        spread_join(targets, matches, holdings.select("holding", "members"), "other_id")
         .where(could_match)
         .select("doc_id", "other_id", "size", "other_size")
         .distinct()
@@ -99,3 +106,11 @@ def links_between_classes(bags: DataFrame, threshold: float) -> DataFrame:
         .where(reaches(F.size(F.array_intersect("elements", "other_elements"))))
         .select("doc_id", "other_id")
     )
+
+
+def _loads(probes: DataFrame, classes: DataFrame) -> DataFrame:
+    """The work of matching each element's probes with its classes, counted in rows."""
+    asking = probes.selectExpr("element", "true AS is_probe")
+    sides = asking.union(classes.selectExpr("element", "false"))
+    rows_per_probe = F.ceil(F.count_if(~F.col("is_probe")) / _CLASSES_PER_ROW)
+    return sides.groupBy("element").agg((F.count_if("is_probe") * rows_per_probe).alias("load"))

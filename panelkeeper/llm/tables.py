@@ -166,8 +166,14 @@ def lookup(
     """
     if _is_small(table, entries):
         return rows.join(F.broadcast(table.drop("uses")), key, how)
-    uses = table.select(key, "uses")
-    return salted_join(rows, table.drop("uses"), uses, spread_by, how, ROWS_PER_SALT)
+    return spread_join(rows, table.drop("uses"), table.select(key, "uses"), spread_by, how)
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, uses: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on the first column of ``uses``, salting each key in proportion to the second."""
+    return salted_join(rows, table, uses, spread_by, how, ROWS_PER_SALT)
 
 
 def _is_small(table: DataFrame, entries: Column | None = None) -> bool:

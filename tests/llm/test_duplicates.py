@@ -149,7 +149,12 @@ def test_groups_that_outgrow_a_task_lose_no_link(spark, planted, as_if_large):
     assert rows_of(classes) == brute_force(planted)
 
 
-def test_the_join_between_classes_finds_exactly_their_similar_pairs(spark, planted):
+@pytest.mark.parametrize("is_salted", [False, True])
+def test_the_join_between_classes_finds_exactly_their_similar_pairs(
+    spark, planted, as_if_large, is_salted
+):
+    if is_salted:
+        as_if_large()
     bags, codes = {doc_id: bag(text) for doc_id, text in planted}, {}
 
     def elements(counts: Counter) -> list[int]:
