@@ -19,6 +19,13 @@ def differing_days(source: DataFrame, copy: DataFrame) -> DataFrame:
     return days.where("remainder != 0").select("date")
 
 
+def rows_not_in(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The rows of ``source`` that ``copy`` lacks, or holds with any other value."""
+    whole = F.struct(*source.columns).alias("row")
+    new, old = (nan_to_null(rows).select(*KEY, whole) for rows in (source, copy))
+    return join_cells(new, old, "left_anti", key=(*KEY, "row")).select("row.*")
+
+
 def changes(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Each key that differs, with the ``change`` that the copy needs and the source's values.
 

@@ -15,7 +15,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from panelkeeper.schemas import (
     SUSPECTS,
     dataset_schema,
 )
+from panelkeeper.session import concurrently
 from panelkeeper.sources.files import child_names, exists
 from panelkeeper.sources.key_ranges import DaySizes
 from panelkeeper.sources.snapshot import Snapshot
@@ -140,11 +141,16 @@ class Warehouse:
 
         In this order an interruption leaves a gap that is fetched again, never a covered key
         without data. Pass the ``sizes`` of rows that are saved already; others are saved first.
+
+        A batch of a few days rewrites only the years that it changes. So a repeated one writes
+        nothing, and a correction leaves coverage alone, which keeps the gap summary valid.
         """
-        store = self.store(dataset)
+        store, coverage = tables = self.store(dataset), self.coverage(dataset)
         with store.sized(rows, sizes) as (rows, sizes):
-            store.upsert(rows, sizes)
-            self.coverage(dataset).upsert(rows, sizes)
+            checks = (partial(table.without_unchanged_days, rows, sizes) for table in tables)
+            to_store, to_cover = concurrently(self.spark, checks)
+            store.upsert(*to_store)
+            coverage.upsert(*to_cover)
 
     def book(self, absences: DataFrame, as_of: datetime, sizes: DaySizes | None = None) -> None:
         """Confirm unique keys as absent for their ``reason``, replacing any earlier entry."""

@@ -23,7 +23,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from panelkeeper.functions.dates import covering_ranges, in_days, in_range, in_ranges, in_years
 from panelkeeper.functions.values import is_true
-from panelkeeper.operators.frames import constant_frame, stack
+from panelkeeper.operators.differences import rows_not_in
+from panelkeeper.operators.frames import conform, constant_frame, stack
 from panelkeeper.schemas import KEY
 from panelkeeper.sources.files import data_files, partition_numbers
 from panelkeeper.sources.key_ranges import DaySizes, KeyRanges, day_sizes
@@ -31,6 +32,8 @@ from panelkeeper.sources.scratch import staged
 
 # After so many appends, about a month of trading days, the next one rewrites its year.
 MAX_APPENDS = 20
+# Comparing so many days with the stored ones reads about a twelfth of what rewriting a year does.
+MAX_COMPARED_DAYS = 20
 _ALL_YEARS = range(MINYEAR, MAXYEAR + 1)
 _NEW_YEAR = "0101"
 # Spark adds the number of the task, and a UUID that all files of one write share.
@@ -128,6 +131,23 @@ class YearTable:
             for day in dates
         }
 
+    def without_unchanged_days(
+        self, rows: DataFrame, sizes: DaySizes
+    ) -> tuple[DataFrame, DaySizes]:
+        """Saved ``rows`` and their ``sizes``, less the days on which all are stored as they are.
+
+        The comparison is an exact join, which pays only if it is far smaller than the rewrite that
+        it may save. So a year with over ``MAX_COMPARED_DAYS`` keeps all its days unseen.
+        """
+        days_per_year = Counter(day.year for day in sizes)
+        compared = {day for day in sizes if days_per_year[day.year] <= MAX_COMPARED_DAYS}
+        if not compared or (stored := self.read_on(compared)).isEmpty():
+            return rows, sizes
+        offered = conform(rows, self.schema).where(in_days(compared))
+        unchanged = compared - dates_of(rows_not_in(offered, stored))
+        kept = {day: size for day, size in sizes.items() if day not in unchanged}
+        return rows.where(~in_days(unchanged)), kept
+
     def upsert(self, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Add rows with unique keys; each replaces a stored row of its key whole.
 

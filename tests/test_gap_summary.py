@@ -11,6 +11,7 @@ from panelkeeper import Scope, Warehouse, rebuild_and_audit, sync_bars, sync_pan
 from panelkeeper.plans.control import plan_days
 from panelkeeper.plans.gap_summary import GapSummary
 from panelkeeper.plans.ledger_upkeep import expire_absences
+from panelkeeper.plans.merge import upsert_family
 from panelkeeper.schemas import CELLS, FAMILIES, STOCK
 from panelkeeper.sources.year_table import YearTable
 from tests.market import (
@@ -25,6 +26,7 @@ from tests.market import (
     Market,
     files_under,
     frame,
+    rows_of,
     write_rows,
 )
 
@@ -96,6 +98,12 @@ def test_an_expiry_costs_only_the_days_that_it_reopens(synced):
     assert replan(synced, history(), next_year) == ({THURSDAY, FRIDAY}, [SUMMER, FRIDAY])
 
 
+def test_a_correction_costs_the_next_sync_nothing(spark, synced):
+    upsert_family(synced, "bar", frame(spark, "seq date symbol close", (1, THURSDAY, A, 99.0)))
+    assert rows_of(synced.read("bar", THURSDAY, THURSDAY, [A]), "close") == [(99.0,)]
+    assert replan(synced, history()) == (set(), [SUMMER])
+
+
 def test_a_rebuild_is_noticed(synced):
     synced.store("bar").delete_where((F.col("date") == THURSDAY) & (F.col("symbol") == B))
     rebuild_and_audit(synced, None, datasets=["bar"])
