@@ -20,6 +20,7 @@ from panelkeeper.operators.ledger import live_entries
 from panelkeeper.plans import bar_sync, export, ledger_upkeep, merge, migrate, panel_sync
 from panelkeeper.plans.compaction import compact
 from panelkeeper.plans.control import Control, SyncReport
+from panelkeeper.plans.eviction import evict_overdue
 from panelkeeper.plans.handover import hand_over
 from panelkeeper.plans.rebuild import rebuild_and_audit
 from panelkeeper.plans.recovery import recover
@@ -45,7 +46,7 @@ from panelkeeper.streaming.runner import Pace
 _TIME_OPTIONS = ("start", "end", "as_of")
 # The options that each kind of stream can use, besides those that all of them take.
 _STREAM_OPTIONS = {
-    "panels": ("warehouse", "start", "end"),
+    "panels": ("warehouse", "start", "end", "readmit"),
     "booking": ("warehouse", "start", "as_of", "first_evening"),
     "completeness": ("warehouse", *_TIME_OPTIONS),
 }
@@ -114,6 +115,11 @@ class Commands:
             "expired_absences": ledger_upkeep.expire_absences(self._warehouse, scope),
         }
 
+    def evict(self) -> object:
+        """Archive the streamed deliveries that have waited too long for a roster."""
+        scope = Scope(self.options.as_of or exchange_time())
+        return {"evicted": evict_overdue(self._warehouse, scope, self.options.output).count()}
+
     def refill(self) -> object:
         """Fill padded rows whose data has arrived since."""
         return {"filled_rows": merge.refill_padded_rows(self._warehouse, self._feeds).count()}
@@ -232,7 +238,10 @@ class Commands:
             "retries": lambda: RetryStream(self.spark, feeds.path("retry_log"), folder),
         }
         pace = Pace(self.options.files_per_batch, self.options.interval)
-        query = streams[kind]().start(pace)
+        stream = streams[kind]()
+        for archive in self.options.readmit or ():
+            stream.readmit(archive)
+        query = stream.start(pace)
         query.awaitTermination()
         return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}
 
@@ -307,6 +316,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files per feed in a micro-batch"},
     "--first-evening": {**_DAY, "help": "the first day that booking closes (default: today)"},
+    "--readmit": {"nargs": "+", "help": "first store what these folders of evict can now supply"},
     "--datasets": {"nargs": "+", "default": FAMILIES, "help": "default: the three families"},
     "--symbols": {"nargs": "+", "help": "default: all symbols"},
     "--data": {"required": True, "help": "the folder with the feeds and the warehouse"},
@@ -328,6 +338,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.recover: _IN_SCOPE,
     Commands.audit: (*_IN_SCOPE, "--dry-run"),
     Commands.expire: ("--warehouse", "--as-of"),
+    Commands.evict: ("--warehouse", "--as-of", "--output"),
     Commands.refill: ("--warehouse", "--feeds"),
     Commands.compact: ("--warehouse", "--dry-run"),
     Commands.overview: _IN_SCOPE,
@@ -342,7 +353,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.import_table: ("table", "--warehouse", "--source"),
     Commands.import_snapshot: ("--warehouse", "--source"),
     Commands.query: ("name", "--data", "--output", "--start", "--end", "--as-of", "--set"),
-    Commands.stream: _STREAM,
+    Commands.stream: (*_STREAM, "--readmit"),
 }
 # A rebuild reads the feeds only for its audit, and most streams have no use for a warehouse.
 _NOT_ALWAYS_NEEDED = {(Commands.rebuild, "--feeds"), (Commands.stream, "--warehouse")}

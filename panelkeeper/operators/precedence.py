@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from panelkeeper.functions.values import any_present
 from panelkeeper.operators.frames import stack
-from panelkeeper.schemas import KEY, PANEL_SOURCES, ROSTER_VALUES
+from panelkeeper.schemas import KEY, LATEST_DELIVERIES, PANEL_SOURCES, ROSTER_VALUES
+
+# How many of a key's sources are waiting. Parquet statistics can test a number, but not a struct.
+WAITING_PROBES = {
+    "waiting": " + ".join(f"CAST({source} IS NOT NULL AS BIGINT)" for source in PANEL_SOURCES)
+}
 
 
 def latest_by_source(deliveries: DataFrame) -> DataFrame:
@@ -67,6 +72,28 @@ def waiting_deliveries(latest: DataFrame) -> DataFrame:
     return latest.unpivot(list(KEY), waiting, "source", "seq").where("seq IS NOT NULL")
 
 
+def only_waiting(probed: DataFrame) -> DataFrame:
+    """Of latest deliveries with their ``WAITING_PROBES``, the keys that still hold any values."""
+    candidates = probed.where("waiting IS NULL OR waiting > 0")
+    return candidates.where(any_present(PANEL_SOURCES)).drop(*WAITING_PROBES)
+
+
+def as_deliveries(latest: DataFrame) -> DataFrame:
+    """The waiting values as the feed rows that they came from, to enter another contest."""
+    return stack(
+        latest.where(F.col(source).isNotNull()).select(
+            *KEY, F.lit(source).alias("source"), F.col(f"{source}_seq").alias("seq"), f"{source}.*"
+        )
+        for source in PANEL_SOURCES
+    )
+
+
+def without_values(latest: DataFrame) -> DataFrame:
+    """The same keys with only each source's ``seq``, against which an older row still loses."""
+    blanks = {name: F.lit(None).cast(LATEST_DELIVERIES[name].dataType) for name in PANEL_SOURCES}
+    return latest.withColumns(blanks)
+
+
 def _standing() -> Column:
     """Each source's ``seq``, and whether its values are waiting."""
     parts = (f"{source}_seq, CAST({source} IS NOT NULL AS BIGINT)" for source in PANEL_SOURCES)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkeeper.operators.precedence import waiting_deliveries
+from panelkeeper.plans.eviction import evict_overdue
 from panelkeeper.queries.inputs import DEFAULT_SCOPE, Inputs
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
@@ -32,6 +33,15 @@ def stream_waiting_deliveries(
     return waiting_deliveries(warehouse.latest_deliveries.read())
 
 
+def stream_eviction(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Where each delivery without a roster is after an eviction: archived, or still waiting."""
+    warehouse = _streamed_panels(Inputs(spark, data_dir, scope))
+    archived = evict_overdue(warehouse, scope, new_folder(spark, "archive"))
+    waiting = waiting_deliveries(warehouse.latest_deliveries.read())
+    evicted = archived.selectExpr(*waiting.columns, "true AS is_evicted")
+    return evicted.union(waiting.selectExpr("*", "false AS is_evicted"))
+
+
 def stream_retry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absences that repeated failures confirm, each with the run that confirms it."""
     stream = RetryStream(spark, f"{data_dir}/retry_log.parquet", new_folder(spark, "stream"))

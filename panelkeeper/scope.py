@@ -24,6 +24,7 @@ class Policy:
         long_review_days: how long any other absence stays booked.
         audit_floor: the unexplained absences that any day may have without being flagged.
         audit_percent: the same allowance as a percentage of the day's shares; the larger applies.
+        roster_wait_days: how long after its day a streamed delivery may wait for a roster.
     """
 
     settlement: time = time(18, 0)
@@ -32,6 +33,7 @@ class Policy:
     long_review_days: int = 365
     audit_floor: int = 50
     audit_percent: float = 1
+    roster_wait_days: int = 365
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from panelkeeper.functions.dates import wall_clock
 from panelkeeper.operators.frames import Symbols, stack
 from panelkeeper.operators.ledger import REVIEW_PROBES, tally_attempts
+from panelkeeper.operators.precedence import WAITING_PROBES
 from panelkeeper.schemas import (
     CELLS,
     DATASETS,
@@ -81,7 +82,8 @@ class Warehouse:
     @cached_property
     def latest_deliveries(self) -> YearTable:
         """The deliveries that a later streamed row of the same key and source has to beat."""
-        return YearTable(self.spark, self._path("deliveries", "latest"), LATEST_DELIVERIES)
+        path = self._path("deliveries", "latest")
+        return YearTable(self.spark, path, LATEST_DELIVERIES, probes=WAITING_PROBES)
 
     def written_tables(self) -> dict[str, YearTable]:
         """Every table that has been written, by its folder under ``root``."""

@@ -39,7 +39,8 @@ class PanelStream:
     The stream has no state of its own. The warehouse saves each source's highest ``seq`` beside
     the store, so a row wins or loses by it however late it is, and neither the borders nor the
     order of batches matter. Values are kept there only while no roster lists their key. The roster
-    is followed too, and evicts them into the store when it lands.
+    is followed too, and evicts them into the store when it lands. Those for which none ever does
+    are archived by :func:`~panelkeeper.plans.eviction.evict_overdue`.
 
     A family's first delivery for a day creates rows for that day's whole roster. Only rows that
     differ from the stored ones are written, and only keys that lack it are covered.
@@ -77,6 +78,12 @@ class PanelStream:
                 sizes, *_ = concurrently(spark, [partial(day_sizes, changed), *puts])
                 latest.upsert(changed, sizes)
 
+    def readmit(self, archive: str) -> None:
+        """Store the evicted deliveries that a roster lists by now, unless newer ones have come."""
+        evicted = self.warehouse.spark.read.parquet(archive)
+        listed = self.feeds.around(dates_of(evicted)).roster().select(*KEY).distinct()
+        self.apply(join_cells(evicted, listed, "left_semi"), batch_id=0)
+
     def _put(self, family: str, cells: DataFrame, days: DayTable) -> None:
         """A source sets its columns where it has delivered; elsewhere the stored values stay."""
         store, coverage = self.warehouse.store(family), self.warehouse.coverage(family)
