@@ -1,5 +1,7 @@
 """Language identification on texts that the model has not seen."""
 
+from collections import Counter
+from math import exp, sqrt
 from random import Random
 
 import pyarrow as pa
@@ -7,7 +9,7 @@ import pytest
 
 from panelkeeper.llm import language
 from panelkeeper.llm.language import fit_languages, identify_languages
-from tests.llm.corpus import SYLLABLES, documents, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from tests.market import rows_of
 
 
@@ -38,6 +40,35 @@ def test_held_out_accuracy(spark, model, words, accuracy):
     assert all(0 <= score <= 1 for *_, score in found)
 
 
+def brute_force(model: language.LanguageModel, text: str | None) -> tuple[str, float]:
+    """One text's language and score, n-gram by n-gram, for families of two languages."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0.0
+    data = f" {''.join(letter.lower()[0] for letter in text)} ".encode()
+    grams = (data[at : at + size] for size in (2, 4) for at in range(len(data) - size + 1))
+    counts = Counter((int.from_bytes(gram) * 0x9E3779B1 % 2**32) >> 16 for gram in grams)
+
+    def margin(machine: language.Machine) -> float:
+        weights, total = model.weights[machine], counts.total()
+        return sum(float(weights[slot]) * sqrt(count / total) for slot, count in counts.items())
+
+    one, other = model.families
+    lead = (margin((one, other)) - margin((other, one))) / 2
+    first, second = one if lead >= 0 else other
+    duel = margin(((first,), (second,)))
+    score = 1 / (1 + exp(-4 * abs(lead))) / (1 + exp(-4 * abs(duel)))
+    return first if duel >= 0 else second, score
+
+
+def test_predictions_equal_those_made_text_by_text(spark, model):
+    plain = [text for words in (1, 3, 30) for _, text, _ in samples(5, 10, words)]
+    texts = [*ODD_TEXTS, *plain, *map(" ".join, zip(plain, plain[1:]))]
+    found = rows_of(identify_languages(documents(spark, enumerate(texts)), model))
+    languages, scores = zip(*(brute_force(model, text) for text in texts))
+    assert tuple(lang for _, lang, _ in found) == languages
+    assert [score for *_, score in found] == pytest.approx(scores)
+
+
 def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     random = Random(3)
     long = f"{prose(random, 'en', 2000)} {prose(random, 'es', 100_000)}"
