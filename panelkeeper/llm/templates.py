@@ -82,33 +82,34 @@ def extract_main_text(
     parsed = inputs.mapInArrow(_parse, from_arrow_schema(_PARSED))
     paragraphs = F.filter("blocks", lambda block: F.length(block) >= _PARAGRAPH_CHARS)
     content = F.xxhash64(F.when(F.size(paragraphs) > 0, paragraphs).otherwise(F.col("blocks")))
-    parsed = stored(parsed.withColumn("content", content).withColumn("host", host))
+    parsed = parsed.withColumn("content", content).withColumn("host", host)
+    # Unless it is saved, generated code hashes the whole page again for each exploded subtree.
+    parsed = stored(parsed.withColumn("layout", F.xxhash64("host", "content", "subtrees")))
     versions = _versions(parsed)
     templates = _site_templates(versions, recurrence, recurrence_in_article)
-    parsed = parsed.withColumn("layout", F.xxhash64("host", "content", "subtrees"))
     spans = _placed_templates(parsed, versions, pages_in_same_place)
 
     def is_template(subtree: Column) -> Column:
         hashes = F.when(subtree["declared"], F.col("in_article")).otherwise(F.col("elsewhere"))
-        span = F.struct(subtree["first"].alias("first"), subtree["last"].alias("last"))
-        return F.array_contains(hashes, subtree["hash"]) | F.array_contains("spans", span)
+        return F.array_contains(hashes, subtree["hash"])
 
-    def survives(_: Column, at: Column) -> Column:
-        return ~F.exists("deleted", lambda subtree: at.between(subtree["first"], subtree["last"]))
+    def span(subtree: Column) -> Column:
+        return F.struct(subtree["first"].alias("first"), subtree["last"].alias("last"))
 
     def characters(blocks: str) -> Column:
         return F.length(F.array_join(blocks, ""))
 
-    is_copy = F.array_contains("deleted.declared", True) & (
+    is_copy = F.array_contains("recurring.declared", True) & (
         characters("left") < (1 - _SHARE_OF_A_COPY) * characters("blocks")
     )
     entries = F.size("elsewhere") + F.size("in_article")
-    left = F.when(F.size("deleted") > 0, F.filter("blocks", survives)).otherwise(F.col("blocks"))
+    deleted = F.flatten(F.array_compact(F.array(F.transform("recurring", span), "spans")))
     parsed = lookup(parsed, spans, "layout", "page_id", "left", F.size("spans"))
     return (
         lookup(parsed, templates, "host", "page_id", "left", entries)
-        .withColumn("deleted", F.filter("subtrees", is_template))
-        .withColumn("left", left)
+        .withColumn("recurring", F.filter("subtrees", is_template))
+        .withColumn("deleted", deleted)
+        .withColumn("left", _outside(F.col("blocks"), F.col("deleted")))
         .withColumn("left", F.when(is_copy, F.col("blocks")).otherwise(F.col("left")))
         .select(
             "page_id",
@@ -147,7 +148,7 @@ def _placed_templates(parsed: DataFrame, versions: DataFrame, min_pages: int) ->
         .select("page_id", "layout", "page_parity", key, "first", "last", "parity")
     )
     hit = F.struct("key", F.struct("first", "last", "parity").alias("span"))
-    removed = _outermost(F.array_distinct("hits.span"))
+    removed = _outermost(F.col("hits.span"))
     rest = F.aggregate(removed, "page_parity", lambda left, span: left.bitwiseXOR(span["parity"]))
     copies = F.ceil(F.col("rows") / F.size("hits"))
     hits = stored(
@@ -170,11 +171,27 @@ def _placed_templates(parsed: DataFrame, versions: DataFrame, min_pages: int) ->
 
 
 def _outermost(spans: Column) -> Column:
-    def encloses(outer: Column, inner: Column) -> Column:
-        covers = (outer["first"] <= inner["first"]) & (outer["last"] >= inner["last"])
-        return covers & (outer != inner)
+    """Those ``spans`` of one tree that lie in no other, each once, found by sorting.
 
-    return F.filter(spans, lambda inner: ~F.exists(spans, lambda outer: encloses(outer, inner)))
+    In page order, the span after ``n`` others is outermost if ``n`` spans end before it starts.
+    """
+
+    def by_place(span: Column) -> Column:
+        return F.struct(span["first"], -span["last"], span.alias("span"))
+
+    def if_outermost(span: Column, end: Column) -> Column:
+        return F.when(end < span["first"], span)
+
+    ordered = F.sort_array(F.transform(spans, by_place))["span"]
+    ends = F.array_prepend(F.sort_array(spans["last"]), -1)
+    return F.array_compact(F.zip_with(ordered, ends, if_outermost))
+
+
+def _outside(blocks: Column, spans: Column) -> Column:
+    """The ``blocks`` that none of the ``spans`` covers, in their order."""
+    covered = F.transform(_outermost(spans), lambda span: F.sequence(span["first"], span["last"]))
+    places = F.array_except(F.transform(blocks, lambda _, at: at), F.flatten(covered))
+    return F.when(F.size(spans) > 0, F.transform(places, lambda at: blocks[at])).otherwise(blocks)
 
 
 def _site_templates(

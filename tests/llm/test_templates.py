@@ -129,6 +129,19 @@ def test_counts_per_host_agree_with_a_plain_recount(spark):
     assert texts(spark, [(f"//{h}.test", "<p>" + "<p>".join(page)) for h, page in site]) == expected
 
 
+def test_a_template_of_many_nested_blocks_goes_from_a_very_long_page(spark):
+    def page(story: str) -> str:
+        entries = [f"<div><div><p>entry {n}<p>link {n}</div></div>" for n in range(3000)]
+        return "".join([*entries[:1000], f"<p>{story}", *entries[1000:]])
+
+    stories = ["One story.", "Another story.", "A third story."]
+    rows = pages(spark, [(n, "//site.test", page(story)) for n, story in enumerate(stories)])
+    found = extract_main_text(rows, pages_in_same_place=3)
+    assert rows_of(found, "page_id text template_blocks") == [
+        (n, story, 6000) for n, story in enumerate(stories)
+    ]
+
+
 def test_odd_rows(spark):
     deep, wide = "<div>" * 5000 + "deep", "".join(f"<p>{n}" for n in range(20_000))
     rows = [(None, None, "x"), (1, "", None), (2, None, ""), (3, None, deep), (4, None, wide)]
