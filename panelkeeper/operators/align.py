@@ -77,6 +77,11 @@ def sync_cells(
     return join_days(cells, plan).fillna(False, ["on_roster", "is_blocked"])
 
 
+def roster_cells(plan: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The part of :func:`sync_cells` that :func:`family_rows` needs, which takes no shuffle."""
+    return join_days(aligned, plan).withColumn("on_roster", F.lit(True))
+
+
 def without_values(cells: DataFrame) -> DataFrame:
     """Only the keys and flags of :func:`sync_cells`, which is all that booking needs."""
     return cells.drop(*(column for columns in FAMILY_COLUMNS.values() for column in columns))

@@ -52,6 +52,7 @@ class Control:
         max_days: sync only the earliest so many days with gaps; 0 or less means all.
         batch_days: save the work after every so many days; 0 or less means once, at the end.
             Smaller batches lose less to a crash and stop sooner, but rewrite a year more often.
+            A panel sync's first batch reads the feeds for the others too.
         stop: set it to end the run before its next write. The next run finishes the work.
         on_progress: called with ``planned``, ``stored`` or ``recorded`` and the report so far.
     """

@@ -1,32 +1,37 @@
 """The main job: refill every incomplete day of the three families on the roster's keys.
 
-All planned days are fetched in one pass over the feeds, so a backfill rewrites each year once
-rather than once per day.
+All planned days are fetched in one pass over the feeds, so a run rewrites each year once rather
+than once per day. The batches of a run, and the runs of a backfill, share that pass.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from panelkeeper.functions.dates import in_days
 from panelkeeper.operators import align
-from panelkeeper.operators.frames import on_days
 from panelkeeper.operators.universe import Universe
 from panelkeeper.plans.bookkeeping import finish_pending, pending_batch
 from panelkeeper.plans.control import Control, DayTable, SyncReport
 from panelkeeper.plans.gap_summary import GapSummary
 from panelkeeper.plans.ledger_upkeep import expire_absences
+from panelkeeper.plans.read_ahead import AlignedDays, ReadAhead
 from panelkeeper.schemas import FAMILIES
 from panelkeeper.scope import Scope
 from panelkeeper.session import concurrently
 from panelkeeper.sources.feeds import Feeds
 from panelkeeper.sources.scratch import staged
 from panelkeeper.sources.warehouse import Warehouse
-from panelkeeper.sources.year_table import dates_of
 
 
 def sync_panels(
-    warehouse: Warehouse, feeds: Feeds, scope: Scope, control: Control | None = None
+    warehouse: Warehouse,
+    feeds: Feeds,
+    scope: Scope,
+    control: Control | None = None,
+    ahead: ReadAhead | None = None,
 ) -> SyncReport:
     """Find the incomplete (day, family) pairs, refill them, and record coverage and absences.
 
@@ -35,6 +40,7 @@ def sync_panels(
     while recording coverage and absences, the next run finishes that first.
 
     The report's ``no_data`` and ``failed`` are the same number: every absence is booked at once.
+    Runs over the same feeds that are given the same ``ahead`` read them only once between them.
     """
     control = control or Control()
     finish_pending(warehouse)
@@ -42,31 +48,35 @@ def sync_panels(
     summary = GapSummary(warehouse, universe)
     expire_absences(warehouse, scope, summary.forget)
     plan = summary.plan(FAMILIES, control.max_days)
+    backlog = summary.plan(FAMILIES) if ahead else plan
     report = SyncReport(len(plan.rows), *plan.span)
     control.on_progress("planned", report)
 
-    for days in plan.batches(control.batch_days):
-        if control.stop.is_set():
-            break
-        fetched = fetch_cells(feeds, universe, warehouse.no_data.read_on(days.all_dates), days)
-        with staged(warehouse.spark, fetched) as cells, pending_batch(warehouse) as batch:
-            log = DayTable.of(align.day_log(days.frame, cells))
-            if has_rows := bool(log.dates("written_rows")):
-                save = partial(batch.save, align.entries(cells, log.frame, scope.as_of))
-                stores = (partial(_store, warehouse, cells, log, family) for family in FAMILIES)
-                concurrently(warehouse.spark, [save, *stores])
-            control.on_progress("stored", report)
+    with nullcontext(ahead) if ahead else ReadAhead() as reader:
+        for days in plan.batches(control.batch_days):
             if control.stop.is_set():
                 break
-            if has_rows:
-                batch.apply(log)
-        # On a day with a roster, every expected cell is now either covered or booked.
-        complete = dict.fromkeys(log.dates("written_rows"), 0)
-        summary.record(FAMILIES, complete, booked=log.dates("boundary_count"))
-        report.days += log.rows
-        report.filled_rows = report.total("written_rows")
-        report.no_data = report.failed = report.total("boundary_count")
-        control.on_progress("recorded", report)
+            aligned = reader.take(feeds, days, backlog)
+            blocked = warehouse.no_data.read_on(days.all_dates)
+            fetched = fetch_cells(feeds, universe, blocked, days, aligned)
+            with _saved(fetched, aligned, days) as (cells, rows), pending_batch(warehouse) as batch:
+                log = DayTable.of(align.day_log(days.frame, cells))
+                if has_rows := bool(log.dates("written_rows")):
+                    save = partial(batch.save, align.entries(cells, log.frame, scope.as_of))
+                    stores = (partial(_store, warehouse, rows, log, family) for family in FAMILIES)
+                    concurrently(warehouse.spark, [save, *stores])
+                control.on_progress("stored", report)
+                if control.stop.is_set():
+                    break
+                if has_rows:
+                    batch.apply(log)
+            # On a day with a roster, every expected cell is now either covered or booked.
+            complete = dict.fromkeys(log.dates("written_rows"), 0)
+            summary.record(FAMILIES, complete, booked=log.dates("boundary_count"))
+            report.days += log.rows
+            report.filled_rows = report.total("written_rows")
+            report.no_data = report.failed = report.total("boundary_count")
+            control.on_progress("recorded", report)
 
     report.stopped = len(report.days) < report.checked_days
     if not report.stopped:
@@ -81,24 +91,40 @@ def backfill_panels(
 
     A run that stores anything completes at least one day, so this ends even if some days can never
     be filled because they have no roster.
+
+    Each run plans from the saved state and saves its own work. The feeds are read by the first, for
+    all incomplete days. So, like one unlimited run, a backfill sees them as they were at its start.
     """
-    reports = [sync_panels(warehouse, feeds, scope, control)]
-    while reports[-1].filled_rows and not reports[-1].stopped:
-        reports.append(sync_panels(warehouse, feeds, scope, control))
+    with ReadAhead() as ahead:
+        reports = [sync_panels(warehouse, feeds, scope, control, ahead)]
+        while reports[-1].filled_rows and not reports[-1].stopped:
+            reports.append(sync_panels(warehouse, feeds, scope, control, ahead))
     return reports
 
 
-def fetch_cells(feeds: Feeds, universe: Universe, blocked: DataFrame, days: DayTable) -> DataFrame:
+def fetch_cells(
+    feeds: Feeds,
+    universe: Universe,
+    blocked: DataFrame,
+    days: DayTable,
+    aligned: AlignedDays | None = None,
+) -> DataFrame:
     """What the vendor has for the planned ``days``, one row per roster key or omitted cell.
 
-    A day without a roster stays planned for ever. So the roster is looked at first, and the large
-    feeds are scanned only for the days that have one.
+    The feeds are not read if these days come ``aligned`` already.
     """
-    dates = days.all_dates & dates_of(feeds.around(days.all_dates).roster())
-    feeds, rostered = feeds.around(dates), days.frame.where(in_days(dates))
-    deliveries = feeds.roster(), feeds.bars(), feeds.metrics()
-    aligned = align.align_families(*(on_days(rows, rostered) for rows in deliveries))
-    return align.sync_cells(rostered, aligned, universe.on(rostered).cells(), blocked)
+    aligned = aligned or AlignedDays.of(feeds, days)
+    rostered = days.frame.where(in_days(aligned.dates))
+    return align.sync_cells(rostered, aligned.rows, universe.on(rostered).cells(), blocked)
+
+
+@contextmanager
+def _saved(
+    cells: DataFrame, aligned: AlignedDays, days: DayTable
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Frozen ``cells`` to record, and those to store. Saved values are not copied again."""
+    with staged(days.spark, align.without_values(cells) if aligned.is_saved else cells) as saved:
+        yield saved, align.roster_cells(days.frame, aligned.rows) if aligned.is_saved else saved
 
 
 def _store(warehouse: Warehouse, cells: DataFrame, log: DayTable, family: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkeeper.functions.dates import in_days
-from panelkeeper.functions.values import record
+from panelkeeper.functions.values import is_true, record
 from panelkeeper.schemas import KEY
 
 # How many rows each date has.
@@ -61,24 +61,26 @@ class KeyRanges:
         return cls(starts[1:])
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's ``range``, and send it to the partition of that number."""
+        """Add the number of each row's ``range``, and send it to the partition of that number.
+
+        A binary search finds the number, one bit per projection. Spark compiles those, whereas it
+        would interpret a higher-order function for every row of every rewritten year.
+        """
         symbol = F.col("symbol") if "symbol" in rows.columns else F.lit("")
-        number = self._cuts_up_to(record(date=F.col("date").cast("date"), symbol=symbol))
-        return rows.withColumn("range", number).repartitionById(len(self.cuts) + 1, "range")
-
-    def _cuts_up_to(self, key: Column) -> Column:
-        """A binary search. The cuts travel as one text, which Spark folds into a constant array."""
-        if not self.cuts:
-            return F.lit(0)
-        text = json.dumps([{"date": day.isoformat(), "symbol": name} for day, name in self.cuts])
-        as_text = F.from_json(F.lit(text), "array<struct<date: string, symbol: string>>")
-        cuts = as_text.cast("array<struct<date: date, symbol: string>>")
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+        key = record(date=F.col("date").cast("date"), symbol=symbol)
+        rows, number = rows.withColumn("range", F.lit(0)), F.col("range")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = _as_array(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            is_upper_half = is_true(F.get(middles, number) <= key)
+            rows = rows.withColumn("range", number * 2 + is_upper_half.cast("int"))
+        return rows.repartitionById(len(self.cuts) + 1, "range")
+
+
+def _as_array(keys: Sequence[tuple[date, str]]) -> Column:
+    """The keys travel as one text, which Spark folds into a constant array."""
+    text = json.dumps([{"date": day.isoformat(), "symbol": name} for day, name in keys])
+    as_text = F.from_json(F.lit(text), "array<struct<date: string, symbol: string>>")
+    return as_text.cast("array<struct<date: date, symbol: string>>")
 
 
 def _landmarks(rows: DataFrame, days: set[date], room: int) -> Counter[tuple[date, str]]:

@@ -16,15 +16,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, **options: int | str) -> Iterator[DataFrame]:
     """Freeze ``rows`` in a new scratch table for the length of a ``with`` block.
 
     Jobs derive their work from the very tables that they go on to rewrite. A cache could be
     recomputed from the changed tables after an executor is lost; a written table cannot.
+    The ``options`` go to the Parquet writer.
     """
     path = new_folder(spark, "stage")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
         system, location = locate(spark, path)

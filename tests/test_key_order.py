@@ -1,5 +1,6 @@
 """Writes are spread over tasks by ranges of keys, and a year's files follow each other in order."""
 
+from bisect import bisect_right
 from datetime import date, timedelta
 from itertools import chain
 from pathlib import Path
@@ -116,6 +117,16 @@ def test_the_number_of_ranges_is_bounded(spark, small_ranges, monkeypatch):
     assert 3 <= len(KeyRanges.of(rows, day_sizes(rows)).cuts) < 8
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 5_000])
+def test_a_compiled_search_finds_the_range_of_every_key(spark, capsys, count):
+    keys = sorted(grid(range(3), 2_000))
+    cuts = sorted(Random(count).sample(keys, count))
+    dealt = KeyRanges(cuts).deal(cells(spark, keys).repartition(2))
+    dealt.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert rows_of(dealt) == [(*key, bisect_right(cuts, key)) for key in keys]
+
+
 def test_a_merge_shuffles_and_sorts_once(spark, warehouse, small_ranges, monkeypatch, capsys):
     table = warehouse.coverage("bar")
     table.upsert(cells(spark, grid([-9, 1], 2)))
